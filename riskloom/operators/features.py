@@ -84,7 +84,9 @@ class FeatureTable:
 
     def cells(self, place: str = "feature_index") -> DataFrame:
         """One row per row and feature: the carried columns, ``place`` and ``value``."""
-        return self.frame.select(*self.carried, F.posexplode(FEATURES).alias(place, "value"))
+        # For the inner form, Catalyst adds a size filter that builds the whole array a second time.
+        explode = F.posexplode_outer if self.names else F.posexplode
+        return self.frame.select(*self.carried, explode(FEATURES).alias(place, "value"))
 
     def long(self, place: str = "feature_index") -> DataFrame:
         """As ``cells``, with the name of each ``feature`` before its value."""

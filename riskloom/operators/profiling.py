@@ -21,22 +21,28 @@ _DISTINCT_SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 5000
 
 
-def _per_column(frame: DataFrame, columns: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
-    """One row per column with SQL aggregates of it; ``{}`` in each stands for the column."""
+def _per_column(
+    frame: DataFrame, columns: Sequence[str], measures: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group and column with SQL aggregates of it; ``{}`` in each stands for the column."""
 
     def row(name: str) -> str:
         fields = (f"{sql.format(quoted(name))} AS {measure}" for measure, sql in measures.items())
         return f"struct({', '.join(fields)})"
 
-    rows = without_nan(frame).selectExpr(f"array({', '.join(map(row, columns))}) AS rows")
-    name = constant_array(columns, "string")[F.col("pos")]
-    return rows.select(F.posexplode("rows")).select(name.alias("column_name"), "col.*")
+    rows = F.expr(f"array({', '.join(map(row, columns))})")
+    measured = without_nan(frame).groupBy(*by).agg(rows.alias("rows"))
+    name = constant_array(columns, "string")[F.col("pos")].alias("column_name")
+    return measured.select(*by, F.posexplode_outer("rows")).select(*by, name, "col.*")
+
 
+def missing_profile(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per column: ``n_rows``, ``n_missing`` (NULL or NaN) and their quotient ``null_share``.
 
-def missing_profile(frame: DataFrame) -> DataFrame:
-    """Per column: ``n_rows``, ``n_missing`` (NULL or NaN) and their quotient ``null_share``."""
+    With ``by``, each group of those columns is profiled on its own. Works on a stream too.
+    """
     measures = {ROW_COUNT: "count(1)", "n_missing": "count(1) - count({})"}
-    counts = _per_column(frame, frame.columns, measures)
+    counts = _per_column(frame, [name for name in frame.columns if name not in by], measures, by)
     return counts.withColumn("null_share", F.try_divide("n_missing", ROW_COUNT))
 
 

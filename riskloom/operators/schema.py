@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
@@ -40,6 +40,25 @@ def without_nan(frame: DataFrame) -> DataFrame:
     return frame.selectExpr(*map(cleaned, frame.schema))
 
 
+def conform(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """``frame`` with exactly the columns of ``types``, in that order; NULL for those it lacks.
+
+    A column is converted only if it is text on one side alone, as happens when type inference
+    meets an empty column. Numbers keep their own width, so no fraction is cut off.
+    """
+    present = dict(frame.dtypes)
+
+    def conformed(name: str, kind: str) -> str:
+        own = quoted(name)
+        if name not in present:
+            return f"CAST(NULL AS {kind}) AS {own}"
+        if (present[name] == "string") == (kind == "string"):
+            return own
+        return f"TRY_CAST({own} AS {'double' if kind.endswith('int') else kind}) AS {own}"
+
+    return frame.selectExpr(*(conformed(name, kind) for name, kind in types.items()))
+
+
 def require_columns(frame: DataFrame, required: Collection[str], table: str) -> None:
     """Raise ``InputError`` naming every required column that ``table`` lacks."""
     absent = [name for name in required if name not in frame.columns]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,13 +28,25 @@ def nonzero_entries(features: Column | str = FEATURES) -> Column:
     return F.filter(cells, lambda cell: ~cell["value"].eqNullSafe(0.0))
 
 
+def entry_counts(features: Column | str = FEATURES) -> dict[str, Column]:
+    """A row's number of entries, and how many of them are missing and how many infinite."""
+    features = column(features)
+    size = F.size(features)
+    finite = F.array_remove(F.array_remove(features, math.inf), -math.inf)
+    return {
+        "n_entries": F.size(F.array_remove(features, 0.0)),
+        "n_missing": size - F.size(F.array_compact(features)),
+        "n_infinite": size - F.size(finite),
+    }
+
+
 def row_major_entries(table: FeatureTable, order: str) -> DataFrame:
     """The entries of the sparse matrix whose rows are sorted by the unique column ``order``.
 
     ``row_pos`` numbers the rows, those without entries too. ``entry_pos`` numbers the entries
     across all rows: it is their place in the value array of a compressed sparse row matrix.
     """
-    size = F.size(F.array_remove(FEATURES, 0.0))
+    size = entry_counts()["n_entries"]
     counted = with_preceding(
         table.frame.withColumn("_matrix", F.lit(0)),
         "_matrix",

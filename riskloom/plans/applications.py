@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import ratio
-from riskloom.functions.columns import column
-from riskloom.operators.combine import stack, unstack
+from riskloom.operators.combine import attach, stack, unstack
 from riskloom.operators.encoding import OneHotEncoder
 from riskloom.operators.features import FeatureTable
 from riskloom.operators.ordering import ROW_POSITION, number_rows
-from riskloom.operators.schema import category_columns, numeric_columns, without_nan
-from riskloom.runtime import run_together
-from riskloom.tables import APPLICANT, FILE_POSITION, SPLIT, TARGET
+from riskloom.operators.profiling import missing_profile
+from riskloom.operators.pruning import MISSING_THRESHOLD, Pruner
+from riskloom.operators.schema import conform, numeric_columns, without_nan
+from riskloom.runtime import run_together, small_table
+from riskloom.tables import APPLICANT, FILE_POSITION, SPLIT, SPLITS, TARGET
 
 # These stay on an application's row but are never among its features.
 NOT_FEATURES = (SPLIT, APPLICANT, TARGET, FILE_POSITION)
@@ -27,16 +31,9 @@ def loan_to_income() -> Column:
 def stack_applications(train: DataFrame, test: DataFrame) -> DataFrame:
     """Both application tables as one, tagged by ``split``; ``target`` is NULL for test.
 
-    Train decides what is a category. Inference may have typed a column differently in test, for
-    one because it is empty there.
+    Train decides which columns there are and which of them are categories.
     """
-    in_train, in_test = set(category_columns(train)), set(category_columns(test))
-    retyped = {
-        name: column(name).try_cast("string" if name in in_train else "double")
-        for name in in_train ^ in_test
-        if name in train.columns and name in test.columns
-    }
-    return stack({"train": train, "test": test.withColumns(retyped).drop(TARGET)}, SPLIT)
+    return stack({"train": train, "test": conform(test, dict(train.drop(TARGET).dtypes))}, SPLIT)
 
 
 def application_split(stacked: DataFrame, split: str) -> DataFrame:
@@ -45,6 +42,11 @@ def application_split(stacked: DataFrame, split: str) -> DataFrame:
     return part if split == "train" else part.drop(TARGET)
 
 
+def split_features(table: FeatureTable) -> dict[str, FeatureTable]:
+    """The features of a stack as a train and a test table."""
+    return {split: table.with_frame(application_split(table.frame, split)) for split in SPLITS}
+
+
 def stack_in_file_order(train: DataFrame, test: DataFrame) -> DataFrame:
     """The stack with each row's ``row_pos`` in its own file and its ``stack_pos``, train first."""
     upper, lower = run_together(
@@ -78,5 +80,55 @@ def encode_applications(
     return encoder.encode(extended, _carried(extended), numeric_columns(extended, NOT_FEATURES))
 
 
+@dataclass(frozen=True)
+class PrunedApplications:
+    """Both tables without their dropped columns, and a report with one row per judged column."""
+
+    train: DataFrame
+    test: DataFrame
+    report: DataFrame
+
+
+def prune_applications(
+    train: DataFrame, test: DataFrame, threshold: float = MISSING_THRESHOLD
+) -> PrunedApplications:
+    """Drop from both tables the columns missing in at least ``threshold`` of train."""
+    pruner = Pruner.fit_columns(train, NOT_FEATURES, threshold)
+    decisions = small_table(
+        train.sparkSession,
+        zip(pruner.names, pruner.null_shares, pruner.new_places),
+        "column_name string, train_null_share double, kept_ordinal int",
+    )
+    report = attach(decisions, [missing_profile(test)], "column_name").select(
+        "column_name",
+        "train_null_share",
+        F.col("null_share").alias("test_null_share"),
+        F.col("kept_ordinal").isNotNull().alias("kept"),
+        "kept_ordinal",
+    )
+    return PrunedApplications(pruner.prune_columns(train), pruner.prune_columns(test), report)
+
+
+@dataclass(frozen=True)
+class ApplicationLayout:
+    """The application features that a model was trained on, learned from train alone."""
+
+    types: Mapping[str, str]
+    encoder: OneHotEncoder
+    pruner: Pruner
+
+    @classmethod
+    def fit(cls, train: DataFrame, threshold: float = MISSING_THRESHOLD) -> ApplicationLayout:
+        """Learn the category levels, and which features are filled often enough."""
+        encoder = OneHotEncoder.fit(train.drop(*NOT_FEATURES))
+        pruner = Pruner.fit_features(encode_applications(train, encoder), threshold)
+        return cls(dict(train.drop(TARGET).dtypes), encoder, pruner)
+
+    def apply(self, applications: DataFrame) -> FeatureTable:
+        """Exactly the trained features for any applications, each row on its own."""
+        encoded = encode_applications(conform(applications, self.types), self.encoder)
+        return self.pruner.prune_features(encoded)
+
+
 def _carried(applications: DataFrame) -> list[str]:
     return [name for name in NOT_FEATURES if name in applications.columns]

@@ -6,7 +6,7 @@ as a stack, and all joins are on the key that the roll-ups are already partition
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from riskloom.operators.combine import attach_features, suffix_clashes
 from riskloom.operators.encoding import OneHotEncoder, OrdinalEncoder
 from riskloom.operators.features import FeatureTable
 from riskloom.operators.pruning import MISSING_THRESHOLD, Pruner
+from riskloom.operators.schema import conform
 from riskloom.plans.applications import encode_applications, stack_applications
 from riskloom.plans.balances import roll_up_balances
 from riskloom.plans.bureau_rollup import roll_up_loans
@@ -33,6 +34,7 @@ from riskloom.tables import (
     POS_CASH,
     PREVIOUS,
     SPLIT,
+    TARGET,
     TEST,
     TRAIN,
     Tables,
@@ -66,10 +68,17 @@ class Encoders:
 class Layout:
     """Everything that was learned from the data to decide the matrix's columns."""
 
+    application_types: Mapping[str, str]
     encoders: Encoders
     blocks: Sequence[str]
     pruner: Pruner
 
+    def apply(self, applications: DataFrame, histories: Tables) -> FeatureTable:
+        """The matrix's features for other applications, without fitting anything again."""
+        conformed = conform(applications, self.application_types)
+        joined, _ = join_features(conformed, histories, self.encoders)
+        return self.pruner.prune_features(joined)
+
     @property
     def kept_blocks(self) -> list[str]:
         """The block of each feature in the matrix."""
@@ -141,4 +150,5 @@ def build_matrix(tables: Tables, missing_threshold: float = MISSING_THRESHOLD) -
     joined = joined.with_frame(checkpoint(joined.frame))
     train = joined.with_frame(joined.frame.where(F.col(SPLIT) == "train"))
     pruner = Pruner.fit_features(train, missing_threshold)
-    return Matrix(pruner.prune_features(joined), Layout(encoders, blocks, pruner))
+    layout = Layout(dict(tables[TRAIN].drop(TARGET).dtypes), encoders, blocks, pruner)
+    return Matrix(pruner.prune_features(joined), layout)

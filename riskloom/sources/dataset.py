@@ -33,23 +33,29 @@ _EXTENSIONS = (".parquet", ".csv", ".csv.gz", ".csv.bz2")
 CSV_DESCRIPTION = "_tables.json"
 
 
-def load_tables(
-    spark: SparkSession, folder: str, names: Sequence[str] = INPUT_TABLES
-) -> dict[str, DataFrame]:
-    """The named tables of a folder. Raises ``InputError`` if one, or a required column, is absent."""
+def table_paths(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, str]:
+    """Where each named table lies in a folder. Raises ``InputError`` if any is absent."""
     source = Folder(spark, folder)
-    entries = {entry.lower(): entry for entry in source.names()}
-    found = {
-        name: next((entries[name + end] for end in _EXTENSIONS if name + end in entries), None)
+    entries = {entry.lower(): source.child(entry) for entry in source.names()}
+    paths = {
+        name: next((entries[name + end] for end in _EXTENSIONS if name + end in entries), "")
         for name in names
     }
-    if absent := [name for name, entry in found.items() if entry is None]:
+    if absent := [name for name, path in paths.items() if not path]:
         raise InputError(f"{folder} has no Parquet or CSV table named: {', '.join(absent)}.")
-    described = source.read_json(CSV_DESCRIPTION) if CSV_DESCRIPTION in entries else {}
-    readers = (
-        partial(read_table, spark, source.child(entry), name, **described.get(name, {}))
-        for name, entry in found.items()
-    )
+    return paths
+
+
+def load_tables(
+    spark: SparkSession, folder: str, names: Sequence[str] = INPUT_TABLES
+) -> dict[str, DataFrame]:
+    """The named tables of a folder. Raises ``InputError`` if one or a required column is absent."""
+    source = Folder(spark, folder)
+    described = source.read_json(CSV_DESCRIPTION) if source.has(CSV_DESCRIPTION) else {}
+    readers = [
+        partial(read_table, spark, path, name, **described.get(name, {}))
+        for name, path in table_paths(spark, folder, names).items()
+    ]
     return dict(zip(names, run_together(spark, readers)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.errors import InputError
 from riskloom.functions.columns import column, named
 from riskloom.functions.missing import token_to_null
 from riskloom.functions.parsing import csv_fields, parse_double, parse_long
@@ -46,7 +48,7 @@ def infer_columns(records: DataFrame, names: Sequence[str]) -> list[InferredColu
         .when(text.isNotNull(), 2)
     )
     measured = (
-        records.select(F.posexplode(FIELDS).alias("ordinal", "text"))
+        records.select(F.posexplode_outer(FIELDS).alias("ordinal", "text"))
         .groupBy("ordinal")
         .agg(F.count(text), F.count_if(text.isNull()), F.coalesce(F.max(width), F.lit(1)))
     )
@@ -60,34 +62,37 @@ def infer_columns(records: DataFrame, names: Sequence[str]) -> list[InferredColu
     ]
 
 
-def typed_records(records: DataFrame, columns: Sequence[InferredColumn]) -> DataFrame:
-    """The ``fields`` array as one column per field, each of its inferred type."""
-    names = distinct_column_names(c.column_name or f"_c{c.ordinal}" for c in columns)
-    return records.select(
-        *(_parsed(c.ordinal, c.inferred_type).alias(name) for c, name in zip(columns, names))
-    )
+@dataclass(frozen=True)
+class InferredTable:
+    """The records of a CSV file as a typed table, and the findings that its types rest on."""
+
+    columns: Sequence[InferredColumn]
+    records: DataFrame
 
 
-def headed_records(lines: DataFrame) -> tuple[list[str], DataFrame]:
-    """The field names and the records of a CSV file whose first non-empty line is its header.
+def infer_table(lines: DataFrame) -> InferredTable:
+    """Type the lines of a CSV file whose first non-empty line is its header.
 
-    Copies of the header, lines with broken quoting and lines with surplus fields are skipped. The
-    ``fields`` of every other line are padded to the header's width, with NULL where missing.
+    Empty lines, copies of the header, and lines with broken quoting or surplus fields are skipped.
+    A line with too few fields is padded with missing ones.
     """
     filled = lines.where(F.col("line") != "")
-    first = filled.orderBy(FILE_POSITION).select("line", csv_fields("line")).first()
+    first = filled.orderBy(FILE_POSITION).limit(1).select("line", csv_fields("line")).first()
     header, names = first or ("", [])
     if names is None:
-        raise ValueError("The header line has broken quoting.")
+        raise InputError("The header line has broken quoting.")
     # A generator instead of a filter: Catalyst would copy the parsing into a filter's condition.
     fitting = F.filter(F.array(csv_fields("line")), lambda f: F.array_size(f) <= len(names))
-    padded = F.array(*(token_to_null(F.get(FIELDS, place)) for place in range(len(names))))
+    padded = F.zip_with(FIELDS, F.array_repeat(F.lit(0), len(names)), lambda f, _: token_to_null(f))
     records = (
         filled.where(F.col("line") != header)
         .select(F.explode(fitting).alias(FIELDS))
-        .select(padded.cast("array<string>").alias(FIELDS))
+        .select(padded.alias(FIELDS))
     )
-    return names, records
+    columns = infer_columns(records, names)
+    usable = distinct_column_names(c.column_name or f"_c{c.ordinal}" for c in columns)
+    typed = (_parsed(c.ordinal, c.inferred_type).alias(name) for c, name in zip(columns, usable))
+    return InferredTable(columns, records.select(*typed))
 
 
 def validated_records(lines: DataFrame, schema: str, ids: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ The lines carry neither ids nor feature names, so two maps are written beside th
 
     <folder>/<part>/            the lines; part files in name order are the rows in order
     <folder>/<part>_rows/       Parquet: row_pos and the id
-    <folder>/features/          Parquet: feature_index and feature
+    <folder>/features.json      the name of the feature behind each index
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.features import FeatureTable
 from riskloom.operators.ordering import ROW_POSITION, number_rows
 from riskloom.operators.sparse import SparseFormat
-from riskloom.runtime import run_together, small_table
+from riskloom.runtime import run_together
+from riskloom.sources.files import Folder
 
 
 def write_lines(
@@ -58,5 +59,4 @@ def write_ordered_lines(
 
 def write_feature_names(spark: SparkSession, names: Sequence[str], folder: str) -> None:
     """Write the map from the index in a line to the name of its feature."""
-    features = small_table(spark, enumerate(names), "feature_index int, feature string")
-    features.coalesce(1).write.parquet(f"{folder}/features")
+    Folder(spark, folder).write_json("features.json", dict(enumerate(names)))
