@@ -8,12 +8,19 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, whatever dots, spaces or backticks it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a SQL string literal, safe from Spark's ``${...}`` substitution too."""
+    return "'" + value.translate(_SQL_ESCAPES) + "'"
+
+
 def column(name: Column | str) -> Column:
     """The column with exactly this name; an expression is passed through."""
     return F.col(quoted(name)) if isinstance(name, str) else name

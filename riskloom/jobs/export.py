@@ -11,9 +11,8 @@ from riskloom.jobs.layouts import write_layout
 from riskloom.operators.combine import stack
 from riskloom.operators.features import FeatureTable
 from riskloom.operators.pruning import MISSING_THRESHOLD
-from riskloom.operators.sparse import SparseFormat, entry_counts
+from riskloom.operators.sparse import SparseFormat
 from riskloom.plans.applications import split_features
-from riskloom.plans.integrity import require_row_ids
 from riskloom.plans.matrix import Matrix, build_matrix
 from riskloom.runtime import run_together
 from riskloom.sources.dataset import load_tables
@@ -33,9 +32,7 @@ def matrix_from_folder(
     Raises ``InputError`` before any heavy work if a table or a required column is absent, or if
     an application or an external loan lacks an id of its own.
     """
-    tables = load_tables(spark, input_folder)
-    require_row_ids(tables)
-    matrix = build_matrix(tables, missing_threshold)
+    matrix = build_matrix(load_tables(spark, input_folder), missing_threshold)
     log.info("Kept %d of %d features.", len(matrix.table.names), len(matrix.layout.blocks))
     return matrix
 
@@ -53,10 +50,9 @@ def export_features(
     numbers of its entries, of missing ones and of infinite ones.
     """
     matrix = matrix_from_folder(spark, input_folder, missing_threshold)
-    counted = matrix.table.with_frame(matrix.table.frame.withColumns(entry_counts()))
     with VersionedFolder(spark, output_folder).publish() as folder:
         write_layout(spark, matrix.layout, folder)
-        return _write_splits(spark, counted, folder, form)
+        return _write_splits(spark, matrix.table, folder, form)
 
 
 def export_applications(

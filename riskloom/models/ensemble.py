@@ -1,17 +1,21 @@
-"""Layers of MLlib classifiers, each learning from the out-of-fold scores of the layer before.
+"""Layers of MLlib models, each learning from the out-of-fold scores of the layer before.
 
 Every learner is fitted once per fold, on the other folds. A labelled applicant is scored by the one
 copy that never saw their fold, and anyone else by the mean of all copies. A single learner in a
-single layer is plain cross-validation.
+single layer is plain cross-validation. From the second layer on, a copy learns from scores whose
+models did see its fold, so its held-out accuracy is very slightly optimistic.
+
+A learner is a classifier with probabilities, or a regressor whose predictions stay within 0 and 1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
-from pyspark.ml import Estimator, Transformer, classification
+from pyspark.ml import Estimator, Transformer, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +34,8 @@ FittedLayer = Mapping[str, Sequence[Transformer]]
 
 # Told that there are two classes, MLlib neither scans for them nor misses one that a fold lacks.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_LEAST_CHANCE = 1e-6
+_LEAST_CHANCE = 1e-3
+_DESCRIPTION = "layers.json"
 
 
 def fold_of_applicant() -> Column:
@@ -62,45 +67,47 @@ class Ensemble:
         ensemble = cls(fitted)
         return ensemble, ensemble._with_final_score(rows)
 
+    @property
+    def learners(self) -> list[str]:
+        """The names of all learners, layer by layer."""
+        return [name for layer in self.layers for name in layer]
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by every learner's score and by ``p_default``, the last layer's."""
         for layer in self.layers:
             rows = _pass_through(rows, layer)
         return self._with_final_score(rows)
 
-    def _with_final_score(self, rows: DataFrame) -> DataFrame:
-        last = [F.col(score_column(name)) for name in self.layers[-1]]
-        return rows.drop(FEATURES).withColumn(P_DEFAULT, sum(last[1:], last[0]) / len(last))
-
-    @property
-    def learners(self) -> list[str]:
-        """The names of all learners, layer by layer."""
-        return [name for layer in self.layers for name in layer]
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Write every fitted copy in MLlib's own format."""
-        folder = Folder(spark, path)
-        writers = (
-            partial(model.save, folder.child(f"{name}/fold-{fold}"))
-            for layer in self.layers
-            for name, copies in layer.items()
-            for fold, model in enumerate(copies)
-        )
-        run_together(spark, writers)
-        kinds = [{n: type(copies[0]).__name__ for n, copies in la.items()} for la in self.layers]
-        folder.write_json("layers.json", kinds)
+        copies = {name: models for layer in self.layers for name, models in layer.items()}
+        _per_fold(spark, copies, lambda name, fold: copies[name][fold].save(f"{path}/{name}/{fold}"))
+        kinds = [{name: type(copies[name][0]).__name__ for name in layer} for layer in self.layers]
+        Folder(spark, path).write_json(_DESCRIPTION, kinds)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
         """Read what ``save`` wrote."""
-        folder = Folder(spark, path)
 
-        def copies(name: str, kind: str) -> list[Transformer]:
-            paths = (folder.child(f"{name}/fold-{fold}") for fold in range(FOLDS))
-            return run_together(spark, (partial(getattr(classification, kind).load, p) for p in paths))
+        def read(kinds: Mapping[str, str], name: str, fold: int) -> Transformer:
+            family = classification if hasattr(classification, kinds[name]) else regression
+            return getattr(family, kinds[name]).load(f"{path}/{name}/{fold}")
 
-        layers = folder.read_json("layers.json")
-        return cls([{name: copies(name, kind) for name, kind in la.items()} for la in layers])
+        layers = Folder(spark, path).read_json(_DESCRIPTION)
+        return cls([_per_fold(spark, kinds, partial(read, kinds)) for kinds in layers])
+
+    def _with_final_score(self, rows: DataFrame) -> DataFrame:
+        last = [F.col(score_column(name)) for name in self.layers[-1]]
+        return rows.drop(FEATURES).withColumn(P_DEFAULT, sum(last[1:], last[0]) / len(last))
+
+
+def _per_fold(
+    spark: SparkSession, learners: Iterable[str], action: Callable[[str, int], Any]
+) -> dict[str, list]:
+    """Run an action for every learner and fold side by side; its results by learner and fold."""
+    jobs = [(name, fold) for name in learners for fold in range(FOLDS)]
+    results = dict(zip(jobs, run_together(spark, (partial(action, *job) for job in jobs))))
+    return {name: [results[name, fold] for fold in range(FOLDS)] for name, _ in jobs}
 
 
 def _fit_layer(rows: DataFrame, learners: Learners) -> FittedLayer:
@@ -109,26 +116,28 @@ def _fit_layer(rows: DataFrame, learners: Learners) -> FittedLayer:
 
     def fit(name: str, fold: int) -> Transformer:
         learner = learners[name].copy().setParams(featuresCol="_inputs", labelCol="_label")
-        model = learner.fit(examples.where(F.col(FOLD) != fold))
-        return model.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
+        if learner.hasParam("probabilityCol"):
+            learner.setProbabilityCol("_chance").setRawPredictionCol("").setPredictionCol("")
+        else:
+            learner.setParams(predictionCol="_chance")
+        return learner.fit(examples.where(F.col(FOLD) != fold))
 
-    jobs = [(name, fold) for name in learners for fold in range(FOLDS)]
-    models = dict(zip(jobs, run_together(rows.sparkSession, (partial(fit, *job) for job in jobs))))
-    return {name: [models[name, fold] for fold in range(FOLDS)] for name in learners}
+    return _per_fold(rows.sparkSession, learners, fit)
 
 
 def _pass_through(rows: DataFrame, layer: FittedLayer) -> DataFrame:
     """Add the layer's scores, and make their log-odds the features of the next layer."""
-    fold, chance = F.col(FOLD), vector_to_array(F.col("_chances"))[1]
-    weight = F.when(fold.isNull(), 1 / FOLDS).otherwise(1.0)
     rows = rows.withColumn("_inputs", array_to_vector(FEATURES))
     for name, copies in layer.items():
-        score = score_column(name)
+        score, chance = score_column(name), F.col("_chance")
+        if copies[0].hasParam("probabilityCol"):
+            chance = vector_to_array(chance)[1]
+        vote = chance / F.when(F.col(FOLD).isNull(), FOLDS).otherwise(1)
         rows = rows.withColumn(score, F.lit(0.0))
         for left_out, model in enumerate(copies):
             # The model is called inside the condition, so it runs only for the rows it scores.
-            vote = F.when(fold.isNull() | (fold == left_out), chance * weight).otherwise(0.0)
-            rows = model.transform(rows).withColumn(score, F.col(score) + vote).drop("_chances")
+            counted = F.when(F.expr(f"nvl({FOLD} = {left_out}, true)"), vote).otherwise(0.0)
+            rows = model.transform(rows).withColumn(score, counted + F.col(score)).drop("_chance")
     log_odds = (_log_odds(F.col(score_column(name))) for name in layer)
     return rows.drop("_inputs").withColumn(FEATURES, F.array(*log_odds))
 

@@ -6,7 +6,8 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +39,13 @@ def linear_design(n_labelled: int) -> list[Learners]:
 def stacked_design(n_labelled: int) -> list[Learners]:
     """The linear model, a forest and boosted trees, under a logistic regression that weighs them."""
     trees = {"maxBins": 16, "minInstancesPerNode": 20, "seed": 1}
-    first = linear_design(n_labelled)[0] | {
-        "forest": RandomForestClassifier(numTrees=30, maxDepth=5, subsamplingRate=0.5, **trees),
-        "boosted": GBTClassifier(maxIter=12, maxDepth=2, stepSize=0.3, **trees),
-    }
+    # A classifying forest merges leaves that predict the same class. Defaults are so rare that
+    # this is nearly all of them, so the forest regresses on the 0/1 label instead.
+    forest = RandomForestRegressor(
+        numTrees=24, maxDepth=5, subsamplingRate=0.5, featureSubsetStrategy="0.15", **trees
+    )
+    boosted = GBTClassifier(maxIter=12, maxDepth=2, stepSize=0.3, **trees)
+    first = {**linear_design(n_labelled)[0], "forest": forest, "boosted": boosted}
     return [first, {"blend": LogisticRegression(regParam=10 / n_labelled, maxIter=20)}]
 
 

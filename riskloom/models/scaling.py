@@ -44,8 +44,16 @@ class Scaler:
         means = constant_array(self.means, "double")
         deviations = constant_array(self.deviations, "double")
 
-        def scaled(value: Column, place: Column) -> Column:
-            standard = F.coalesce((_compressed(value) - means[place]) / deviations[place], F.lit(0.0))
+        def standardised(value: Column, place: Column) -> Column:
+            standard = (_compressed(value) - means[place]) / deviations[place]
             return F.greatest(F.lit(-LIMIT), F.least(F.lit(LIMIT), standard))
 
+        # Most cells are missing or zero, and need no logarithm.
+        zeros = (-mean / deviation for mean, deviation in zip(self.means, self.deviations))
+        scaled_zeros = constant_array((max(-LIMIT, min(LIMIT, zero)) for zero in zeros), "double")
+
+        def scaled(value: Column, place: Column) -> Column:
+            common = F.when(value.isNull(), 0.0).when(value == 0.0, scaled_zeros[place])
+            return common.otherwise(standardised(value, place))
+
         return table.with_frame(table.frame.withColumn(FEATURES, F.transform(FEATURES, scaled)))

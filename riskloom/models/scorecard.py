@@ -72,11 +72,12 @@ def fit_scorecard(
     features: Sequence[str] = SCORECARD_FEATURES,
     penalty: float = PENALTY,
     tolerance: float = 1e-10,
-    max_passes: int = 60,
+    max_passes: int = 200,
 ) -> Scorecard:
-    """Minimise the penalised loss until no entry of its gradient exceeds ``tolerance``.
+    """Minimise the penalised loss until the Newton decrement is within ``tolerance``.
 
-    ``train`` is read once per pass, so it should be checkpointed.
+    Unlike the size of the gradient, that measure doesn't depend on the features' units. ``train``
+    is read once per pass, so it should be checkpointed.
     """
     rate = train.agg(F.avg((F.col(TARGET) == 1).cast("int"))).first()[0]
     if rate is None:
@@ -95,14 +96,20 @@ def fit_scorecard(
             step = step / 2
             continue
         best, best_loss = point, loss
-        converged = bool(np.abs(gradient).max() <= tolerance)
-        step = np.linalg.lstsq(curvature + ridge, gradient)[0]
+        step = _newton_step(curvature + ridge, gradient)
+        converged = bool(gradient @ step <= tolerance**2)
     outcome = "converged" if converged else "did NOT converge"
     log.log(logging.INFO if converged else logging.WARNING, "Fit %s in %d passes.", outcome, passes)
     intercept, *weights = best.tolist()
     return Scorecard(intercept, dict(zip(features, weights)), converged, passes, float(best_loss))
 
 
+def _newton_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solved with a unit diagonal, so that one huge feature cannot drown out the others."""
+    scale = np.sqrt(np.maximum(np.diag(curvature), np.finfo(float).tiny))
+    return np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale)[0] / scale
+
+
 def _log_odds(features: Sequence[str], coefficients: Sequence[float]) -> str:
     inputs = ["1", *map(quoted, features)]
     return " + ".join(f"{float(weight)!r}D * {x}" for weight, x in zip(coefficients, inputs))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.features import FEATURES, FeatureTable
 from riskloom.operators.ordering import ROW_POSITION, Numbered
+from riskloom.runtime import shuffle_partitions
 
 
 def stack(parts: Mapping[object, DataFrame], tag: str) -> DataFrame:
@@ -44,7 +45,10 @@ def attach_features(
         summaries.append(block.frame.select(key, F.col(FEATURES).alias(f"_block_{number}")))
         absent = F.array_repeat(F.lit(None).cast("double"), len(block.names))
         values.append(F.coalesce(f"_block_{number}", absent))
-    joined = attach(parents.frame, summaries, key)
+    # The joins need this shuffle anyway. Asking for it keeps the many wide result rows spread out
+    # even when the narrow parents are few enough for one task and every block is broadcast.
+    spread = parents.frame.repartition(shuffle_partitions(parents.frame.sparkSession), key)
+    joined = attach(spread, summaries, key)
     names = suffix_clashes(table.names for table in (parents, *blocks))
     return FeatureTable(joined.select(*parents.carried, F.concat(*values).alias(FEATURES)), names)
 

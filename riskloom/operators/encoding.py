@@ -106,8 +106,8 @@ class OneHotEncoder:
 
     def levels_seen(self, name: str) -> Column:
         """Aggregate over level numbers: how many levels of one column occur."""
-        present = (f"least({rows}, 1)" for rows in self._level_counts(name))
-        return F.expr(f"aggregate(array(0L, {', '.join(present) or 0}), 0L, (n, one) -> n + one)")
+        counts = feature_array(self._level_counts(name))
+        return F.size(F.array_remove(counts, 0.0)).cast("long")
 
     def _level_number(self, name: str) -> Column:
         position = F.array_position(constant_array(self.levels[name], "string"), column(name))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,10 @@ class FeatureTable:
 
     def keep(self, places: Sequence[int]) -> FeatureTable:
         """Only the features at the given places, numbered anew in that order."""
-        values = feature_array(f"{FEATURES}[{place}]" for place in places)
+        # Neighbours are copied as one slice, which keeps the generated code small.
+        runs = ([p for _, p in run] for _, run in groupby(enumerate(places), lambda p: p[1] - p[0]))
+        slices = [F.slice(FEATURES, run[0] + 1, len(run)) for run in runs]
+        values = F.concat(*slices) if slices else feature_array([])
         names = [self.names[place] for place in places]
         return FeatureTable(self.frame.withColumn(FEATURES, values), names)
 

@@ -47,7 +47,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
 
 @dataclass(frozen=True)
 class Groups:
-    """A table's rows, divided by whether their key is hot. Every method keeps all rows."""
+    """A table's rows, divided by whether their key is hot."""
 
     key: str
     hot_keys: Sequence
@@ -95,7 +95,8 @@ class Groups:
         def joined(rows: DataFrame) -> DataFrame:
             counts = {name: F.count_distinct(column(source)) for name, source in counted}
             totals = rows.groupBy(self.key).agg(*named({**aggregates, **counts}))
-            return rows.join(F.broadcast(totals), self.key, "left")
+            columns = map(column, (*rows.columns, *aggregates, *counts))
+            return rows.join(F.broadcast(totals), self.key, "left").select(*columns)
 
         return self._apply(windowed, joined)
 
@@ -133,6 +134,10 @@ class Groups:
 
         return self._apply(lambda rows: rows.join(lookup, self.key, "left"), from_broadcast)
 
+    def thinned(self, reduce: Step) -> Groups:
+        """Shrink the hot groups with an aggregate, where that makes them fit a plain window."""
+        return self._apply(lambda rows: rows, reduce)
+
     def _apply(self, ordinary: Step, hot: Step | None = None) -> Groups:
         hot_rows = None if self.hot is None else (hot or ordinary)(self.hot)
         return replace(self, ordinary=ordinary(self.ordinary), hot=hot_rows)

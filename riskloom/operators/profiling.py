@@ -85,10 +85,13 @@ def _zero_counts(frame: DataFrame) -> DataFrame:
 
 def cardinality_profile(frame: DataFrame) -> DataFrame:
     """Per column: the exact ``n_present`` and ``approx_distinct`` from a HyperLogLog sketch."""
-    hashed = "IF({0} IS NULL, NULL, xxhash64({0}))"
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}))"
+    # Hashed up front, values of every type fit the sketch, and the hashing runs in generated code.
+    hashed = without_nan(frame).selectExpr(
+        *(f"IF({c} IS NULL, NULL, xxhash64({c})) AS {c}" for c in map(quoted, frame.columns))
+    )
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({{}}, {_DISTINCT_SKETCH_BITS}))"
     measures = {"n_present": "count({})", "approx_distinct": estimate}
-    return _per_column(frame.coalesce(MAX_SKETCH_TASKS), frame.columns, measures)
+    return _per_column(hashed.coalesce(MAX_SKETCH_TASKS), frame.columns, measures)
 
 
 def quantile_profile(

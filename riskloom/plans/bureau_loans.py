@@ -64,44 +64,48 @@ def whole_days(gap: Column | str) -> Column:
     return zero_filled(column(gap).try_cast("long"))
 
 
-def with_loan_mix(loans: Groups) -> Groups:
-    """The owner's number of loans, number of loan types, and loans per type."""
-    counted = loans.with_totals(
-        {"bureau_loan_count": F.count("*")}, distinct={"bureau_loan_types": "credit_type"}
-    )
-    per_type = ratio("bureau_loan_count", "bureau_loan_types")
-    return counted.with_columns({"average_loan_type": per_type})
-
-
-def with_active_share(loans: Groups) -> Groups:
-    """Whether the loan is open, and the owner's share of open loans."""
-    flagged = loans.with_columns({"credit_active_binary": open_flag("credit_active")})
-    return flagged.with_totals({"active_loans_percentage_test": F.avg("credit_active_binary")})
-
-
-def with_future_share(loans: Groups) -> Groups:
-    """Whether the loan ends after the application, and the owner's share of such loans."""
-    flagged = loans.with_columns({"credit_enddate_binary": future_end_flag(END_DAY)})
-    return flagged.with_totals({"credit_enddate_percentage": F.avg("credit_enddate_binary")})
+def loan_flags() -> dict[str, Column]:
+    """Whether a loan is open, and whether it ends after the application."""
+    return {
+        "credit_active_binary": open_flag("credit_active"),
+        "credit_enddate_binary": future_end_flag(END_DAY),
+    }
 
 
-def with_debt_ratios(loans: Groups) -> Groups:
-    """The owner's credit, debt and overdue totals, with debt over credit and overdue over debt."""
-    totals = {
+def owner_totals() -> dict[str, Column]:
+    """Aggregates over the cleaned and flagged loans of one applicant."""
+    return {
+        "bureau_loan_count": F.count("*"),
+        "active_loans_percentage_test": F.avg("credit_active_binary"),
+        "credit_enddate_percentage": F.avg("credit_enddate_binary"),
         "total_customer_credit": F.sum(CREDIT),
         "total_customer_debt": F.sum(DEBT),
         "total_customer_overdue": F.sum(OVERDUE),
+        # A number of extensions, despite its name.
+        "avg_creditdays_prolonged": F.avg(EXTENSIONS),
     }
-    ratios = {
+
+
+def owner_ratios() -> dict[str, Column]:
+    """Expressions over ``owner_totals`` and the number of loan types, ``bureau_loan_types``."""
+    amounts = ("total_customer_credit", "total_customer_debt", "total_customer_overdue")
+    return {name: nan_to_null(name) for name in amounts} | {
+        "average_loan_type": ratio("bureau_loan_count", "bureau_loan_types"),
         "debt_credit_ratio": ratio("total_customer_debt", "total_customer_credit"),
         "overdue_debt_ratio": ratio("total_customer_overdue", "total_customer_debt"),
     }
-    return loans.with_totals(totals).with_columns({n: nan_to_null(n) for n in totals} | ratios)
 
 
-def with_mean_extensions(loans: Groups) -> Groups:
-    """How often the owner's loans were extended on average. It is a count, despite its name."""
-    return loans.with_totals({"avg_creditdays_prolonged": F.avg(EXTENSIONS)})
+def with_owner_statistics(loans: Groups) -> Groups:
+    """The loan's flags, and its owner's totals, number of loan types and ratios.
+
+    Spark computes only those of them that are selected later.
+    """
+    return (
+        loans.with_columns(loan_flags())
+        .with_totals(owner_totals(), distinct={"bureau_loan_types": "credit_type"})
+        .with_columns(owner_ratios())
+    )
 
 
 def with_credit_gap(loans: Groups) -> Groups:
@@ -128,18 +132,7 @@ def with_mean_end_gap(loans: Groups) -> Groups:
 
 def enrich_loans(loans: DataFrame, reports: DataFrame) -> DataFrame:
     """Each loan with its status history and all derived features, and without its end day."""
-    grouped = loans_by_applicant(loans)
-    # The gaps come first: they checkpoint the hot rows, which the totals then read cheaply.
-    for step in (
-        with_credit_gap,
-        with_end_gap,
-        with_loan_mix,
-        with_active_share,
-        with_future_share,
-        with_debt_ratios,
-        with_mean_extensions,
-    ):
-        grouped = step(grouped)
+    grouped = with_end_gap(with_credit_gap(with_owner_statistics(loans_by_applicant(loans))))
     history = status_history(reports)
     own = [column(name) for name in loans.columns if name != END_DAY]
     enriched = attach(grouped.rows(), [history], LOAN)

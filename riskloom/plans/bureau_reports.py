@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.missing import category_text, zero_filled
 from riskloom.operators.aggregate import MAX, MIN, Folds, fold_rows, pivot_counts, roll_up
 from riskloom.operators.combine import attach
+from riskloom.operators.groups import Groups
 from riskloom.tables import APPLICANT, LOAN, MONTH, RECEIVED_AT
 
 # 0 is on time, 1 to 5 are ever deeper arrears, C is closed and X unknown.
@@ -40,21 +41,32 @@ def report_folds() -> Folds:
 
 
 def standing_reports(reports: DataFrame) -> DataFrame:
-    """One row per loan and month with the folds of ``report_folds``."""
-    return roll_up(reports, [LOAN, MONTH], fold_rows(report_folds()))
+    """The report that stands for each loan and month."""
+    folded = roll_up(reports, [LOAN, MONTH], fold_rows(report_folds()))
+    return folded.select(LOAN, MONTH, "standing.*")
 
 
 def status_transitions(reports: DataFrame) -> DataFrame:
     """Roll rates: how often each status is followed by each other one in the very next month.
 
-    Months meet their successors in a join on loan and month, which are unique together. A window
-    over the loan would put a placeholder id's whole history in one task.
+    One sort per loan both finds each month's standing report and pairs it with the next. The
+    reports on a hot id, such as a placeholder, are first reduced to one per month.
     """
-    months = standing_reports(reports)
-    status = category_text(F.col("standing.status"))
-    earlier = months.select(LOAN, MONTH, status.alias("from_status"))
-    later = months.select(LOAN, (F.col(MONTH) - 1).alias(MONTH), status.alias("to_status"))
-    steps = earlier.join(later, [LOAN, MONTH])
+    by_loan = Groups.of(reports.select(LOAN, MONTH, RECEIVED_AT, "status"), LOAN)
+    in_order = Window.partitionBy(LOAN).orderBy(MONTH, RECEIVED_AT, "status")
+    months_to_next, status = F.lead(MONTH).over(in_order) - F.col(MONTH), category_text("status")
+    steps = (
+        by_loan.thinned(standing_reports)
+        .rows()
+        .withColumn("step", months_to_next)
+        .where("NOT step <=> 0")
+        .select(
+            months_to_next.alias("step"),
+            status.alias("from_status"),
+            F.lead(status).over(in_order).alias("to_status"),
+        )
+        .where("step = 1")
+    )
     counts = roll_up(steps, ["from_status", "to_status"], {"n_transitions": F.count("*")})
     leaving = F.sum("n_transitions").over(Window.partitionBy("from_status"))
     return counts.withColumn("share", F.col("n_transitions") / leaving)

@@ -19,9 +19,10 @@ from riskloom.plans.bureau_loans import (
     DEBT,
     DERIVED_FEATURES,
     END_DAY,
-    EXTENSIONS,
-    OVERDUE,
     clean_loans,
+    loan_flags,
+    owner_ratios,
+    owner_totals,
     whole_days,
 )
 from riskloom.plans.bureau_reports import status_history
@@ -40,24 +41,16 @@ def roll_up_loans(
     encoder = encoder or OneHotEncoder.fit(loans)
     history = status_history(reports)
     averaged = numeric_columns(loans, (LOAN, APPLICANT, END_DAY)) + history.drop(LOAN).columns
-    count, open_share = F.count("*"), F.avg("_open")
-    types = encoder.levels_seen("credit_type")
-    aggregates = {name: mean(name) for name in averaged} | {
-        "bureau_loan_count": count,
-        "bureau_loan_types": types,
-        "average_loan_type": ratio(count, types),
-        "credit_active_binary": open_share,
-        "active_loans_percentage_test": open_share,
-        "days_diff": zero_filled(F.max("days_credit") - F.min("days_credit")) / count,
-        "credit_enddate_percentage": F.avg(future_end_flag(END_DAY)),
-        "debt_credit_ratio": ratio(F.sum(DEBT), F.sum(CREDIT)),
-        "overdue_debt_ratio": ratio(F.sum(OVERDUE), F.sum(DEBT)),
-        "avg_creditdays_prolonged": F.avg(EXTENSIONS),
+    aggregates = {
+        **{name: mean(name) for name in (*averaged, "credit_active_binary")},
+        **owner_totals(),
+        "bureau_loan_types": encoder.levels_seen("credit_type"),
+        "days_diff": zero_filled(F.max("days_credit") - F.min("days_credit")) / F.count("*"),
         "_shares": encoder.shares(),
     }
-    flagged = clean_loans(loans).withColumn("_open", open_flag("credit_active"))
-    reported = attach(encoder.with_level_numbers(flagged), [history], LOAN)
-    rolled = attach(roll_up(reported, APPLICANT, aggregates), [_mean_end_gap(loans)], APPLICANT)
+    flagged = encoder.with_level_numbers(clean_loans(loans).withColumns(loan_flags()))
+    rolled = roll_up(attach(flagged, [history], LOAN), APPLICANT, aggregates)
+    rolled = attach(rolled.withColumns(owner_ratios()), [_mean_end_gap(loans)], APPLICANT)
     means = [*averaged, *DERIVED_FEATURES]
     values = F.concat(
         feature_array(map(quoted, means)), "_shares", feature_array(["bureau_loan_count"])

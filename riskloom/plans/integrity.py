@@ -72,9 +72,10 @@ def _audit(
     aggregate that shrinks before its shuffle, however the rows are spread over the keys.
     """
     keys = [key, owner] if owner else [key]
-    sources = {name: table.select(*keys) for name, table in {_PARENT: parent, **children}.items()}
-    rows_from = {name: F.count_if(F.col("source") == name) for name in sources}
-    counts = stack(sources, "source").groupBy(*keys).agg(*named(rows_from))
+    sources = [_PARENT, *children]
+    tagged = dict(enumerate(table.select(*keys) for table in (parent, *children.values())))
+    rows_from = {name: F.expr(f"count_if(source = {tag})") for tag, name in enumerate(sources)}
+    counts = stack(tagged, "source").groupBy(*keys).agg(*named(rows_from))
     if owner:
         stranger = F.col(owner).isNotNull() & (F.col(_PARENT) == 0)
         strangers = {f"{name}_strangers": _rows(name, stranger) for name in children}

@@ -21,6 +21,7 @@ from riskloom.operators.schema import conform
 from riskloom.plans.applications import encode_applications, stack_applications
 from riskloom.plans.balances import roll_up_balances
 from riskloom.plans.bureau_rollup import roll_up_loans
+from riskloom.plans.integrity import require_row_ids
 from riskloom.plans.payments import payment_summary, roll_up_payments
 from riskloom.plans.previous import roll_up_previous
 from riskloom.runtime import checkpoint, run_together, small_table
@@ -118,21 +119,27 @@ def join_features(
     def as_features(rollup: DataFrame) -> FeatureTable:
         return FeatureTable.from_columns(rollup, [APPLICANT])
 
-    own = encode_applications(applications, encoders.application)
-    rollups = {
-        "previous": roll_up_previous(histories[PREVIOUS], encoders.previous),
-        "bureau": roll_up_loans(histories[BUREAU], histories[BUREAU_BALANCE], encoders.bureau),
-        "pos": as_features(roll_up_balances(histories[POS_CASH], encoders.pos)),
-        "card": as_features(roll_up_balances(histories[CREDIT_CARD], encoders.card)),
-    }
-    payments = as_features(roll_up_payments(histories[PAYMENTS]).drop(ROW_COUNT))
-    joined = attach_features(own, [*rollups.values(), payments], APPLICANT)
+    own, previous, bureau, pos, card, payments = run_together(
+        applications.sparkSession,
+        [
+            lambda: encode_applications(applications, encoders.application),
+            lambda: roll_up_previous(histories[PREVIOUS], encoders.previous),
+            lambda: roll_up_loans(histories[BUREAU], histories[BUREAU_BALANCE], encoders.bureau),
+            lambda: as_features(roll_up_balances(histories[POS_CASH], encoders.pos)),
+            lambda: as_features(roll_up_balances(histories[CREDIT_CARD], encoders.card)),
+            lambda: as_features(roll_up_payments(histories[PAYMENTS]).drop(ROW_COUNT)),
+        ],
+    )
+    joined = attach_features(own, [previous, bureau, pos, card, payments], APPLICANT)
 
     # Payments take one aggregate and one join, but are named as three blocks of source columns.
     summary = payment_summary(histories[PAYMENTS])
     names = {
         "application": own.names,
-        **{block: rollup.names for block, rollup in rollups.items()},
+        "previous": previous.names,
+        "bureau": bureau.names,
+        "pos": pos.names,
+        "card": card.names,
         "payments_mean": summary.means,
         "payments_max": summary.maxima,
         "payments_min": summary.minima,
@@ -142,9 +149,15 @@ def join_features(
 
 
 def build_matrix(tables: Tables, missing_threshold: float = MISSING_THRESHOLD) -> Matrix:
-    """Fit the encoders, join all features, and drop those mostly missing in train."""
+    """Fit the encoders, join all features, and drop those mostly missing in train.
+
+    Raises ``InputError`` before the heavy work if an application or a loan lacks an id of its own.
+    """
     applications = stack_applications(tables[TRAIN], tables[TEST])
-    encoders = Encoders.fit(applications, tables)
+    _, encoders = run_together(
+        applications.sparkSession,
+        [lambda: require_row_ids(tables), lambda: Encoders.fit(applications, tables)],
+    )
     joined, blocks = join_features(applications, tables, encoders)
     # Pruning must see the joined rows before anything else can; the histories are read only once.
     joined = joined.with_frame(checkpoint(joined.frame))

@@ -28,13 +28,13 @@ def _per_loan(
 def bureau_loan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan with its owner's number of loans, of loan types, and of loans per type."""
     columns = ("bureau_loan_count", "bureau_loan_types", "average_loan_type")
-    return _per_loan(spark, data_dir, loans.with_loan_mix, *columns)
+    return _per_loan(spark, data_dir, loans.with_owner_statistics, *columns)
 
 
 def bureau_active_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan flagged as open or closed, with its owner's share of open loans."""
     columns = ("credit_active_binary", "active_loans_percentage_test")
-    return _per_loan(spark, data_dir, loans.with_active_share, *columns)
+    return _per_loan(spark, data_dir, loans.with_owner_statistics, *columns)
 
 
 def bureau_credit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def bureau_credit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_future_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan flagged if it ends after the application, with its owner's share of such loans."""
     columns = ("credit_enddate_binary", "credit_enddate_percentage")
-    return _per_loan(spark, data_dir, loans.with_future_share, *columns)
+    return _per_loan(spark, data_dir, loans.with_owner_statistics, *columns)
 
 
 def bureau_enddate_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,19 +61,19 @@ def bureau_avg_enddate_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_debt_credit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan with the share of its owner's external credit that is still owed."""
     columns = ("total_customer_debt", "total_customer_credit", "debt_credit_ratio")
-    return _per_loan(spark, data_dir, loans.with_debt_ratios, *columns)
+    return _per_loan(spark, data_dir, loans.with_owner_statistics, *columns)
 
 
 def bureau_overdue_debt_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan with the share of its owner's external debt that is overdue."""
     columns = ("total_customer_overdue", "total_customer_debt", "overdue_debt_ratio")
-    return _per_loan(spark, data_dir, loans.with_debt_ratios, *columns)
+    return _per_loan(spark, data_dir, loans.with_owner_statistics, *columns)
 
 
 def bureau_avg_prolonged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's number of extensions, with the mean over its owner's loans."""
     columns = (loans.EXTENSIONS, "avg_creditdays_prolonged")
-    return _per_loan(spark, data_dir, loans.with_mean_extensions, *columns)
+    return _per_loan(spark, data_dir, loans.with_owner_statistics, *columns)
 
 
 def bureau_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

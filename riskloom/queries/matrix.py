@@ -13,10 +13,9 @@ from riskloom.operators.schema import numeric_columns, without_nan
 from riskloom.operators.sparse import SparseFormat, row_major_entries
 from riskloom.plans.applications import application_numbers
 from riskloom.plans.diagnostics import cohort_profile
-from riskloom.plans.matrix import build_matrix
 from riskloom.queries.inputs import load_applications
 from riskloom.runtime import scratch_folder
-from riskloom.sources.dataset import load_table, load_tables, table_paths
+from riskloom.sources.dataset import load_table, table_paths
 from riskloom.tables import (
     APPLICANT,
     CONTRACT,
@@ -41,20 +40,20 @@ def credit_features_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test matrices, and return them with one row per applicant and feature."""
     folder = scratch_folder(spark, "matrix")
-    export.publish_matrix(spark, build_matrix(load_tables(spark, data_dir)), folder)
+    export.publish_matrix(spark, export.matrix_from_folder(spark, data_dir), folder)
     return export.read_matrix(spark, folder).long().drop(FILE_POSITION)
 
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the matrix layout, and return each feature's name, missing share and exported index."""
-    layout = build_matrix(load_tables(spark, data_dir)).layout
+    layout = export.matrix_from_folder(spark, data_dir).layout
     write_layout(spark, layout, scratch_folder(spark, "layout"))
     return layout.manifest(spark)
 
 
 def feature_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported feature compared across repaid, defaulted and test applicants."""
-    return cohort_profile(build_matrix(load_tables(spark, data_dir)).table)
+    return cohort_profile(export.matrix_from_folder(spark, data_dir).table)
 
 
 def sparse_text_export(spark: SparkSession, data_dir: str) -> DataFrame:

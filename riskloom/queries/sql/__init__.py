@@ -1,24 +1,24 @@
 """What the queries return, stated a second time in DuckDB's SQL for the tests to compare against.
 
-Each ``<name>.sql`` reads the input tables as views under their own names. ``{{other}}`` stands for
-the statement in ``other.sql``, as a subquery.
-
-Stored columns are tested with ``isnan``. DuckDB answers ``= 'NaN'`` from Parquet statistics, which
-leave NaN out.
+There is a folder for each module of queries, and one for shared parts. Each ``<name>.sql`` reads
+the input tables as views under their own names. ``{{other}}`` stands for the statement in
+``other.sql``, as a subquery.
 """
 
 from __future__ import annotations
 
 import re
-from importlib.resources import files
+from pathlib import Path
+
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
 def has_statement(name: str) -> bool:
     """Whether there is a statement of this name."""
-    return files(__name__).joinpath(f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def statement(name: str) -> str:
     """A statement with all that it includes."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", text)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.columns import column
-from riskloom.functions.missing import MISSING_TOKENS, token_to_null
+from riskloom.functions.columns import quoted, sql_text
+from riskloom.functions.missing import MISSING_TOKENS
 from riskloom.sources.lines import with_file_position
 from riskloom.sources.records import FIELDS, infer_columns
 from riskloom.tables import FILE_POSITION
@@ -43,22 +42,25 @@ def read_csv(
         missing: The spellings of a missing value, quoted or not.
     """
     scan = spark.read.options(**_DIALECT).csv(path, header=header, multiLine=multiline)
-    texts = {name: token_to_null(name, missing) for name in scan.columns}
-    kinds = {name: (types or {}).get(name.lower()) for name in texts}
+    kinds = {name: (types or {}).get(name.lower()) for name in scan.columns}
     if unknown := [name for name, kind in kinds.items() if kind is None]:
-        fields = scan.select(F.array(*(texts[name] for name in unknown)).alias(FIELDS))
-        kinds |= {found.column_name: found.inferred_type for found in infer_columns(fields, unknown)}
-    columns = [_converted(texts[name], kinds[name], name).alias(name) for name in texts]
-    if positions and FILE_POSITION not in map(str.lower, texts):
-        return with_file_position(scan).select(*columns, column(FILE_POSITION))
-    return scan.select(*columns)
+        texts = ", ".join(_converted(name, "string", missing) for name in unknown)
+        inferred = infer_columns(scan.selectExpr(f"array({texts}) AS {FIELDS}"), unknown)
+        kinds |= {found.column_name: found.inferred_type for found in inferred}
+    columns = [f"{_converted(n, kind, missing)} AS {quoted(n)}" for n, kind in kinds.items()]
+    if positions and FILE_POSITION not in map(str.lower, kinds):
+        return with_file_position(scan).selectExpr(*columns, FILE_POSITION)
+    return scan.selectExpr(*columns)
 
 
-def _converted(text: Column, kind: str, name: str) -> Column:
-    if kind == "string":
-        return text
-    failure = F.raise_error(F.concat(F.lit(f"Column {name} must be {kind}, but holds: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), failure))
+def _converted(name: str, kind: str, missing: Sequence[str]) -> str:
+    """SQL for a text column as ``kind``."""
+    text, complaint = quoted(name), sql_text(f"Column {name} must be {kind}, but holds: ")
+    # The lambda keeps the projection out of whole-stage code generation. There, the conversions
+    # of a wide table would form one method that is too large for the JVM to compile.
+    failure = f"transform(array({text}), held -> raise_error({complaint} || held))[0]"
+    present = f"{text} NOT IN ({', '.join(map(sql_text, missing or ['']))})"
+    return f"IF({present}, coalesce(TRY_CAST({text} AS {kind}), {failure}), NULL)"
 
 
 def write_csv(frame: DataFrame, path: str, *, header: bool = True) -> None:

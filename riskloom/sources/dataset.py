@@ -80,7 +80,8 @@ def read_table(
     else:
         types = {**FIXED_TYPES, **(types or {})}
         table = read_csv(spark, path, types, positions=ordered, multiline=multiline)
-    table = table.toDF(*map(str.lower, table.columns))
+    if any(column != column.lower() for column in table.columns):
+        table = table.toDF(*map(str.lower, table.columns))
     require_columns(table, REQUIRED_COLUMNS.get(name, ()), name)
     return table
 

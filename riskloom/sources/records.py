@@ -70,29 +70,30 @@ class InferredTable:
     records: DataFrame
 
 
-def infer_table(lines: DataFrame) -> InferredTable:
-    """Type the lines of a CSV file whose first non-empty line is its header.
+def infer_table(lines: DataFrame, *, header: bool = True) -> InferredTable:
+    """Type the lines of a CSV file. Its first non-empty line sets the number of fields.
 
+    That line also names the columns; without a ``header`` they are ``_c0``, ``_c1`` and so on.
     Empty lines, copies of the header, and lines with broken quoting or surplus fields are skipped.
-    A line with too few fields is padded with missing ones.
+    A line with too few fields is padded with missing ones. Every record keeps its ``file_pos``.
     """
     filled = lines.where(F.col("line") != "")
     first = filled.orderBy(FILE_POSITION).limit(1).select("line", csv_fields("line")).first()
-    header, names = first or ("", [])
+    first_line, names = first or ("", [])
     if names is None:
-        raise InputError("The header line has broken quoting.")
+        raise InputError("The first line has broken quoting.")
+    if header:
+        filled = filled.where(F.col("line") != first_line)
+    else:
+        names = [f"_c{place}" for place in range(len(names))]
     # A generator instead of a filter: Catalyst would copy the parsing into a filter's condition.
     fitting = F.filter(F.array(csv_fields("line")), lambda f: F.array_size(f) <= len(names))
     padded = F.zip_with(FIELDS, F.array_repeat(F.lit(0), len(names)), lambda f, _: token_to_null(f))
-    records = (
-        filled.where(F.col("line") != header)
-        .select(F.explode(fitting).alias(FIELDS))
-        .select(padded.alias(FIELDS))
-    )
+    records = filled.withColumn(FIELDS, F.explode(fitting)).withColumn(FIELDS, padded)
     columns = infer_columns(records, names)
-    usable = distinct_column_names(c.column_name or f"_c{c.ordinal}" for c in columns)
+    usable = distinct_column_names((name or "_unnamed" for name in names), taken=[FILE_POSITION])
     typed = (_parsed(c.ordinal, c.inferred_type).alias(name) for c, name in zip(columns, usable))
-    return InferredTable(columns, records.select(*typed))
+    return InferredTable(columns, records.select(FILE_POSITION, *typed))
 
 
 def validated_records(lines: DataFrame, schema: str, ids: Sequence[str]) -> DataFrame:

@@ -13,9 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.columns import named
 from riskloom.operators.features import FeatureTable
 from riskloom.operators.ordering import ROW_POSITION, number_rows
-from riskloom.operators.sparse import SparseFormat
+from riskloom.operators.sparse import SparseFormat, entry_counts
 from riskloom.runtime import run_together
 from riskloom.sources.files import Folder
 
@@ -42,11 +43,11 @@ def write_ordered_lines(
 ) -> DataFrame:
     """Write one line per row sorted by ``order``, and the map from line number to ``key``.
 
-    Returns the carried columns with the ``line`` and the ``row_pos`` of each row.
+    Returns the carried columns with each row's ``line``, ``entry_counts`` and ``row_pos``.
     """
     # Formatting after the sort keeps it out of the scan that samples the sort's ranges.
-    ordered = table.frame.orderBy(order, key).select(*table.carried, form.line(label).alias("line"))
-    lines = number_rows(ordered).frame
+    written = named({"line": form.line(label), **entry_counts()})
+    lines = number_rows(table.frame.orderBy(order, key).select(*table.carried, *written)).frame
     run_together(
         lines.sparkSession,
         [

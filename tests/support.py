@@ -2,36 +2,25 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable
+import itertools
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-import riskloom.queries
-
-
-def all_queries() -> dict[str, Callable]:
-    """Every function of ``riskloom.queries`` that takes just a session and a data folder."""
-    found = {}
-    for info in pkgutil.iter_modules(riskloom.queries.__path__):
-        module = importlib.import_module(f"riskloom.queries.{info.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            own = function.__module__ == module.__name__ and info.name != "inputs"
-            if own and not name.startswith("_"):
-                if list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
-                    found[name] = function
-    return found
+from riskloom.sources.versions import VersionedFolder
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with every Parquet table of the folder as a view."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
@@ -70,3 +59,32 @@ def text_lines(folder: str | Path) -> list[str]:
 def physical_plan(frame: DataFrame) -> str:
     """The plan as ``explain`` prints it."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_at_commit(after: int = 0, committed: bool = False) -> Iterator[None]:
+    """Let ``after`` commits pass, then stop the job just before or just after each further one."""
+    commit, calls = VersionedFolder.commit, itertools.count()
+
+    def stopping(*arguments) -> None:
+        passes = next(calls) < after
+        if passes or committed:
+            commit(*arguments)
+        if not passes:
+            raise InterruptedError
+
+    with mock.patch.object(VersionedFolder, "commit", stopping):
+        yield
