@@ -56,7 +56,10 @@ def export_features(
 
 
 def export_applications(
-    spark: SparkSession, table: FeatureTable, output_folder: str, form: SparseFormat = SparseFormat()
+    spark: SparkSession,
+    table: FeatureTable,
+    output_folder: str,
+    form: SparseFormat = SparseFormat(),
 ) -> DataFrame:
     """Publish any features of stacked applications as ``export_features`` does the matrix."""
     with VersionedFolder(spark, output_folder).publish() as folder:

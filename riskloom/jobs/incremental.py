@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
-from riskloom.operators.aggregate import MAX, ROW_COUNT, Folds, Summary, fold_into, fold_rows, roll_up
+from riskloom.operators.aggregate import (
+    MAX,
+    ROW_COUNT,
+    Folds,
+    Summary,
+    fold_into,
+    fold_rows,
+    roll_up,
+)
 from riskloom.operators.schema import without_nan
 from riskloom.plans.bureau_reports import report_folds
 from riskloom.sources.keyed_table import BatchId, KeyedTable
@@ -34,7 +42,7 @@ class PaymentRollupStore:
         _fold_batch(self._table, without_nan(payments), folds, batch)
 
     def read(self) -> DataFrame:
-        """Per applicant: ``n_rows``, the ``last_batch`` with a row of theirs, and the statistics."""
+        """Per applicant: ``n_rows``, the ``last_batch`` with a row of theirs, the statistics."""
         statistics = named(self._summary.finished())
         return self._table.read().select(APPLICANT, ROW_COUNT, "last_batch", *statistics)
 
@@ -50,7 +58,7 @@ class MonthlyStatusStore:
         _fold_batch(self._table, reports, report_folds(), batch)
 
     def read(self) -> DataFrame:
-        """Per loan and month: the standing status, when it arrived and when the first report did."""
+        """Per loan and month: the standing status, its arrival, and the first report's."""
         return self._table.read().select(
             LOAN, MONTH, "standing.status", "standing.received_at", "first_received_at"
         )

@@ -80,9 +80,9 @@ class Ensemble:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write every fitted copy in MLlib's own format."""
-        copies = {name: models for layer in self.layers for name, models in layer.items()}
-        _per_fold(spark, copies, lambda name, fold: copies[name][fold].save(f"{path}/{name}/{fold}"))
-        kinds = [{name: type(copies[name][0]).__name__ for name in layer} for layer in self.layers]
+        fits = {name: copies for layer in self.layers for name, copies in layer.items()}
+        _per_fold(spark, fits, lambda name, fold: fits[name][fold].save(f"{path}/{name}/{fold}"))
+        kinds = [{name: type(fits[name][0]).__name__ for name in layer} for layer in self.layers]
         Folder(spark, path).write_json(_DESCRIPTION, kinds)
 
     @classmethod

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,15 +37,12 @@ def reliance(training: Training) -> DataFrame:
     Removing a feature from a linear model just subtracts its term, so one pass measures them all.
     """
     names, blocks = list(training.inputs.names), training.model.layout.kept_blocks
-    members = defaultdict(list)
-    for place, block in enumerate(blocks):
-        members[block].append(place)
-
+    sizes = Counter(blocks)
     copies = training.model.ensemble.layers[0][LINEAR]
     fold = F.col(FOLD)
     weights = constant_array([c.coefficients.toArray().tolist() for c in copies], "array<double>")
     intercepts = constant_array([copy.intercept for copy in copies], "double")
-    block_terms = (_sum(F.slice("terms", places[0] + 1, len(places))) for places in members.values())
+    block_terms = (_sum(F.slice("terms", blocks.index(b) + 1, size)) for b, size in sizes.items())
     effects = (
         training.inputs.frame.where(fold.isNotNull())
         .withColumn("terms", F.zip_with(FEATURES, weights[fold], lambda x, weight: x * weight))
@@ -65,8 +62,8 @@ def reliance(training: Training) -> DataFrame:
     return measured.withColumn("level", F.when(is_feature, "feature").otherwise("block")).select(
         "level",
         F.row_number().over(peers.orderBy(F.desc("importance"), place)).alias("rank"),
-        constant_array([*names, *members], "string")[place].alias("name"),
-        constant_array([*blocks, *members], "string")[place].alias("block"),
+        constant_array([*names, *sizes], "string")[place].alias("name"),
+        constant_array([*blocks, *sizes], "string")[place].alias("block"),
         F.when(is_feature, place).alias("feature_index"),
         "importance",
         F.try_divide("importance", F.sum("importance").over(peers)).alias("share"),

@@ -37,7 +37,7 @@ def linear_design(n_labelled: int) -> list[Learners]:
 
 
 def stacked_design(n_labelled: int) -> list[Learners]:
-    """The linear model, a forest and boosted trees, under a logistic regression that weighs them."""
+    """The linear model, a forest and boosted trees, blended by a logistic regression."""
     trees = {"maxBins": 16, "minInstancesPerNode": 20, "seed": 1}
     # A classifying forest merges leaves that predict the same class. Defaults are so rare that
     # this is nearly all of them, so the forest regresses on the 0/1 label instead.

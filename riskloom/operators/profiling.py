@@ -24,7 +24,7 @@ _QUANTILE_ACCURACY = 5000
 def _per_column(
     frame: DataFrame, columns: Sequence[str], measures: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group and column with SQL aggregates of it; ``{}`` in each stands for the column."""
+    """One row per group and column with SQL aggregates, in which ``{}`` stands for the column."""
 
     def row(name: str) -> str:
         fields = (f"{sql.format(quoted(name))} AS {measure}" for measure, sql in measures.items())

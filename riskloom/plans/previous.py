@@ -16,7 +16,7 @@ DECISIONS = ("Approved", "Declined", "Withdrawn", "Lapsed")
 
 
 def roll_up_previous(previous: DataFrame, encoder: OneHotEncoder | None = None) -> FeatureTable:
-    """Per applicant: the mean of every number, the share of every category value, and ``nb_app``."""
+    """Per applicant: every number's mean, every category value's share, and ``nb_app``."""
     encoder = encoder or OneHotEncoder.fit(previous)
     averaged = numeric_columns(previous, (CONTRACT, APPLICANT))
     values = F.concat(F.array(*map(mean, averaged)), encoder.shares(), F.array(F.count("*")))
@@ -26,7 +26,7 @@ def roll_up_previous(previous: DataFrame, encoder: OneHotEncoder | None = None)
 
 
 def decision_pivot(previous: DataFrame) -> DataFrame:
-    """Per applicant: applications by decision, and the size and recency of approved and declined."""
+    """Per applicant: applications by decision; size and recency of approved and declined."""
 
     def among(decision: str, name: str) -> Column:
         return F.when(F.col(CONTRACT_STATUS) == decision, F.col(name))

@@ -31,7 +31,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the bureau's CSV delivery, and return each line typed or with its reason for rejection."""
+    """Store the bureau's CSV delivery, and return each line typed or with its fault."""
     lines = load_table(spark, data_dir, BUREAU_DELIVERY)
     delivery = ingest_delivery(spark, lines, scratch_folder(spark, "delivery"))
     return delivery.records.drop("line", "outcome")

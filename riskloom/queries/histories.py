@@ -63,7 +63,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pos_cash_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each applicant's means, number of statuses and greatest status code in goods and cash loans."""
+    """Each applicant's means, number of statuses and greatest status code in loan records."""
     return balances.roll_up_balances(load_table(spark, data_dir, POS_CASH))
 
 

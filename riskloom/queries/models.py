@@ -24,13 +24,13 @@ def default_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every applicant's chance of default as learned from the whole matrix; out-of-fold in train."""
+    """Every applicant's chance of default learned from the matrix; out-of-fold in train."""
     training = publish_model(spark, data_dir, scratch_folder(spark, "risk-model"))
     return training.scores.select(SPLIT, APPLICANT, FOLD, TARGET, P_DEFAULT)
 
 
 def stacked_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every applicant's scores from three first-layer models, and ``p_default`` from their blend."""
+    """Every applicant's scores from three first-layer models, and their blend ``p_default``."""
     training = publish_model(spark, data_dir, scratch_folder(spark, "stack"), stacked_design)
     first_layer = map(score_column, training.model.ensemble.layers[0])
     return training.scores.select(SPLIT, APPLICANT, FOLD, TARGET, *first_layer, P_DEFAULT)

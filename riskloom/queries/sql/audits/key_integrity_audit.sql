@@ -7,7 +7,8 @@ WITH contract_rows AS (
     FROM contract_rows
     UNION ALL SELECT child_table, 'sk_id_curr', sk_id_curr, NULL FROM contract_rows
     UNION ALL SELECT 'bureau', 'sk_id_curr', sk_id_curr, NULL FROM bureau
-    UNION ALL SELECT 'previous_application', 'sk_id_curr', sk_id_curr, NULL FROM previous_application
+    UNION ALL SELECT 'previous_application', 'sk_id_curr', sk_id_curr, NULL
+        FROM previous_application
     UNION ALL SELECT 'bureau_balance', 'sk_id_bureau', sk_id_bureau, NULL FROM bureau_balance
 ), parents AS (
     SELECT 'sk_id_prev' AS key_column, sk_id_prev AS id, sk_id_curr AS owner, true AS known

@@ -15,5 +15,6 @@ SELECT contracts.sk_id_curr, count(*) AS n_contracts,
     avg(span) AS mean_span_days,
     nullif(avg(paid / amt_credit) FILTER (if(isnan(amt_credit), NULL, amt_credit) > 0), 'NaN')
         AS mean_paid_to_credit
-FROM contracts LEFT JOIN previous_application AS granted ON granted.sk_id_prev = contracts.sk_id_prev
+FROM contracts
+LEFT JOIN previous_application AS granted ON granted.sk_id_prev = contracts.sk_id_prev
 GROUP BY contracts.sk_id_curr

@@ -16,12 +16,11 @@ WITH cells AS (
 )
 SELECT (row_number() OVER (ORDER BY block_number, place) - 1)::INT AS ordinal,
     -- Occurrences of a name pair off as _x and _y; an odd one out stays bare.
-    name || CASE WHEN occurrence % 2 = 0 THEN '_y' WHEN occurrence < occurrences THEN '_x' ELSE '' END
-        AS feature,
+    name || if(occurrence % 2 = 0, '_y', if(occurrence < occurrences, '_x', '')) AS feature,
     ['application', 'previous', 'bureau', 'pos', 'card',
         'payments_mean', 'payments_max', 'payments_min'][block_number] AS block,
     (applicants - present) / applicants AS train_null_share,
     train_null_share < 0.85 AS kept,
-    CASE WHEN kept THEN row_number() OVER (PARTITION BY kept ORDER BY block_number, place) - 1 END::INT
+    if(kept, row_number() OVER (PARTITION BY kept ORDER BY block_number, place) - 1, NULL)::INT
         AS feature_index
 FROM features

@@ -12,7 +12,8 @@ WITH layout AS (
         unnest((SELECT list(layout) FROM layout WHERE feature_index IS NOT NULL), recursive := true)
     FROM {{stacked_applications}}
 )
-SELECT split, sk_id_curr, target, feature_index, feature, coalesce(own_value, history_value) AS value
+SELECT split, sk_id_curr, target, feature_index, feature,
+    coalesce(own_value, history_value) AS value
 FROM wanted
 LEFT JOIN own USING (split, sk_id_curr, block_number, place)
 LEFT JOIN histories USING (sk_id_curr, block_number, place)

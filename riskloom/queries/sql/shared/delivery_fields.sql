@@ -12,7 +12,8 @@ SELECT file_pos, line, texts,
     [if(f IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null'), NULL, f) FOR f IN texts] AS fields,
     [if(regexp_full_match(f, '[+-]?\d+'), try_cast(f AS BIGINT), NULL) FOR f IN texts] AS longs,
     [
-        if(regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(f AS DOUBLE), NULL)
+        if(regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'),
+            try_cast(f AS DOUBLE), NULL)
         FOR f IN texts
     ] AS doubles
 FROM unquoted

@@ -173,7 +173,8 @@ def join_back_row_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan and card roll-ups side by side on every applicant, shared names ending in _x and _y."""
-    applicants = FeatureTable.from_columns(load_applications(spark, data_dir), [SPLIT, APPLICANT], [])
+    applications = load_applications(spark, data_dir)
+    applicants = FeatureTable.from_columns(applications, [SPLIT, APPLICANT], [])
     rollups = map(roll_up_balances, load(spark, data_dir, POS_CASH, CREDIT_CARD))
     blocks = [FeatureTable.from_columns(rollup, [APPLICANT]) for rollup in rollups]
     return attach_features(applicants, blocks, APPLICANT).wide()
@@ -262,7 +263,7 @@ def window_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each earlier application with the number of different reasons the applicant was refused for."""
+    """Each earlier application with the applicant's number of distinct reasons for refusal."""
     previous = _earlier_applications(spark, data_dir, "code_reject_reason")
     return previous.with_totals({}, distinct={"n_reasons": "code_reject_reason"}).rows()
 

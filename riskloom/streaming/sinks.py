@@ -17,7 +17,9 @@ from riskloom.sources.keyed_table import BatchId, KeyedTable
 
 def _writer(results: DataFrame, path: str, interval: str | None) -> DataStreamWriter:
     writer = results.writeStream.option("checkpointLocation", f"{path}/checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 class CurrentRows:

@@ -16,7 +16,7 @@ from riskloom.tables import BUREAU_DELIVERY, INPUT_TABLES, PREDICTION_LINES, TES
 
 HOT_APPLICANT = 100007
 
-NEVER_MISSING = {"sk_id_bureau", "sk_id_prev", "target", "file_pos", "months_balance", "received_at"}
+FILLED = {"sk_id_bureau", "sk_id_prev", "target", "file_pos", "months_balance", "received_at"}
 
 TEXTS = [None, "", " ", "nan", "NA", "Closed ", "closed", "C", "a.b`c", 'say "x", y', "\\", "#1"]
 # The last two sort differently by code point and by UTF-16 unit.
@@ -62,7 +62,8 @@ def write_awkward_tables(source: Path, target: Path) -> None:
             rows[1]["sk_id_curr"] = -3
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
-    for name, lines in {BUREAU_DELIVERY: BAD_DELIVERY_LINES, PREDICTION_LINES: BAD_PREDICTION_LINES}.items():
+    bad_lines = {BUREAU_DELIVERY: BAD_DELIVERY_LINES, PREDICTION_LINES: BAD_PREDICTION_LINES}
+    for name, lines in bad_lines.items():
         table = pq.read_table(source / f"{name}.parquet")
         added = [{"file_pos": 2**60 + place, "line": line} for place, line in enumerate(lines)]
         rows = added + table.to_pylist()
@@ -75,7 +76,7 @@ def _hot_key(row: dict) -> dict:
 
 def _spoiled(row: dict, table: str, schema: pa.Schema, chance: random.Random) -> dict:
     for field in schema:
-        if field.name in NEVER_MISSING or field.name == "sk_id_curr" or chance.random() > 0.15:
+        if field.name in FILLED or field.name == "sk_id_curr" or chance.random() > 0.15:
             continue
         if field.type == pa.string():
             row[field.name] = chance.choice(TEXTS)

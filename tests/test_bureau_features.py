@@ -29,7 +29,14 @@ LOANS = [
     (4, 43, "Active", "car", -3, 1.8, 1, 1, 0, 0),
     (4, 44, "Active", "car", None, 5.7, 1, 1, 0, 0),
 ]
-REPORTS = [(11, 0, "C"), (11, -1, "0"), (11, -2, "0"), (11, -3, None), (12, -5, "X"), (13, -1, None)]
+REPORTS = [
+    (11, 0, "C"),
+    (11, -1, "0"),
+    (11, -2, "0"),
+    (11, -3, None),
+    (12, -5, "X"),
+    (13, -1, None),
+]
 
 
 @pytest.fixture(scope="module")
@@ -98,8 +105,8 @@ def test_the_rollup_equals_averaging_the_enriched_loans(loans, reports):
 
 
 def test_transitions_use_the_standing_report_and_skip_missing_months(spark):
-    arrivals = [(-5, "0", 1), (-5, "1", 2), (-4, "2", 1), (-4, None, 1), (-3, None, 1), (-1, "C", 1)]
-    reports = small_table(spark, arrivals, "months_balance long, status string, received_at long")
+    values = [(-5, "0", 1), (-5, "1", 2), (-4, "2", 1), (-4, None, 1), (-3, None, 1), (-1, "C", 1)]
+    reports = small_table(spark, values, "months_balance long, status string, received_at long")
     assert rows(status_transitions(reports.selectExpr("*", "1L AS sk_id_bureau"))) == [
         ("1", "2", 1, 1.0),
         ("2", "nan", 1, 1.0),

@@ -35,7 +35,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     columns = present_values(data_dir, audits.AMOUNT_TABLES)
     amounts = {key: sorted(values) for key, values in columns.items() if key[1].startswith("amt_")}
     found = rows(audits.approx_amount_quantiles(spark, data_dir))
-    assert [row[:3] for row in found] == [(*k, p) for k in sorted(amounts) for p in audits.PERCENTILES]
+    keys = [(*key, percentile) for key in sorted(amounts) for percentile in audits.PERCENTILES]
+    assert [row[:3] for row in found] == keys
     for table, name, percentile, n_values, value in found:
         values = amounts[table, name]
         first, last = bisect.bisect_left(values, value) + 1, bisect.bisect_right(values, value)

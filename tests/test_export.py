@@ -119,7 +119,7 @@ def test_empty_histories_leave_just_the_application_features(spark, tiny_dir, tm
 
 
 def test_saved_vocabularies_load_as_the_fitted_encoders(spark, awkward_dir, tmp_path):
-    sources = {name: load_table(spark, awkward_dir, name) for name in ("bureau", "application_test")}
+    sources = {n: load_table(spark, awkward_dir, n) for n in ("bureau", "application_test")}
     publish_vocabularies(spark, sources, str(tmp_path))
     for name, table in sources.items():
         assert load_encoder(spark, str(tmp_path), name).names == OneHotEncoder.fit(table).names

@@ -132,7 +132,7 @@ def sparse_rows(spark):
 
 def test_sparse_lines(sparse_rows):
     def lines(form, label=None):
-        return [row[0] for row in sparse_rows.frame.orderBy("id").select(form.line(label)).collect()]
+        return [line for _, line in rows(sparse_rows.frame.select("id", form.line(label)))]
 
     assert lines(SparseFormat(), "id") == [
         "1 0:2.500000 2:-1.000000",

@@ -47,7 +47,7 @@ def test_upserts_deletes_and_repeats(spark, tmp_path, compact_after):
     upsert(1, (1, None, False), (2, None, True), (4, "d", False))
     upsert(1, (3, "offered again", False))
     assert rows(upsert(2)) == [(1, None), (3, "c"), (4, "d")]
-    assert rows(upsert(3, (2, "back", False), (4, None, True))) == [(1, None), (2, "back"), (3, "c")]
+    assert rows(upsert(3, (2, "e", False), (4, None, True))) == [(1, None), (2, "e"), (3, "c")]
     assert rows(first) == [(1, "a"), (2, "b"), (3, "c")]
 
 
