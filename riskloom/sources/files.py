@@ -31,6 +31,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._entry("."))]
 
+    def count(self, pattern: str) -> int:
+        """The number of names that match a glob pattern."""
+        return len(self._files.globStatus(self._entry(pattern)) or ())
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
         matches = self._files.globStatus(self._entry(pattern))

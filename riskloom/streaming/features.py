@@ -17,25 +17,44 @@ from riskloom.plans.bureau_reports import status_history
 from riskloom.plans.bureau_rollup import credit_exposure
 from riskloom.plans.diagnostics import monthly_missing_shares
 from riskloom.plans.payments import roll_up_payments
-from riskloom.runtime import scratch_folder
+from riskloom.runtime import scratch_folder, settings
 from riskloom.streaming.sinks import AppendedRows, CurrentRows
 from riskloom.tables import APPLICANT, BUREAU, CONTRACT, LOAN, PAYMENTS, PREVIOUS, Tables
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# State is kept for every key that was ever seen, so it has to be able to outgrow memory.
+_STATE_ON_DISK = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A streaming result and the stored table that it feeds."""
+    """A streaming result and the stored table that it feeds.
+
+    The first start fixes how state is kept: in RocksDB unless the session names another store, and
+    in ``state_partitions`` parts, by default as many as the session has shuffle partitions.
+    """
 
     results: DataFrame
     table: CurrentRows | AppendedRows
 
-    def start(self, interval: str) -> StreamingQuery:
+    def start(self, interval: str | None, state_partitions: int | None = None) -> StreamingQuery:
         """Keep the table current, looking for new files every ``interval``."""
-        return self.table.follow(self.results, interval)
-
-    def catch_up(self) -> DataFrame:
+        spark = self.results.sparkSession
+        chosen = {} if spark.conf.get(STATE_STORE, None) else dict(_STATE_ON_DISK)
+        if state_partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A stream copies the session's settings as it starts.
+        with settings(spark, chosen):
+            return self.table.follow(self.results, interval)
+
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Take in every file that has arrived since the last run, and return the table."""
-        self.table.follow(self.results).awaitTermination()
+        self.start(None, state_partitions).awaitTermination()
         return self.table.read()
 
 

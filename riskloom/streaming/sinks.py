@@ -26,8 +26,7 @@ class CurrentRows:
     """The current row of every key of a streaming aggregate.
 
     Each batch stores only the keys it changed. There is no watermark: records arrive over a year
-    late and all must count, so state is kept for every key. Use the RocksDB state store once that
-    outgrows the executors' memory.
+    late and all must count, so state is kept for every key.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:

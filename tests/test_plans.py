@@ -9,8 +9,9 @@ from riskloom.plans import bureau_loans
 from riskloom.plans.applications import stack_applications
 from riskloom.plans.matrix import Encoders, join_features
 from riskloom.queries import bureau, histories
+from riskloom.runtime import settings
 from riskloom.sources.dataset import load_table, load_tables
-from tests.support import physical_plan, settings
+from tests.support import physical_plan
 
 
 @pytest.fixture(autouse=True)

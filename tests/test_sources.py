@@ -13,12 +13,12 @@ from pyspark.errors import PySparkException
 from riskloom.errors import InputError
 from riskloom.functions.missing import MISSING_TOKENS
 from riskloom.queries.steps import csv_scan, csv_scan_headerless
-from riskloom.runtime import small_table
+from riskloom.runtime import settings, small_table
 from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.dataset import load_table, load_tables
 from riskloom.sources.lines import read_lines
 from riskloom.sources.records import infer_table
-from tests.support import assert_same_table, rows, settings
+from tests.support import assert_same_table, rows
 
 
 def test_values_survive_being_written_and_read(spark, tmp_path):

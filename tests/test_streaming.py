@@ -5,13 +5,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.queries import sql
+from riskloom.runtime import settings
 from riskloom.sources.dataset import load_table, load_tables
 from riskloom.streaming import features
 from riskloom.streaming.arrivals import read_arrivals
 from riskloom.tables import DELIVERY_SCHEMAS
-from tests.support import assert_same_table, run_sql, settings, stop_at_commit
+from tests.support import assert_same_table, run_sql, stop_at_commit
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 class Landing:
@@ -72,12 +73,12 @@ def test_each_application_is_appended_once(spark, awkward_dir, tmp_path):
     assert_same_table(job.catch_up(), expected)
 
 
-def test_a_running_stream_with_its_state_on_disk(spark, tiny_dir, tmp_path):
+def test_a_running_stream_with_the_state_settings_of_its_caller(spark, tiny_dir, tmp_path):
     landing = Landing(tiny_dir, "installments_payments", tmp_path)
     stream = read_arrivals(spark, str(landing.folder), DELIVERY_SCHEMAS["installments_payments"])
     job = features.payments_rollup_job(stream, str(tmp_path / "out"))
-    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
-        running = job.start("100 milliseconds")
+    with settings(spark, {features.STATE_STORE: IN_MEMORY}):
+        running = job.start("100 milliseconds", state_partitions=2)
     try:
         for part in range(3):
             landing.deliver(part)
@@ -86,3 +87,6 @@ def test_a_running_stream_with_its_state_on_disk(spark, tiny_dir, tmp_path):
     finally:
         running.stop()
     assert_same_table(job.table.read(), run_sql(sql.statement("stream_payments_rollup"), tiny_dir))
+    recorded = (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
+    assert IN_MEMORY in recorded and '"spark.sql.shuffle.partitions":"2"' in recorded
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
