@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.combine import pair_by_position
 from riskloom.operators.ordering import ROW_POSITION, Numbered, number_rows
+from riskloom.operators.schema import require_columns
 from riskloom.runtime import run_together
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.dataset import read_table
@@ -51,7 +52,8 @@ def publish_submission(
     """
 
     def numbered_applicants() -> Numbered:
-        applications = read_table(spark, applications_path, TEST)
+        applications = read_table(spark, applications_path, ordered=True)
+        require_columns(applications, [APPLICANT], TEST)
         return number_rows(applications.orderBy(FILE_POSITION, APPLICANT).select(APPLICANT))
 
     applicants, predictions = run_together(

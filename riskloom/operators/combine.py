@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.features import FEATURES, FeatureTable
 from riskloom.operators.ordering import ROW_POSITION, Numbered
+from riskloom.runtime import spread
 
 
 def stack(parts: Mapping[object, DataFrame], tag: str) -> DataFrame:
@@ -46,7 +47,7 @@ def attach_features(
         values.append(F.coalesce(f"_block_{number}", absent))
     # The joins need this shuffle anyway. Asking for it keeps the many wide result rows spread out
     # even when the narrow parents are few enough for one task and every block is broadcast.
-    joined = attach(parents.frame.repartition(key), summaries, key)
+    joined = attach(spread(parents.frame, key), summaries, key)
     names = suffix_clashes(table.names for table in (parents, *blocks))
     return FeatureTable(joined.select(*parents.carried, F.concat(*values).alias(FEATURES)), names)
 

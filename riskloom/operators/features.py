@@ -83,7 +83,7 @@ class FeatureTable:
         names = distinct_column_names(self.names, self.carried)
         return self.frame.selectExpr(
             *map(quoted, self.carried),
-            *(f"{FEATURES}[{place}] AS {quoted(name)}" for place, name in enumerate(names)),
+            *(f"get({FEATURES}, {place}) AS {quoted(name)}" for place, name in enumerate(names)),
         )
 
     def cells(self, place: str = "feature_index") -> DataFrame:

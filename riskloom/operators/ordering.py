@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, constant_array, named
 from riskloom.operators.aggregate import Folds, fold_partials, fold_rows
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, shuffle_partitions, spread
 
 ROW_POSITION = "row_pos"
 
@@ -37,8 +37,8 @@ class Numbered:
 def number_rows(ordered: DataFrame, name: str = ROW_POSITION) -> Numbered:
     """Number the rows of a sorted table from 0, without gaps and without moving them.
 
-    Pass the result of ``orderBy``, projected as needed. Written out, the part files of the
-    numbered table follow each other in that order.
+    Pass the result of ``orderBy``, or sorted ranges, projected as needed. Written out, the part
+    files of the numbered table follow each other in that order.
     """
     marked = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PARTITION_SHIFT).cast("int")
@@ -68,11 +68,9 @@ def with_preceding(
     """
     # The input partition breaks ties, so that even a mass of equal rows is cut into ranges. Unlike
     # a random number, it sends a row the same way when its task runs again.
-    ranged = checkpoint(
-        rows.withColumn(_RANGE, F.spark_partition_id())
-        .repartitionByRange(key, *order, _RANGE)
-        .withColumn(_RANGE, F.spark_partition_id())
-    )
+    tagged = rows.withColumn(_RANGE, F.spark_partition_id())
+    cut = spread(tagged, key, *order, _RANGE, by_range=True)
+    ranged = checkpoint(cut.withColumn(_RANGE, F.spark_partition_id()))
     earlier_ranges = preceding_in_window(
         [key], [_RANGE], fold_partials(folds) | {"_ranges": F.count("*")}
     )
@@ -87,8 +85,10 @@ def with_preceding(
         name: fold.combine(F.col("_carried")[name], column(name))
         for name, (fold, _) in folds.items()
     }
+    # Left to the window's own hash partitioning, several ranges would collide in one task.
     return (
-        ranged.withColumns(preceding_in_window([key, _RANGE], order, fold_rows(folds)))
+        ranged.repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
+        .withColumns(preceding_in_window([key, _RANGE], order, fold_rows(folds)))
         .join(F.broadcast(carried), [key, _RANGE], "left")
         .select(*map(column, rows.columns), *named(completed))
     )

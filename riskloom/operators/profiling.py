@@ -121,6 +121,7 @@ def heavy_keys(frame: DataFrame, key: str, min_share: float) -> DataFrame:
     sketch = keys.coalesce(MAX_SKETCH_TASKS).stat.freqItems(["key_value"], min_share / 2)
     candidates = sketch.select(F.explode(sketch.columns[0]).alias("candidate"))
     # All other keys are counted together, under a NULL candidate, to complete the total.
+    # That makes at most 2 / min_share + 1 counts, few enough to gather beside their sum.
     counts = (
         keys.join(F.broadcast(candidates), F.col("key_value") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("key_value"))

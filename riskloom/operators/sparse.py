@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column
+from riskloom.functions.columns import column, constant_array
 from riskloom.functions.formatting import six_decimals
 from riskloom.functions.missing import zero_filled
 from riskloom.operators.aggregate import SUM
@@ -19,13 +19,16 @@ from riskloom.operators.ordering import ROW_POSITION, with_preceding
 MISSING_VALUE = -1.0
 
 
-def nonzero_entries(features: Column | str = FEATURES) -> Column:
-    """The features other than exact zeros, as an array of ``feature_index`` and ``value``."""
-    cells = F.transform(
-        column(features),
-        lambda value, index: F.struct(index.alias("feature_index"), value.alias("value")),
-    )
-    return F.filter(cells, lambda cell: ~cell["value"].eqNullSafe(0.0))
+def nonzero_entries(table: FeatureTable) -> DataFrame:
+    """One row per feature other than an exact zero.
+
+    Beside the carried columns, each has its ``entry`` number within its row, its ``feature_index``
+    and its ``value``.
+    """
+    indices = constant_array(range(len(table.names)), "int")
+    places = F.filter(indices, lambda index: ~F.get(FEATURES, index).eqNullSafe(0.0))
+    entries = table.frame.select("*", F.posexplode(places).alias("entry", "feature_index"))
+    return entries.withColumn("value", F.get(FEATURES, "feature_index")).drop(FEATURES)
 
 
 def entry_counts(features: Column | str = FEATURES) -> dict[str, Column]:
@@ -53,11 +56,12 @@ def row_major_entries(table: FeatureTable, order: str) -> DataFrame:
         [order],
         {"_rows_before": (SUM, F.lit(1)), "_entries_before": (SUM, size)},
     )
-    return counted.select("*", F.posexplode(nonzero_entries()).alias("_place", "_entry")).select(
-        (zero_filled("_entries_before") + F.col("_place")).alias("entry_pos"),
+    return nonzero_entries(table.with_frame(counted)).select(
+        (zero_filled("_entries_before") + F.col("entry")).alias("entry_pos"),
         zero_filled("_rows_before").alias(ROW_POSITION),
         *table.carried,
-        "_entry.*",
+        "feature_index",
+        "value",
     )
 
 

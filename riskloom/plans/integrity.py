@@ -43,7 +43,7 @@ def require_row_ids(tables: Tables) -> None:
     """Raise ``InputError`` if an application or an external loan lacks an id of its own."""
     ids = {name: tables[name].select(F.col(key).alias("id")) for name, key in ROW_IDS.items()}
     counts = stack(ids, "table").groupBy("table", "id").count()
-    if fault := counts.where("id IS NULL OR count > 1").first():
+    if fault := counts.where("id IS NULL OR count > 1").orderBy("table", "id").first():
         problem = "is missing" if fault.id is None else f"{fault.id} occurs"
         rows = f"{fault['count']} row(s) of {fault.table}"
         raise InputError(f"{ROW_IDS[fault.table]} {problem} in {rows}; it must identify one row.")

@@ -75,7 +75,10 @@ class Layout:
     pruner: Pruner
 
     def apply(self, applications: DataFrame, histories: Tables) -> FeatureTable:
-        """The matrix's features for other applications, without fitting anything again."""
+        """The matrix's features for other applications, without fitting anything again.
+
+        A category or status that was not seen in fitting counts as a missing one.
+        """
         conformed = conform(applications, self.application_types)
         joined, _ = join_features(conformed, histories, self.encoders)
         return self.pruner.prune_features(joined)

@@ -39,9 +39,9 @@ def credit_features_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test matrices, and return them with one row per applicant and feature."""
-    folder = scratch_folder(spark, "matrix")
-    export.publish_matrix(spark, export.matrix_from_folder(spark, data_dir), folder)
-    return export.read_matrix(spark, folder).long().drop(FILE_POSITION)
+    matrix = export.matrix_from_folder(spark, data_dir)
+    export.publish_matrix(spark, matrix, scratch_folder(spark, "matrix"))
+    return matrix.table.long().drop(FILE_POSITION)
 
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

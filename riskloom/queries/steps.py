@@ -333,7 +333,7 @@ def future_end_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero numbers of each external loan as index and value."""
-    return _loan_numbers(spark, data_dir).frame.select(LOAN, F.inline(nonzero_entries()))
+    return nonzero_entries(_loan_numbers(spark, data_dir)).drop("entry")
 
 
 def format_sparse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,9 +31,10 @@ def shared_folder(spark: SparkSession) -> str:
     unset; it then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or ""
     with _shared_folder_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        current = context.getCheckpointDir()
+        if current is None or urlparse(configured).path.strip("./") not in current:
             context.setCheckpointDir(configured or _single_machine_folder(context.master))
         return context.getCheckpointDir()
 
@@ -61,6 +63,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(frame: DataFrame, *keys: Column | str, by_range: bool = False) -> DataFrame:
+    """Partition by ``keys`` ahead of work that is costly for its number of bytes.
+
+    Adaptive execution merges partitions by size. Where all of them can run at once anyway, that
+    would only leave cores idle, so their number is then fixed.
+    """
+    spark = frame.sparkSession
+    repartition = frame.repartitionByRange if by_range else frame.repartition
+    if (partitions := shuffle_partitions(spark)) <= spark.sparkContext.defaultParallelism:
+        return repartition(partitions, *keys)
+    return repartition(*keys)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

@@ -53,10 +53,13 @@ def load_tables(
     source = Folder(spark, folder)
     described = source.read_json(CSV_DESCRIPTION) if source.has(CSV_DESCRIPTION) else {}
     readers = [
-        partial(read_table, spark, path, name, **described.get(name, {}))
+        partial(read_table, spark, path, ordered=name in (TRAIN, TEST), **described.get(name, {}))
         for name, path in table_paths(spark, folder, names).items()
     ]
-    return dict(zip(names, run_together(spark, readers)))
+    tables = dict(zip(names, run_together(spark, readers)))
+    for name, table in tables.items():
+        require_columns(table, REQUIRED_COLUMNS.get(name, ()), name)
+    return tables
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,12 +70,12 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table(
     spark: SparkSession,
     path: str,
-    name: str,
+    *,
+    ordered: bool = False,
     types: Mapping[str, str] | None = None,
     multiline: bool = False,
 ) -> DataFrame:
-    """The table ``name`` from a path. Applications without ``file_pos`` get it from file order."""
-    ordered = name in (TRAIN, TEST)
+    """A Parquet or CSV table. An ``ordered`` one without ``file_pos`` gets it from file order."""
     if path.lower().rstrip("/").endswith(".parquet"):
         table = spark.read.parquet(path)
         if ordered and FILE_POSITION not in map(str.lower, table.columns):
@@ -80,10 +83,8 @@ def read_table(
     else:
         types = {**FIXED_TYPES, **(types or {})}
         table = read_csv(spark, path, types, positions=ordered, multiline=multiline)
-    if any(column != column.lower() for column in table.columns):
-        table = table.toDF(*map(str.lower, table.columns))
-    require_columns(table, REQUIRED_COLUMNS.get(name, ()), name)
-    return table
+    lowered = [name.lower() for name in table.columns]
+    return table if lowered == table.columns else table.toDF(*lowered)
 
 
 def write_csv_tables(spark: SparkSession, tables: Tables, folder: str) -> None:

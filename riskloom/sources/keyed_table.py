@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts and applies each batch exactly once.
 
-An upsert writes only the rows it changes, so its cost follows the batch and not the table. Reading
-lays the changes over the last full copy, and every so many upserts a new full copy is written.
+An upsert writes only the rows it changes. Reading lays the changes over the last full copy, and
+every so many upserts a new full copy is written.
 """
 
 from __future__ import annotations

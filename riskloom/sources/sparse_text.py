@@ -17,7 +17,7 @@ from riskloom.functions.columns import named
 from riskloom.operators.features import FeatureTable
 from riskloom.operators.ordering import ROW_POSITION, number_rows
 from riskloom.operators.sparse import SparseFormat, entry_counts
-from riskloom.runtime import run_together
+from riskloom.runtime import run_together, spread
 from riskloom.sources.files import Folder
 
 
@@ -47,7 +47,8 @@ def write_ordered_lines(
     """
     # Formatting after the sort keeps it out of the scan that samples the sort's ranges.
     written = named({"line": form.line(label), **entry_counts()})
-    lines = number_rows(table.frame.orderBy(order, key).select(*table.carried, *written)).frame
+    ordered = spread(table.frame, order, key, by_range=True).sortWithinPartitions(order, key)
+    lines = number_rows(ordered.select(*table.carried, *written)).frame
     run_together(
         lines.sparkSession,
         [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from riskloom.plans.bureau_reports import status_history
 from riskloom.plans.bureau_rollup import credit_exposure
 from riskloom.plans.diagnostics import monthly_missing_shares
 from riskloom.plans.payments import roll_up_payments
-from riskloom.runtime import scratch_folder, settings
+from riskloom.runtime import settings
 from riskloom.streaming.sinks import AppendedRows, CurrentRows
 from riskloom.tables import APPLICANT, BUREAU, CONTRACT, LOAN, PAYMENTS, PREVIOUS, Tables
 
@@ -37,10 +38,14 @@ class StreamingJob:
 
     The first start fixes how state is kept: in RocksDB unless the session names another store, and
     in ``state_partitions`` parts, by default as many as the session has shuffle partitions.
+
+    ``lookups`` are the standing tables that the results join, partitioned by their join key. They
+    are cached while the job runs, or every batch would compute and shuffle them anew.
     """
 
     results: DataFrame
     table: CurrentRows | AppendedRows
+    lookups: Sequence[DataFrame] = ()
 
     def start(self, interval: str | None, state_partitions: int | None = None) -> StreamingQuery:
         """Keep the table current, looking for new files every ``interval``."""
@@ -48,15 +53,25 @@ class StreamingJob:
         chosen = {} if spark.conf.get(STATE_STORE, None) else dict(_STATE_ON_DISK)
         if state_partitions:
             chosen["spark.sql.shuffle.partitions"] = str(state_partitions)
+        for lookup in self.lookups:
+            lookup.persist()
         # A stream copies the session's settings as it starts.
         with settings(spark, chosen):
             return self.table.follow(self.results, interval)
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Take in every file that has arrived since the last run, and return the table."""
-        self.start(None, state_partitions).awaitTermination()
+        try:
+            self.start(None, state_partitions).awaitTermination()
+        finally:
+            self.release()
         return self.table.read()
 
+    def release(self) -> None:
+        """Free the cached lookups once a started stream has been stopped."""
+        for lookup in self.lookups:
+            lookup.unpersist()
+
 
 def payments_rollup_job(payments: DataFrame, path: str) -> StreamingJob:
     """Each applicant's payment means, maxima and minima."""
@@ -69,10 +84,9 @@ def status_history_job(reports: DataFrame, loans: DataFrame, path: str) -> Strea
 
     The owner is looked up after aggregating, once per changed loan instead of once per report.
     """
-    history = status_history(reports)
-    owned = attach(history, [loans.select(LOAN, APPLICANT)], LOAN)
-    results = owned.select(LOAN, APPLICANT, *history.drop(LOAN).columns)
-    return StreamingJob(results, CurrentRows(reports.sparkSession, path, [LOAN]))
+    history, owners = status_history(reports), _ready_to_join(loans.select(LOAN, APPLICANT), LOAN)
+    results = attach(history, [owners], LOAN).select(LOAN, APPLICANT, *history.drop(LOAN).columns)
+    return StreamingJob(results, CurrentRows(reports.sparkSession, path, [LOAN]), [owners])
 
 
 def card_state_job(cards: DataFrame, path: str) -> StreamingJob:
@@ -91,19 +105,20 @@ def missing_monitor_job(
 def application_features_job(applications: DataFrame, histories: Tables, path: str) -> StreamingJob:
     """Each arriving application with its ratio and the headline features of its histories."""
     own = applications.select(APPLICANT, loan_to_income().alias("loan_to_income"))
-    results = attach(own, [_stored_history_features(histories)], APPLICANT)
-    return StreamingJob(results, AppendedRows(applications.sparkSession, path))
+    known = _history_features(histories)
+    table = AppendedRows(applications.sparkSession, path)
+    return StreamingJob(attach(own, [known], APPLICANT), table, [known])
 
 
-def _stored_history_features(histories: Tables) -> DataFrame:
-    """Rolled up once and written, as a stream evaluates its static side anew in every batch."""
+def _history_features(histories: Tables) -> DataFrame:
     previous = roll_up(histories[PREVIOUS], APPLICANT, {"nb_app": F.count("*")})
     loans = credit_exposure(histories[BUREAU]).select(
         APPLICANT, F.col("loan_count").alias("buro_count"), "debt_credit_ratio"
     )
     payments = roll_up_payments(histories[PAYMENTS]).select(APPLICANT, "mean_amt_payment")
     features = previous.join(loans, APPLICANT, "full").join(payments, APPLICANT, "full")
-    spark = features.sparkSession
-    folder = scratch_folder(spark, "history-features")
-    features.write.parquet(folder)
-    return spark.read.schema(features.schema).parquet(folder)
+    return _ready_to_join(features, APPLICANT)
+
+
+def _ready_to_join(lookup: DataFrame, key: str) -> DataFrame:
+    return lookup.repartition(key).sortWithinPartitions(key)

@@ -128,7 +128,7 @@ def test_saved_vocabularies_load_as_the_fitted_encoders(spark, awkward_dir, tmp_
 @pytest.fixture
 def applications(tmp_path):
     path = tmp_path / "test.csv"
-    path.write_text("SK_ID_CURR,AMT_ANNUITY,AMT_INCOME_TOTAL\n30,1,1\n10,1,1\n20,1,1\n")
+    path.write_text("SK_ID_CURR\n30\n10\n20\n")
     return str(path)
 
 
