@@ -1,6 +1,6 @@
 """Rolling child rows up to their parent.
 
-Everything here is a hash aggregate with fixed-size state. Each task reduces its own rows before the
+Everything here is an aggregate with fixed-size state. Each task reduces its own rows before the
 shuffle, so a key that holds a third of the table costs one row per task, like any other key.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import count_or_null, mean, ratio
-from riskloom.functions.columns import column, named
+from riskloom.functions.columns import column, named, quoted
 
 ROW_COUNT = "n_rows"
 
@@ -65,9 +65,39 @@ def fold_rows(folds: Folds) -> dict[str, Column]:
     return {name: fold.aggregate(value) for name, (fold, value) in folds.items()}
 
 
-def fold_partials(folds: Folds) -> dict[str, Column]:
-    """Aggregates that merge any number of partial results."""
-    return {name: fold.aggregate(column(name)) for name, (fold, _) in folds.items()}
+def fold_partials(folds: Folds, among: Column | None = None) -> dict[str, Column]:
+    """Aggregates that merge partial results: all of them, or those where ``among`` holds."""
+    return {
+        name: fold.aggregate(column(name) if among is None else F.when(among, column(name)))
+        for name, (fold, _) in folds.items()
+    }
+
+
+def roll_up_with_distinct(
+    rows: DataFrame, keys: Sequence[str], folds: Folds, distinct: Mapping[str, str]
+) -> DataFrame:
+    """One row per key with the folds, and the exact ``distinct`` counts of integer columns.
+
+    For several distinct counts Spark would shuffle a copy of every row for each. Here a value is
+    one bit of a 64-bit word, so neighbouring values merge before the first shuffle.
+    """
+    words, bits, bitmaps = {}, {}, []
+    for number, source in enumerate(map(quoted, distinct.values())):
+        # NULL sets no bit, so it can share word 0.
+        words[f"_word_{number}"] = F.expr(f"nvl(shiftright(bigint({source}), 6), 0)")
+        bits[f"_bits_{number}"] = F.expr(f"nvl(bit_or(shiftleft(1L, int({source} & 63))), 0)")
+        bitmaps.append(f"struct({number} AS _of, _word_{number} AS _word, _bits_{number} AS _bits)")
+    packed = roll_up(rows.withColumns(words), [*keys, *words], fold_rows(folds) | bits)
+    merged = roll_up(
+        packed.selectExpr("*", f"inline(array({', '.join(bitmaps)}))"),
+        [*keys, "_of", "_word"],
+        fold_partials(folds, among=F.col("_of") == 0) | {"_bits": F.bit_or("_bits")},
+    )
+    counts = {
+        name: F.expr(f"sum(IF(_of = {number}, bit_count(_bits), 0))")
+        for number, name in enumerate(distinct)
+    }
+    return roll_up(merged, keys, fold_partials(folds) | counts)
 
 
 def fold_into(stored: DataFrame, batch: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:

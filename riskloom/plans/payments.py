@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import mean, ratio, share, total
 from riskloom.functions.missing import nan_to_null, zero_filled
-from riskloom.operators.aggregate import ROW_COUNT, Summary, roll_up
+from riskloom.operators.aggregate import (
+    MAX,
+    MIN,
+    ROW_COUNT,
+    SUM,
+    Summary,
+    roll_up,
+    roll_up_with_distinct,
+)
 from riskloom.operators.combine import attach
 from riskloom.operators.groups import Groups
 from riskloom.operators.schema import numeric_columns, without_nan
@@ -53,15 +61,15 @@ def discipline(payments: DataFrame) -> DataFrame:
 
 def roll_up_by_contract(payments: DataFrame, previous: DataFrame) -> DataFrame:
     """Per applicant: statistics of their contracts, each weighing the same however long it ran."""
-    contracts = roll_up(
+    contracts = roll_up_with_distinct(
         without_nan(payments),
         [APPLICANT, CONTRACT],
         {
-            "instalments": F.count_distinct(INSTALMENT),
-            "versions": F.count_distinct("num_instalment_version"),
-            "paid": F.sum(zero_filled(PAID)),
-            "span": F.max(DAY_DUE) - F.min(DAY_DUE),
+            "paid": (SUM, zero_filled(PAID)),
+            "first_due": (MIN, F.col(DAY_DUE)),
+            "last_due": (MAX, F.col(DAY_DUE)),
         },
+        distinct={"instalments": INSTALMENT, "versions": "num_instalment_version"},
     )
     granted = without_nan(previous).select(CONTRACT, "amt_credit", F.lit(True).alias("known"))
     paid_to_credit = F.when(F.col("amt_credit") > 0, F.try_divide("paid", "amt_credit"))
@@ -76,7 +84,7 @@ def roll_up_by_contract(payments: DataFrame, previous: DataFrame) -> DataFrame:
             "mean_instalments": mean("instalments"),
             "max_versions": F.max("versions"),
             "mean_paid": mean("paid"),
-            "mean_span_days": mean("span"),
+            "mean_span_days": mean(F.col("last_due") - F.col("first_due")),
             "mean_paid_to_credit": mean(paid_to_credit),
         },
     )

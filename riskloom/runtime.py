@@ -97,9 +97,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
 
     Executors that one action leaves idle, in its last stage or between stages, serve the others.
     """
-    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(in_session(action)) for action in actions]
+        # Each call copies the job group and tags; threads must not share one copy.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

@@ -45,7 +45,8 @@ def read_csv(
     kinds = {name: (types or {}).get(name.lower()) for name in scan.columns}
     if unknown := [name for name, kind in kinds.items() if kind is None]:
         texts = ", ".join(_converted(name, "string", missing) for name in unknown)
-        inferred = infer_columns(scan.selectExpr(f"array({texts}) AS {FIELDS}"), unknown)
+        records = scan.selectExpr(f"array({texts}) AS {FIELDS}")
+        inferred = infer_columns(records, unknown, infinities=True)
         kinds |= {found.column_name: found.inferred_type for found in inferred}
     columns = [f"{_converted(n, kind, missing)} AS {quoted(n)}" for n, kind in kinds.items()]
     if positions and FILE_POSITION not in map(str.lower, kinds):

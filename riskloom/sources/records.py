@@ -25,6 +25,8 @@ REJECT_REASON = "reject_reason"
 # From narrowest to widest: each type can hold every value of those before it.
 _PARSERS = {"long": parse_long, "double": parse_double, "string": column}
 
+_INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
+
 
 class InferredColumn(NamedTuple):
     """What all values of one field turned out to be."""
@@ -36,17 +38,19 @@ class InferredColumn(NamedTuple):
     inferred_type: str
 
 
-def infer_columns(records: DataFrame, names: Sequence[str]) -> list[InferredColumn]:
+def infer_columns(
+    records: DataFrame, names: Sequence[str], *, infinities: bool = False
+) -> list[InferredColumn]:
     """The narrowest type for each place in the ``fields`` array, judged on every record.
 
-    A field without any value counts as ``double``, so it is not mistaken for a category.
+    A field without any value counts as ``double``, so it is not mistaken for a category. With
+    ``infinities``, so do the words for an infinite number.
     """
     text = F.col("text")
-    width = (
-        F.when(parse_long(text).isNotNull(), 0)
-        .when(parse_double(text).isNotNull(), 1)
-        .when(text.isNotNull(), 2)
-    )
+    is_double = parse_double(text).isNotNull()
+    if infinities:
+        is_double |= text.rlike(_INFINITY)
+    width = F.when(parse_long(text).isNotNull(), 0).when(is_double, 1).when(text.isNotNull(), 2)
     measured = (
         records.select(F.posexplode_outer(FIELDS).alias("ordinal", "text"))
         .groupBy("ordinal")

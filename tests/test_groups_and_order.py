@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.aggregate import SUM
+from riskloom.operators.aggregate import SUM, roll_up_with_distinct
 from riskloom.operators.groups import Groups, find_hot_keys
 from riskloom.operators.ordering import number_rows, with_preceding
 from riskloom.operators.ranking import area_under_roc
@@ -66,6 +66,16 @@ def test_lookup_reaches_hot_and_ordinary_rows(spark, table, records):
     assert rows(found) == [(number, key * 2 if key < 100 else None) for number, key in keyed]
 
 
+def test_bitmap_distinct_counts_equal_sparks_own(spark):
+    chance = random.Random(4)
+    values = [None, -(2**63), 2**63 - 1, -65, -64, -1, 0, 63, 64, *range(200, 230)]
+    drawn = [(chance.randrange(40), *chance.choices(values, k=2)) for _ in range(900)]
+    table = small_table(spark, [*drawn, (99, None, None)], "key long, a long, b long")
+    counted = roll_up_with_distinct(table, ["key"], {"n": (SUM, F.lit(1))}, {"x": "a", "y": "b"})
+    expected = table.groupBy("key").agg(F.count("*"), F.count_distinct("a"), F.count_distinct("b"))
+    assert rows(counted) == rows(expected)
+
+
 def test_a_mass_of_identical_rows_is_numbered_by_several_tasks(spark):
     copies = spark.range(0, 8000, numPartitions=16).select(F.lit(1).alias("k"), F.lit(5).alias("v"))
     numbered = with_preceding(copies, "k", ["v"], {"before": (SUM, F.lit(1))})

@@ -38,13 +38,14 @@ def test_values_survive_being_written_and_read(spark, tmp_path):
 
 def test_types_are_inferred_around_missing_tokens(spark, tmp_path):
     path = tmp_path / "in.csv"
-    path.write_text('ID,RATE,KIND,EMPTY,STATUS\n1,NA,XNA,,0\n"N/A",2.5,7,null,1\n3,1\n')
+    path.write_text('ID,RATE,KIND,EMPTY,STATUS\n1,NA,XNA,,0\n"N/A",2.5,7,null,1\n3,-inf\n4,1\n')
     table = read_csv(spark, str(path), {"status": "string"})
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "string", "double", "string"]
     assert rows(table) == [
         (None, 2.5, "7", None, "1"),
         (1, None, "XNA", None, "0"),
-        (3, 1.0, None, None, None),
+        (3, -math.inf, None, None, None),
+        (4, 1.0, None, None, None),
     ]
 
 

@@ -1,6 +1,8 @@
 """Published outputs and keyed tables survive stops and repeats, and use shared storage."""
 
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -81,3 +83,16 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_concurrent_actions_inherit_properties_but_do_not_share_them(spark):
+    context, both_have_set = spark.sparkContext, Barrier(2)
+
+    def action(name):
+        context.setLocalProperty("own", name)
+        both_have_set.wait()
+        return context.getLocalProperty("own"), context.getLocalProperty("inherited")
+
+    context.setLocalProperty("inherited", "yes")
+    found = run_together(spark, [partial(action, "a"), partial(action, "b")])
+    assert found == [("a", "yes"), ("b", "yes")]
