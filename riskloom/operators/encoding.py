@@ -6,8 +6,9 @@ point. Neither encoder depends on how often a value occurs, and neither drops a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.errors import InputError
 from riskloom.functions.columns import column, constant_array, quoted
 from riskloom.functions.missing import category_text
-from riskloom.operators.aggregate import value_counts
+from riskloom.operators.aggregate import ROW_COUNT, roll_up, value_counts
 from riskloom.operators.features import FEATURES, FeatureTable, feature_array
 from riskloom.operators.groups import Groups
 from riskloom.operators.ordering import number_rows
@@ -25,9 +26,11 @@ from riskloom.operators.schema import category_columns
 # category.
 MAX_ONE_HOT_LEVELS = 20_000
 
-# Up to this many ordinal levels are looked up in an array literal; more are joined.
+# Up to this many levels are spelled out in expressions; more are handled as rows, with a join.
 MAX_INLINE_LEVELS = 256
 
+SHARES = "_shares"
+
 
 def category_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per ``column_name`` and non-NULL ``value``, for all columns in one pass."""
@@ -90,32 +93,50 @@ class OneHotEncoder:
         encoded = frame.select(*carried, F.concat(*blocks).alias(FEATURES))
         return FeatureTable(encoded, [*numbers, *self.names])
 
-    def with_level_numbers(self, frame: DataFrame) -> DataFrame:
-        """Replace each category by the number of its level from 1, or by 0 if it has none.
+    def roll_up(self, rows: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
+        """Per key: the aggregates, and the mean of every indicator as the array ``SHARES``.
 
-        Groups of such rows are summarised by ``shares`` and ``levels_seen`` without ever widening
-        a single row to all its indicators.
+        No row is ever widened to its indicators. A few levels get a counter each, in the same
+        aggregate as everything else. Many levels are counted only where they occur.
         """
-        return frame.withColumns({name: self._level_number(name) for name in self.levels})
-
-    def shares(self) -> Column:
-        """Aggregate over level numbers: the mean of every indicator, as an array."""
-        return feature_array(
-            f"{rows} / count(1)" for name in self.levels for rows in self._level_counts(name)
+        numbered = rows.withColumns({name: self._level_number(name) for name in self.levels})
+        if len(self.names) > MAX_INLINE_LEVELS:
+            return roll_up(rows, key, aggregates).join(self._sparse_shares(numbered, key), key)
+        shares = feature_array(
+            f"count(IF({quoted(name)} = {number}, 1, NULL)) / count(1)"
+            for name, levels in self.levels.items()
+            for number in range(1, len(levels) + 1)
         )
+        return roll_up(numbered, key, {**aggregates, SHARES: shares})
 
     def levels_seen(self, name: str) -> Column:
-        """Aggregate over level numbers: how many levels of one column occur."""
-        counts = feature_array(self._level_counts(name))
-        return F.size(F.array_remove(counts, 0.0)).cast("long")
+        """On the result of ``roll_up``: how many levels of one column the key has."""
+        own = F.slice(SHARES, self._offsets.get(name, 0) + 1, len(self.levels.get(name, ())))
+        return F.size(F.array_remove(own, 0.0)).cast("long")
+
+    @property
+    def _offsets(self) -> dict[str, int]:
+        """For each column, the number of indicators before its own."""
+        return dict(zip(self.levels, accumulate(map(len, self.levels.values()), initial=0)))
 
     def _level_number(self, name: str) -> Column:
+        """The place of a row's value among its column's levels, from 1; 0 if it has none."""
         position = F.array_position(constant_array(self.levels[name], "string"), column(name))
         return F.coalesce(position.cast("int"), F.lit(0))
 
-    def _level_counts(self, name: str) -> Iterable[str]:
-        for number in range(1, len(self.levels.get(name, ())) + 1):
-            yield f"count(IF({quoted(name)} = {number}, 1, NULL))"
+    def _sparse_shares(self, numbered: DataFrame, key: str) -> DataFrame:
+        width = len(self.names)
+        places = [f"nullif({quoted(name)}, 0) + {start}" for name, start in self._offsets.items()]
+        # Every row also counts in one place past the last indicator, which gives the divisor.
+        places.append(str(width + 1))
+        hits = numbered.selectExpr(key, f"explode(array({', '.join(places)})) AS place")
+        # A key has at most one count per level, so this list is no longer than the result.
+        counts = F.sort_array(F.collect_list(F.struct("place", ROW_COUNT)))
+        zeros = "array_repeat(0D, hit.place - nvl(get(counts, i - 1).place, 0) - 1)"
+        share = f"hit.{ROW_COUNT} / element_at(counts, -1).{ROW_COUNT}"
+        dense = f"flatten(transform(counts, (hit, i) -> array_append({zeros}, {share})))"
+        listed = roll_up(value_counts(hits, key, "place"), key, {"counts": counts})
+        return listed.select(key, F.slice(F.expr(dense), 1, width).alias(SHARES))
 
 
 @dataclass(frozen=True)

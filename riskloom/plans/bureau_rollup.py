@@ -11,7 +11,7 @@ from riskloom.functions.flags import future_end_flag, open_flag
 from riskloom.functions.missing import zero_filled
 from riskloom.operators.aggregate import roll_up
 from riskloom.operators.combine import attach
-from riskloom.operators.encoding import OneHotEncoder
+from riskloom.operators.encoding import SHARES, OneHotEncoder
 from riskloom.operators.features import FEATURES, FeatureTable, feature_array
 from riskloom.operators.schema import numeric_columns
 from riskloom.plans.bureau_loans import (
@@ -44,16 +44,18 @@ def roll_up_loans(
     aggregates = {
         **{name: mean(name) for name in (*averaged, "credit_active_binary")},
         **owner_totals(),
-        "bureau_loan_types": encoder.levels_seen("credit_type"),
         "days_diff": zero_filled(F.max("days_credit") - F.min("days_credit")) / F.count("*"),
-        "_shares": encoder.shares(),
     }
-    flagged = encoder.with_level_numbers(clean_loans(loans).withColumns(loan_flags()))
-    rolled = roll_up(attach(flagged, [history], LOAN), APPLICANT, aggregates)
-    rolled = attach(rolled.withColumns(owner_ratios()), [_mean_end_gap(loans)], APPLICANT)
+    reported = attach(clean_loans(loans).withColumns(loan_flags()), [history], LOAN)
+    rolled = (
+        encoder.roll_up(reported, APPLICANT, aggregates)
+        .withColumn("bureau_loan_types", encoder.levels_seen("credit_type"))
+        .withColumns(owner_ratios())
+        .join(_mean_end_gap(loans), APPLICANT, "left")
+    )
     means = [*averaged, *DERIVED_FEATURES]
     values = F.concat(
-        feature_array(map(quoted, means)), "_shares", feature_array(["bureau_loan_count"])
+        feature_array(map(quoted, means)), SHARES, feature_array(["bureau_loan_count"])
     )
     names = [*means, *encoder.names, "buro_count"]
     return FeatureTable(rolled.select(APPLICANT, values.alias(FEATURES)), names)

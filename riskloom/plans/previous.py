@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import mean
 from riskloom.operators.aggregate import pivot_counts, roll_up
-from riskloom.operators.encoding import OneHotEncoder
+from riskloom.operators.encoding import SHARES, OneHotEncoder
 from riskloom.operators.features import FEATURES, FeatureTable
 from riskloom.operators.schema import numeric_columns, without_nan
 from riskloom.tables import APPLICANT, CONTRACT, CONTRACT_STATUS
@@ -19,10 +19,10 @@ def roll_up_previous(previous: DataFrame, encoder: OneHotEncoder | None = None)
     """Per applicant: every number's mean, every category value's share, and ``nb_app``."""
     encoder = encoder or OneHotEncoder.fit(previous)
     averaged = numeric_columns(previous, (CONTRACT, APPLICANT))
-    values = F.concat(F.array(*map(mean, averaged)), encoder.shares(), F.array(F.count("*")))
-    numbered = encoder.with_level_numbers(without_nan(previous))
-    rolled = roll_up(numbered, APPLICANT, {FEATURES: values})
-    return FeatureTable(rolled, [*averaged, *encoder.names, "nb_app"])
+    aggregates = {"means": F.array(*map(mean, averaged)), "count": F.array(F.count("*"))}
+    rolled = encoder.roll_up(without_nan(previous), APPLICANT, aggregates)
+    values = F.concat("means", SHARES, "count").alias(FEATURES)
+    return FeatureTable(rolled.select(APPLICANT, values), [*averaged, *encoder.names, "nb_app"])
 
 
 def decision_pivot(previous: DataFrame) -> DataFrame:

@@ -61,6 +61,9 @@ def _converted(name: str, kind: str, missing: Sequence[str]) -> str:
     # of a wide table would form one method that is too large for the JVM to compile.
     failure = f"transform(array({text}), held -> raise_error({complaint} || held))[0]"
     present = f"{text} NOT IN ({', '.join(map(sql_text, missing or ['']))})"
+    if kind.endswith("int"):
+        # pandas writes an integer column that has gaps as 1.0, 2.0 and so on.
+        text = f"IF(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
     return f"IF({present}, coalesce(TRY_CAST({text} AS {kind}), {failure}), NULL)"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Jobs start one at a time, so that none takes another's settings for the session's own.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -50,14 +54,15 @@ class StreamingJob:
     def start(self, interval: str | None, state_partitions: int | None = None) -> StreamingQuery:
         """Keep the table current, looking for new files every ``interval``."""
         spark = self.results.sparkSession
-        chosen = {} if spark.conf.get(STATE_STORE, None) else dict(_STATE_ON_DISK)
-        if state_partitions:
-            chosen["spark.sql.shuffle.partitions"] = str(state_partitions)
         for lookup in self.lookups:
             lookup.persist()
-        # A stream copies the session's settings as it starts.
-        with settings(spark, chosen):
-            return self.table.follow(self.results, interval)
+        with _starting:
+            chosen = {} if spark.conf.get(STATE_STORE, None) else dict(_STATE_ON_DISK)
+            if state_partitions:
+                chosen["spark.sql.shuffle.partitions"] = str(state_partitions)
+            # A stream copies the session's settings as it starts.
+            with settings(spark, chosen):
+                return self.table.follow(self.results, interval)
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Take in every file that has arrived since the last run, and return the table."""

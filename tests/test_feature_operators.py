@@ -4,10 +4,11 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.operators.combine import attach_features, stack, suffix_clashes, unstack
-from riskloom.operators.encoding import OneHotEncoder, OrdinalEncoder
+from riskloom.operators.encoding import SHARES, OneHotEncoder, OrdinalEncoder
 from riskloom.operators.features import FeatureTable
 from riskloom.operators.pruning import Pruner
 from riskloom.operators.schema import conform
@@ -32,6 +33,21 @@ def test_one_hot_sorts_by_code_point_and_sets_nothing_for_unknown_values(spark):
     ]
 
 
+@pytest.mark.parametrize("n_levels", [3, 400])
+def test_shares_are_the_means_of_the_indicators(spark, n_levels):
+    values = [(n % 7, f"v{n % n_levels}", ["x", "y", None][n % 7 % 3]) for n in range(900)]
+    table = small_table(spark, [*values, (9, None, None)], "key long, `a.a` string, b string")
+    encoder = OneHotEncoder.fit(table)
+    expected = encoder.encode(table, ["key"], []).wide().toPandas().groupby("key").mean()
+    rolled = encoder.roll_up(table, "key", {"n": F.count("*")})
+    found = rows(rolled.select("key", SHARES, encoder.levels_seen("a.a"), encoder.levels_seen("b")))
+    assert [row[0] for row in found] == list(expected.index)
+    for key, shares, seen_a, seen_b in found:
+        assert shares == pytest.approx(expected.loc[key].tolist())
+        assert seen_a == len({a for own, a, _ in values if own == key})
+        assert seen_b == len({b for own, _, b in values if own == key and b})
+
+
 def test_one_hot_without_any_level(spark):
     table = small_table(spark, [(1, None)], "id long, c string")
     for source in (table, table.drop("c")):

@@ -49,9 +49,15 @@ def test_types_are_inferred_around_missing_tokens(spark, tmp_path):
     ]
 
 
-def test_a_value_that_breaks_a_declared_type_fails_the_read(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("id\n1\nseven\n")
-    with pytest.raises(PySparkException, match="id must be bigint, but holds: seven"):
+def test_whole_numbers_may_end_in_a_decimal_zero(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id\n10\n20.0\n")
+    assert rows(read_csv(spark, str(tmp_path / "in.csv"), {"id": "bigint"})) == [(10,), (20,)]
+
+
+@pytest.mark.parametrize("value", ["seven", "7.5"])
+def test_a_value_that_breaks_a_declared_type_fails_the_read(spark, tmp_path, value):
+    (tmp_path / "in.csv").write_text(f"id\n1\n{value}\n")
+    with pytest.raises(PySparkException, match=f"id must be bigint, but holds: {value}"):
         read_csv(spark, str(tmp_path / "in.csv"), {"id": "bigint"}).collect()
 
 
