@@ -18,7 +18,7 @@ from riskloom.jobs.deliveries import (
 from riskloom.jobs.incremental import MonthlyStatusStore, PaymentRollupStore
 from riskloom.plans.payments import payment_summary
 from riskloom.queries.inputs import load
-from riskloom.runtime import scratch_folder
+from riskloom.runtime import run_together, scratch_folder
 from riskloom.sources.dataset import load_table
 from riskloom.tables import BUREAU, BUREAU_BALANCE, BUREAU_DELIVERY, PAYMENTS, RECEIVED_AT
 
@@ -47,8 +47,14 @@ def bureau_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     loans, lines = load(spark, data_dir, BUREAU, BUREAU_DELIVERY)
     folder = scratch_folder(spark, "bureau-features")
     store = BureauFeatureStore(spark, f"{folder}/features")
-    store.initialise(loans)
-    store.refresh(loans, ingest_delivery(spark, lines, f"{folder}/delivery"), BUREAU_DELIVERY)
+    _, delivery = run_together(
+        spark,
+        [
+            lambda: store.initialise(loans),
+            lambda: ingest_delivery(spark, lines, f"{folder}/delivery"),
+        ],
+    )
+    store.refresh(loans, delivery, BUREAU_DELIVERY)
     refreshed = F.col(REFRESHED_BY).eqNullSafe(BUREAU_DELIVERY)
     return store.read().withColumn("refreshed", refreshed).drop(REFRESHED_BY)
 

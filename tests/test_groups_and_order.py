@@ -59,6 +59,17 @@ def test_results_do_not_depend_on_which_keys_count_as_hot(table, records, hot_ke
     assert rows(result.rows()) == sorted(expected)
 
 
+def test_ranks_hold_when_shuffle_files_are_lost_between_tasks(spark, table):
+    ranked = Groups.of(table, "key").with_gap("gap", "value", ties=["id"], rank="rank").rows()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    found = []
+    for number, row in enumerate(ranked.toLocalIterator()):
+        found.append(tuple(row))
+        if number % 200 == 0:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(found) == rows(ranked)
+
+
 def test_lookup_reaches_hot_and_ordinary_rows(spark, table, records):
     lookup = spark.range(100).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
     found = Groups.of(table, "key").with_lookup(lookup).rows().select("id", "twice")
