@@ -31,9 +31,9 @@ def nonzero_entries(table: FeatureTable) -> DataFrame:
     return entries.withColumn("value", F.get(FEATURES, "feature_index")).drop(FEATURES)
 
 
-def entry_counts(features: Column | str = FEATURES) -> dict[str, Column]:
+def entry_counts() -> dict[str, Column]:
     """A row's number of entries, and how many of them are missing and how many infinite."""
-    features = column(features)
+    features = F.col(FEATURES)
     size = F.size(features)
     finite = F.array_remove(F.array_remove(features, math.inf), -math.inf)
     return {
@@ -72,19 +72,25 @@ class SparseFormat:
     entry_delimiter: str = " "
     value_delimiter: str = ":"
 
-    def line(self, label: str | None = None, features: Column | str = FEATURES) -> Column:
+    def line(self, table: FeatureTable, label: str | None = None) -> Column:
         """The line of a row. A label is followed by its delimiter even if no entry comes."""
 
+        def per_index(text: str) -> Column:
+            entries = (f"{index}{self.value_delimiter}{text}" for index in range(len(table.names)))
+            return constant_array(entries, "string")
+
+        # Most entries are missing values or set indicators, and are looked up ready-made.
+        missing, ones, prefixes = map(per_index, (f"{MISSING_VALUE:f}", f"{1:f}", ""))
+
         def entry(value: Column, index: Column) -> Column:
-            text = (
-                F.when(value == 1.0, f"{1:f}")
-                .when(value.isNull() | F.isnan(value), f"{MISSING_VALUE:f}")
-                .otherwise(six_decimals(value))
+            return (
+                F.when(value == 0.0, None)
+                .when(value.isNull() | F.isnan(value), missing[index])
+                .when(value == 1.0, ones[index])
+                .otherwise(F.concat(prefixes[index], six_decimals(value)))
             )
-            written = F.concat(index.cast("string"), F.lit(self.value_delimiter), text)
-            return F.when(~value.eqNullSafe(0.0), written)
 
-        entries = F.array_join(F.transform(column(features), entry), self.entry_delimiter)
+        entries = F.array_join(F.transform(FEATURES, entry), self.entry_delimiter)
         if label is None:
             return entries
         unlabelled = F.raise_error(F.lit(f"A row has no value in the label column {label}."))

@@ -1,5 +1,6 @@
 """Named results over a data folder. Every query is ``function(spark, data_dir) -> DataFrame``.
 
 A query that has to store something runs the real job into a fresh folder under
-``spark.checkpoint.dir``. To choose that folder yourself, call the job in ``riskloom.jobs``.
+``spark.checkpoint.dir``, which lasts as long as the application. To keep the files, call the job in
+``riskloom.jobs`` with a folder of your own.
 """

@@ -338,7 +338,8 @@ def to_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of each external loan as an unlabelled sparse line."""
-    return _loan_numbers(spark, data_dir).frame.select(LOAN, SparseFormat().line().alias("line"))
+    numbers = _loan_numbers(spark, data_dir)
+    return numbers.frame.select(LOAN, SparseFormat().line(numbers).alias("line"))
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ import atexit
 import shutil
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _shared_folder_lock = threading.Lock()
@@ -48,8 +49,8 @@ def _single_machine_folder(master: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for files that only this application needs."""
+    return f"{Folder(spark, shared_folder(spark)).new_temporary()}/{label}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

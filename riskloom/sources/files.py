@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder given by path or URI. Nothing here replaces or removes an existing file."""
+    """A folder given by path or URI. Nothing that it already holds is replaced or removed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -58,6 +58,13 @@ class Folder:
             stream.close()
         self.promote(draft, name)
 
+    def new_temporary(self) -> str:
+        """Make an empty folder under a fresh name, which goes away when the application ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        self._files.deleteOnExit(self._entry(name))
+        return self.child(name)
+
     @staticmethod
     def draft_name() -> str:
         """An unused name for work in progress. Spark's readers skip it."""

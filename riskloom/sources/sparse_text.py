@@ -28,7 +28,7 @@ def write_lines(
 
     Returns the carried columns with the ``line`` of each row.
     """
-    lines = table.frame.select(*table.carried, form.line(label).alias("line"))
+    lines = table.frame.select(*table.carried, form.line(table, label).alias("line"))
     lines.select("line").write.text(path)
     return lines
 
@@ -46,7 +46,7 @@ def write_ordered_lines(
     Returns the carried columns with each row's ``line``, ``entry_counts`` and ``row_pos``.
     """
     # Formatting after the sort keeps it out of the scan that samples the sort's ranges.
-    written = named({"line": form.line(label), **entry_counts()})
+    written = named({"line": form.line(table, label), **entry_counts()})
     ordered = spread(table.frame, order, key, by_range=True).sortWithinPartitions(order, key)
     lines = number_rows(ordered.select(*table.carried, *written)).frame
     run_together(

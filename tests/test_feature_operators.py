@@ -148,7 +148,8 @@ def sparse_rows(spark):
 
 def test_sparse_lines(sparse_rows):
     def lines(form, label=None):
-        return [line for _, line in rows(sparse_rows.frame.select("id", form.line(label)))]
+        written = sparse_rows.frame.select("id", form.line(sparse_rows, label))
+        return [line for _, line in rows(written)]
 
     assert lines(SparseFormat(), "id") == [
         "1 0:2.500000 2:-1.000000",
@@ -162,7 +163,7 @@ def test_sparse_lines(sparse_rows):
 def test_a_missing_label_fails_instead_of_losing_the_line(sparse_rows):
     unlabelled = sparse_rows.frame.selectExpr("nullif(id, 2) AS label", "features")
     with pytest.raises(PySparkException, match="label"):
-        unlabelled.select(SparseFormat().line("label")).collect()
+        unlabelled.select(SparseFormat().line(sparse_rows, "label")).collect()
 
 
 def test_entries_are_counted_and_numbered_across_empty_rows(sparse_rows):

@@ -72,6 +72,18 @@ def test_checkpoints_and_scratch_go_to_the_configured_folder(spark):
     assert kept.count() == 5
 
 
+def test_a_single_machine_without_the_setting_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == chosen[1]
+    session.conf["spark.checkpoint.dir"] = "hdfs://cluster/shared"
+    assert shared_folder(session) == "hdfs://cluster/shared"
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)
