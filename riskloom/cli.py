@@ -8,27 +8,39 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.errors import InputError
 from riskloom.jobs import export, training
 from riskloom.jobs.backfill import PaymentSnapshots
 from riskloom.jobs.deliveries import merge_delivery
+from riskloom.jobs.incremental import MonthlyStatusStore, PaymentRollupStore
 from riskloom.jobs.submission import publish_submission
 from riskloom.models.risk import linear_design, stacked_design
 from riskloom.operators.pruning import MISSING_THRESHOLD
 from riskloom.operators.sparse import SparseFormat
+from riskloom.plans.payments import payment_summary
 from riskloom.queries.catalog import named_queries
 from riskloom.session import build_session
-from riskloom.sources.dataset import load_table
+from riskloom.sources.dataset import load_table, read_table
 from riskloom.sources.lines import read_lines
 from riskloom.sources.versions import VersionedFolder
-from riskloom.tables import BUREAU, PAYMENTS
+from riskloom.streaming import features
+from riskloom.streaming.arrivals import read_arrivals
+from riskloom.tables import BUREAU, BUREAU_BALANCE, CREDIT_CARD, DELIVERY_SCHEMAS, PAYMENTS
 
 log = logging.getLogger("riskloom")
 
 # A command runs its job and returns the path of what it wrote.
 Command = Callable[[SparkSession, argparse.Namespace], str]
 
+# The streams that need nothing but their own files: the table that arrives, and the job.
+_STREAMS = {
+    "payments": (PAYMENTS, features.payments_rollup_job),
+    "cards": (CREDIT_CARD, features.card_state_job),
+    "missing": (CREDIT_CARD, features.missing_monitor_job),
+}
+
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> str:
     """Write the feature matrix as sparse train and test text."""
@@ -79,6 +91,33 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> str:
     return args.output
 
 
+def _merge_payments(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Merge one numbered batch of payments into the stored roll-up."""
+    payments = read_table(spark, args.batch, types=_declared_types(PAYMENTS))
+    PaymentRollupStore(spark, args.output, payment_summary(payments)).merge(payments, args.number)
+    return args.output
+
+
+def _merge_reports(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Merge one numbered batch of monthly reports into the stored statuses."""
+    reports = read_table(spark, args.batch, types=_declared_types(BUREAU_BALANCE))
+    MonthlyStatusStore(spark, args.output).merge(reports, args.number)
+    return args.output
+
+
+def _declared_types(table: str) -> dict[str, str]:
+    """Every batch of a stored table must have the same types, so none is left to inference."""
+    return {f.name: f.dataType.simpleString() for f in StructType.fromDDL(DELIVERY_SCHEMAS[table])}
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Bring a stored table up to date with the Parquet files in a landing folder."""
+    table, make_job = _STREAMS[args.name]
+    job = make_job(read_arrivals(spark, args.landing, DELIVERY_SCHEMAS[table]), args.output)
+    job.start(args.interval).awaitTermination()
+    return args.output
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> str:
     """Write the result of a named query as Parquet."""
     with VersionedFolder(spark, args.output).publish() as folder:
@@ -110,6 +149,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, "input")
     backfill.add_argument("--years", type=int, nargs="+", required=True)
     backfill.add_argument("--rebuild", action="store_true", help="also where they are finished")
+    for name, run in (("merge-payments", _merge_payments), ("merge-reports", _merge_reports)):
+        command(name, run, "batch").add_argument("--number", type=int, required=True)
+    stream = command("stream", _stream, "landing")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--interval", help="keep running and look this often, such as '5 minutes'")
     command("query", _query, "input").add_argument("name", choices=named_queries(), metavar="name")
     return parser
 

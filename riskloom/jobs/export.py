@@ -33,7 +33,7 @@ def matrix_from_folder(
     an application or an external loan lacks an id of its own.
     """
     matrix = build_matrix(load_tables(spark, input_folder), missing_threshold)
-    log.info("Kept %d of %d features.", len(matrix.table.names), len(matrix.layout.blocks))
+    log.info("Kept %d of %d features.", len(matrix.table.names), len(matrix.layout.pruner.names))
     return matrix
 
 

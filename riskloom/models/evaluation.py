@@ -27,29 +27,31 @@ def out_of_fold_aucs(training: Training) -> dict[str, float | None]:
 
 
 def reliance(training: Training) -> DataFrame:
-    """How much the linear model relies on each feature, and on each block of features.
+    """How much the linear model relies on each feature, and on each history as a whole.
 
-    Every train applicant is scored again as if the feature, or the whole block, were missing, by
+    Every train applicant is scored again as if the feature, or the history, were missing, by
     the copy of the model that never saw them. ``importance`` is the mean absolute change of their
     log-odds, and ``share`` and ``rank`` compare it within a ``level``. ``loss_increase`` is the
     rise in held-out log loss: where it is not above 0, the model relies on noise.
 
     Removing a feature from a linear model just subtracts its term, so one pass measures them all.
     """
-    names, blocks = list(training.inputs.names), training.model.layout.kept_blocks
-    sizes = Counter(blocks)
+    names = training.inputs.names
+    # The three payment blocks are one history.
+    sources = [block.partition("_")[0] for block in training.model.layout.kept_blocks]
+    sizes = Counter(sources)
     copies = training.model.ensemble.layers[0][LINEAR]
     fold = F.col(FOLD)
     weights = constant_array([c.coefficients.toArray().tolist() for c in copies], "array<double>")
     intercepts = constant_array([copy.intercept for copy in copies], "double")
-    block_terms = (_sum(F.slice("terms", blocks.index(b) + 1, size)) for b, size in sizes.items())
+    history_terms = (_sum(F.slice("terms", sources.index(s) + 1, n)) for s, n in sizes.items())
     effects = (
         training.inputs.frame.where(fold.isNotNull())
         .withColumn("terms", F.zip_with(FEATURES, weights[fold], lambda x, weight: x * weight))
         .select(
             TARGET,
             (intercepts[fold] + _sum(F.col("terms"))).alias("log_odds"),
-            F.concat("terms", F.array(*block_terms)).alias("effects"),
+            F.concat("terms", F.array(*history_terms)).alias("effects"),
         )
         .select(TARGET, "log_odds", F.posexplode_outer("effects").alias("place", "effect"))
     )
@@ -59,11 +61,11 @@ def reliance(training: Training) -> DataFrame:
         F.avg(_log_loss(log_odds - effect) - _log_loss(log_odds)).alias("loss_increase"),
     )
     is_feature, peers = place < len(names), Window.partitionBy("level")
-    return measured.withColumn("level", F.when(is_feature, "feature").otherwise("block")).select(
+    return measured.withColumn("level", F.when(is_feature, "feature").otherwise("history")).select(
         "level",
         F.row_number().over(peers.orderBy(F.desc("importance"), place)).alias("rank"),
         constant_array([*names, *sizes], "string")[place].alias("name"),
-        constant_array([*blocks, *sizes], "string")[place].alias("block"),
+        constant_array([*sources, *sizes], "string")[place].alias("history"),
         F.when(is_feature, place).alias("feature_index"),
         "importance",
         F.try_divide("importance", F.sum("importance").over(peers)).alias("share"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ from riskloom.tables import (
     Tables,
 )
 
+Blocks = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class Encoders:
@@ -67,11 +70,14 @@ class Encoders:
 
 @dataclass(frozen=True)
 class Layout:
-    """Everything that was learned from the data to decide the matrix's columns."""
+    """Everything that was learned from the data to decide the matrix's columns.
+
+    ``blocks`` holds the features of each block in order, under their names before any suffix.
+    """
 
     application_types: Mapping[str, str]
     encoders: Encoders
-    blocks: Sequence[str]
+    blocks: Blocks
     pruner: Pruner
 
     def apply(self, applications: DataFrame, histories: Tables) -> FeatureTable:
@@ -86,17 +92,26 @@ class Layout:
     @property
     def kept_blocks(self) -> list[str]:
         """The block of each feature in the matrix."""
-        return [self.blocks[place] for place in self.pruner.kept]
+        return [self._origins[place][0] for place in self.pruner.kept]
+
+    @property
+    def prefixed_names(self) -> list[str]:
+        """Names for people to read: ``card_sk_dpd`` where the matrix has ``sk_dpd_y``."""
+        return ["_".join(self._origins[place]) for place in self.pruner.kept]
+
+    @cached_property
+    def _origins(self) -> list[tuple[str, str]]:
+        return [(block, name) for block, names in self.blocks.items() for name in names]
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         """Every joined feature with its block, its missing share in train and its final index."""
         pruner = self.pruner
-        features = zip(pruner.names, self.blocks, pruner.null_shares, pruner.new_places)
+        features = zip(pruner.names, self._origins, pruner.null_shares, pruner.new_places)
         return small_table(
             spark,
             (
                 (ordinal, name, block, share, index is not None, index)
-                for ordinal, (name, block, share, index) in enumerate(features)
+                for ordinal, (name, (block, _), share, index) in enumerate(features)
             ),
             "ordinal int, feature string, block string, train_null_share double, "
             "kept boolean, feature_index int",
@@ -113,8 +128,8 @@ class Matrix:
 
 def join_features(
     applications: DataFrame, histories: Tables, encoders: Encoders
-) -> tuple[FeatureTable, list[str]]:
-    """All features of the applications before pruning, and the block that each comes from.
+) -> tuple[FeatureTable, Blocks]:
+    """All features of the applications before pruning, and the blocks that they come from.
 
     An applicant who is absent from a history gets NULL for all its features, counts included.
     """
@@ -137,7 +152,7 @@ def join_features(
 
     # Payments take one aggregate and one join, but are named as three blocks of source columns.
     summary = payment_summary(histories[PAYMENTS])
-    names = {
+    blocks = {
         "application": own.names,
         "previous": previous.names,
         "bureau": bureau.names,
@@ -147,8 +162,7 @@ def join_features(
         "payments_max": summary.maxima,
         "payments_min": summary.minima,
     }
-    blocks = [block for block, members in names.items() for _ in members]
-    return FeatureTable(joined.frame, suffix_clashes(names.values())), blocks
+    return FeatureTable(joined.frame, suffix_clashes(blocks.values())), blocks
 
 
 def build_matrix(tables: Tables, missing_threshold: float = MISSING_THRESHOLD) -> Matrix:

@@ -14,7 +14,7 @@ from riskloom.errors import InputError
 from riskloom.operators.schema import require_columns
 from riskloom.runtime import run_together
 from riskloom.sources.csv_files import read_csv, write_csv
-from riskloom.sources.files import Folder
+from riskloom.sources.files import Folder, is_parquet
 from riskloom.sources.lines import with_file_position
 from riskloom.tables import (
     FILE_POSITION,
@@ -26,7 +26,7 @@ from riskloom.tables import (
     Tables,
 )
 
-_EXTENSIONS = (".parquet", ".csv", ".csv.gz", ".csv.bz2")
+_EXTENSIONS = (".parquet", ".csv", ".csv.gz", ".csv.bz2", "")
 
 # An optional file beside CSV tables. Per table it holds "types", which saves inferring them, and
 # "multiline", which says that a quoted field may hold a line break.
@@ -76,7 +76,7 @@ def read_table(
     multiline: bool = False,
 ) -> DataFrame:
     """A Parquet or CSV table. An ``ordered`` one without ``file_pos`` gets it from file order."""
-    if path.lower().rstrip("/").endswith(".parquet"):
+    if is_parquet(spark, path):
         table = spark.read.parquet(path)
         if ordered and FILE_POSITION not in map(str.lower, table.columns):
             table = with_file_position(table)

@@ -77,3 +77,9 @@ class Folder:
 
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(self.child(name))
+
+
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path is named like a Parquet table, or is a folder of Parquet files."""
+    folder = Folder(spark, path)
+    return folder.path.lower().endswith(".parquet") or folder.count("*.parquet") > 0

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import number_rows
+from riskloom.sources.files import is_parquet
 from riskloom.tables import FILE_POSITION
 
 
@@ -25,7 +26,7 @@ def with_file_position(scan: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_pos`` and ``line`` from a text file, a folder of parts, or a Parquet table of both."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(spark, path):
         return spark.read.parquet(path).select(FILE_POSITION, "line")
     numbered = with_file_position(spark.read.text(path))
     return numbered.select(FILE_POSITION, F.col("value").alias("line"))

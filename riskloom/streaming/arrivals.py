@@ -41,5 +41,5 @@ def replay(
     rows_per_batch = math.ceil(history.count() / batches)
     history.write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
     files = Folder(spark, folder).count("*.parquet")
-    stream = read_arrivals(spark, folder, schema or history.schema, math.ceil(files / batches))
+    stream = read_arrivals(spark, folder, schema or history.schema, max(1, files // batches))
     return Replay(stream, files)

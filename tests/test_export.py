@@ -15,10 +15,11 @@ import pytest
 from riskloom.cli import main
 from riskloom.errors import InputError
 from riskloom.jobs.export import export_features, matrix_from_folder, read_matrix
-from riskloom.jobs.layouts import load_encoder, publish_vocabularies
+from riskloom.jobs.layouts import load_encoder, publish_vocabularies, read_layout, write_layout
 from riskloom.jobs.submission import publish_submission
 from riskloom.operators.encoding import OneHotEncoder
 from riskloom.queries import sql
+from riskloom.queries.inputs import load_applications
 from riskloom.queries.matrix import credit_features_export
 from riskloom.sources.dataset import load_table
 from riskloom.sources.versions import VersionedFolder
@@ -115,7 +116,17 @@ def test_empty_histories_leave_just_the_application_features(spark, tiny_dir, tm
     emptied = dict.fromkeys(INPUT_TABLES[2:], lambda table: table.slice(0, 0))
     matrix = matrix_from_folder(spark, copy_tables(tiny_dir, tmp_path / "in", **emptied))
     assert set(matrix.layout.kept_blocks) == {"application"}
-    assert matrix.table.frame.count() == run_sql(sql.statement("negate"), tiny_dir).num_rows
+    assert matrix.table.frame.count() == load_applications(spark, tiny_dir).count()
+
+
+def test_a_saved_layout_traces_each_feature_to_its_block(spark, tiny_dir, tmp_path):
+    matrix = matrix_from_folder(spark, tiny_dir)
+    write_layout(spark, matrix.layout, str(tmp_path))
+    layout = read_layout(spark, str(tmp_path))
+    assert layout == matrix.layout
+    readable = dict(zip(matrix.table.names, layout.prefixed_names, strict=True))
+    assert (readable["sk_dpd_x"], readable["sk_dpd_y"]) == ("pos_sk_dpd", "card_sk_dpd")
+    assert readable["amt_payment"] == "payments_min_amt_payment"
 
 
 def test_saved_vocabularies_load_as_the_fitted_encoders(spark, awkward_dir, tmp_path):

@@ -141,14 +141,14 @@ def test_reliance_equals_scoring_again_without_the_feature(stacked):
     weights = np.array([copy.coefficients for copy in copies])[train.fold]
     intercepts = np.array([copy.intercept for copy in copies])[train.fold]
     terms, signs = np.stack(train.features) * weights, 1 - 2 * train.target.to_numpy()
-    blocks = np.array(training.model.layout.kept_blocks)
+    sources = np.array([block.partition("_")[0] for block in training.model.layout.kept_blocks])
     full = terms.sum(axis=1) + intercepts
 
     ranked = reliance(training).collect()
-    assert len(ranked) == len(blocks) + len(set(blocks))
+    assert len(ranked) == len(sources) + 6
     for row in ranked:
-        places = np.arange(len(blocks))
-        kept = places != row.feature_index if row.level == "feature" else blocks != row.block
+        places = np.arange(len(sources))
+        kept = places != row.feature_index if row.level == "feature" else sources != row.history
         without = terms[:, kept].sum(axis=1) + intercepts
         losses = np.logaddexp(0, signs * without) - np.logaddexp(0, signs * full)
         assert row.importance == pytest.approx(np.abs(full - without).mean(), abs=1e-12)
@@ -157,7 +157,7 @@ def test_reliance_equals_scoring_again_without_the_feature(stacked):
 
 def test_the_outside_scores_matter_most(spark, regular_dir):
     ranked = models.feature_importance(spark, regular_dir).orderBy("rank").toPandas()
-    features, blocks = (ranked[ranked.level == level] for level in ("feature", "block"))
+    features, histories = (ranked[ranked.level == level] for level in ("feature", "history"))
     assert features["name"].iloc[0].startswith("ext_source")
-    assert blocks["name"].iloc[0] == "application"
-    assert (features.share.sum(), blocks.share.sum()) == pytest.approx((1, 1))
+    assert histories["name"].iloc[0] == "application"
+    assert (features.share.sum(), histories.share.sum()) == pytest.approx((1, 1))

@@ -115,6 +115,14 @@ def test_applications_without_a_position_get_their_file_order(spark, tiny_dir, t
     assert_same_table(loaded.drop("file_pos"), stored)
 
 
+def test_a_folder_of_parts_needs_no_extension(spark, tiny_dir, tmp_path):
+    reports = load_table(spark, tiny_dir, "bureau_balance")
+    reports.write.parquet(str(tmp_path / "parquet" / "bureau_balance"))
+    write_csv(reports, str(tmp_path / "csv" / "bureau_balance"))
+    for kind in ("parquet", "csv"):
+        assert_same_table(load_table(spark, str(tmp_path / kind), "bureau_balance"), reports)
+
+
 def test_absent_tables_and_columns_are_named(spark, tiny_dir, tmp_path):
     shutil.copy(f"{tiny_dir}/bureau_balance.parquet", tmp_path / "bureau.parquet")
     with pytest.raises(InputError, match="application_train, application_test, bureau_balance"):

@@ -4,11 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.cli import main
 from riskloom.queries import sql
 from riskloom.runtime import settings
 from riskloom.sources.dataset import load_table, load_tables
 from riskloom.streaming import features
 from riskloom.streaming.arrivals import read_arrivals
+from riskloom.streaming.sinks import CurrentRows
 from riskloom.tables import DELIVERY_SCHEMAS
 from tests.support import assert_same_table, run_sql, stop_at_commit
 
@@ -56,6 +58,15 @@ def test_stops_before_and_after_an_upsert(spark, awkward_dir, tmp_path, query, t
     assert_same_table(catch_up(), run_sql(sql.statement(query), awkward_dir))
 
 
+def test_the_command_line_picks_up_where_its_last_run_ended(spark, tiny_dir, tmp_path):
+    landing, output = Landing(tiny_dir, "credit_card_balance", tmp_path), str(tmp_path / "out")
+    for part in range(3):
+        landing.deliver(part)
+        assert main(["stream", "cards", "--landing", str(landing.folder), "--output", output]) == 0
+    stored = CurrentRows(spark, output, ["sk_id_prev"]).read()
+    assert_same_table(stored, run_sql(sql.statement("stream_card_latest_state"), tiny_dir))
+
+
 def test_each_application_is_appended_once(spark, awkward_dir, tmp_path):
     landing = Landing(awkward_dir, "application_test", tmp_path)
     tables = load_tables(spark, awkward_dir)

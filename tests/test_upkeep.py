@@ -11,6 +11,7 @@ from riskloom.jobs.incremental import MonthlyStatusStore, PaymentRollupStore
 from riskloom.plans.payments import payment_summary
 from riskloom.queries import sql
 from riskloom.runtime import small_table
+from riskloom.sources.csv_files import write_csv
 from riskloom.sources.dataset import load_table
 from riskloom.sources.versions import VersionedFolder
 from tests.support import assert_same_table, rows, run_sql, stop_at_commit
@@ -43,6 +44,23 @@ def test_report_batches_settle_on_the_same_statuses(spark, awkward_dir, tmp_path
     assert_same_table(stored, run_sql(sql.statement("bureau_balance_upsert"), awkward_dir))
 
 
+def test_csv_batches_merge_from_the_command_line(spark, tiny_dir, tmp_path):
+    def merged(command, name):
+        table, output = load_table(spark, tiny_dir, name), str(tmp_path / name)
+        for number in (0, 1):
+            batch = str(tmp_path / f"{name}-{number}.csv")
+            write_csv(table.where(F.day("received_at") % 2 == number), batch)
+            paths = ["--batch", batch, "--output", output]
+            assert main([command, *paths, "--number", str(number)]) == 0
+        return table, output
+
+    payments, output = merged("merge-payments", "installments_payments")
+    stored = PaymentRollupStore(spark, output, payment_summary(payments)).read().drop("last_batch")
+    assert_same_table(stored, run_sql(sql.statement("stream_payments_rollup"), tiny_dir))
+    stored = MonthlyStatusStore(spark, merged("merge-reports", "bureau_balance")[1]).read()
+    assert_same_table(stored, run_sql(sql.statement("bureau_balance_upsert"), tiny_dir))
+
+
 def test_rejected_lines_are_quarantined_verbatim(spark, awkward_dir, tmp_path):
     lines = load_table(spark, awkward_dir, "bureau_csv")
     delivery = ingest_delivery(spark, lines, str(tmp_path))
