@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import column
 from riskloom.functions.missing import nan_to_null
 
+# The bureau's word for a loan that has ended.
 CLOSED = "Closed"
 
 

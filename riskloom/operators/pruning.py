@@ -16,6 +16,7 @@ from riskloom.functions.columns import column
 from riskloom.operators.features import FeatureTable
 from riskloom.operators.profiling import missing_profile
 
+# The missing share at which a column or feature is dropped, unless the caller names another.
 MISSING_THRESHOLD = 0.85
 
 

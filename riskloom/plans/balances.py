@@ -15,6 +15,7 @@ from riskloom.operators.encoding import OrdinalEncoder
 from riskloom.operators.schema import numeric_columns, without_nan
 from riskloom.tables import APPLICANT, CONTRACT, CONTRACT_STATUS, MONTH, RECEIVED_AT
 
+# How many months back each of the recent roll-ups looks.
 HORIZONS = (3, 6, 12, 24)
 
 

@@ -12,6 +12,7 @@ from riskloom.operators.features import FEATURES, FeatureTable
 from riskloom.operators.schema import numeric_columns, without_nan
 from riskloom.tables import APPLICANT, CONTRACT, CONTRACT_STATUS
 
+# The outcomes that an application can have.
 DECISIONS = ("Approved", "Declined", "Withdrawn", "Lapsed")
 
 

@@ -25,6 +25,7 @@ DOUBLES = [None, math.nan, 0.0, -0.0, -1.0, 0.5, 0.0078125, -2.0**-30, 1234.75,
 INFINITIES = [math.inf, -math.inf]
 LONGS = [None, 0, -1, 99999]
 
+# Deliberately corrupted or borderline lines, made up for the tests.
 BAD_DELIVERY_LINES = [
     '9001,100001,Active,"never closed,1,1,1,1,1,1,,x',
     '9002,100001,Act"ive,Card,1,1,1,1,1,1,,x',

@@ -80,11 +80,13 @@ def test_numbers_parse_strictly(spark):
     texts = ["+5", "-007", str(2**63 - 1), str(2**63), "5.", ".5", "1E-2"]
     assert evaluate(spark, parse_long("x"), texts, "string") == [5, -7, 2**63 - 1] + [None] * 4
     assert evaluate(spark, parse_double("x"), texts, "string") == [float(text) for text in texts]
+    # Malformed numbers, made up for the test.
     faulty = ["", " 1", "1 ", "1\n", "1d", "0x1", ".", "e3", "1e", "NaN", "inf", "٣", "1_0"]
     for parse in (parse_long, parse_double):
         assert evaluate(spark, parse("x"), faulty, "string") == [None] * len(faulty)
 
 
+# These corrupted lines are made up for the test.
 @pytest.mark.parametrize("line", ['"open', 'a"b,c', '"a"b,c', 'a, "b"', '"a""', '"'])
 def test_broken_quoting_gives_no_fields(spark, line):
     assert evaluate(spark, csv_fields("x"), [line], "string") == [None]

@@ -8,6 +8,7 @@ from riskloom.operators.groups import Groups
 from riskloom.plans import bureau_loans
 from riskloom.plans.applications import stack_applications
 from riskloom.plans.matrix import Encoders, join_features
+from riskloom.plans.payments import roll_up_by_contract, roll_up_payments
 from riskloom.queries import bureau, histories
 from riskloom.runtime import settings
 from riskloom.sources.dataset import load_table, load_tables
@@ -67,6 +68,32 @@ def test_rollups_reduce_before_their_only_shuffle(spark, tiny_dir, query):
     assert "partial_" in plan.partition("Exchange")[2]
 
 
+def test_a_contract_id_that_many_applicants_share_is_split_in_its_join(spark):
+    payments = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "id AS sk_id_curr",
+        "IF(id % 2 = 0, 0, id) AS sk_id_prev",
+        "1L AS num_instalment_number",
+        "1L AS num_instalment_version",
+        "id AS days_instalment",
+        "double(id) AS amt_payment",
+    )
+    previous = spark.range(1000).selectExpr("id AS sk_id_prev", "1D AS amt_credit")
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, scaled_down):
+        rolled = roll_up_by_contract(payments, previous)
+        assert len(rolled.collect()) == 60_000
+    assert "skew=true" in physical_plan(rolled)
+
+
+def test_a_history_bucketed_by_applicant_is_not_shuffled_at_all(spark, tiny_dir):
+    payments = load_table(spark, tiny_dir, "installments_payments")
+    payments.write.bucketBy(4, "sk_id_curr").saveAsTable("bucketed_payments")
+    assert "Exchange" not in physical_plan(roll_up_payments(spark.table("bucketed_payments")))
+
+
 def test_scans_read_only_what_the_result_needs(spark, tiny_dir):
     plan = physical_plan(bureau.bureau_active_share(spark, tiny_dir))
     assert "struct<sk_id_bureau:bigint,sk_id_curr:bigint,credit_active:string>" in plan
