@@ -78,7 +78,7 @@ def write_layout(spark: SparkSession, layout: Layout, path: str) -> None:
         "levels": levels,
         "blocks": layout.blocks,
         "pruner": asdict(layout.pruner),
-        "exported_features": [layout.pruner.names[place] for place in layout.pruner.kept],
+        "exported_features": layout.names,
     }
     folder.write_json(_LAYOUT, saved)
 

@@ -58,7 +58,8 @@ class Ensemble:
     def fit(cls, rows: DataFrame, layers: Sequence[Learners]) -> tuple[Ensemble, DataFrame]:
         """Fit on the rows that have a ``fold``; return the ensemble and all rows scored.
 
-        ``rows`` has finite ``features`` and should be checkpointed. Learner names must be unique.
+        ``rows`` has finite ``features`` as an MLlib vector. Every fit reads them, so they should be
+        checkpointed. Learner names must be unique.
         """
         fitted = []
         for learners in layers:
@@ -112,10 +113,10 @@ def _per_fold(
 
 def _fit_layer(rows: DataFrame, learners: Learners) -> FittedLayer:
     label = (F.col(TARGET) == 1).cast("double").alias("_label", metadata=_TWO_CLASSES)
-    examples = rows.select(FOLD, label, array_to_vector(FEATURES).alias("_inputs"))
+    examples = rows.select(FOLD, label, FEATURES)
 
     def fit(name: str, fold: int) -> Transformer:
-        learner = learners[name].copy().setParams(featuresCol="_inputs", labelCol="_label")
+        learner = learners[name].copy().setParams(featuresCol=FEATURES, labelCol="_label")
         if learner.hasParam("probabilityCol"):
             learner.setProbabilityCol("_chance").setRawPredictionCol("").setPredictionCol("")
         else:
@@ -127,7 +128,6 @@ def _fit_layer(rows: DataFrame, learners: Learners) -> FittedLayer:
 
 def _pass_through(rows: DataFrame, layer: FittedLayer) -> DataFrame:
     """Add the layer's scores, and make their log-odds the features of the next layer."""
-    rows = rows.withColumn("_inputs", array_to_vector(FEATURES))
     for name, copies in layer.items():
         score, chance = score_column(name), F.col("_chance")
         if copies[0].hasParam("probabilityCol"):
@@ -139,7 +139,7 @@ def _pass_through(rows: DataFrame, layer: FittedLayer) -> DataFrame:
             counted = F.when(F.expr(f"nvl({FOLD} = {left_out}, true)"), vote).otherwise(0.0)
             rows = model.transform(rows).withColumn(score, counted + F.col(score)).drop("_chance")
     log_odds = (_log_odds(F.col(score_column(name))) for name in layer)
-    return rows.drop("_inputs").withColumn(FEATURES, F.array(*log_odds))
+    return rows.withColumn(FEATURES, array_to_vector(F.array(*log_odds)))
 
 
 def _log_odds(chance: Column) -> Column:

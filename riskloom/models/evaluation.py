@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def reliance(training: Training) -> DataFrame:
 
     Removing a feature from a linear model just subtracts its term, so one pass measures them all.
     """
-    names = training.inputs.names
+    names = training.model.layout.names
     # The three payment blocks are one history.
     sources = [block.partition("_")[0] for block in training.model.layout.kept_blocks]
     sizes = Counter(sources)
@@ -46,7 +47,8 @@ def reliance(training: Training) -> DataFrame:
     intercepts = constant_array([copy.intercept for copy in copies], "double")
     history_terms = (_sum(F.slice("terms", sources.index(s) + 1, n)) for s, n in sizes.items())
     effects = (
-        training.inputs.frame.where(fold.isNotNull())
+        training.inputs.where(fold.isNotNull())
+        .withColumn(FEATURES, vector_to_array(F.col(FEATURES)))
         .withColumn("terms", F.zip_with(FEATURES, weights[fold], lambda x, weight: x * weight))
         .select(
             TARGET,

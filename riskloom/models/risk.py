@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from riskloom.errors import InputError
 from riskloom.models.ensemble import FOLD, Ensemble, Learners, fold_of_applicant
 from riskloom.models.scaling import Scaler
-from riskloom.operators.features import FeatureTable
 from riskloom.plans.applications import split_features
 from riskloom.plans.matrix import Layout, Matrix
 from riskloom.runtime import checkpoint
@@ -59,7 +58,7 @@ class RiskModel:
 
     def score(self, applications: DataFrame, histories: Tables) -> DataFrame:
         """``p_default`` for applications that took no part in training."""
-        inputs = self.scaler.scale(self.layout.apply(applications, histories)).frame
+        inputs = self.scaler.scale(self.layout.apply(applications, histories))
         return self.ensemble.score(inputs.withColumn(FOLD, F.lit(None).cast("int"))).drop(FOLD)
 
 
@@ -68,7 +67,7 @@ class Training:
     """A fitted model, its scaled ``inputs``, and ``scores`` that are out-of-fold for train."""
 
     model: RiskModel
-    inputs: FeatureTable
+    inputs: DataFrame
     scores: DataFrame
 
 
@@ -80,6 +79,6 @@ def train_model(matrix: Matrix, design: Design = linear_design) -> Training:
     if len(fold_sizes) < 2:
         raise InputError("Cross-validation needs labelled applicants in at least two folds.")
     scaler = Scaler.fit(train)
-    inputs = folded.with_frame(checkpoint(scaler.scale(folded).frame))
-    ensemble, scores = Ensemble.fit(inputs.frame, design(sum(fold_sizes.values())))
+    inputs = checkpoint(scaler.scale(folded))
+    ensemble, scores = Ensemble.fit(inputs, design(sum(fold_sizes.values())))
     return Training(RiskModel(matrix.layout, scaler, ensemble), inputs, scores)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import finite_or_null
@@ -39,8 +40,8 @@ class Scaler:
         pairs = [found.get(place, (None, None)) for place in range(len(train.names))]
         return cls([mean or 0.0 for mean, _ in pairs], [spread or 1.0 for _, spread in pairs])
 
-    def scale(self, table: FeatureTable) -> FeatureTable:
-        """The table with every feature a finite number."""
+    def scale(self, table: FeatureTable) -> DataFrame:
+        """The rows with their ``features`` as an MLlib vector of finite numbers."""
         means = constant_array(self.means, "double")
         deviations = constant_array(self.deviations, "double")
 
@@ -56,4 +57,4 @@ class Scaler:
             common = F.when(value.isNull(), 0.0).when(value == 0.0, scaled_zeros[place])
             return common.otherwise(standardised(value, place))
 
-        return table.with_frame(table.frame.withColumn(FEATURES, F.transform(FEATURES, scaled)))
+        return table.frame.withColumn(FEATURES, array_to_vector(F.transform(FEATURES, scaled)))

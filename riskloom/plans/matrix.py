@@ -89,6 +89,11 @@ class Layout:
         joined, _ = join_features(conformed, histories, self.encoders)
         return self.pruner.prune_features(joined)
 
+    @property
+    def names(self) -> list[str]:
+        """The name of each feature in the matrix."""
+        return [self.pruner.names[place] for place in self.pruner.kept]
+
     @property
     def kept_blocks(self) -> list[str]:
         """The block of each feature in the matrix."""

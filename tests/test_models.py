@@ -136,11 +136,12 @@ def test_a_reloaded_model_and_the_submission_give_the_same_scores(
 
 def test_reliance_equals_scoring_again_without_the_feature(stacked):
     training, _ = stacked
-    train = training.inputs.frame.where("fold IS NOT NULL").toPandas()
+    train = training.inputs.where("fold IS NOT NULL").toPandas()
     copies = training.model.ensemble.layers[0]["linear"]
     weights = np.array([copy.coefficients for copy in copies])[train.fold]
     intercepts = np.array([copy.intercept for copy in copies])[train.fold]
-    terms, signs = np.stack(train.features) * weights, 1 - 2 * train.target.to_numpy()
+    terms = np.stack([vector.toArray() for vector in train.features]) * weights
+    signs = 1 - 2 * train.target.to_numpy()
     sources = np.array([block.partition("_")[0] for block in training.model.layout.kept_blocks])
     full = terms.sum(axis=1) + intercepts
 
