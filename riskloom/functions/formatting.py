@@ -30,11 +30,8 @@ def six_decimals(value: Column | str) -> Column:
     # The product is off by less than one step between doubles, which can carry it onto a tie but
     # never across one. So unless it sits on a tie, the nearest integer is the right one.
     plain = F.abs(scaled).between(1.0, 2.0**52) & (F.abs(scaled - nearest) < 0.5)
-    return (
-        F.when(plain, _millionths_as_text(nearest))
-        .when(value < 0, F.concat(F.lit("-"), _magnitude(-value)))
-        .otherwise(_magnitude(value))
-    )
+    signed = F.concat(F.when(value < 0, "-").otherwise(""), _magnitude(F.abs(value)))
+    return F.when(plain, _millionths_as_text(nearest)).otherwise(signed)
 
 
 def _millionths_as_text(millionths: Column) -> Column:
@@ -67,6 +64,7 @@ def _exact_millionths(fraction: Column) -> Column:
 
 def _huge_integer(size: Column) -> Column:
     """All digits of a double beyond 64 bits: its mantissa, doubled in limbs of 18 digits."""
+    # Leaving 56 bits keeps the mantissa whole, and within one limb, even if log2 is off by one.
     doublings = F.floor(F.log2(size)) - 55
     mantissa = (size / F.pow(2.0, doublings)).cast("long")
 
@@ -77,6 +75,7 @@ def _huge_integer(size: Column) -> Column:
 
         return F.transform(limbs, limb)
 
+    # Eighteen limbs hold the 309 digits of the largest double.
     start = F.array_append(F.array_repeat(F.lit(0).cast("long"), 17), mantissa)
     limbs = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
     padded = F.transform(limbs, lambda digits: F.lpad(digits.cast("string"), _LIMB_DIGITS, "0"))
