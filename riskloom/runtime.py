@@ -22,6 +22,9 @@ from riskloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A million rows of a few numbers each make a hash table of well under 100 MB.
+BROADCAST_ROWS = 1_000_000
+
 _shared_folder_lock = threading.Lock()
 
 
@@ -59,6 +62,26 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, and read that.
+
+    Unlike a checkpoint, the table has a known size and row count, and a reader pays only for the
+    columns it takes. It does not keep the partitioning or the order of the rows.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "stage")
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_if_few(staged: DataFrame) -> DataFrame:
+    """Mark a stored table of fixed-width rows for broadcast if a count shows that it is small.
+
+    A larger one is returned as it is and joins by shuffle, where Spark splits skewed keys.
+    """
+    return staged.hint("broadcast") if staged.count() <= BROADCAST_ROWS else staged
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
