@@ -73,9 +73,8 @@ def _write_splits(
         label = TARGET if split == "train" else None
         return write_ordered_lines(part, f"{folder}/{split}", APPLICANT, FILE_POSITION, label, form)
 
-    write_feature_names(spark, table.names, folder)
-    parts = split_features(table)
-    lines = run_together(spark, (partial(write, *part) for part in parts.items()))
+    parts, names = split_features(table), partial(write_feature_names, spark, table.names, folder)
+    _, *lines = run_together(spark, [names, *(partial(write, *part) for part in parts.items())])
     return stack(dict(zip(parts, lines)), SPLIT)
 
 

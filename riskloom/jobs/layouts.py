@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +15,15 @@ from riskloom.operators.pruning import Pruner
 from riskloom.operators.schema import category_columns
 from riskloom.plans.applications import ApplicationLayout
 from riskloom.plans.matrix import Encoders, Layout
-from riskloom.sources.files import Folder
+from riskloom.sources.fitted import read_fitted, write_fitted
 from riskloom.sources.versions import VersionedFolder
-from riskloom.tables import CONTRACT_STATUS, Tables
+from riskloom.tables import Tables
 
 _LAYOUT = "layout.json"
 
 
 def publish_vocabularies(spark: SparkSession, sources: Tables, output_folder: str) -> DataFrame:
-    """Count the values of every category in each source, and store them in indicator order.
-
-    The table stays distributed, so it can also show a vocabulary that is too large to encode.
-    """
+    """Count the values of every category in each source, and store them in indicator order."""
 
     def counted(table: DataFrame) -> DataFrame:
         columns = category_columns(table)
@@ -47,7 +42,9 @@ def publish_vocabularies(spark: SparkSession, sources: Tables, output_folder: st
 def load_encoder(spark: SparkSession, vocabulary_folder: str, source: str) -> OneHotEncoder:
     """The encoder for one source of ``publish_vocabularies``."""
     vocabularies = spark.read.parquet(VersionedFolder(spark, vocabulary_folder).current())
-    return OneHotEncoder.from_vocabulary(vocabularies.where(F.col("source") == source), ["ordinal"])
+    own = vocabularies.where(F.col("source") == source)
+    starts = dict(own.groupBy("column_name").agg(F.min("ordinal")).collect())
+    return OneHotEncoder.from_vocabulary(own, sorted(starts, key=starts.get))
 
 
 def publish_application_layout(
@@ -55,47 +52,30 @@ def publish_application_layout(
 ) -> None:
     """Store a layout of application features in place of any earlier one."""
     with VersionedFolder(spark, output_folder).publish() as folder:
-        Folder(spark, folder).write_json(_LAYOUT, asdict(layout))
+        write_fitted(spark, folder, _LAYOUT, layout)
 
 
 def load_application_layout(spark: SparkSession, layout_folder: str) -> ApplicationLayout:
     """Read what ``publish_application_layout`` stored."""
-    saved = Folder(spark, VersionedFolder(spark, layout_folder).current()).read_json(_LAYOUT)
+    saved = read_fitted(spark, VersionedFolder(spark, layout_folder).current(), _LAYOUT)
     encoder = OneHotEncoder(**saved["encoder"])
     return ApplicationLayout(saved["types"], encoder, Pruner(**saved["pruner"]))
 
 
 def write_layout(spark: SparkSession, layout: Layout, path: str) -> None:
     """Put the layout of a matrix into the folder of the output that was built with it."""
-    folder = Folder(spark, path)
-    levels = {name: encoder.levels for name, encoder in vars(layout.encoders).items()}
-    for name, codes in levels.items():
-        if isinstance(codes, DataFrame):
-            codes.write.parquet(folder.child(f"{name}_codes"))
-            levels[name] = None
-    saved = {
-        "application_types": layout.application_types,
-        "levels": levels,
-        "blocks": layout.blocks,
-        "pruner": asdict(layout.pruner),
-        "exported_features": layout.names,
-    }
-    folder.write_json(_LAYOUT, saved)
+    write_fitted(spark, path, _LAYOUT, layout)
 
 
 def read_layout(spark: SparkSession, path: str) -> Layout:
     """Read what ``write_layout`` wrote."""
-    folder = Folder(spark, path)
-    saved = folder.read_json(_LAYOUT)
-    levels = {
-        name: spark.read.parquet(folder.child(f"{name}_codes")) if values is None else values
-        for name, values in saved["levels"].items()
-    }
+    saved = read_fitted(spark, path, _LAYOUT)
+    states = saved["encoders"]
     encoders = Encoders(
-        application=OneHotEncoder(levels["application"]),
-        previous=OneHotEncoder(levels["previous"]),
-        bureau=OneHotEncoder(levels["bureau"]),
-        pos=OrdinalEncoder(CONTRACT_STATUS, levels["pos"]),
-        card=OrdinalEncoder(CONTRACT_STATUS, levels["card"]),
+        application=OneHotEncoder(**states["application"]),
+        previous=OneHotEncoder(**states["previous"]),
+        bureau=OneHotEncoder(**states["bureau"]),
+        pos=OrdinalEncoder(**states["pos"]),
+        card=OrdinalEncoder(**states["card"]),
     )
     return Layout(saved["application_types"], encoders, saved["blocks"], Pruner(**saved["pruner"]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import constant_array
 from riskloom.models.ensemble import FOLD, score_column
 from riskloom.models.risk import LINEAR, Training
-from riskloom.operators.features import FEATURES
+from riskloom.operators.features import FEATURES, listed_names
 from riskloom.operators.ranking import area_under_roc
 from riskloom.tables import TARGET
 
@@ -37,7 +37,7 @@ def reliance(training: Training) -> DataFrame:
 
     Removing a feature from a linear model just subtracts its term, so one pass measures them all.
     """
-    names = training.model.layout.names
+    names = listed_names(training.model.layout.names)
     # The three payment blocks are one history.
     sources = [block.partition("_")[0] for block in training.model.layout.kept_blocks]
     sizes = Counter(sources)

@@ -58,7 +58,7 @@ class RiskModel:
 
     def score(self, applications: DataFrame, histories: Tables) -> DataFrame:
         """``p_default`` for applications that took no part in training."""
-        inputs = self.scaler.scale(self.layout.apply(applications, histories))
+        inputs = self.scaler.scale(self.layout.apply(applications, histories).dense())
         return self.ensemble.score(inputs.withColumn(FOLD, F.lit(None).cast("int"))).drop(FOLD)
 
 
@@ -73,7 +73,8 @@ class Training:
 
 def train_model(matrix: Matrix, design: Design = linear_design) -> Training:
     """Fit a design on the train applicants, and score train and test."""
-    folded = matrix.table.with_frame(matrix.table.frame.withColumn(FOLD, fold_of_applicant()))
+    table = matrix.table.dense()
+    folded = table.with_frame(table.frame.withColumn(FOLD, fold_of_applicant()))
     train = split_features(folded)["train"]
     fold_sizes = dict(train.frame.groupBy(FOLD).count().collect())
     if len(fold_sizes) < 2:

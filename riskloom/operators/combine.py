@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate, chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.features import FEATURES, FeatureTable
+from riskloom.functions.columns import named
+from riskloom.operators.features import (
+    ENTRIES,
+    ENTRY_LIST,
+    FEATURES,
+    FeatureTable,
+    Slots,
+    SparseRun,
+    name_table,
+)
 from riskloom.operators.ordering import ROW_POSITION, Numbered
-from riskloom.runtime import spread
+from riskloom.runtime import spread, stage
 
 
 def stack(parts: Mapping[object, DataFrame], tag: str) -> DataFrame:
@@ -40,24 +50,30 @@ def attach_features(
     parents: FeatureTable, blocks: Sequence[FeatureTable], key: str
 ) -> FeatureTable:
     """Append the features of each block to those of its parent; see ``suffix_clashes``."""
-    summaries, values = [], [F.col(FEATURES)]
+    summaries, values, entries = [], [F.col(FEATURES)], list(parents.runs.values())
     for number, block in enumerate(blocks):
-        summaries.append(block.frame.select(key, F.col(FEATURES).alias(f"_block_{number}")))
+        runs = {f"_run_{number}_{slot}": own for slot, own in block.runs.items()}
+        summaries.append(block.frame.select(key, *named({f"_block_{number}": F.col(FEATURES)} | runs)))
         absent = F.array_repeat(F.lit(None).cast("double"), len(block.names))
         values.append(F.coalesce(f"_block_{number}", absent))
+        entries += [F.coalesce(run, F.array().cast(ENTRY_LIST)) for run in runs]
     # The joins need this shuffle anyway. Asking for it keeps the many wide result rows spread out
     # even when the narrow parents are few enough for one task and every block is broadcast.
     joined = attach(spread(parents.frame, key), summaries, key)
+    features = {FEATURES: F.concat(*values)} | ({ENTRIES: F.array(*entries)} if entries else {})
     names = suffix_clashes(table.names for table in (parents, *blocks))
-    return FeatureTable(joined.select(*parents.carried, F.concat(*values).alias(FEATURES)), names)
+    return FeatureTable(joined.select(*parents.carried, *named(features)), names)
 
 
-def suffix_clashes(blocks: Iterable[Sequence[str]]) -> list[str]:
+def suffix_clashes(blocks: Iterable[Slots]) -> Slots:
     """The names of all blocks in a row, told apart as each block is appended.
 
     A name on both sides at that moment becomes ``<name>_x`` for the earlier feature and
     ``<name>_y`` for the new one. That frees the bare name, so a third occurrence keeps it.
     """
+    blocks = list(blocks)
+    if any(isinstance(slot, SparseRun) for slot in chain(*blocks)):
+        return _suffix_in_table(blocks)
     names: list[str] = []
     for block in blocks:
         clashes = set(names) & set(block)
@@ -66,6 +82,24 @@ def suffix_clashes(blocks: Iterable[Sequence[str]]) -> list[str]:
     return names
 
 
+def _suffix_in_table(blocks: Sequence[Slots]) -> Slots:
+    """The same rule for names that stay on the executors. A name occurs a few times at most."""
+    slots, slot = list(chain(*blocks)), F.col("slot")
+    names, namesakes = name_table(SparkSession.active(), slots), Window.partitionBy("feature")
+    for first, stop in pairwise(accumulate(map(len, blocks))):
+        suffix = F.when(slot < first, "_x").when(slot < stop, "_y")
+        clashes = F.min(suffix).over(namesakes) != F.max(suffix).over(namesakes)
+        names = names.withColumn("feature", F.concat_ws("", "feature", F.when(clashes, suffix)))
+    names = stage(names)
+    leading = dict(names.where("place = 0").select("slot", "feature").collect())
+    return [
+        SparseRun(names.where(slot == number).select("place", "feature"), own.size)
+        if isinstance(own, SparseRun)
+        else leading[number]
+        for number, own in enumerate(slots)
+    ]
+
+
 def pair_by_position(left: Numbered, right: Numbered) -> DataFrame:
     """Row n of one table beside row n of the other; NULL beyond the end of the shorter one."""
     longer = "left" if left.count >= right.count else "right"

@@ -8,23 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.errors import InputError
 from riskloom.functions.columns import column, constant_array, quoted
 from riskloom.functions.missing import category_text
 from riskloom.operators.aggregate import ROW_COUNT, roll_up, value_counts
-from riskloom.operators.features import FEATURES, FeatureTable, feature_array
+from riskloom.operators.features import (
+    ENTRIES,
+    FEATURES,
+    FeatureTable,
+    Slots,
+    SparseRun,
+    feature_array,
+)
 from riskloom.operators.groups import Groups
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.schema import category_columns
-
-# Every one-hot level widens every row; more than this means an id or free text was taken for a
-# category.
-MAX_ONE_HOT_LEVELS = 20_000
+from riskloom.runtime import small_table, stage
 
 # Up to this many levels are spelled out in expressions; more are handled as rows, with a join.
 MAX_INLINE_LEVELS = 256
@@ -38,105 +42,182 @@ def category_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return value_counts(pairs, "column_name", "value")
 
 
+@dataclass(frozen=True, eq=False)
+class LevelTable:
+    """The ``size`` levels of one column as a table of ``value`` and its ``code``, from 0."""
+
+    codes: DataFrame
+    size: int
+
+    def __len__(self) -> int:
+        return self.size
+
+
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """One 0/1 indicator per known level of each column; NULL and unknown values set none."""
+    """One 0/1 indicator per known level of each column; NULL and unknown values set none.
 
-    levels: Mapping[str, Sequence[str]]
+    There is no limit to the levels. A column with many keeps them in a table that rows are joined
+    to, and many indicators travel as one ``SparseRun``. Names, indices and values are the same
+    either way.
+    """
+
+    levels: Mapping[str, Sequence[str] | LevelTable]
 
     @classmethod
-    def fit(
-        cls,
-        frame: DataFrame,
-        columns: Sequence[str] | None = None,
-        max_levels: int = MAX_ONE_HOT_LEVELS,
-    ) -> OneHotEncoder:
+    def fit(cls, frame: DataFrame, columns: Sequence[str] | None = None) -> OneHotEncoder:
         """Learn the levels of ``columns``, by default of every text column."""
         columns = category_columns(frame) if columns is None else columns
-        if not columns:
-            return cls({})
-        found = cls.from_vocabulary(category_counts(frame, columns), ["value"], max_levels).levels
-        return cls({name: found[name] for name in columns if name in found})
+        return cls.from_vocabulary(category_counts(frame, columns), columns) if columns else cls({})
 
     @classmethod
-    def from_vocabulary(
-        cls, vocabulary: DataFrame, order: Sequence[str], max_levels: int = MAX_ONE_HOT_LEVELS
-    ) -> OneHotEncoder:
-        """The encoder for a table of ``column_name`` and ``value``, taken in ``order``."""
-        entries = vocabulary.orderBy(*order).select("column_name", "value").take(max_levels + 1)
-        levels: dict[str, list[str]] = {}
-        for name, value in entries:
-            levels.setdefault(name, []).append(value)
-        if len(entries) > max_levels:
-            widest = max(levels, key=lambda name: len(levels[name]))
-            raise InputError(
-                f"One-hot encoding needs over {max_levels} indicators, most of them for {widest}. "
-                "Drop that column, encode it with OrdinalEncoder, or raise max_levels."
-            )
-        return cls(levels)
+    def from_vocabulary(cls, vocabulary: DataFrame, columns: Sequence[str]) -> OneHotEncoder:
+        """The encoder of ``columns`` for a table of distinct ``column_name`` and ``value``."""
+        rank = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
+        # Spark applies this limit in every task before the window's shuffle.
+        ranked = vocabulary.select(rank.alias("rank"), "column_name", "value")
+        first: dict[str, list[str]] = {}
+        for _, name, value in sorted(ranked.where(f"rank <= {MAX_INLINE_LEVELS + 1}").collect()):
+            first.setdefault(name, []).append(value)
+
+        def all_levels(name: str) -> Sequence[str] | LevelTable:
+            if len(first[name]) <= MAX_INLINE_LEVELS:
+                return first[name]
+            values = vocabulary.where(F.col("column_name") == name).select("value")
+            numbered = number_rows(values.orderBy("value"), "code")
+            return LevelTable(stage(numbered.frame), numbered.count)
+
+        return cls({name: all_levels(name) for name in columns if name in first})
 
     @property
-    def names(self) -> list[str]:
-        """The indicators' names, ``<column>_<level>``."""
-        return [f"{name}_{level}" for name, levels in self.levels.items() for level in levels]
+    def width(self) -> int:
+        """The number of indicators."""
+        return sum(map(len, self.levels.values()))
+
+    @cached_property
+    def names(self) -> Slots:
+        """The indicators' names, ``<column>_<level>``: listed if they are few, else as a run."""
+        if not self._is_sparse:
+            return [f"{name}_{level}" for name, levels in self.levels.items() for level in levels]
+        feature = F.concat_ws("_", "column_name", "value").alias("feature")
+        names = self.vocabulary(SparkSession.active()).select("place", feature)
+        return [SparseRun(names, self.width)]
+
+    def vocabulary(self, spark: SparkSession) -> DataFrame:
+        """Every indicator's ``place``, ``column_name`` and ``value``."""
+        tables = {name: own for name, own in self.levels.items() if isinstance(own, LevelTable)}
+        listed = (
+            (place, name, level)
+            for name, start in self._offsets.items()
+            if name not in tables
+            for place, level in enumerate(self.levels[name], start)
+        )
+        rows = small_table(spark, listed, "place int, column_name string, value string")
+        for name, table in tables.items():
+            place = (F.col("code") + self._offsets[name]).cast("int")
+            rows = rows.union(table.codes.select(place, F.lit(name), "value"))
+        return rows
+
+    def indicators(self, frame: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """One row per indicator that is 1: the carried columns, its ``place`` and ``feature``."""
+        rows, places = self._with_places(frame)
+        hits = (
+            F.struct(place.alias("place"), F.concat(F.lit(f"{name}_"), column(name)).alias("feature"))
+            for name, place in places.items()
+        )
+        every = F.array(*hits).cast("array<struct<place:int,feature:string>>")
+        return rows.select(*carried, F.inline(every)).where("place IS NOT NULL")
 
     def encode(
         self, frame: DataFrame, carried: Sequence[str], numbers: Sequence[str]
     ) -> FeatureTable:
         """Row by row: the columns ``numbers`` as they are, then the indicators."""
-        blocks = [feature_array(map(quoted, numbers))]
-        for name, levels in self.levels.items():
-            # Every one-hot vector of a column, the all-zero one too, is a slice of this array.
-            width = len(levels)
-            pattern = constant_array([0] * (width - 1) + [1] + [0] * width, "double")
-            blocks.append(F.slice(pattern, width + 1 - self._level_number(name), width))
-        encoded = frame.select(*carried, F.concat(*blocks).alias(FEATURES))
+        rows, places = self._with_places(frame)
+        blocks, runs = [feature_array(map(quoted, numbers))], []
+        if self._is_sparse:
+            hits = F.array_compact(F.array(*places.values()))
+            ones = F.transform(hits, lambda at: F.struct(at.alias("place"), F.lit(1.0).alias("value")))
+            blocks.append(F.array(F.lit(0.0)))
+            runs.append(F.array(ones).alias(ENTRIES))
+        else:
+            for name, start in self._offsets.items():
+                # Every one-hot vector of a column, the all-zero one too, is a slice of this array.
+                width = len(self.levels[name])
+                pattern = constant_array([0] * (width - 1) + [1] + [0] * width, "double")
+                first = F.coalesce(width + start - places[name], F.lit(width + 1))
+                blocks.append(F.slice(pattern, first, width))
+        encoded = rows.select(*carried, F.concat(*blocks).alias(FEATURES), *runs)
         return FeatureTable(encoded, [*numbers, *self.names])
 
     def roll_up(self, rows: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
-        """Per key: the aggregates, and the mean of every indicator as the array ``SHARES``.
+        """Per key: the aggregates, and the mean of every indicator.
 
-        No row is ever widened to its indicators. A few levels get a counter each, in the same
-        aggregate as everything else. Many levels are counted only where they occur.
+        ``SHARES`` holds the slots of ``names``, and ``run_columns`` any entries. No row is ever
+        widened to its indicators. A few levels get a counter each, in the same aggregate as
+        everything else. Many levels are counted only where they occur.
         """
-        numbered = rows.withColumns({name: self._level_number(name) for name in self.levels})
-        if len(self.names) > MAX_INLINE_LEVELS:
-            return roll_up(rows, key, aggregates).join(self._sparse_shares(numbered, key), key)
+        joined, places = self._with_places(rows)
+        placed = joined.withColumns(places)
+        if self._is_sparse:
+            return roll_up(rows, key, aggregates).join(self._sparse_shares(placed, key), key)
         shares = feature_array(
-            f"count(IF({quoted(name)} = {number}, 1, NULL)) / count(1)"
-            for name, levels in self.levels.items()
-            for number in range(1, len(levels) + 1)
+            f"count(IF({quoted(name)} = {place}, 1, NULL)) / count(1)"
+            for name, start in self._offsets.items()
+            for place in range(start, start + len(self.levels[name]))
         )
-        return roll_up(numbered, key, {**aggregates, SHARES: shares})
+        return roll_up(placed, key, {**aggregates, SHARES: shares})
+
+    @property
+    def run_columns(self) -> list[str]:
+        """The columns of ``roll_up`` that a feature table needs beside ``SHARES``."""
+        return [ENTRIES] if self._is_sparse else []
 
     def levels_seen(self, name: str) -> Column:
         """On the result of ``roll_up``: how many levels of one column the key has."""
-        own = F.slice(SHARES, self._offsets.get(name, 0) + 1, len(self.levels.get(name, ())))
-        return F.size(F.array_remove(own, 0.0)).cast("long")
+        start, size = self._offsets.get(name, 0), len(self.levels.get(name, ()))
+        if self._is_sparse:
+            own = F.filter(F.col(ENTRIES)[0]["place"], lambda at: at.between(start, start + size - 1))
+        else:
+            own = F.array_remove(F.slice(SHARES, start + 1, size), 0.0)
+        return F.size(own).cast("long")
+
+    @property
+    def _is_sparse(self) -> bool:
+        return self.width > MAX_INLINE_LEVELS
 
     @property
     def _offsets(self) -> dict[str, int]:
         """For each column, the number of indicators before its own."""
         return dict(zip(self.levels, accumulate(map(len, self.levels.values()), initial=0)))
 
-    def _level_number(self, name: str) -> Column:
-        """The place of a row's value among its column's levels, from 1; 0 if it has none."""
-        position = F.array_position(constant_array(self.levels[name], "string"), column(name))
-        return F.coalesce(position.cast("int"), F.lit(0))
+    def _with_places(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows, and for each column the place of the indicator that a row sets, or NULL."""
+        places = {}
+        for number, (name, levels) in enumerate(self.levels.items()):
+            if isinstance(levels, LevelTable):
+                value, code = F.col(f"_value_{number}"), F.col(f"_code_{number}")
+                codes = levels.codes.select("value", "code").toDF(f"_value_{number}", f"_code_{number}")
+                # Both sides get a shuffle of their own, so Spark can split a frequent value.
+                rows = rows.join(codes, column(name) == value, "left")
+            else:
+                position = F.array_position(constant_array(levels, "string"), column(name))
+                code = F.nullif(position, F.lit(0)) - 1
+            places[name] = code.cast("int") + self._offsets[name]
+        return rows, places
 
-    def _sparse_shares(self, numbered: DataFrame, key: str) -> DataFrame:
-        width = len(self.names)
-        places = [f"nullif({quoted(name)}, 0) + {start}" for name, start in self._offsets.items()]
+    def _sparse_shares(self, placed: DataFrame, key: str) -> DataFrame:
         # Every row also counts in one place past the last indicator, which gives the divisor.
-        places.append(str(width + 1))
-        hits = numbered.selectExpr(key, f"explode(array({', '.join(places)})) AS place")
+        places = F.array(*map(column, self.levels), F.lit(self.width))
+        hits = placed.select(key, F.explode(places).alias("place"))
         # A key has at most one count per level, so this list is no longer than the result.
         counts = F.sort_array(F.collect_list(F.struct("place", ROW_COUNT)))
-        zeros = "array_repeat(0D, hit.place - nvl(get(counts, i - 1).place, 0) - 1)"
         share = f"hit.{ROW_COUNT} / element_at(counts, -1).{ROW_COUNT}"
-        dense = f"flatten(transform(counts, (hit, i) -> array_append({zeros}, {share})))"
-        listed = roll_up(value_counts(hits, key, "place"), key, {"counts": counts})
-        return listed.select(key, F.slice(F.expr(dense), 1, width).alias(SHARES))
+        entry = f"named_struct('place', hit.place, 'value', {share})"
+        return roll_up(value_counts(hits, key, "place"), key, {"counts": counts}).selectExpr(
+            key,
+            f"array(0D) AS {SHARES}",
+            f"array(transform(slice(counts, 1, size(counts) - 1), hit -> {entry})) AS {ENTRIES}",
+        )
 
 
 @dataclass(frozen=True)

@@ -3,21 +3,63 @@
 Feature names hold raw category text, so two of them may differ only in case, which Spark's column
 names cannot. Keeping the values in an array and the names beside the table sidesteps that, and it
 keeps plans a few columns wide, and so inside generated code, however many features there are.
+
+The indicators of a large vocabulary are too many to list or to hold densely. Together they take one
+slot of the array, as a ``SparseRun``: their names stay in a table, and a row carries only those that
+are not zero.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from functools import reduce
+from itertools import accumulate, groupby, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import constant_array, quoted
+from riskloom.runtime import small_table
 
 FEATURES = "features"
 
+# For each run of a table in order, a row's non-zero values by ascending place within the run.
+ENTRIES = "entries"
+ENTRY_LIST = "array<struct<place:int,value:double>>"
+
+
+@dataclass(frozen=True, eq=False)
+class SparseRun:
+    """``size`` consecutive features, named by a table of ``place`` (from 0) and ``feature``.
+
+    The run's slot holds 0, or NULL where all of its features are missing.
+    """
+
+    names: DataFrame
+    size: int
+
+
+# What each slot of the features array stands for.
+Slots = Sequence[str | SparseRun]
+
+
+def slot_starts(slots: Slots) -> list[int]:
+    """The feature index at which each slot begins, and last the number of all features."""
+    return list(accumulate((1 if isinstance(s, str) else s.size for s in slots), initial=0))
+
+
+def name_table(spark: SparkSession, slots: Slots) -> DataFrame:
+    """One row per feature: its ``slot``, its ``place`` there, ``feature_index`` and ``feature``."""
+    numbered = list(enumerate(zip(slot_starts(slots), slots)))
+    listed = [(slot, 0, start, own) for slot, (start, own) in numbered if isinstance(own, str)]
+    names = small_table(spark, listed, "slot int, place int, feature_index int, feature string")
+    for slot, (start, run) in numbered:
+        if isinstance(run, SparseRun):
+            own = run.names.select(F.lit(slot), "place", F.col("place") + start, "feature")
+            names = names.union(own)
+    return names
+
 
 def feature_array(expressions: Iterable[str]) -> Column:
     """SQL expressions as one array of doubles."""
@@ -41,14 +83,14 @@ def distinct_column_names(names: Iterable[str], taken: Iterable[str] = ()) -> li
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Rows with a ``features`` array, and the name of each place in it.
+    """Rows with a ``features`` array, and the name or the run of each slot in it.
 
-    The other columns of ``frame``, such as the id and the label, are carried along and never
-    count as features.
+    A table with runs also has the column ``entries``. The other columns of ``frame``, such as the
+    id and the label, are carried along and never count as features.
     """
 
     frame: DataFrame
-    names: Sequence[str]
+    names: Slots
 
     @classmethod
     def from_columns(
@@ -63,40 +105,124 @@ class FeatureTable:
     @property
     def carried(self) -> list[str]:
         """The columns beside the features."""
-        return [name for name in self.frame.columns if name != FEATURES]
+        return [name for name in self.frame.columns if name not in (FEATURES, ENTRIES)]
+
+    @property
+    def runs(self) -> dict[int, Column]:
+        """For each slot that is a run, a row's entries in it."""
+        slots = (slot for slot, name in enumerate(self.names) if isinstance(name, SparseRun))
+        return {slot: F.col(ENTRIES)[number] for number, slot in enumerate(slots)}
+
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return slot_starts(self.names)[-1]
 
     def with_frame(self, frame: DataFrame) -> FeatureTable:
         """The same features on other rows, or with other carried columns."""
         return replace(self, frame=frame)
 
-    def keep(self, places: Sequence[int]) -> FeatureTable:
-        """Only the features at the given places, numbered anew in that order."""
+    def keep(self, slots: Sequence[int]) -> FeatureTable:
+        """Only the features in the given slots, numbered anew in that order."""
         # Neighbours are copied as one slice, which keeps the generated code small.
-        runs = ([p for _, p in run] for _, run in groupby(enumerate(places), lambda p: p[1] - p[0]))
-        slices = [F.slice(FEATURES, run[0] + 1, len(run)) for run in runs]
-        values = F.concat(*slices) if slices else feature_array([])
-        names = [self.names[place] for place in places]
-        return FeatureTable(self.frame.withColumn(FEATURES, values), names)
+        spans = ([s for _, s in span] for _, span in groupby(enumerate(slots), lambda p: p[1] - p[0]))
+        slices = [F.slice(FEATURES, span[0] + 1, len(span)) for span in spans]
+        frame = self.frame.withColumn(FEATURES, F.concat(*slices) if slices else feature_array([]))
+        runs = self.runs
+        entries = [runs[slot] for slot in slots if slot in runs]
+        frame = frame.withColumn(ENTRIES, F.array(*entries)) if entries else frame.drop(ENTRIES)
+        return FeatureTable(frame, [self.names[slot] for slot in slots])
+
+    def piecewise(
+        self,
+        listed: Callable[[Column, range], Column],
+        sparse: Callable[[Column, Column, range], Column],
+    ) -> list[Column]:
+        """An expression for each run and for each stretch of listed features, in index order.
+
+        ``listed`` is given the stretch's values and feature indices. ``sparse`` is given whether
+        the run is missing, its entries and its feature indices.
+        """
+        runs, starts, pieces = self.runs, slot_starts(self.names), []
+        if not runs:
+            return [listed(F.col(FEATURES), range(len(self.names)))]
+        for before, slot in pairwise([-1, *runs, len(self.names)]):
+            if indices := range(starts[before + 1], starts[slot]):
+                pieces.append(listed(F.slice(FEATURES, before + 2, len(indices)), indices))
+            if slot in runs:
+                indices = range(starts[slot], starts[slot + 1])
+                pieces.append(sparse(F.get(FEATURES, slot).isNull(), runs[slot], indices))
+        return pieces
+
+    def values(self) -> Column:
+        """A row's value for every feature, with the runs spelled out."""
+
+        def spelled(missing: Column, entries: Column, indices: range) -> Column:
+            nulls = F.array_repeat(F.lit(None).cast("double"), len(indices))
+            return F.when(missing, nulls).otherwise(dense_values(entries, len(indices)))
+
+        return reduce(F.concat, self.piecewise(lambda values, _: values, spelled))
+
+    def dense(self) -> FeatureTable:
+        """The table without runs, for a model that holds a number for every feature anyway."""
+        if not self.runs:
+            return self
+        frame = self.frame.withColumn(FEATURES, self.values()).drop(ENTRIES)
+        return FeatureTable(frame, listed_names(self.names))
 
     def wide(self) -> DataFrame:
-        """The carried columns, then one column per feature; see ``distinct_column_names``."""
-        names = distinct_column_names(self.names, self.carried)
-        return self.frame.selectExpr(
-            *map(quoted, self.carried),
-            *(f"get({FEATURES}, {place}) AS {quoted(name)}" for place, name in enumerate(names)),
-        )
+        """The carried columns, then one column per slot; see ``distinct_column_names``.
+
+        A run's column is named for its first feature index and holds its entries, or NULL.
+        """
+        runs, slots = self.runs, zip(self.names, slot_starts(self.names))
+        titles = (own if isinstance(own, str) else f"entries_{start}" for own, start in slots)
+        values = [f"get({FEATURES}, {slot})" for slot in range(len(self.names))]
+        for number, slot in enumerate(runs):
+            values[slot] = f"IF({values[slot]} IS NULL, NULL, {ENTRIES}[{number}])"
+        names = map(quoted, distinct_column_names(titles, self.carried))
+        columns = map("{} AS {}".format, values, names)
+        return self.frame.selectExpr(*map(quoted, self.carried), *columns)
 
     def cells(self, place: str = "feature_index") -> DataFrame:
         """One row per row and feature: the carried columns, ``place`` and ``value``."""
         # For the inner form, Catalyst adds a size filter that builds the whole array a second time.
         explode = F.posexplode_outer if self.names else F.posexplode
-        return self.frame.select(*self.carried, explode(FEATURES).alias(place, "value"))
+        return self.frame.select(*self.carried, explode(self.values()).alias(place, "value"))
 
     def long(self, place: str = "feature_index") -> DataFrame:
         """As ``cells``, with the name of each ``feature`` before its value."""
-        feature = self.name_at(place).alias("feature")
-        return self.cells(place).select(*self.carried, place, feature, "value")
+        named = self.with_names(self.cells(place), place)
+        return named.select(*self.carried, place, "feature", "value")
+
+    def with_names(self, rows: DataFrame, index: str, name: str = "feature") -> DataFrame:
+        """Add to ``rows`` the name of the feature whose index is in the column ``index``."""
+        if not self.runs:
+            return rows.withColumn(name, constant_array(self.names, "string")[F.col(index)])
+        names = name_table(rows.sparkSession, self.names).select("feature_index", "feature")
+        return rows.join(names.toDF(index, name), index, "left")
+
+
+def listed_names(slots: Slots) -> list[str]:
+    """The name of every feature as a list. Only a model, with its weight per feature, needs it."""
+    names: list[str] = []
+    for own in slots:
+        if isinstance(own, str):
+            names.append(own)
+        else:
+            names += own.names.orderBy("place").toArrow()["feature"].to_pylist()
+    return names
+
+
+def dense_values(entries: Column, size: int) -> Column:
+    """The ``size`` values of which ``entries`` lists those that are not zero."""
+
+    def after(entry: Column) -> Column:
+        return F.coalesce(entry["place"] + 1, F.lit(0))
+
+    def with_zeros_before(entry: Column, at: Column) -> Column:
+        zeros = F.array_repeat(F.lit(0.0), entry["place"] - after(F.get(entries, at - 1)))
+        return F.array_append(zeros, entry["value"])
 
-    def name_at(self, place: str) -> Column:
-        """The name of the feature whose place is in the column ``place``."""
-        return constant_array(self.names, "string")[F.col(place)]
+    rest = F.array_repeat(F.lit(0.0), size - after(F.try_element_at(entries, F.lit(-1))))
+    return F.concat(F.flatten(F.transform(entries, with_zeros_before)), rest)

@@ -49,6 +49,33 @@ def number_rows(ordered: DataFrame, name: str = ROW_POSITION) -> Numbered:
     return Numbered(marked.withColumn(name, position), starts[-1])
 
 
+def number_by(rows: DataFrame, order: Sequence[str], name: str = ROW_POSITION) -> DataFrame:
+    """Sort wide, stored ``rows`` by number or text columns and number them from 0.
+
+    The ranges and their sizes are found from the ``order`` columns alone and become constants. The
+    wide rows are thus read and shuffled only once, by whatever action follows, and never stored.
+    Written out, the part files follow each other in that order.
+    """
+    place = F.struct(*map(column, order))
+    cut = spread(rows.select(place.alias("place")), "place", by_range=True)
+    found = cut.groupBy(F.spark_partition_id()).agg(F.min("place"), F.count("*"))
+    _, firsts, sizes = zip(*(sorted(found.collect()) or [(0, None, 0)]))
+    bounds = constant_array((first.asDict() for first in firsts[1:]), cut.dtypes[0][1])
+
+    def halve(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    steps = constant_array((1 << bit for bit in reversed(range(len(sizes).bit_length()))), "int")
+    start = constant_array(accumulate(sizes, initial=0), "bigint")[F.col(_RANGE)]
+    within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*map(column, order))) - 1
+    return (
+        rows.withColumn(_RANGE, F.aggregate(steps, F.lit(0), halve))
+        .repartitionById(len(sizes), _RANGE)
+        .withColumn(name, start + within)
+        .drop(_RANGE)
+    )
+
+
 def preceding_in_window(
     partition: Sequence[str], order: Sequence[Column | str], aggregates: dict[str, Column]
 ) -> dict[str, Column]:

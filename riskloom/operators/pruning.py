@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
-from riskloom.operators.features import FeatureTable
+from riskloom.operators.features import FEATURES, FeatureTable, Slots
 from riskloom.operators.profiling import missing_profile
 
 # The missing share at which a column or feature is dropped, unless the caller names another.
@@ -27,7 +27,7 @@ class Pruner:
     Without any such rows a share is None, and nothing is kept.
     """
 
-    names: Sequence[str]
+    names: Slots
     null_shares: Sequence[float | None]
     threshold: float = MISSING_THRESHOLD
 
@@ -43,10 +43,10 @@ class Pruner:
 
     @classmethod
     def fit_features(cls, train: FeatureTable, threshold: float = MISSING_THRESHOLD) -> Pruner:
-        """Measure every feature of ``train``."""
-        missing = F.avg(F.col("value").isNull().cast("int"))
-        shares = dict(train.cells("place").groupBy("place").agg(missing).collect())
-        return cls(train.names, [shares.get(place) for place in range(len(train.names))], threshold)
+        """Measure every slot of ``train``. The features of a run are all missing together."""
+        counts = ", ".join(f"count({FEATURES}[{slot}])" for slot in range(len(train.names)))
+        rows, present = train.frame.selectExpr("count(1)", f"array({counts})").first()
+        return cls(train.names, [(rows - n) / rows if rows else None for n in present], threshold)
 
     @property
     def kept(self) -> list[int]:
@@ -70,6 +70,10 @@ class Pruner:
 
     def prune_features(self, table: FeatureTable) -> FeatureTable:
         """``table``, which must have the measured features, without the dropped ones."""
-        if list(table.names) != list(self.names):
+        if _outline(table.names) != _outline(self.names):
             raise ValueError("The features differ from those that the pruner was fitted on.")
         return table.keep(self.kept)
+
+
+def _outline(slots: Slots) -> list[str | int]:
+    return [slot if isinstance(slot, str) else slot.size for slot in slots]

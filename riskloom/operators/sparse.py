@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,22 +26,38 @@ def nonzero_entries(table: FeatureTable) -> DataFrame:
     Beside the carried columns, each has its ``entry`` number within its row, its ``feature_index``
     and its ``value``.
     """
-    indices = constant_array(range(len(table.names)), "int")
-    places = F.filter(indices, lambda index: ~F.get(FEATURES, index).eqNullSafe(0.0))
-    entries = table.frame.select("*", F.posexplode(places).alias("entry", "feature_index"))
-    return entries.withColumn("value", F.get(FEATURES, "feature_index")).drop(FEATURES)
 
+    def entry(index: Column, value: Column) -> Column:
+        return F.struct(index.alias("feature_index"), value.cast("double").alias("value"))
 
-def entry_counts() -> dict[str, Column]:
+    def listed(values: Column, indices: range) -> Column:
+        def unless_zero(value: Column, at: Column) -> Column:
+            return F.when(~value.eqNullSafe(0.0), entry(at + indices.start, value))
+
+        return F.array_compact(F.transform(values, unless_zero))
+
+    def sparse(missing: Column, entries: Column, indices: range) -> Column:
+        nulls = F.transform(_each(indices), lambda index: entry(index, F.lit(None)))
+        present = F.transform(entries, lambda e: entry(e["place"] + indices.start, e["value"]))
+        return F.when(missing, nulls).otherwise(present)
+
+    found = F.posexplode(F.concat(*table.piecewise(listed, sparse))).alias("entry", "_entry")
+    return table.frame.select(*table.carried, found).select(*table.carried, "entry", "_entry.*")
+
+
+def entry_counts(table: FeatureTable) -> dict[str, Column]:
     """A row's number of entries, and how many of them are missing and how many infinite."""
     features = F.col(FEATURES)
     size = F.size(features)
     finite = F.array_remove(F.array_remove(features, math.inf), -math.inf)
-    return {
-        "n_entries": F.size(F.array_remove(features, 0.0)),
-        "n_missing": size - F.size(F.array_compact(features)),
-        "n_infinite": size - F.size(finite),
-    }
+    n_entries = F.size(F.array_remove(features, 0.0))
+    n_missing = size - F.size(F.array_compact(features))
+    for slot, entries in table.runs.items():
+        # A missing run has so far counted once, for its slot.
+        further = F.when(features[slot].isNull(), table.names[slot].size - 1)
+        n_entries += further.otherwise(F.size(entries))
+        n_missing += further.otherwise(0)
+    return {"n_entries": n_entries, "n_missing": n_missing, "n_infinite": size - F.size(finite)}
 
 
 def row_major_entries(table: FeatureTable, order: str) -> DataFrame:
@@ -49,7 +66,7 @@ def row_major_entries(table: FeatureTable, order: str) -> DataFrame:
     ``row_pos`` numbers the rows, those without entries too. ``entry_pos`` numbers the entries
     across all rows: it is their place in the value array of a compressed sparse row matrix.
     """
-    size = entry_counts()["n_entries"]
+    size = entry_counts(table)["n_entries"]
     counted = with_preceding(
         table.frame.withColumn("_matrix", F.lit(0)),
         "_matrix",
@@ -74,25 +91,42 @@ class SparseFormat:
 
     def line(self, table: FeatureTable, label: str | None = None) -> Column:
         """The line of a row. A label is followed by its delimiter even if no entry comes."""
+        pieces = table.piecewise(self._listed_entries, self._run_entries)
+        entries = F.array_join(reduce(F.concat, pieces), self.entry_delimiter)
+        if label is None:
+            return entries
+        unlabelled = F.raise_error(F.lit(f"A row has no value in the label column {label}."))
+        label_text = F.coalesce(column(label).cast("string"), unlabelled)
+        return F.concat(label_text, F.lit(self.entry_delimiter), entries)
 
+    def _listed_entries(self, values: Column, indices: range) -> Column:
         def per_index(text: str) -> Column:
-            entries = (f"{index}{self.value_delimiter}{text}" for index in range(len(table.names)))
-            return constant_array(entries, "string")
+            return constant_array((f"{i}{self.value_delimiter}{text}" for i in indices), "string")
 
         # Most entries are missing values or set indicators, and are looked up ready-made.
         missing, ones, prefixes = map(per_index, (f"{MISSING_VALUE:f}", f"{1:f}", ""))
 
-        def entry(value: Column, index: Column) -> Column:
+        def entry(value: Column, at: Column) -> Column:
             return (
                 F.when(value == 0.0, None)
-                .when(value.isNull() | F.isnan(value), missing[index])
-                .when(value == 1.0, ones[index])
-                .otherwise(F.concat(prefixes[index], six_decimals(value)))
+                .when(value.isNull() | F.isnan(value), missing[at])
+                .when(value == 1.0, ones[at])
+                .otherwise(F.concat(prefixes[at], six_decimals(value)))
             )
 
-        entries = F.array_join(F.transform(FEATURES, entry), self.entry_delimiter)
-        if label is None:
-            return entries
-        unlabelled = F.raise_error(F.lit(f"A row has no value in the label column {label}."))
-        label_text = F.coalesce(column(label).cast("string"), unlabelled)
-        return F.concat(label_text, F.lit(self.entry_delimiter), entries)
+        return F.transform(values, entry)
+
+    def _run_entries(self, missing: Column, entries: Column, indices: range) -> Column:
+        def entry(index: Column, text: Column) -> Column:
+            return F.concat(index.cast("string"), F.lit(self.value_delimiter), text)
+
+        def present(own: Column) -> Column:
+            return entry(own["place"] + indices.start, six_decimals(own["value"]))
+
+        nulls = F.transform(_each(indices), lambda index: entry(index, F.lit(f"{MISSING_VALUE:f}")))
+        return F.when(missing, nulls).otherwise(F.transform(entries, present))
+
+
+def _each(indices: range) -> Column:
+    """The indices as an array that tasks build, because Catalyst would embed a constant one."""
+    return F.sequence(F.least(F.size(FEATURES), F.lit(0)) + indices.start, F.lit(indices[-1]))

@@ -58,7 +58,8 @@ def roll_up_loans(
         feature_array(map(quoted, means)), SHARES, feature_array(["bureau_loan_count"])
     )
     names = [*means, *encoder.names, "buro_count"]
-    return FeatureTable(rolled.select(APPLICANT, values.alias(FEATURES)), names)
+    features = rolled.select(APPLICANT, values.alias(FEATURES), *encoder.run_columns)
+    return FeatureTable(features, names)
 
 
 def _mean_end_gap(loans: DataFrame) -> DataFrame:

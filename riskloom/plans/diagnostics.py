@@ -35,8 +35,9 @@ def category_default_rates(applications: DataFrame) -> DataFrame:
 def column_aucs(train: DataFrame) -> DataFrame:
     """Per numeric application column: how well it alone ranks defaulters, where it has a value."""
     numbers = application_numbers(train)
-    return area_under_roc(numbers.cells("place"), "place", "value", F.col(TARGET) == 1).select(
-        numbers.name_at("place").alias("column_name"),
+    areas = area_under_roc(numbers.cells("place"), "place", "value", F.col(TARGET) == 1)
+    return numbers.with_names(areas, "place", "column_name").select(
+        "column_name",
         F.col("n_positive").alias("n_defaulted"),
         F.col("n_negative").alias("n_repaid"),
         "auc",
@@ -65,10 +66,9 @@ def cohort_profile(matrix: FeatureTable) -> DataFrame:
         "min_value": F.min(finite),
         "max_value": F.max(finite),
     }
-    cells = matrix.with_frame(matrix.frame.select(cohort.alias("cohort"), FEATURES)).cells()
-    return roll_up(cells, ["cohort", "feature_index"], measures).select(
-        "cohort", "feature_index", matrix.name_at("feature_index").alias("feature"), *measures
-    )
+    cells = matrix.with_frame(matrix.frame.withColumn("cohort", cohort)).cells()
+    profile = matrix.with_names(roll_up(cells, ["cohort", "feature_index"], measures), "feature_index")
+    return profile.select("cohort", "feature_index", "feature", *measures)
 
 
 def monthly_missing_shares(records: DataFrame, threshold: float = MISSING_THRESHOLD) -> DataFrame:

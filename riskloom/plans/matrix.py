@@ -6,17 +6,18 @@ as a stack, and all joins are on the key that the roll-ups are already partition
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import constant_array
 from riskloom.operators.aggregate import ROW_COUNT
 from riskloom.operators.combine import attach_features, suffix_clashes
 from riskloom.operators.encoding import OneHotEncoder, OrdinalEncoder
-from riskloom.operators.features import FeatureTable
+from riskloom.operators.features import FeatureTable, Slots, listed_names, name_table, slot_starts
 from riskloom.operators.pruning import MISSING_THRESHOLD, Pruner
 from riskloom.operators.schema import conform
 from riskloom.plans.applications import encode_applications, stack_applications
@@ -25,7 +26,7 @@ from riskloom.plans.bureau_rollup import roll_up_loans
 from riskloom.plans.integrity import require_row_ids
 from riskloom.plans.payments import payment_summary, roll_up_payments
 from riskloom.plans.previous import roll_up_previous
-from riskloom.runtime import checkpoint, run_together, small_table
+from riskloom.runtime import run_together, stage
 from riskloom.tables import (
     APPLICANT,
     BUREAU,
@@ -42,7 +43,7 @@ from riskloom.tables import (
     Tables,
 )
 
-Blocks = Mapping[str, Sequence[str]]
+Blocks = Mapping[str, Slots]
 
 
 @dataclass(frozen=True)
@@ -90,36 +91,39 @@ class Layout:
         return self.pruner.prune_features(joined)
 
     @property
-    def names(self) -> list[str]:
-        """The name of each feature in the matrix."""
-        return [self.pruner.names[place] for place in self.pruner.kept]
+    def names(self) -> Slots:
+        """The names of the features in the matrix."""
+        return [self.pruner.names[slot] for slot in self.pruner.kept]
 
     @property
     def kept_blocks(self) -> list[str]:
         """The block of each feature in the matrix."""
-        return [self._origins[place][0] for place in self.pruner.kept]
+        return [block for block, _ in self._kept_origins]
 
     @property
     def prefixed_names(self) -> list[str]:
         """Names for people to read: ``card_sk_dpd`` where the matrix has ``sk_dpd_y``."""
-        return ["_".join(self._origins[place]) for place in self.pruner.kept]
+        return ["_".join(origin) for origin in self._kept_origins]
 
     @cached_property
-    def _origins(self) -> list[tuple[str, str]]:
-        return [(block, name) for block, names in self.blocks.items() for name in names]
+    def _kept_origins(self) -> list[tuple[str, str]]:
+        origins = [(block, own) for block, slots in self.blocks.items() for own in slots]
+        kept = (origins[slot] for slot in self.pruner.kept)
+        return [(block, name) for block, own in kept for name in listed_names([own])]
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         """Every joined feature with its block, its missing share in train and its final index."""
-        pruner = self.pruner
-        features = zip(pruner.names, self._origins, pruner.null_shares, pruner.new_places)
-        return small_table(
-            spark,
-            (
-                (ordinal, name, block, share, index is not None, index)
-                for ordinal, (name, (block, _), share, index) in enumerate(features)
-            ),
-            "ordinal int, feature string, block string, train_null_share double, "
-            "kept boolean, feature_index int",
+        pruner, slot, starts = self.pruner, F.col("slot"), slot_starts(self.names)
+        blocks = (block for block, slots in self.blocks.items() for _ in slots)
+        new_starts = (None if place is None else starts[place] for place in pruner.new_places)
+        index = constant_array(new_starts, "int")[slot] + F.col("place")
+        return name_table(spark, pruner.names).select(
+            F.col("feature_index").alias("ordinal"),
+            "feature",
+            constant_array(blocks, "string")[slot].alias("block"),
+            constant_array(pruner.null_shares, "double")[slot].alias("train_null_share"),
+            index.isNotNull().alias("kept"),
+            index.alias("feature_index"),
         )
 
 
@@ -182,7 +186,7 @@ def build_matrix(tables: Tables, missing_threshold: float = MISSING_THRESHOLD) -
     )
     joined, blocks = join_features(applications, tables, encoders)
     # Pruning must see the joined rows before anything else can; the histories are read only once.
-    joined = joined.with_frame(checkpoint(joined.frame))
+    joined = joined.with_frame(stage(joined.frame, SPLIT))
     train = joined.with_frame(joined.frame.where(F.col(SPLIT) == "train"))
     pruner = Pruner.fit_features(train, missing_threshold)
     layout = Layout(dict(tables[TRAIN].drop(TARGET).dtypes), encoders, blocks, pruner)

@@ -23,7 +23,8 @@ def roll_up_previous(previous: DataFrame, encoder: OneHotEncoder | None = None)
     aggregates = {"means": F.array(*map(mean, averaged)), "count": F.array(F.count("*"))}
     rolled = encoder.roll_up(without_nan(previous), APPLICANT, aggregates)
     values = F.concat("means", SHARES, "count").alias(FEATURES)
-    return FeatureTable(rolled.select(APPLICANT, values), [*averaged, *encoder.names, "nb_app"])
+    names = [*averaged, *encoder.names, "nb_app"]
+    return FeatureTable(rolled.select(APPLICANT, values, *encoder.run_columns), names)
 
 
 def decision_pivot(previous: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from riskloom.jobs.layouts import (
     publish_vocabularies,
 )
 from riskloom.operators.combine import stack
+from riskloom.operators.sparse import nonzero_entries
 from riskloom.plans.applications import (
     ApplicationLayout,
     encode_applications,
@@ -55,5 +56,6 @@ def saved_layout_features(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = load(spark, data_dir, TRAIN, TEST)
     folder = scratch_folder(spark, "application-layout")
     publish_application_layout(spark, ApplicationLayout.fit(train), folder)
-    cells = load_application_layout(spark, folder).apply(test).long()
-    return cells.where("NOT value <=> 0").select(APPLICANT, "feature_index", "feature", "value")
+    table = load_application_layout(spark, folder).apply(test)
+    entries = table.with_names(nonzero_entries(table), "feature_index")
+    return entries.select(APPLICANT, "feature_index", "feature", "value")

@@ -11,7 +11,7 @@ from riskloom.functions.missing import category_text
 from riskloom.operators.aggregate import ROW_COUNT
 from riskloom.operators.combine import stack
 from riskloom.operators.encoding import OneHotEncoder, OrdinalEncoder
-from riskloom.operators.schema import numeric_columns, without_nan
+from riskloom.operators.schema import numeric_columns
 from riskloom.plans import balances, payments
 from riskloom.plans.previous import decision_pivot, roll_up_previous
 from riskloom.queries.inputs import load
@@ -31,11 +31,10 @@ from riskloom.tables import (
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that each earlier application sets, with their place in the encoded table."""
-    previous = without_nan(load_table(spark, data_dir, PREVIOUS))
-    numbers = numeric_columns(previous)
-    cells = OneHotEncoder.fit(previous).encode(previous, [CONTRACT], numbers).long("ordinal")
-    is_set = (F.col("ordinal") >= len(numbers)) & (F.col("value") == 1)
-    return cells.where(is_set).select(CONTRACT, "ordinal", F.col("feature").alias("indicator"))
+    previous = load_table(spark, data_dir, PREVIOUS)
+    ordinal = F.col("place") + len(numeric_columns(previous))
+    hits = OneHotEncoder.fit(previous).indicators(previous, [CONTRACT])
+    return hits.select(CONTRACT, ordinal.alias("ordinal"), F.col("feature").alias("indicator"))
 
 
 def previous_application_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,12 @@ features AS (
     GROUP BY sk_id_curr, place, feature
     UNION ALL
     SELECT sk_id_curr, 2, place, level, column_name || '_' || level,
-        avg((value IS NOT DISTINCT FROM level)::DOUBLE)
-    FROM categories JOIN levels USING (place)
-    GROUP BY sk_id_curr, place, level, column_name
+        coalesce(hits, 0) / n_rows
+    FROM (SELECT sk_id_curr, place, column_name, count(*) AS n_rows FROM categories GROUP BY ALL)
+    JOIN levels USING (place)
+    LEFT JOIN (
+        SELECT sk_id_curr, place, value AS level, count(*) AS hits FROM categories GROUP BY ALL
+    ) USING (sk_id_curr, place, level)
     UNION ALL
     SELECT sk_id_curr, 3, 0, '', 'buro_count', count(*) FROM bureau GROUP BY sk_id_curr
 )

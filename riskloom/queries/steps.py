@@ -352,5 +352,5 @@ def one_hot_joint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that each applicant sets, indexed alike in train and test."""
     applications = load_applications(spark, data_dir)
     encoder = OneHotEncoder.fit(applications.drop(SPLIT))
-    cells = encoder.encode(applications, [SPLIT, APPLICANT], []).long()
-    return cells.where("value = 1").drop("value")
+    hits = encoder.indicators(applications, [SPLIT, APPLICANT])
+    return hits.withColumnRenamed("place", "feature_index")

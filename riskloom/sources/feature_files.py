@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.operators.features import FeatureTable
-from riskloom.sources.files import Folder
+from riskloom.functions.columns import column, quoted
+from riskloom.operators.features import ENTRIES, FEATURES, FeatureTable, SparseRun, feature_array
+from riskloom.sources.fitted import read_fitted, write_fitted
 
 # Column names cannot differ in case alone, so the exact feature names are kept in this file.
 _DESCRIPTION = "_features.json"
@@ -15,13 +17,17 @@ def write_features(table: FeatureTable, path: str) -> None:
     """Write a new table: the carried columns first, then the features in index order."""
     wide = table.wide()
     wide.write.parquet(path)
-    description = {"names": list(table.names), "schema": wide.schema.toDDL()}
-    Folder(wide.sparkSession, path).write_json(_DESCRIPTION, description)
+    description = {"names": table.names, "schema": wide.schema.toDDL()}
+    write_fitted(wide.sparkSession, path, _DESCRIPTION, description)
 
 
 def read_features(spark: SparkSession, path: str) -> FeatureTable:
     """Read what ``write_features`` wrote."""
-    description = Folder(spark, path).read_json(_DESCRIPTION)
+    description = read_fitted(spark, path, _DESCRIPTION)
     wide, names = spark.read.schema(description["schema"]).parquet(path), description["names"]
     carried = wide.columns[: len(wide.columns) - len(names)]
-    return FeatureTable(FeatureTable.from_columns(wide, carried).frame, names)
+    stored = wide.columns[len(carried) :]
+    runs = [name for name, slot in zip(stored, names) if isinstance(slot, SparseRun)]
+    slots = (f"nvl2({quoted(name)}, 0, NULL)" if name in runs else quoted(name) for name in stored)
+    entries = [F.array(*map(column, runs)).alias(ENTRIES)] if runs else []
+    return FeatureTable(wide.select(*carried, feature_array(slots).alias(FEATURES), *entries), names)

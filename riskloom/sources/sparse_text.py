@@ -4,21 +4,18 @@ The lines carry neither ids nor feature names, so two maps are written beside th
 
     <folder>/<part>/            the lines; part files in name order are the rows in order
     <folder>/<part>_rows/       Parquet: row_pos and the id
-    <folder>/features.json      the name of the feature behind each index
+    <folder>/features/          Parquet: feature_index and the name of its feature
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.columns import named
-from riskloom.operators.features import FeatureTable
-from riskloom.operators.ordering import ROW_POSITION, number_rows
+from riskloom.operators.features import FeatureTable, Slots, name_table
+from riskloom.operators.ordering import ROW_POSITION, number_by
 from riskloom.operators.sparse import SparseFormat, entry_counts
-from riskloom.runtime import run_together, spread
-from riskloom.sources.files import Folder
+from riskloom.runtime import run_together
 
 
 def write_lines(
@@ -45,10 +42,10 @@ def write_ordered_lines(
 
     Returns the carried columns with each row's ``line``, ``entry_counts`` and ``row_pos``.
     """
-    # Formatting after the sort keeps it out of the scan that samples the sort's ranges.
-    written = named({"line": form.line(table, label), **entry_counts()})
-    ordered = spread(table.frame, order, key, by_range=True).sortWithinPartitions(order, key)
-    lines = number_rows(ordered.select(*table.carried, *written)).frame
+    written = named({"line": form.line(table, label), **entry_counts(table)})
+    numbered = number_by(table.frame, list(dict.fromkeys([order, key])))
+    lines = numbered.select(*table.carried, *written, ROW_POSITION)
+    # The lines are formatted straight into their files, and the map reads no feature.
     run_together(
         lines.sparkSession,
         [
@@ -59,6 +56,6 @@ def write_ordered_lines(
     return lines
 
 
-def write_feature_names(spark: SparkSession, names: Sequence[str], folder: str) -> None:
+def write_feature_names(spark: SparkSession, names: Slots, folder: str) -> None:
     """Write the map from the index in a line to the name of its feature."""
-    Folder(spark, folder).write_json("features.json", dict(enumerate(names)))
+    name_table(spark, names).select("feature_index", "feature").write.parquet(f"{folder}/features")

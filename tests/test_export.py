@@ -1,7 +1,6 @@
 """The main job and the submission, from input files to output files."""
 
 import csv
-import json
 import math
 import shutil
 from collections import defaultdict
@@ -24,7 +23,7 @@ from riskloom.queries.matrix import credit_features_export
 from riskloom.sources.dataset import load_table
 from riskloom.sources.versions import VersionedFolder
 from riskloom.tables import INPUT_TABLES
-from tests.support import assert_same_table, run_sql, text_lines
+from tests.support import assert_same_table, rows, run_sql, text_lines
 
 
 def copy_tables(source: str, target: Path, **changes) -> str:
@@ -73,8 +72,8 @@ def test_files_maps_and_a_rerun_with_another_threshold(spark, tiny_dir, tmp_path
         assert text_lines(folder / split) == [row.line for row in expected.collect()]
         row_map = spark.read.parquet(str(folder / f"{split}_rows"))
         assert_same_table(row_map, expected.select("row_pos", "sk_id_curr"))
-    before, after = (json.loads((f / "features.json").read_text()) for f in (first, folder))
-    assert list(after) == [str(index) for index in range(len(after))]
+    before, after = (dict(rows(spark.read.parquet(str(f / "features")))) for f in (first, folder))
+    assert list(after) == list(range(len(after)))
     assert set(after.values()) < set(before.values())
     assert not {"sk_id_curr", "target", "file_pos"} & set(before.values())
 

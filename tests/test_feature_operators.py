@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from riskloom.errors import InputError
 from riskloom.operators.combine import attach_features, stack, suffix_clashes, unstack
 from riskloom.operators.encoding import SHARES, OneHotEncoder, OrdinalEncoder
 from riskloom.operators.features import FeatureTable
@@ -38,9 +37,11 @@ def test_shares_are_the_means_of_the_indicators(spark, n_levels):
     values = [(n % 7, f"v{n % n_levels}", ["x", "y", None][n % 7 % 3]) for n in range(900)]
     table = small_table(spark, [*values, (9, None, None)], "key long, `a.a` string, b string")
     encoder = OneHotEncoder.fit(table)
-    expected = encoder.encode(table, ["key"], []).wide().toPandas().groupby("key").mean()
+    expected = encoder.encode(table, ["key"], []).dense().wide().toPandas().groupby("key").mean()
     rolled = encoder.roll_up(table, "key", {"n": F.count("*")})
-    found = rows(rolled.select("key", SHARES, encoder.levels_seen("a.a"), encoder.levels_seen("b")))
+    rolled = rolled.withColumnRenamed(SHARES, "features")
+    means = FeatureTable(rolled, encoder.names).values()
+    found = rows(rolled.select("key", means, encoder.levels_seen("a.a"), encoder.levels_seen("b")))
     assert [row[0] for row in found] == list(expected.index)
     for key, shares, seen_a, seen_b in found:
         assert shares == pytest.approx(expected.loc[key].tolist())
@@ -54,12 +55,6 @@ def test_one_hot_without_any_level(spark):
         assert rows(OneHotEncoder.fit(source).encode(source, [], ["id"]).wide()) == [(1.0,)]
 
 
-def test_one_hot_refuses_a_column_that_is_no_category(spark):
-    table = spark.range(50).selectExpr("string(id) AS serial", "'x' AS kind")
-    with pytest.raises(InputError, match="serial"):
-        OneHotEncoder.fit(table, max_levels=20)
-
-
 def test_wide_table_tells_apart_names_that_differ_only_in_case(spark):
     table = small_table(spark, enumerate(["Ab", "ab", "a.`b"]), "id long, c string")
     wide = OneHotEncoder.fit(table).encode(table, ["id"], []).wide()
@@ -167,7 +162,7 @@ def test_a_missing_label_fails_instead_of_losing_the_line(sparse_rows):
 
 
 def test_entries_are_counted_and_numbered_across_empty_rows(sparse_rows):
-    counts = sparse_rows.frame.select("id", *entry_counts().values())
+    counts = sparse_rows.frame.select("id", *entry_counts(sparse_rows).values())
     assert rows(counts) == [(1, 2, 1, 0), (2, 0, 0, 0), (3, 3, 0, 2), (4, 3, 0, 0)]
     assert rows(row_major_entries(sparse_rows, "id"))[:3] == [
         (0, 0, 1, 0, 2.5),
