@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from riskloom.errors import InputError
-from riskloom.functions.columns import quoted
+from riskloom.functions.columns import quoted, sql_text
 
 
 def numeric_columns(frame: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -59,6 +59,24 @@ def conform(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return frame.selectExpr(*(conformed(name, kind) for name, kind in types.items()))
 
 
+def typed_cells(frame: DataFrame, key: str) -> DataFrame:
+    """One row per row and other column, to show how each field of a file was understood.
+
+    Beside ``key`` it has column_name, is_numeric, and the value as number_value or as text_value.
+    """
+    numbers = numeric_columns(frame)
+
+    def cell(name: str) -> str:
+        number, text = (quoted(name), "NULL") if name in numbers else ("NULL", quoted(name))
+        return (
+            f"struct({sql_text(name)} AS column_name, {name in numbers} AS is_numeric, "
+            f"double({number}) AS number_value, string({text}) AS text_value)"
+        )
+
+    cells = ", ".join(cell(name) for name in frame.columns if name != key)
+    return frame.selectExpr(quoted(key), f"inline(array({cells}))")
+
+
 def require_columns(frame: DataFrame, required: Collection[str], table: str) -> None:
     """Raise ``InputError`` naming every required column that ``table`` lacks."""
     absent = [name for name in required if name not in frame.columns]

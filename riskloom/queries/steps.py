@@ -27,7 +27,7 @@ from riskloom.plans.payments import DAY_DUE, DUE, INSTALMENT, PAID
 from riskloom.plans.previous import decision_pivot
 from riskloom.queries.inputs import load, load_applications
 from riskloom.runtime import scratch_folder
-from riskloom.sources.csv_files import read_csv, write_csv
+from riskloom.sources.csv_files import read_described_csv, write_described_csv
 from riskloom.sources.dataset import load_table
 from riskloom.sources.lines import read_lines
 from riskloom.sources.predictions import parse_predictions
@@ -86,8 +86,7 @@ def csv_scan_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each applicant's earlier decisions as a CSV report, and return what the files hold."""
     report, folder = decision_pivot(_table(spark, data_dir, PREVIOUS)), scratch_folder(spark, "csv")
-    write_csv(report, folder)
-    return read_csv(spark, folder, dict(report.dtypes))
+    return read_described_csv(spark, folder, **write_described_csv(report, folder))
 
 
 def sparse_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:

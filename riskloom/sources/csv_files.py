@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.errors import InputError
 from riskloom.functions.columns import quoted, sql_text
 from riskloom.functions.missing import MISSING_TOKENS
-from riskloom.sources.lines import with_file_position
-from riskloom.sources.records import FIELDS, infer_columns
+from riskloom.operators.schema import category_columns
+from riskloom.sources.lines import FILE_PLACE, number_in_file_order, with_file_place
 from riskloom.tables import FILE_POSITION
 
 _DIALECT = {
@@ -20,6 +25,15 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
+# The text of a record whose number of fields differs from the header's.
+_UNEVEN = "_uneven_record"
+_QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+
+# What a field can be, as bits, so that a column's kinds are their bitwise OR.
+_WHOLE, _FRACTIONAL, _TRUTH, _TEXT = 1, 2, 4, 8
+_WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
+_NUMBER = r"(?i)\A *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf(?:inity)?) *+\z"
+
 
 def read_csv(
     spark: SparkSession,
@@ -28,45 +42,137 @@ def read_csv(
     *,
     header: bool = True,
     positions: bool = False,
-    multiline: bool = False,
     missing: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read a CSV file or a folder of parts.
+    """Read anyone's CSV file or folder of parts.
+
+    Columns are matched by each file's own header, and quoted fields may hold line breaks. A short
+    record is padded with missing fields; one with surplus fields raises ``InputError``.
 
     Args:
-        types: SQL types by lower-case column name. A value that doesn't fit fails the job. Other
-            columns become long, double or string, as one further scan of all rows decides.
-        header: Without one, the columns are named ``_c0``, ``_c1`` and so on.
+        types: SQL types by lower-case column name. A value that doesn't fit fails the job. Another
+            column is numeric if all its values are numbers, padded or not, or are all True or
+            False, or if it has none. Otherwise it is text, verbatim.
+        header: Without one, the columns are ``_c0``, ``_c1`` and so on, up to the longest record.
         positions: Add ``file_pos``, the file order, unless the file has that column.
-        multiline: Allow line breaks in quoted fields. Each file is then read by a single task.
         missing: The spellings of a missing value, quoted or not.
     """
-    scan = spark.read.options(**_DIALECT).csv(path, header=header, multiLine=multiline)
-    kinds = {name: (types or {}).get(name.lower()) for name in scan.columns}
-    if unknown := [name for name, kind in kinds.items() if kind is None]:
-        texts = ", ".join(_converted(name, "string", missing) for name in unknown)
-        records = scan.selectExpr(f"array({texts}) AS {FIELDS}")
-        inferred = infer_columns(records, unknown, infinities=True)
-        kinds |= {found.column_name: found.inferred_type for found in inferred}
-    columns = [f"{_converted(n, kind, missing)} AS {quoted(n)}" for n, kind in kinds.items()]
+    scans = _scans(spark, path, header)
+    scan = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), scans)
+    kinds = {name: (types or {}).get(name.lower()) for name in scan.drop(_UNEVEN, FILE_PLACE).columns}
+    unknown = [name for name, kind in kinds.items() if kind is None]
+    kind_bits = (f"bit_or({_kind_bit(name, missing)})" for name in unknown)
+    surplus, *found = scan.selectExpr(f"first({_UNEVEN}, true)", *kind_bits).first()
+    if surplus:
+        raise InputError(f"A record in {path} has more fields than its header: {surplus[:200]}")
+    kinds |= dict(zip(unknown, map(_type_of, found)))
+
+    columns = _conversions(kinds, missing)
     if positions and FILE_POSITION not in map(str.lower, kinds):
-        return with_file_position(scan).selectExpr(*columns, FILE_POSITION)
+        return number_in_file_order(scan.selectExpr(*columns, FILE_PLACE))
     return scan.selectExpr(*columns)
 
 
+def write_csv(frame: DataFrame, path: str, *, header: bool = True) -> None:
+    """Write a new folder of UTF-8 parts, each with the header, and no index column."""
+    frame.write.options(**_DIALECT).csv(path, header=header)
+
+
+def write_described_csv(frame: DataFrame, path: str) -> dict:
+    """``write_csv``, returning the arguments with which ``read_described_csv`` restores the table."""
+    texts = ", ".join(["''", *map(quoted, category_columns(frame))])
+    breaks = " OR ".join(f"contains(concat_ws({texts}), '{end}')" for end in (r"\n", r"\r"))
+    seen = Observation()
+    write_csv(frame.observe(seen, F.expr(f"count_if({breaks}) AS breaks")), path)
+    return {"types": dict(frame.dtypes), "multiline": bool(seen.get.get("breaks"))}
+
+
+def read_described_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str], multiline: bool
+) -> DataFrame:
+    """Read files of a known form without scanning them first. Another header fails the job."""
+    schema = ", ".join(f"{quoted(name)} string" for name in types)
+    scan = spark.read.options(**_DIALECT).csv(
+        path, schema, header=True, enforceSchema=False, multiLine=multiline, mode="FAILFAST"
+    )
+    return scan.selectExpr(*_conversions(types, MISSING_TOKENS))
+
+
+def _scans(spark: SparkSession, path: str, header: bool) -> list[DataFrame]:
+    """The files as text columns, in one scan for each header, and for files with line breaks.
+
+    A quoted line break leaves a line with an odd number of quotes. Only a file with such a line has
+    to be read by a single task. What is collected is the list of files, which Spark holds anyway.
+    """
+    line, plain_line = F.col("value"), F.replace("value", F.lit('"'))
+    widest = F.lit(0) if header else F.max(F.expr(_field_count("value")))
+    files = (
+        with_file_place(spark.read.text(path))
+        .where(F.trim(line) != "")
+        .groupBy(F.col(FILE_PLACE)["file"].alias("file"))
+        .agg(
+            (F.min_by(line, FILE_PLACE) if header else F.lit("")).alias("heading"),
+            F.bool_or((F.octet_length(line) - F.octet_length(plain_line)) % 2 == 1).alias("breaks"),
+            widest.alias("fields"),
+        )
+    )
+    alike = files.groupBy("heading", "breaks").agg(F.collect_list("file"), F.max("fields")).collect()
+    if not alike:
+        raise InputError(f"{path} holds no CSV line.")
+
+    scans = []
+    for _, multiline, uris, fields in sorted(alike, key=lambda group: min(group[2])):
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in sorted(uris)]
+        reader = spark.read.options(**_DIALECT, header=header, multiLine=multiline)
+        names = reader.csv(paths[0]).columns if header else [f"_c{n}" for n in range(fields)]
+        columns = ", ".join(map(quoted, names))
+        schema = ", ".join(f"{quoted(name)} string" for name in [*names, _UNEVEN])
+        scan = reader.csv(paths, schema, columnNameOfCorruptRecord=_UNEVEN)
+        # The parser counts a record's fields only if every column is asked for.
+        too_long = f"{_field_count(_UNEVEN)} > {len(names)}"
+        surplus = F.expr(f"IF({too_long}, coalesce({_UNEVEN}, {columns}), NULL)")
+        scans.append(with_file_place(scan).withColumn(_UNEVEN, surplus))
+    return scans
+
+
+def _field_count(record: str) -> str:
+    return f"regexp_count(regexp_replace({record}, {sql_text(_QUOTED_FIELD)}, ''), ',') + 1"
+
+
+def _is_present(name: str, missing: Sequence[str]) -> str:
+    return f"{quoted(name)} NOT IN ({', '.join(map(sql_text, missing or ['']))})"
+
+
+def _kind_bit(name: str, missing: Sequence[str]) -> str:
+    text = quoted(name)
+    return f"""IF({_is_present(name, missing)}, CASE
+        WHEN {text} RLIKE {sql_text(_WHOLE_NUMBER)} AND TRY_CAST({text} AS bigint) IS NOT NULL
+            THEN {_WHOLE}
+        WHEN {text} RLIKE {sql_text(_NUMBER)} THEN {_FRACTIONAL}
+        WHEN {text} IN ('True', 'False') THEN {_TRUTH}
+        ELSE {_TEXT} END, 0)"""
+
+
+def _type_of(kind_bits: int | None) -> str:
+    if kind_bits in (_WHOLE, _TRUTH):
+        return "bigint"
+    return "string" if (kind_bits or 0) & (_TRUTH | _TEXT) else "double"
+
+
+def _conversions(kinds: Mapping[str, str], missing: Sequence[str]) -> list[str]:
+    return [f"{_converted(name, kind, missing)} AS {quoted(name)}" for name, kind in kinds.items()]
+
+
 def _converted(name: str, kind: str, missing: Sequence[str]) -> str:
     """SQL for a text column as ``kind``."""
     text, complaint = quoted(name), sql_text(f"Column {name} must be {kind}, but holds: ")
+    other = f"raise_error({complaint} || held)"
+    if kind.endswith("int"):
+        other = f"CAST(CASE held WHEN 'True' THEN 1 WHEN 'False' THEN 0 ELSE {other} END AS {kind})"
     # The lambda keeps the projection out of whole-stage code generation. There, the conversions
     # of a wide table would form one method that is too large for the JVM to compile.
-    failure = f"transform(array({text}), held -> raise_error({complaint} || held))[0]"
-    present = f"{text} NOT IN ({', '.join(map(sql_text, missing or ['']))})"
+    unusual = f"transform(array({text}), held -> {other})[0]"
     if kind.endswith("int"):
         # pandas writes an integer column that has gaps as 1.0, 2.0 and so on.
         text = f"IF(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
-    return f"IF({present}, coalesce(TRY_CAST({text} AS {kind}), {failure}), NULL)"
-
-
-def write_csv(frame: DataFrame, path: str, *, header: bool = True) -> None:
-    """Write a new folder of UTF-8 parts, each with the header, and no index column."""
-    frame.write.options(**_DIALECT).csv(path, header=header)
+    return f"IF({_is_present(name, missing)}, coalesce(TRY_CAST({text} AS {kind}), {unusual}), NULL)"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.errors import InputError
 from riskloom.operators.schema import require_columns
 from riskloom.runtime import run_together
-from riskloom.sources.csv_files import read_csv, write_csv
+from riskloom.sources.csv_files import read_csv, read_described_csv, write_described_csv
 from riskloom.sources.files import Folder, is_parquet
 from riskloom.sources.lines import with_file_position
 from riskloom.tables import (
@@ -28,8 +28,7 @@ from riskloom.tables import (
 
 _EXTENSIONS = (".parquet", ".csv", ".csv.gz", ".csv.bz2", "")
 
-# An optional file beside CSV tables. Per table it holds "types", which saves inferring them, and
-# "multiline", which says that a quoted field may hold a line break.
+# Written beside a hand-over of CSV tables. It saves their reader from surveying and typing them.
 CSV_DESCRIPTION = "_tables.json"
 
 
@@ -52,10 +51,13 @@ def load_tables(
     """The named tables of a folder. Raises ``InputError`` if one or a required column is absent."""
     source = Folder(spark, folder)
     described = source.read_json(CSV_DESCRIPTION) if source.has(CSV_DESCRIPTION) else {}
-    readers = [
-        partial(read_table, spark, path, ordered=name in (TRAIN, TEST), **described.get(name, {}))
-        for name, path in table_paths(spark, folder, names).items()
-    ]
+
+    def read(name: str, path: str) -> DataFrame:
+        if name in described:
+            return read_described_csv(spark, path, **described[name])
+        return read_table(spark, path, ordered=name in (TRAIN, TEST))
+
+    readers = [partial(read, *table) for table in table_paths(spark, folder, names).items()]
     tables = dict(zip(names, run_together(spark, readers)))
     for name, table in tables.items():
         require_columns(table, REQUIRED_COLUMNS.get(name, ()), name)
@@ -68,12 +70,7 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession,
-    path: str,
-    *,
-    ordered: bool = False,
-    types: Mapping[str, str] | None = None,
-    multiline: bool = False,
+    spark: SparkSession, path: str, *, ordered: bool = False, types: Mapping[str, str] | None = None
 ) -> DataFrame:
     """A Parquet or CSV table. An ``ordered`` one without ``file_pos`` gets it from file order."""
     if is_parquet(spark, path):
@@ -82,16 +79,16 @@ def read_table(
             table = with_file_position(table)
     else:
         types = {**FIXED_TYPES, **(types or {})}
-        table = read_csv(spark, path, types, positions=ordered, multiline=multiline)
+        table = read_csv(spark, path, types, positions=ordered)
     lowered = [name.lower() for name in table.columns]
     return table if lowered == table.columns else table.toDF(*lowered)
 
 
 def write_csv_tables(spark: SparkSession, tables: Tables, folder: str) -> None:
-    """Hand tables over as CSV, described so that ``load_tables`` restores their types."""
+    """Hand loaded tables over as CSV, described so that ``load_tables`` restores their types."""
     target = Folder(spark, folder)
-    writers = (partial(write_csv, t, target.child(f"{name}.csv")) for name, t in tables.items())
-    run_together(spark, writers)
-    # Spark writes a part per task, so reading each part whole costs no parallelism.
-    described = {name: {"types": dict(t.dtypes), "multiline": True} for name, t in tables.items()}
-    target.write_json(CSV_DESCRIPTION, described)
+    writers = (
+        partial(write_described_csv, table, target.child(f"{name}.csv"))
+        for name, table in tables.items()
+    )
+    target.write_json(CSV_DESCRIPTION, dict(zip(tables, run_together(spark, writers))))

@@ -13,20 +13,35 @@ from riskloom.operators.ordering import number_rows
 from riskloom.sources.files import is_parquet
 from riskloom.tables import FILE_POSITION
 
+FILE_PLACE = "_file_place"
+
+
+def with_file_place(scan: DataFrame) -> DataFrame:
+    """Add to a file scan a struct that sorts its rows by path and then as they stand in the file."""
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return scan.withColumn(FILE_PLACE, place)
+
+
+def number_in_file_order(placed: DataFrame) -> DataFrame:
+    """Replace the column of ``with_file_place`` by ``file_pos``, which counts from 0."""
+    return number_rows(placed.orderBy(FILE_PLACE).drop(FILE_PLACE), FILE_POSITION).frame
+
 
 def with_file_position(scan: DataFrame) -> DataFrame:
     """Number the rows of a file scan as they stand in their files, taken in order of path."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(scan.withColumns(place).orderBy(*place).drop(*place), FILE_POSITION).frame
+    return number_in_file_order(with_file_place(scan))
+
 
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """``file_pos`` and ``line`` from a text file, a folder of parts, or a Parquet table of both.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_pos`` and ``line`` from a text file, a folder of parts, or a Parquet table of both."""
+    Without a ``line_end``, a line feed, a carriage return or both end a line.
+    """
     if is_parquet(spark, path):
         return spark.read.parquet(path).select(FILE_POSITION, "line")
-    numbered = with_file_position(spark.read.text(path))
+    numbered = with_file_position(spark.read.text(path, lineSep=line_end))
     return numbered.select(FILE_POSITION, F.col("value").alias("line"))

@@ -25,8 +25,6 @@ REJECT_REASON = "reject_reason"
 # From narrowest to widest: each type can hold every value of those before it.
 _PARSERS = {"long": parse_long, "double": parse_double, "string": column}
 
-_INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
-
 
 class InferredColumn(NamedTuple):
     """What all values of one field turned out to be."""
@@ -38,18 +36,13 @@ class InferredColumn(NamedTuple):
     inferred_type: str
 
 
-def infer_columns(
-    records: DataFrame, names: Sequence[str], *, infinities: bool = False
-) -> list[InferredColumn]:
+def infer_columns(records: DataFrame, names: Sequence[str]) -> list[InferredColumn]:
     """The narrowest type for each place in the ``fields`` array, judged on every record.
 
-    A field without any value counts as ``double``, so it is not mistaken for a category. With
-    ``infinities``, so do the words for an infinite number.
+    A field without any value counts as ``double``, so it is not mistaken for a category.
     """
     text = F.col("text")
     is_double = parse_double(text).isNotNull()
-    if infinities:
-        is_double |= text.rlike(_INFINITY)
     width = F.when(parse_long(text).isNotNull(), 0).when(is_double, 1).when(text.isNotNull(), 2)
     measured = (
         records.select(F.posexplode_outer(FIELDS).alias("ordinal", "text"))
@@ -75,23 +68,25 @@ class InferredTable:
 
 
 def infer_table(lines: DataFrame, *, header: bool = True) -> InferredTable:
-    """Type the lines of a CSV file. Its first non-empty line sets the number of fields.
+    """Type the non-empty lines of a CSV file. Every record keeps its ``file_pos``.
 
-    That line also names the columns; without a ``header`` they are ``_c0``, ``_c1`` and so on.
-    Empty lines, copies of the header, and lines with broken quoting or surplus fields are skipped.
-    A line with too few fields is padded with missing ones. Every record keeps its ``file_pos``.
+    With a ``header``, the first line names the columns. Its copies, and lines with broken quoting
+    or surplus fields, are skipped. Without one, position is all that identifies a row, so every
+    line stays: the longest sets the columns ``_c0``, ``_c1`` and so on, and a broken quote is an
+    ordinary character. A line with too few fields is padded with missing ones.
     """
-    filled = lines.where(F.col("line") != "")
-    first = filled.orderBy(FILE_POSITION).limit(1).select("line", csv_fields("line")).first()
-    first_line, names = first or ("", [])
-    if names is None:
-        raise InputError("The first line has broken quoting.")
+    filled, fields = lines.where(F.col("line") != ""), csv_fields("line")
     if header:
+        first = filled.orderBy(FILE_POSITION).limit(1).select("line", fields).first()
+        first_line, names = first or ("", [])
+        if names is None:
+            raise InputError("The first line has broken quoting.")
         filled = filled.where(F.col("line") != first_line)
     else:
-        names = [f"_c{place}" for place in range(len(names))]
+        fields = F.coalesce(fields, F.split("line", ","))
+        names = [f"_c{place}" for place in range(filled.agg(F.max(F.size(fields))).first()[0] or 0)]
     # A generator instead of a filter: Catalyst would copy the parsing into a filter's condition.
-    fitting = F.filter(F.array(csv_fields("line")), lambda f: F.array_size(f) <= len(names))
+    fitting = F.filter(F.array(fields), lambda f: F.array_size(f) <= len(names))
     padded = F.zip_with(FIELDS, F.array_repeat(F.lit(0), len(names)), lambda f, _: token_to_null(f))
     records = filled.withColumn(FIELDS, F.explode(fitting)).withColumn(FIELDS, padded)
     columns = infer_columns(records, names)

@@ -14,7 +14,12 @@ from riskloom.errors import InputError
 from riskloom.functions.missing import MISSING_TOKENS
 from riskloom.queries.steps import csv_scan, csv_scan_headerless
 from riskloom.runtime import settings, small_table
-from riskloom.sources.csv_files import read_csv, write_csv
+from riskloom.sources.csv_files import (
+    read_csv,
+    read_described_csv,
+    write_csv,
+    write_described_csv,
+)
 from riskloom.sources.dataset import load_table, load_tables
 from riskloom.sources.lines import read_lines
 from riskloom.sources.records import infer_table
@@ -30,10 +35,51 @@ def test_values_survive_being_written_and_read(spark, tmp_path):
         [(text, number, 2**63 - 1, moment) for text, number in zip(texts, numbers)],
         "`a.text` string, number double, id long, at timestamp_ntz",
     )
-    write_csv(table, str(tmp_path / "out"))
-    restored = read_csv(spark, str(tmp_path / "out"), dict(table.dtypes), multiline=True)
-    assert restored.dtypes == table.dtypes
-    assert rows(restored) == rows(table)
+    path = str(tmp_path / "out")
+    described = read_described_csv(spark, path, **write_described_csv(table, path))
+    for restored in (described, read_csv(spark, path, dict(table.dtypes))):
+        assert restored.dtypes == table.dtypes
+        assert rows(restored) == rows(table)
+    one_line_each = table.where("`a.text` NOT LIKE 'two%'")
+    assert not write_described_csv(one_line_each, str(tmp_path / "plain"))["multiline"]
+
+
+def test_parts_are_matched_by_their_own_headers(spark, tmp_path):
+    folder = tmp_path / "a b%20"
+    folder.mkdir()
+    (folder / "1.csv").write_text("\ufeffID,AMT_A,AMT_B\r\n1,10,20\r\n")
+    (folder / "2[x].csv").write_text("amt_b,amt_a,id\n40,30,2\n")
+    (folder / "3.csv").write_text("ID,AMT_A\n3,50\n")
+    (folder / "4.csv").write_text("")
+    table = read_csv(spark, str(folder), positions=True)
+    assert table.columns == ["ID", "AMT_A", "AMT_B", "file_pos"]
+    assert rows(table) == [(1, 10, 20, 0), (2, 30, 40, 1), (3, 50, None, 2)]
+
+
+@pytest.mark.parametrize("record", ["2,b,1,500", "2,b,1,", "2,b,1,,x", '2,"b\n",1,500'])
+def test_surplus_fields_stop_the_read_whatever_is_selected(spark, tmp_path, record):
+    (tmp_path / "in.csv").write_text(f'id,kind,amount\n1,"a,,,"\n{record}\n')
+    types = {"id": "bigint", "kind": "string", "amount": "double"}
+    with pytest.raises(InputError, match="more fields than its header: 2,"):
+        read_csv(spark, str(tmp_path / "in.csv"), types).select("id").collect()
+
+
+def test_padded_numbers_truth_values_and_line_breaks_need_no_option(spark, tmp_path):
+    lines = ["n,flag,mixed,note", ' 10.5 ,True,True,"two\nlines, ""x"""', " 7,False,1, a ", '1e3,""']
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    assert rows(read_csv(spark, str(tmp_path / "in.csv"))) == [
+        (7.0, 0, "1", " a "),
+        (10.5, 1, "True", 'two\nlines, "x"'),
+        (1000.0, None, None, None),
+    ]
+
+
+def test_a_short_first_line_costs_a_headerless_file_nothing(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('0.5\n0.1,0.9\n\n0.2,0.8\n0.3,0.7,5" nail\n')
+    expected = [(0.1, 0.9, None), (0.2, 0.8, None), (0.3, 0.7, '5" nail'), (0.5, None, None)]
+    lines = read_lines(spark, str(tmp_path / "in.csv"))
+    assert rows(infer_table(lines, header=False).records.drop("file_pos")) == expected
+    assert rows(read_csv(spark, str(tmp_path / "in.csv"), header=False)) == expected
 
 
 def test_types_are_inferred_around_missing_tokens(spark, tmp_path):
