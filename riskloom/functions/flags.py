@@ -17,6 +17,11 @@ def open_flag(state: Column | str) -> Column:
     return F.when(column(state) == CLOSED, 0).otherwise(1)
 
 
+def ends_in_future(end_day: Column | str) -> Column:
+    """The loans whose ``future_end_flag`` is 1, as a filter that reaches the scan."""
+    return (column(end_day) > 0) & ~F.isnan(column(end_day))
+
+
 def future_end_flag(
     end_day: Column | str, *, include_today: bool = False, missing: int | None = 0
 ) -> Column:

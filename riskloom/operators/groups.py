@@ -84,13 +84,18 @@ class Groups:
 
         def windowed(rows: DataFrame) -> DataFrame:
             group = Window.partitionBy(self.key)
-            return rows.withColumns(
-                {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-                | {
-                    name: F.size(F.collect_set(column(source)).over(group)).cast("long")
-                    for name, source in counted
-                }
-            )
+            totals = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+            # In sorted order a value is new where it differs from the one before. NULLs come first
+            # and equal the NULL before the first row, so they never count.
+            is_new = {
+                name: ~column(source).eqNullSafe(
+                    F.lag(column(source)).over(group.orderBy(column(source)))
+                )
+                for name, source in counted
+            }
+            counts = {name: F.count_if(column(name)).over(group) for name in is_new}
+            columns = map(column, (*rows.columns, *totals, *counts))
+            return rows.withColumns(is_new).withColumns(totals | counts).select(*columns)
 
         def joined(rows: DataFrame) -> DataFrame:
             counts = {name: F.count_distinct(column(source)) for name, source in counted}

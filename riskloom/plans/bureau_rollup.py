@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import mean, ratio, total
 from riskloom.functions.columns import quoted
-from riskloom.functions.flags import future_end_flag, open_flag
+from riskloom.functions.flags import ends_in_future, open_flag
 from riskloom.functions.missing import zero_filled
 from riskloom.operators.aggregate import roll_up
 from riskloom.operators.combine import attach
@@ -68,7 +68,7 @@ def _mean_end_gap(loans: DataFrame) -> DataFrame:
     These gaps lose their fraction, so they don't add up to a range. But gaps within one day are 0,
     so the window needs just one row per day, however many loans an applicant has.
     """
-    ending = loans.where(future_end_flag(END_DAY) == 1).withColumn("day", F.floor(END_DAY))
+    ending = loans.where(ends_in_future(END_DAY)).withColumn("day", F.floor(END_DAY))
     days = roll_up(
         ending,
         [APPLICANT, "day"],

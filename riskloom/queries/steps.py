@@ -129,7 +129,7 @@ def select_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The external loans that are still running after the application."""
     loans = load_table(spark, data_dir, BUREAU)
-    return loans.where(flags.future_end_flag(END_DAY) == 1).select(LOAN, APPLICANT, END_DAY)
+    return loans.where(flags.ends_in_future(END_DAY)).select(LOAN, APPLICANT, END_DAY)
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def join_back_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_back_row_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days from one approval to the applicant's next; NULL on all other applications."""
+    """On each approval, the days since the applicant's one before; NULL on other applications."""
     previous = _earlier_applications(spark, data_dir, CONTRACT_STATUS, "days_decision")
     approved_on = F.when(F.col(CONTRACT_STATUS) == "Approved", F.col("days_decision"))
     return previous.with_gap("days_since_approval", approved_on, ties=[CONTRACT]).rows()

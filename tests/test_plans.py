@@ -9,7 +9,7 @@ from riskloom.plans import bureau_loans
 from riskloom.plans.applications import stack_applications
 from riskloom.plans.matrix import Encoders, join_features
 from riskloom.plans.payments import roll_up_by_contract, roll_up_payments
-from riskloom.queries import bureau, histories
+from riskloom.queries import bureau, histories, steps
 from riskloom.runtime import settings
 from riskloom.sources.dataset import load_table, load_tables
 from tests.support import physical_plan
@@ -100,3 +100,17 @@ def test_scans_read_only_what_the_result_needs(spark, tiny_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(histories.pos_recent_rollups(spark, tiny_dir))
     assert "GreaterThanOrEqual(months_balance,-24)" in plan
+
+
+@pytest.mark.parametrize("query", [steps.filter_rows, bureau.bureau_rollup])
+def test_the_filter_on_future_ends_reaches_the_scan(spark, tiny_dir, query):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThan(days_credit_enddate,0.0)" in physical_plan(query(spark, tiny_dir))
+
+
+def test_a_distinct_count_copies_no_set_onto_its_rows(spark):
+    table = spark.range(30).selectExpr("id % 3 AS key", "if(key = 0, NULL, id % 4 DIV key) AS value")
+    counted = Groups.of(table, "key", hot_keys=[]).with_totals({}, {"n": "value"}).rows()
+    plan = physical_plan(counted)
+    assert "collect_set" not in plan and shuffles(plan) == ["key"]
+    assert dict(counted.select("key", "n").collect()) == {0: 0, 1: 4, 2: 2}
