@@ -78,7 +78,7 @@ def _submit(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def _merge_delivery(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Validate a CSV delivery of external loans and merge it with the bureau table."""
+    """Validate a CSV delivery of external loans and merge it into the stored loans."""
     loans = load_table(spark, args.input, BUREAU)
     merge_delivery(spark, loans, read_lines(spark, args.delivery), args.output)
     return VersionedFolder(spark, f"{args.output}/loans").current()

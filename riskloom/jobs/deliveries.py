@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.combine import attach
+from riskloom.operators.combine import attach, narrowed
 from riskloom.plans.bureau_rollup import credit_exposure
 from riskloom.plans.deliveries import merge_loans, touched_applicants, validate_delivery
-from riskloom.runtime import checkpoint
+from riskloom.runtime import BROADCAST_ROWS, stage
 from riskloom.sources.keyed_table import DELETED, BatchId, KeyedTable
 from riskloom.sources.records import REJECT_REASON
 from riskloom.sources.versions import VersionedFolder
@@ -19,9 +19,6 @@ from riskloom.tables import APPLICANT, FILE_POSITION
 STORED_FEATURES = ("loan_count", "active_share", "debt_credit_ratio")
 REFRESHED_BY = "refreshed_by"
 
-# Up to this many applicant ids, 8 bytes each, are broadcast to pick out their loans.
-MAX_BROADCAST_APPLICANTS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -64,12 +61,15 @@ def merge_delivery(
 ) -> DataFrame:
     """Publish the validated ``delivery`` and the merged ``loans`` under the output folder.
 
-    The input table is only read. Merging the same delivery again, into that table or into the
-    result, gives the same loans.
+    ``loans`` is only read, and only until the output holds loans of its own: each later delivery
+    is merged into those. Merging the same delivery again gives the same loans.
     """
     delivery = ingest_delivery(spark, lines, f"{output_folder}/delivery")
+    stored = VersionedFolder(spark, f"{output_folder}/loans")
+    if stored.latest().folders:
+        loans = spark.read.parquet(stored.current())
     merged = merge_loans(loans, delivery.accepted)
-    with VersionedFolder(spark, f"{output_folder}/loans").publish() as folder:
+    with stored.publish() as folder:
         merged.write.parquet(folder)
     return spark.read.schema(merged.schema).parquet(folder)
 
@@ -77,9 +77,7 @@ def merge_delivery(
 class BureauFeatureStore:
     """Stored features of each applicant's external loans, kept current delivery by delivery."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, max_broadcast: int = MAX_BROADCAST_APPLICANTS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_broadcast: int = BROADCAST_ROWS) -> None:
         self._table = KeyedTable(spark, path, [APPLICANT])
         self._max_broadcast = max_broadcast
 
@@ -99,12 +97,12 @@ class BureauFeatureStore:
         batch = BatchId(f"delivery {name}")
         if self._table.has_applied(batch):
             return
-        touched = checkpoint(touched_applicants(loans, delivery.accepted))
-        merged = merge_loans(loans, delivery.accepted)
-        # With more touched applicants, aggregating everyone first is cheaper than shuffling raw
-        # loans by applicant, and unlike that it is safe for a hot one.
-        if touched.count() <= self._max_broadcast:
-            merged = merged.join(F.broadcast(touched), APPLICANT, "left_semi")
+        touched = stage(touched_applicants(loans, delivery.accepted))
+        # Earlier owners are among the touched, so their loans include every restated one. With too
+        # many to broadcast, aggregating everyone is cheaper than shuffling raw loans by applicant,
+        # and unlike that it is safe for a hot one.
+        (their_loans,) = narrowed([loans], touched, self._max_broadcast)
+        merged = merge_loans(their_loans, delivery.accepted)
         changes = attach(touched, [credit_exposure(merged)], APPLICANT).select(
             APPLICANT,
             *STORED_FEATURES,

@@ -17,16 +17,21 @@ from riskloom.operators.aggregate import (
 )
 from riskloom.operators.schema import without_nan
 from riskloom.plans.bureau_reports import report_folds
+from riskloom.runtime import stage
 from riskloom.sources.keyed_table import BatchId, KeyedTable
 from riskloom.tables import APPLICANT, LOAN, MONTH
 
 
 def _fold_batch(table: KeyedTable, rows: DataFrame, folds: Folds, number: int) -> None:
     """Reduce a batch to one row per key and merge it with the stored rows of those keys."""
+    batch = BatchId(f"batch {number}")
+    if table.has_applied(batch):
+        return
     changes = roll_up(rows, table.keys, fold_rows(folds))
     if table.exists():
-        changes = fold_into(table.read(), changes, table.keys, folds)
-    table.upsert(changes, BatchId(f"batch {number}"))
+        changes = stage(changes)
+        changes = fold_into(table.read(wanted=changes), changes, table.keys, folds)
+    table.upsert(changes, batch)
 
 
 class PaymentRollupStore:

@@ -20,7 +20,7 @@ from riskloom.operators.features import (
     name_table,
 )
 from riskloom.operators.ordering import ROW_POSITION, Numbered
-from riskloom.runtime import spread, stage
+from riskloom.runtime import BROADCAST_ROWS, spread, stage
 
 
 def stack(parts: Mapping[object, DataFrame], tag: str) -> DataFrame:
@@ -46,6 +46,23 @@ def attach(parents: DataFrame, summaries: Iterable[DataFrame], key: str) -> Data
     return reduce(lambda joined, summary: joined.join(summary, key, "left"), summaries, parents)
 
 
+def narrowed(
+    tables: Sequence[DataFrame], keys: DataFrame, max_broadcast: int = BROADCAST_ROWS
+) -> list[DataFrame]:
+    """The tables with fewer rows, but all that match the stored ``keys``. Nothing is shuffled.
+
+    The range of each key column becomes a filter that lets the scan skip files. Keys that a count
+    shows to be few are also broadcast, which leaves only their rows.
+    """
+    ranges = (F.array(F.min(name), F.max(name)) for name in keys.columns)
+    count, *limits = keys.agg(F.count("*"), *ranges).first()
+    for name, (least, greatest) in zip(keys.columns, limits):
+        tables = [table.where(F.col(name).between(least, greatest)) for table in tables]
+    if count > max_broadcast:
+        return tables
+    return [table.join(F.broadcast(keys), keys.columns, "semi") for table in tables]
+
+
 def attach_features(
     parents: FeatureTable, blocks: Sequence[FeatureTable], key: str
 ) -> FeatureTable:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 from riskloom.operators.aggregate import roll_up
+from riskloom.operators.combine import narrowed
 from riskloom.operators.schema import without_nan
 from riskloom.sources.records import validated_records
 from riskloom.tables import APPLICANT, BUREAU_DELIVERY, DELIVERY_SCHEMAS, FILE_POSITION, LOAN
@@ -55,5 +56,6 @@ def merge_loans(loans: DataFrame, accepted: DataFrame) -> DataFrame:
 def touched_applicants(loans: DataFrame, accepted: DataFrame) -> DataFrame:
     """Everyone who owns a delivered loan after the delivery, or owned one before it."""
     owners = last_records(accepted.select(FILE_POSITION, LOAN, APPLICANT))
-    earlier_owners = loans.join(owners, LOAN, "left_semi")
+    (candidates,) = narrowed([loans], accepted.select(LOAN))
+    earlier_owners = candidates.join(owners, LOAN, "left_semi")
     return owners.select(APPLICANT).union(earlier_owners.select(APPLICANT)).distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.combine import stack
+from riskloom.operators.combine import narrowed, stack
 from riskloom.sources.versions import Version, VersionedFolder
 
 # Changes may carry this boolean column; a row where it is true removes its key.
@@ -48,13 +48,17 @@ class KeyedTable:
         """Whether this batch is already part of the table."""
         return _includes(self._versions.latest(), batch)
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays as it is when later batches are stored."""
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows. The result stays as it is when later batches are stored.
+
+        Given a stored table of ``wanted`` keys, other keys may be left out, right at the scan.
+        """
         version = self._versions.latest()
         if not version.folders:
             raise FileNotFoundError(f"No table has been stored in {self._path}.")
         schema = StructType.fromJson(version.notes["schema"])
-        rows, *changes = (self._spark.read.schema(schema).parquet(f) for f in version.folders)
+        scans = [self._spark.read.schema(schema).parquet(folder) for folder in version.folders]
+        rows, *changes = scans if wanted is None else narrowed(scans, wanted.select(self.keys))
         if changes:
             changed = stack(dict(enumerate(changes)), "_change")
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_change"))

@@ -1,5 +1,7 @@
 """Merges, refreshes and backfills end in the same state however often they are stopped or rerun."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +12,11 @@ from riskloom.jobs.deliveries import BureauFeatureStore, ingest_delivery, merge_
 from riskloom.jobs.incremental import MonthlyStatusStore, PaymentRollupStore
 from riskloom.plans.payments import payment_summary
 from riskloom.queries import sql
-from riskloom.runtime import small_table
+from riskloom.runtime import settings, small_table
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.dataset import load_table
 from riskloom.sources.versions import VersionedFolder
-from tests.support import assert_same_table, rows, run_sql, stop_at_commit
+from tests.support import assert_same_table, rows, run_sql, shuffled_rows, stop_at_commit
 from tests.test_bureau_features import LOAN_SCHEMA, LOANS
 
 
@@ -85,6 +87,37 @@ def test_merging_a_delivery_again_changes_no_loan(spark, awkward_dir, tmp_path,
     assert_same_table(twice.drop("merge_action"), once.drop("merge_action"))
 
 
+def test_two_different_deliveries_both_survive(spark, tiny_dir, tmp_path, capsys):
+    for loan in (1, 2):
+        file = tmp_path / f"{loan}.csv"
+        file.write_text(f"{loan},7,Active,car,-5,1,4,2,0,0,,\n")
+        paths = ["--input", tiny_dir, "--delivery", str(file), "--output", str(tmp_path / "out")]
+        assert main(["merge-delivery", *paths]) == 0
+    stored = spark.read.parquet(capsys.readouterr().out.split()[-1])
+    delivered = stored.where("sk_id_curr = 7").select("sk_id_bureau", "merge_action")
+    assert rows(delivered) == [(1, "kept"), (2, "inserted")]
+    assert stored.count() == load_table(spark, tiny_dir, "bureau").count() + 2
+
+
+def test_a_small_batch_shuffles_only_its_own_keys(spark, regular_dir, tmp_path):
+    names = ("installments_payments", "bureau_balance", "bureau")
+    payments, reports, loans = (load_table(spark, regular_dir, name) for name in names)
+    rollup = PaymentRollupStore(spark, str(tmp_path / "payments"), payment_summary(payments))
+    statuses = MonthlyStatusStore(spark, str(tmp_path / "statuses"))
+    features = BureauFeatureStore(spark, str(tmp_path / "features"))
+    line = f"{loans.first().sk_id_bureau},7,Active,car,-5,1,4,2,0,0,,"
+    lines = small_table(spark, [(0, line)], "file_pos long, line string")
+    delivery = ingest_delivery(spark, lines, str(tmp_path / "delivery"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for store, table in ((rollup, payments), (statuses, reports)):
+            few = small_table(spark, table.take(3), table.schema.toDDL())
+            assert shuffled_rows(spark, partial(store.merge, table, 0)) > 1000
+            store.merge(table, 1)
+            assert shuffled_rows(spark, partial(store.merge, few, 2)) < 30
+        assert shuffled_rows(spark, partial(features.initialise, loans)) > 1000
+        assert shuffled_rows(spark, partial(features.refresh, loans, delivery, "monday")) < 300
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_a_refresh_moves_loans_between_applicants(spark, tmp_path, max_broadcast):
     loans = small_table(spark, LOANS, LOAN_SCHEMA)
