@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -16,7 +18,7 @@ from riskloom.jobs.backfill import PaymentSnapshots
 from riskloom.jobs.deliveries import merge_delivery
 from riskloom.jobs.incremental import MonthlyStatusStore, PaymentRollupStore
 from riskloom.jobs.submission import publish_submission
-from riskloom.models.risk import linear_design, stacked_design
+from riskloom.models.risk import TreeSizes, linear_design, stacked_design
 from riskloom.operators.pruning import MISSING_THRESHOLD
 from riskloom.operators.sparse import SparseFormat
 from riskloom.plans.payments import payment_summary
@@ -58,7 +60,8 @@ def _matrix(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> str:
     """Train a default model on the matrix and score the test applications."""
-    design = stacked_design if args.stacked else linear_design
+    sizes = TreeSizes(**{name: getattr(args, name) for name in asdict(TreeSizes())})
+    design = partial(stacked_design, sizes=sizes) if args.stacked else linear_design
     training.publish_model(spark, args.input, args.output, design)
     return VersionedFolder(spark, args.output).current()
 
@@ -141,7 +144,10 @@ def _parser() -> argparse.ArgumentParser:
         builder.add_argument("--missing-threshold", type=float, default=MISSING_THRESHOLD)
     sparse.add_argument("--entry-delimiter", default=SparseFormat.entry_delimiter)
     sparse.add_argument("--value-delimiter", default=SparseFormat.value_delimiter)
-    command("train", _train, "input").add_argument("--stacked", action="store_true")
+    train = command("train", _train, "input")
+    train.add_argument("--stacked", action="store_true")
+    for name, default in asdict(TreeSizes()).items():
+        train.add_argument(f"--{name.replace('_', '-')}", type=int, default=default)
     command("score", _score, "model", "input")
     submit = command("submit", _submit, "applications", "predictions")
     submit.add_argument("--time", type=datetime.fromisoformat, help="names the output; default now")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.jobs.export import matrix_from_folder
 from riskloom.jobs.layouts import read_layout, write_layout
 from riskloom.models.ensemble import Ensemble
-from riskloom.models.evaluation import out_of_fold_aucs
+from riskloom.models.evaluation import held_out_aucs, out_of_fold_aucs
 from riskloom.models.risk import Design, RiskModel, Training, linear_design, train_model
 from riskloom.models.scaling import Scaler
 from riskloom.models.scorecard import fit_scorecard, scorecard_inputs
@@ -46,28 +46,41 @@ def publish_model(
 ) -> Training:
     """Train on the matrix of the input tables and publish the result.
 
-    The output holds the model with its feature layout, ``metrics.json`` with the out-of-fold areas
-    under the ROC curve, and the test ``predictions`` in the form that a submission is made from.
+    The output holds the model with its feature layout, the test ``predictions`` in the form that a
+    submission is made from, and ``metrics.json``. That says whether each logistic fit converged and
+    gives areas under the ROC curve: out of fold for the first layer, and for a stack also those of
+    all learners on applicants that no layer saw.
     """
     training = train_model(matrix_from_folder(spark, input_folder), design)
     model, test = training.model, training.scores.where(F.col(SPLIT) == "test")
     with VersionedFolder(spark, output_folder).publish() as path:
         folder = Folder(spark, path)
-        aucs, *_ = run_together(
+        metrics, *_ = run_together(
             spark,
             [
-                lambda: out_of_fold_aucs(training),
+                lambda: _metrics(training, design),
                 lambda: model.ensemble.save(spark, folder.child("ensemble")),
                 lambda: write_predictions(test, folder.child(PREDICTIONS)),
             ],
         )
         write_layout(spark, model.layout, path)
         folder.write_json("scaler.json", asdict(model.scaler))
-        folder.write_json("metrics.json", {"out_of_fold_auc": aucs})
-    log.info("Out-of-fold area under the ROC curve: %s", aucs)
+        folder.write_json("metrics.json", metrics)
+    log.info("Out-of-fold area under the ROC curve: %s", metrics["out_of_fold_auc"])
     return training
 
 
+def _metrics(training: Training, design: Design) -> dict:
+    ensemble = training.model.ensemble
+    metrics = {"out_of_fold_auc": out_of_fold_aucs(training), "convergence": ensemble.convergence()}
+    for name, fits in metrics["convergence"].items():
+        if not all(fit["converged"] for fit in fits):
+            log.warning("The %s learner did NOT converge: %s", name, fits)
+    if len(ensemble.layers) > 1:
+        metrics["held_out_auc"] = held_out_aucs(training, design)
+    return metrics
+
+
 def load_model(spark: SparkSession, model_folder: str) -> RiskModel:
     """Read what ``publish_model`` stored."""
     folder = Folder(spark, VersionedFolder(spark, model_folder).current())

@@ -3,7 +3,7 @@
 Every learner is fitted once per fold, on the other folds. A labelled applicant is scored by the one
 copy that never saw their fold, and anyone else by the mean of all copies. A single learner in a
 single layer is plain cross-validation. From the second layer on, a copy learns from scores whose
-models did see its fold, so its held-out accuracy is very slightly optimistic.
+models did see its fold, so ``evaluation.held_out_aucs`` measures those layers on a fit of its own.
 
 A learner is a classifier with probabilities, or a regressor whose predictions stay within 0 and 1.
 """
@@ -73,6 +73,20 @@ class Ensemble:
         """The names of all learners, layer by layer."""
         return [name for layer in self.layers for name in layer]
 
+    def convergence(self) -> dict[str, list[dict]]:
+        """For each copy of each logistic learner just fitted: its passes, and if it settled."""
+
+        def outcome(copy: classification.LogisticRegressionModel) -> dict:
+            passes = copy.summary.totalIterations
+            return {"iterations": passes, "converged": passes < copy.getMaxIter()}
+
+        return {
+            name: list(map(outcome, copies))
+            for layer in self.layers
+            for name, copies in layer.items()
+            if isinstance(copies[0], classification.LogisticRegressionModel)
+        }
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by every learner's score and by ``p_default``, the last layer's."""
         for layer in self.layers:

@@ -9,22 +9,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import constant_array
-from riskloom.models.ensemble import FOLD, score_column
-from riskloom.models.risk import LINEAR, Training
+from riskloom.models.ensemble import FOLD, FOLDS, Ensemble, score_column
+from riskloom.models.risk import LINEAR, Design, Training
 from riskloom.operators.features import FEATURES, listed_names
 from riskloom.operators.ranking import area_under_roc
-from riskloom.tables import TARGET
+from riskloom.tables import APPLICANT, TARGET
 
 
 def out_of_fold_aucs(training: Training) -> dict[str, float | None]:
-    """The exact area under the ROC curve of each learner, over all train applicants."""
-    learners = training.model.ensemble.learners
+    """The exact area under the ROC curve of each first-layer learner, over all of train."""
+    train = training.scores.where(F.col(FOLD).isNotNull())
+    return _aucs(train, list(training.model.ensemble.layers[0]))
+
+
+def held_out_scores(training: Training, design: Design) -> DataFrame:
+    """The applicants of fold 0, scored by a second fit of the design in which no layer saw them."""
+    refolded = F.when(F.col(FOLD) > 0, F.pmod(F.hash(APPLICANT), F.lit(FOLDS)))
+    rows = training.inputs.where(F.col(FOLD).isNotNull()).withColumn(FOLD, refolded)
+    _, scores = Ensemble.fit(rows, design(rows.where(F.col(FOLD).isNotNull()).count()))
+    return scores.where(F.col(FOLD).isNull())
+
+
+def held_out_aucs(training: Training, design: Design) -> dict[str, float | None]:
+    """The area under the ROC curve of every learner on ``held_out_scores``."""
+    return _aucs(held_out_scores(training, design), training.model.ensemble.learners)
+
+
+def _aucs(scored: DataFrame, learners: list[str]) -> dict[str, float | None]:
     scores = [F.col(score_column(name)).alias(name) for name in learners]
-    held_out = training.scores.where(F.col(FOLD).isNotNull())
-    long = held_out.unpivot(TARGET, scores, "learner", "score")
+    long = scored.unpivot(TARGET, scores, "learner", "score")
     areas = area_under_roc(long, "learner", "score", F.col(TARGET) == 1)
     found = dict(areas.select("learner", "auc").collect())
-    return {name: found[name] for name in learners}
+    return {name: found.get(name) for name in learners}
 
 
 def reliance(training: Training) -> DataFrame:

@@ -21,6 +21,10 @@ from riskloom.tables import Tables
 
 LINEAR = "linear"
 
+# A logistic fit ends when its loss settles. The number of passes is only a guard against one that
+# never does, which ``Ensemble.convergence`` then reports.
+_UNTIL_SETTLED = {"tol": 1e-6, "maxIter": 1_000}
+
 # Chooses the layers of learners for a given number of labelled applicants.
 Design = Callable[[int], Sequence[Learners]]
 
@@ -32,20 +36,36 @@ def linear_design(n_labelled: int) -> list[Learners]:
     does the penalty, which suits a thousand applicants as well as a billion.
     """
     penalty = 1.4 / math.sqrt(n_labelled)
-    return [{LINEAR: LogisticRegression(regParam=penalty, elasticNetParam=0.3, maxIter=20)}]
+    return [{LINEAR: LogisticRegression(regParam=penalty, elasticNetParam=0.3, **_UNTIL_SETTLED)}]
+
+
+@dataclass(frozen=True)
+class TreeSizes:
+    """The sizes of the tree learners. Larger ones pay off with more applicants."""
+
+    forest_trees: int = 24
+    forest_depth: int = 5
+    boosted_trees: int = 12
+    boosted_depth: int = 2
 
 
-def stacked_design(n_labelled: int) -> list[Learners]:
+def stacked_design(n_labelled: int, sizes: TreeSizes = TreeSizes()) -> list[Learners]:
     """The linear model, a forest and boosted trees, blended by a logistic regression."""
     trees = {"maxBins": 16, "minInstancesPerNode": 20, "seed": 1}
     # A classifying forest merges leaves that predict the same class. Defaults are so rare that
     # this is nearly all of them, so the forest regresses on the 0/1 label instead.
     forest = RandomForestRegressor(
-        numTrees=24, maxDepth=5, subsamplingRate=0.5, featureSubsetStrategy="0.15", **trees
+        numTrees=sizes.forest_trees,
+        maxDepth=sizes.forest_depth,
+        subsamplingRate=0.5,
+        featureSubsetStrategy="0.15",
+        **trees,
+    )
+    boosted = GBTClassifier(
+        maxIter=sizes.boosted_trees, maxDepth=sizes.boosted_depth, stepSize=0.3, **trees
     )
-    boosted = GBTClassifier(maxIter=12, maxDepth=2, stepSize=0.3, **trees)
     first = {**linear_design(n_labelled)[0], "forest": forest, "boosted": boosted}
-    return [first, {"blend": LogisticRegression(regParam=10 / n_labelled, maxIter=20)}]
+    return [first, {"blend": LogisticRegression(regParam=10 / n_labelled, **_UNTIL_SETTLED)}]
 
 
 @dataclass(frozen=True)

@@ -2,18 +2,21 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.jobs.export import matrix_from_folder
 from riskloom.jobs.submission import publish_submission
 from riskloom.jobs.training import publish_model, publish_scorecard, score_applications
-from riskloom.models.evaluation import reliance
-from riskloom.models.risk import stacked_design, train_model
+from riskloom.models.ensemble import Ensemble
+from riskloom.models.evaluation import held_out_scores, reliance
+from riskloom.models.risk import TreeSizes, stacked_design, train_model
 from riskloom.models.scorecard import SCORECARD_FEATURES, fit_scorecard
 from riskloom.queries import models
 from riskloom.queries.inputs import load_applications
@@ -114,11 +117,29 @@ def stacked(spark, regular_dir, tmp_path_factory):
 def test_the_blend_keeps_up_with_its_best_learner(spark, stacked):
     training, folder = stacked
     scores = training.scores.toPandas()
-    reported = json.loads(published(spark, folder, "metrics.json").read_text())["out_of_fold_auc"]
-    assert reported == {name: pytest.approx(auc(scores, f"p_{name}")) for name in reported}
-    assert list(reported) == ["linear", "forest", "boosted", "blend"]
-    assert min(reported.values()) > 0.62
-    assert auc(scores) > max(reported.values()) - 0.02
+    metrics = json.loads(published(spark, folder, "metrics.json").read_text())
+    areas = {name: auc(scores, f"p_{name}") for name in ("linear", "forest", "boosted")}
+    assert metrics["out_of_fold_auc"] == pytest.approx(areas)
+    assert min(areas.values()) > 0.62
+    assert auc(scores) > max(areas.values()) - 0.02
+    assert list(metrics["held_out_auc"]) == [*areas, "blend"]
+    assert metrics["held_out_auc"]["blend"] > 0.62
+    assert list(metrics["convergence"]) == ["linear", "blend"]
+    assert all(fit["converged"] for fits in metrics["convergence"].values() for fit in fits)
+
+
+def test_no_layer_sees_the_labels_that_a_stack_is_measured_on(stacked):
+    training, _ = stacked
+    flipped = F.when(F.col("fold") == 0, 1 - F.col("target")).otherwise(F.col("target"))
+    relabelled = replace(training, inputs=training.inputs.withColumn("target", flipped))
+    design = partial(stacked_design, sizes=TreeSizes(2, 1, 1, 1))
+    before, after = (held_out_scores(t, design).drop("target") for t in (training, relabelled))
+    assert_same_table(before, after)
+
+
+def test_a_logistic_learner_that_runs_out_of_passes_says_so(stacked):
+    ensemble, _ = Ensemble.fit(stacked[0].inputs, [{"hasty": LogisticRegression(maxIter=1)}])
+    assert ensemble.convergence() == {"hasty": [{"iterations": 1, "converged": False}] * 5}
 
 
 def test_a_reloaded_model_and_the_submission_give_the_same_scores(
