@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.runtime import scratch_folder
 from riskloom.sources.dataset import load_table, load_tables
 from riskloom.streaming import features
-from riskloom.streaming.arrivals import Replay, replay
+from riskloom.streaming.arrivals import replay
 from riskloom.tables import (
     BUREAU,
     BUREAU_BALANCE,
@@ -18,8 +18,12 @@ from riskloom.tables import (
     TEST,
 )
 
+# The monitor has one key per calendar month, however much data arrives. The other jobs keep their
+# state in as many parts as the session has shuffle partitions.
+MONITOR_STATE_PARTITIONS = 2
 
-def _replayed(spark: SparkSession, data_dir: str, name: str) -> Replay:
+
+def _replayed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     history = load_table(spark, data_dir, name)
     return replay(history, scratch_folder(spark, "landing"), DELIVERY_SCHEMAS.get(name))
 
@@ -27,34 +31,34 @@ def _replayed(spark: SparkSession, data_dir: str, name: str) -> Replay:
 def stream_payments_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's payment means, maxima and minima, kept current batch by batch."""
     payments = _replayed(spark, data_dir, PAYMENTS)
-    job = features.payments_rollup_job(payments.stream, scratch_folder(spark, "payments"))
-    return job.catch_up(state_partitions=payments.files)
+    job = features.payments_rollup_job(payments, scratch_folder(spark, "payments"))
+    return job.catch_up()
 
 
 def stream_bureau_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported loan's status summary, kept current batch by batch."""
     reports, loans = _replayed(spark, data_dir, BUREAU_BALANCE), load_table(spark, data_dir, BUREAU)
-    job = features.status_history_job(reports.stream, loans, scratch_folder(spark, "statuses"))
-    return job.catch_up(state_partitions=reports.files)
+    job = features.status_history_job(reports, loans, scratch_folder(spark, "statuses"))
+    return job.catch_up()
 
 
 def stream_card_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's newest balance and number of statuses, whatever order its records arrive in."""
     cards = _replayed(spark, data_dir, CREDIT_CARD)
-    job = features.card_state_job(cards.stream, scratch_folder(spark, "cards"))
-    return job.catch_up(state_partitions=cards.files)
+    job = features.card_state_job(cards, scratch_folder(spark, "cards"))
+    return job.catch_up()
 
 
 def stream_missing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing share of every card column per month of arrival, flagged where too sparse."""
     cards = _replayed(spark, data_dir, CREDIT_CARD)
-    job = features.missing_monitor_job(cards.stream, scratch_folder(spark, "missing"))
-    return job.catch_up(state_partitions=cards.files)
+    job = features.missing_monitor_job(cards, scratch_folder(spark, "missing"))
+    return job.catch_up(MONITOR_STATE_PARTITIONS)
 
 
 def stream_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test application with its ratio and history features, added as it arrives."""
-    applications = _replayed(spark, data_dir, TEST).stream
+    applications = _replayed(spark, data_dir, TEST)
     histories = load_tables(spark, data_dir, [PREVIOUS, BUREAU, PAYMENTS])
     folder = scratch_folder(spark, "applications")
     return features.application_features_job(applications, histories, folder).catch_up()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,17 +20,9 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-@dataclass(frozen=True)
-class Replay:
-    """A stream that starts with stored history, and the number of files that history fills."""
-
-    stream: DataFrame
-    files: int
-
-
 def replay(
     history: DataFrame, folder: str, schema: StructType | str | None = None, batches: int = 3
-) -> Replay:
+) -> DataFrame:
     """Open a new landing folder with stored history, and stream it in about ``batches`` batches.
 
     This is how a streaming job gets its starting state: it works through the history, and then
@@ -41,5 +32,4 @@ def replay(
     rows_per_batch = math.ceil(history.count() / batches)
     history.write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
     files = Folder(spark, folder).count("*.parquet")
-    stream = read_arrivals(spark, folder, schema or history.schema, max(1, files // batches))
-    return Replay(stream, files)
+    return read_arrivals(spark, folder, schema or history.schema, max(1, files // batches))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.cli import main
-from riskloom.queries import sql
+from riskloom.queries import sql, streams
 from riskloom.runtime import settings
 from riskloom.sources.dataset import load_table, load_tables
 from riskloom.streaming import features
@@ -101,3 +101,13 @@ def test_a_running_stream_with_the_state_settings_of_its_caller(spark, tiny_dir,
     recorded = (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
     assert IN_MEMORY in recorded and '"spark.sql.shuffle.partitions":"2"' in recorded
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_state_partitions_do_not_follow_the_number_of_files(spark, tiny_dir, tmp_path, monkeypatch):
+    payments = spark.read.parquet(f"{tiny_dir}/installments_payments.parquet")
+    payments.repartition(20).write.parquet(str(tmp_path / "installments_payments.parquet"))
+    monkeypatch.setattr(streams, "scratch_folder", lambda _, label: str(tmp_path / label))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        streams.stream_payments_rollup(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("landing/*.parquet"))) > 2
+    assert len(list(tmp_path.glob("payments/checkpoint/state/0/[0-9]*"))) == 2
