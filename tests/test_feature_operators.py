@@ -39,7 +39,7 @@ def test_shares_are_the_means_of_the_indicators(spark, n_levels):
     encoder = OneHotEncoder.fit(table)
     expected = encoder.encode(table, ["key"], []).dense().wide().toPandas().groupby("key").mean()
     rolled = encoder.roll_up(table, "key", {"n": F.count("*")})
-    rolled = rolled.withColumnRenamed(SHARES, "features")
+    rolled = rolled.withColumn("features", F.col(SHARES))
     means = FeatureTable(rolled, encoder.names).values()
     found = rows(rolled.select("key", means, encoder.levels_seen("a.a"), encoder.levels_seen("b")))
     assert [row[0] for row in found] == list(expected.index)
