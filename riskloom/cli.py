@@ -16,6 +16,7 @@ from riskloom.errors import InputError
 from riskloom.jobs import export, training
 from riskloom.jobs.backfill import PaymentSnapshots
 from riskloom.jobs.deliveries import merge_delivery
+from riskloom.jobs.handover import import_sparse_text
 from riskloom.jobs.incremental import MonthlyStatusStore, PaymentRollupStore
 from riskloom.jobs.submission import publish_submission
 from riskloom.models.risk import TreeSizes, linear_design, stacked_design
@@ -72,6 +73,26 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> str:
     return VersionedFolder(spark, args.output).current()
 
 
+def _score_terms(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Score the test applications with the newest model in a table of terms."""
+    training.score_with_terms(spark, args.terms, args.input, args.output)
+    return VersionedFolder(spark, args.output).current()
+
+
+def _drop_redundant(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Write the feature matrix without the features that nearly repeat an earlier one."""
+    table = export.matrix_from_folder(spark, args.input).table
+    export.publish_without_redundancy(spark, table, args.output, args.correlation)
+    return VersionedFolder(spark, args.output).current()
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Read sparse train and test text back into tables, and quarantine bad lines."""
+    form = SparseFormat(args.entry_delimiter, args.value_delimiter)
+    import_sparse_text(spark, args.train, args.test, args.output, form)
+    return VersionedFolder(spark, args.output).current()
+
+
 def _submit(spark: SparkSession, args: argparse.Namespace) -> str:
     """Publish a score file under the ids of the test applications."""
     result = publish_submission(spark, args.applications, args.predictions, args.output, args.time)
@@ -142,13 +163,17 @@ def _parser() -> argparse.ArgumentParser:
     sparse, wide = command("export", _export, "input"), command("matrix", _matrix, "input")
     for builder in (sparse, wide):
         builder.add_argument("--missing-threshold", type=float, default=MISSING_THRESHOLD)
-    sparse.add_argument("--entry-delimiter", default=SparseFormat.entry_delimiter)
-    sparse.add_argument("--value-delimiter", default=SparseFormat.value_delimiter)
+    for text in (sparse, command("import", _import, "train", "test")):
+        text.add_argument("--entry-delimiter", default=SparseFormat.entry_delimiter)
+        text.add_argument("--value-delimiter", default=SparseFormat.value_delimiter)
+    lean = command("drop-redundant", _drop_redundant, "input")
+    lean.add_argument("--correlation", type=float, default=export.REDUNDANT_AT)
     train = command("train", _train, "input")
     train.add_argument("--stacked", action="store_true")
     for name, default in asdict(TreeSizes()).items():
         train.add_argument(f"--{name.replace('_', '-')}", type=int, default=default)
     command("score", _score, "model", "input")
+    command("score-terms", _score_terms, "terms", "input")
     submit = command("submit", _submit, "applications", "predictions")
     submit.add_argument("--time", type=datetime.fromisoformat, help="names the output; default now")
     command("merge-delivery", _merge_delivery, "input", "delivery")

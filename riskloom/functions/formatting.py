@@ -34,6 +34,15 @@ def six_decimals(value: Column | str) -> Column:
     return F.when(plain, _millionths_as_text(nearest)).otherwise(signed)
 
 
+def round_six_decimals(value: Column | str) -> Column:
+    """The double that reading ``six_decimals`` back gives."""
+    value = column(value)
+    size = F.abs(value)
+    millionths = (size - size % 1) * _MILLION + _exact_millionths(size % 1)
+    # From 2^33 on, doubles lie more than a millionth apart, so each reads back as itself.
+    return F.when(size < 2.0**33, F.signum(value) * millionths / _MILLION).otherwise(value)
+
+
 def _millionths_as_text(millionths: Column) -> Column:
     return (millionths.cast("long") * F.expr("0.000001BD")).cast("string")
 

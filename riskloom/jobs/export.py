@@ -11,6 +11,7 @@ from riskloom.jobs.layouts import write_layout
 from riskloom.operators.combine import stack
 from riskloom.operators.features import FeatureTable
 from riskloom.operators.pruning import MISSING_THRESHOLD
+from riskloom.operators.screening import correlated_pairs
 from riskloom.operators.sparse import SparseFormat
 from riskloom.plans.applications import split_features
 from riskloom.plans.matrix import Matrix, build_matrix
@@ -23,6 +24,9 @@ from riskloom.tables import APPLICANT, FILE_POSITION, SPLIT, SPLITS, TARGET
 
 log = logging.getLogger(__name__)
 
+# The correlation at which a feature counts as repeating an earlier one.
+REDUNDANT_AT = 0.95
+
 
 def matrix_from_folder(
     spark: SparkSession, input_folder: str, missing_threshold: float = MISSING_THRESHOLD
@@ -95,8 +99,33 @@ def publish_matrix(spark: SparkSession, matrix: Matrix, output_folder: str) -> N
     """Publish the matrix as a train and a test Parquet table with one column per feature."""
     with VersionedFolder(spark, output_folder).publish() as folder:
         write_layout(spark, matrix.layout, folder)
-        parts = split_features(matrix.table).items()
-        run_together(spark, (partial(write_features, t, f"{folder}/{s}") for s, t in parts))
+        _write_tables(spark, matrix.table, folder)
+
+
+def publish_without_redundancy(
+    spark: SparkSession, table: FeatureTable, output_folder: str, threshold: float = REDUNDANT_AT
+) -> DataFrame:
+    """Publish both matrices without the features that nearly repeat an earlier one in train.
+
+    Returns the pairs whose correlation reaches ``threshold``, which are stored as ``pairs``.
+    """
+    pairs = correlated_pairs(split_features(table)["train"], threshold)
+    for side in ("earlier", "later"):
+        pairs = table.with_names(pairs, f"{side}_index", f"{side}_feature")
+    columns = ("earlier_index", "later_index", "earlier_feature", "later_feature")
+    pairs = pairs.selectExpr(*columns, "n_rows AS n_applicants", "correlation")
+    with VersionedFolder(spark, output_folder).publish() as folder:
+        pairs.write.parquet(f"{folder}/pairs")
+        pairs = spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
+        redundant = {index for (index,) in pairs.select("later_index").distinct().collect()}
+        kept = [index for index in range(table.width) if index not in redundant]
+        _write_tables(spark, table.dense().keep(kept), folder)
+    return pairs
+
+
+def _write_tables(spark: SparkSession, table: FeatureTable, folder: str) -> None:
+    parts = split_features(table).items()
+    run_together(spark, (partial(write_features, part, f"{folder}/{s}") for s, part in parts))
 
 
 def read_matrix(spark: SparkSession, matrix_folder: str) -> FeatureTable:

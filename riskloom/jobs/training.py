@@ -15,8 +15,9 @@ from riskloom.models.evaluation import held_out_aucs, out_of_fold_aucs
 from riskloom.models.risk import Design, RiskModel, Training, linear_design, train_model
 from riskloom.models.scaling import Scaler
 from riskloom.models.scorecard import fit_scorecard, scorecard_inputs
+from riskloom.models.stored import StoredModel
 from riskloom.runtime import checkpoint, run_together
-from riskloom.sources.dataset import load_tables
+from riskloom.sources.dataset import load_tables, read_table
 from riskloom.sources.files import Folder
 from riskloom.sources.predictions import P_DEFAULT, write_predictions
 from riskloom.sources.versions import VersionedFolder
@@ -98,8 +99,22 @@ def score_applications(
 
     The folder needs no train table.
     """
+    return _publish_scores(spark, load_model(spark, model_folder), input_folder, output_folder)
+
+
+def score_with_terms(
+    spark: SparkSession, terms_path: str, input_folder: str, output_folder: str
+) -> DataFrame:
+    """As ``score_applications``, with the newest model in a table of terms."""
+    model = StoredModel.newest(read_table(spark, terms_path))
+    return _publish_scores(spark, model, input_folder, output_folder)
+
+
+def _publish_scores(
+    spark: SparkSession, model: RiskModel | StoredModel, input_folder: str, output_folder: str
+) -> DataFrame:
     tables = load_tables(spark, input_folder, [name for name in INPUT_TABLES if name != TRAIN])
-    scores = checkpoint(load_model(spark, model_folder).score(tables[TEST], tables))
+    scores = checkpoint(model.score(tables[TEST], tables))
     with VersionedFolder(spark, output_folder).publish() as folder:
         write_predictions(scores, f"{folder}/{PREDICTIONS}")
     return scores

@@ -1,18 +1,20 @@
-"""Raw CSV files: loading, type inference and validation."""
+"""Raw text files: loading, type inference and validation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.jobs.deliveries import ingest_delivery
+from riskloom.jobs.handover import import_sparse_text
 from riskloom.operators.combine import stack
 from riskloom.operators.ordering import ROW_POSITION
 from riskloom.operators.profiling import distinct_profile
 from riskloom.runtime import scratch_folder, small_table
-from riskloom.sources.dataset import load_table, load_tables, write_csv_tables
+from riskloom.sources.dataset import load_table, load_tables, table_paths, write_csv_tables
 from riskloom.sources.predictions import P_DEFAULT, P_REPAY, is_probability_pair, parse_predictions
-from riskloom.sources.records import infer_table
-from riskloom.tables import BUREAU_DELIVERY, FILE_POSITION, PREDICTION_LINES
+from riskloom.sources.records import REJECT_REASON, infer_table
+from riskloom.tables import BUREAU_DELIVERY, FILE_POSITION, PREDICTION_LINES, SPARSE_LINES, SPLIT
 
 
 def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +44,12 @@ def prediction_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = parse_predictions(load_table(spark, data_dir, PREDICTION_LINES)).frame
     valid = is_probability_pair().alias("is_valid")
     return scores.select(ROW_POSITION, FILE_POSITION, P_REPAY, P_DEFAULT, valid)
+
+
+def sparse_text_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of the received sparse text; a rejected or empty line has one row, entry 0."""
+    paths = table_paths(spark, data_dir, SPARSE_LINES).values()
+    lines = import_sparse_text(spark, *paths, scratch_folder(spark, "imported")).lines
+    entry_no = F.coalesce(F.col("pos") + 1, F.lit(0)).alias("entry_no")
+    entries = lines.select("*", F.posexplode_outer("entries"))
+    return entries.select(SPLIT, ROW_POSITION, entry_no, "label", "col.*", REJECT_REASON)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.jobs import export
 from riskloom.jobs.layouts import write_layout
@@ -10,6 +11,7 @@ from riskloom.jobs.submission import publish_submission
 from riskloom.operators.features import FeatureTable
 from riskloom.operators.ordering import ROW_POSITION
 from riskloom.operators.schema import numeric_columns, without_nan
+from riskloom.operators.screening import screen_features
 from riskloom.operators.sparse import SparseFormat, row_major_entries
 from riskloom.plans.applications import application_numbers
 from riskloom.plans.diagnostics import cohort_profile
@@ -56,6 +58,20 @@ def feature_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_profile(export.matrix_from_folder(spark, data_dir).table)
 
 
+def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each exported feature separates defaulters, and how far test has drifted on it."""
+    table = export.matrix_from_folder(spark, data_dir).table
+    screened = screen_features(table, F.col(SPLIT) == "train", F.col(TARGET) == 1)
+    named = table.with_names(screened, "feature_index")
+    return named.select("feature_index", "feature", *screened.columns[1:])
+
+
+def redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the matrices without nearly repeated features, and return the correlated pairs."""
+    table = export.matrix_from_folder(spark, data_dir).table
+    return export.publish_without_redundancy(spark, table, scratch_folder(spark, "lean-matrix"))
+
+
 def sparse_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the applications' own numbers as sparse text, and return the lines."""
     numbers = application_numbers(load_applications(spark, data_dir))

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs.export import matrix_from_folder
-from riskloom.jobs.training import publish_model, publish_scorecard
+from riskloom.jobs.training import publish_model, publish_scorecard, score_with_terms
 from riskloom.models.ensemble import FOLD, score_column
 from riskloom.models.evaluation import reliance
 from riskloom.models.risk import stacked_design, train_model
+from riskloom.models.stored import StoredModel, risk_deciles
 from riskloom.plans.applications import stack_applications
 from riskloom.queries.inputs import load
 from riskloom.runtime import scratch_folder
+from riskloom.sources.dataset import load_tables, table_paths
 from riskloom.sources.predictions import P_DEFAULT
-from riskloom.tables import APPLICANT, BUREAU, SPLIT, TARGET, TEST, TRAIN
+from riskloom.tables import APPLICANT, BUREAU, INPUT_TABLES, MODEL_TERMS, SPLIT, TARGET, TEST, TRAIN
 
 
 def default_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +41,16 @@ def stacked_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported features, and the histories behind them, ranked by the model's reliance."""
     return reliance(train_model(matrix_from_folder(spark, data_dir)))
+
+
+def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test applicant's chance of default under the newest stored model; train is not read."""
+    terms = table_paths(spark, data_dir, [MODEL_TERMS])[MODEL_TERMS]
+    scores = score_with_terms(spark, terms, data_dir, scratch_folder(spark, "scores"))
+    return scores.select(APPLICANT, "model_id", "n_filled", P_DEFAULT)
+
+
+def saved_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored model against the known outcomes of train, by decile of risk."""
+    tables = load_tables(spark, data_dir, [MODEL_TERMS, *(n for n in INPUT_TABLES if n != TEST)])
+    return risk_deciles(StoredModel.newest(tables[MODEL_TERMS]).score(tables[TRAIN], tables))

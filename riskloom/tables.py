@@ -36,6 +36,10 @@ PAYMENTS = "installments_payments"
 # Raw text files, kept as tables of file_pos and line.
 BUREAU_DELIVERY = "bureau_csv"
 PREDICTION_LINES = "prediction_lines"
+SPARSE_LINES = ("sparse_train_lines", "sparse_test_lines")
+
+# Stored models, one row per term.
+MODEL_TERMS = "model_terms"
 
 REQUIRED_COLUMNS = {
     TRAIN: (APPLICANT, TARGET, "amt_annuity", "amt_income_total"),

@@ -7,12 +7,21 @@ from __future__ import annotations
 
 import math
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from riskloom.tables import BUREAU_DELIVERY, INPUT_TABLES, PREDICTION_LINES, TEST, TRAIN
+from riskloom.tables import (
+    BUREAU_DELIVERY,
+    INPUT_TABLES,
+    MODEL_TERMS,
+    PREDICTION_LINES,
+    SPARSE_LINES,
+    TEST,
+    TRAIN,
+)
 
 HOT_APPLICANT = 100007
 
@@ -48,6 +57,8 @@ BAD_DELIVERY_LINES = [
     '9012,100001,Active,Card,1,1,1,1,1,1,,"' + 'long "" remark, ' * 5000 + '"',
 ]
 BAD_PREDICTION_LINES = [" 0.25 , .75 ", "0.5", ",", " ", "a,b", "1d,0f", "-1,2,3", "inf,0x1", ""]
+BAD_SPARSE_LINES = ["", " \r", "1 \r ", " 1", "1  0:inf", "007 0:-inf 009:0.000000", "0 2:inf 2:inf"]
+BAD_SPARSE_LINES += ["1234567890 1:inf", "0 1234567890:inf", "1:1.00000", "3:inf 1:inf", "0 1:inf\n"]
 
 
 def write_awkward_tables(source: Path, target: Path) -> None:
@@ -64,6 +75,8 @@ def write_awkward_tables(source: Path, target: Path) -> None:
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
     bad_lines = {BUREAU_DELIVERY: BAD_DELIVERY_LINES, PREDICTION_LINES: BAD_PREDICTION_LINES}
+    bad_lines |= dict.fromkeys(SPARSE_LINES, BAD_SPARSE_LINES)
+    shutil.copyfile(source / f"{MODEL_TERMS}.parquet", target / f"{MODEL_TERMS}.parquet")
     for name, lines in bad_lines.items():
         table = pq.read_table(source / f"{name}.parquet")
         added = [{"file_pos": 2**60 + place, "line": line} for place, line in enumerate(lines)]
