@@ -27,7 +27,6 @@ from riskloom.runtime import stage
 # The classifier has a weight for this many pairs of a kind and a preceding word at most.
 LEARNED_CUES = 100
 _LEAST_CUE_USES = 5
-_PENALTY = 1.0
 
 
 def _any_of(words: str) -> str:
@@ -165,16 +164,19 @@ def fit_span_classifier(candidates: DataFrame) -> SpanClassifier:
     labels = fit_label_model(kinds, votes, counts, len(KINDS))
     # A candidate on which every labeler abstained has no label to learn from.
     counts = counts * votes.any(axis=1)
-    kind_flags, cue_flags = np.eye(len(KINDS))[kinds], np.eye(len(cues) + 1)[cue, 1:]
-    # Each pattern with a cue is shown again with its votes hidden, so that the cue has to explain
-    # the label. One without a cue then keeps its kind's base rate.
-    hidden = np.zeros_like(votes)
-    shown = np.block([[kind_flags, votes, cue_flags], [kind_flags, hidden, cue_flags]])
-    posteriors = labels.posteriors(kinds, votes)
-    targets = np.append(posteriors, np.where(cue > 0, posteriors, labels.base_rates[kinds]))
-    prior = np.append(log_odds(labels), np.zeros(len(cues)))
-    weights = fit_logistic(shown, targets, np.tile(counts, 2), prior, _PENALTY)
-    return SpanClassifier(labels, cues, weights)
+    posteriors, cue_flags = labels.posteriors(kinds, votes), np.eye(len(cues) + 1)[cue, 1:]
+    # The classifier starts from the label model. The weights of the kinds stay as they are, so that
+    # no candidate is accepted without a vote or a cue.
+    base, trust = log_odds(labels.base_rates), log_odds(labels.reliabilities)
+    # Each pattern is shown again with its votes hidden, so that its cue has to explain the label.
+    learned = fit_logistic(
+        np.block([[votes, cue_flags], [np.zeros_like(votes), cue_flags]]),
+        np.append(base[kinds] + votes @ trust, base[kinds]),
+        np.tile(posteriors, 2),
+        np.tile(counts, 2),
+    )
+    learned[: len(trust)] += trust
+    return SpanClassifier(labels, cues, np.append(base, learned))
 
 
 def _cue_number(cues: list[str]) -> Column:

@@ -15,6 +15,7 @@ _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.9, 20
 _RELIABILITY_RANGE = (0.55, 0.995)
 # A candidate is never accepted on its kind's base rate alone, nor ruled out by it.
 _BASE_RATE_RANGE = (0.2, 0.4)
+_RIDGE = 1.0
 _TOLERANCE = 1e-8
 
 
@@ -27,7 +28,7 @@ class LabelModel:
 
     def posteriors(self, kinds: np.ndarray, votes: np.ndarray) -> np.ndarray:
         """The chance that a candidate is real, given its votes of 1, -1 or 0 for none."""
-        return _sigmoid(_logit(self.base_rates)[kinds] + votes @ _logit(self.reliabilities))
+        return _sigmoid(log_odds(self.base_rates)[kinds] + votes @ log_odds(self.reliabilities))
 
 
 def fit_label_model(
@@ -51,33 +52,28 @@ def fit_label_model(
 
 
 def fit_logistic(
-    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray, penalty: float
+    features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
-    """Logistic regression on probabilistic labels, with a ridge that pulls towards ``prior``."""
+    """Ridge logistic regression on probabilistic labels, on top of fixed log-odds ``offsets``."""
 
     def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
-        fit = counts @ (np.logaddexp(0, margins) - labels * margins)
-        return fit + penalty / 2 * np.sum((weights - prior) ** 2)
+        margins = offsets + features @ weights
+        return counts @ (np.logaddexp(0, margins) - labels * margins) + weights @ weights * _RIDGE / 2
 
-    weights = prior
+    weights = np.zeros(features.shape[1])
     while True:
-        chances = _sigmoid(features @ weights)
-        slope = features.T @ (counts * (chances - labels)) + penalty * (weights - prior)
+        chances = _sigmoid(offsets + features @ weights)
+        slope = features.T @ (counts * (chances - labels)) + _RIDGE * weights
         curvature = (features.T * (counts * chances * (1 - chances))) @ features
-        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), slope)
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
         while loss(weights - step) >= loss(weights):
             if np.abs(step := step / 2).max() < _TOLERANCE:
                 return weights
         weights = weights - step
 
 
-def log_odds(model: LabelModel) -> np.ndarray:
-    """The label model as logistic weights: one per kind, then one per labeler."""
-    return _logit(np.append(model.base_rates, model.reliabilities))
-
-
-def _logit(chances: np.ndarray) -> np.ndarray:
+def log_odds(chances: np.ndarray) -> np.ndarray:
+    """The logarithm of the odds of each chance."""
     return np.log(chances / (1 - chances))
 
 
