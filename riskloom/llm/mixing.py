@@ -30,6 +30,7 @@ DIMENSIONS = ("source", "lang", "topic")
 
 # Shorter words mostly tell the language and not the subject.
 _CONTENT_WORD_BYTES = 6
+_REMEMBERED_SWEEPS = 6
 
 _log = logging.getLogger(__name__)
 
@@ -109,23 +110,37 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     cells = stage(cells.join(by_source, F.expr("source <=> value")).drop("value"))
     margins = [_Margin.of(name, [pair[name] for pair in pairs], quotas) for name in DIMENSIONS[1:]]
 
-    factors, best = np.ones(len(pairs)), np.inf
+    wanted = np.all([margin.quotas[margin.values] > 0 for margin in margins], axis=0)
+    logs, steps, misses, fits = [np.zeros(len(pairs))], [], [], []
     while True:
-        fitted = _fit_sources(cells, pairs, factors)
+        fits.append(_fit_sources(cells, pairs, wanted * np.exp(logs[-1])))
         expected = F.sum(F.col("tokens") * F.col("probability"))
-        totals = dict(fitted.groupBy("pair").agg(expected).collect())
+        totals = dict(fits[-1].groupBy("pair").agg(expected).collect())
         tokens = np.array([totals[pair] for pair in range(len(pairs))])
-        misplaced = max(margin.misplaced(tokens) for margin in margins)
-        if misplaced <= mixture.tolerance:
+        misses.append(max(margin.misplaced(tokens) for margin in margins))
+        if misses[-1] <= mixture.tolerance:
             break
-        if misplaced > 0.99 * best:
-            _log.warning("The targets conflict; %.2f%% of the tokens miss them.", 100 * misplaced)
+        if min(misses) > 0.9 * min(misses[:-_REMEMBERED_SWEEPS], default=np.inf):
+            _log.warning("The targets conflict; %.2f%% of the tokens miss them.", 100 * min(misses))
             break
-        best = misplaced
+        change = np.ones(len(pairs))
         for margin in margins:
-            change = margin.correction(tokens)
-            factors, tokens = factors * change, tokens * change
-    return fitted.select(*DIMENSIONS, "tokens", "probability")
+            change *= margin.correction(tokens * change)
+        steps.append(np.log(change))
+        logs.append(_extrapolated(logs[-_REMEMBERED_SWEEPS:], steps[-_REMEMBERED_SWEEPS:]))
+    return fits[np.argmin(misses)].select(*DIMENSIONS, "tokens", "probability")
+
+
+def _extrapolated(points: list[np.ndarray], steps: list[np.ndarray]) -> np.ndarray:
+    """Where the last steps from these points are heading (Anderson, 1965), within a safe distance.
+
+    Every sweep is a Spark job, and plain sweeps crawl where many cells are taken whole.
+    """
+    turns, moves = np.diff(steps, axis=0).T, np.diff(points, axis=0).T
+    damping = 1e-6 * (steps[-1] @ steps[-1]) * np.eye(len(steps) - 1)
+    shares = np.linalg.lstsq(turns.T @ turns + damping, turns.T @ steps[-1])[0]
+    leap = steps[-1] - (moves + turns) @ shares
+    return points[-1] + leap / max(1, np.abs(leap).max() / max(1, np.abs(steps[-1]).max()))
 
 
 @dataclass(frozen=True)
@@ -147,7 +162,8 @@ class _Margin:
 
     def correction(self, tokens: np.ndarray) -> np.ndarray:
         reached = np.bincount(self.values, tokens)
-        return (self.quotas / np.where(reached > 0, reached, np.inf))[self.values]
+        ratios = np.divide(self.quotas, reached, out=np.ones(len(reached)), where=reached > 0)
+        return ratios[self.values]
 
 
 def _quotas(cells: DataFrame, mixture: Mixture) -> DataFrame:
@@ -175,7 +191,11 @@ def _quotas(cells: DataFrame, mixture: Mixture) -> DataFrame:
         )
         rows = sums.collect()
         budget = min(min(mixture.token_share * row.total, row.wanted) for row in rows)
-        raised = {r.dimension: (budget - r.exhausted) / r.open_weight for r in rows if r.open_weight}
+        raised = {
+            row.dimension: (budget - row.exhausted) / row.open_weight
+            for row in rows
+            if row.open_weight
+        }
         if all(level <= levels[name] * (1 + 1e-9) for name, level in raised.items()):
             return values.select("dimension", "value", F.least(demand, supply).alias("quota"))
         levels |= raised
@@ -214,9 +234,10 @@ def _with_decision(documents: DataFrame, mixture: Mixture, name: str) -> DataFra
             F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
         ),
     )
-    cells = described.select(f"{name}.*").groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
+    by_cell = described.select(f"{name}.*").groupBy(*DIMENSIONS)
+    cells = rake(by_cell.agg(F.sum("n_tokens").alias("tokens")), mixture)
     cell, chance = free_name(described, "cell"), free_name(described, "chance")
-    chances = rake(cells, mixture).select(content_hash(*DIMENSIONS), "probability").toDF(cell, chance)
+    chances = cells.select(content_hash(*DIMENSIONS), "probability").toDF(cell, chance)
 
     own = F.col(name)
     own_cell = content_hash(*(own[dimension] for dimension in DIMENSIONS))
