@@ -54,7 +54,8 @@ PARTS = (
     Part(
         "account",
         IDENTIFIER,
-        rf"(?i)(?<![a-z])(user(_?name)?|login|uid|(client|app|key|account)_?s?id){_IS}{_VALUE}{{3,}}",
+        r"(?i)(?<![a-z])(user(_?name)?|login|uid|(client|app|key|account)_?s?id)"
+        rf"{_IS}{_VALUE}{{3,}}",
         needs="[:=]",
     ),
     Part("url_user", IDENTIFIER, r"(?<=://)[^\s:/@]{1,64}(?=:[^\s/@]{1,128}@)", needs="://"),
@@ -136,7 +137,9 @@ def _parts(documents: DataFrame) -> DataFrame:
         return F.zip_with(
             bodies,
             ends,
-            lambda body, end: F.struct((end - F.length(body) - 1).alias("scope"), body.alias("body")),
+            lambda body, end: F.struct(
+                (end - F.length(body) - 1).alias("scope"), body.alias("body")
+            ),
         )
 
     def found(rank: int, part: Part) -> Column:

@@ -37,7 +37,7 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class SpectrumKernel:
-    """The blended-spectrum presence kernel on lower-cased n-grams of 1 to ``longest`` characters."""
+    """The blended-spectrum presence kernel on lower-case n-grams of up to ``longest`` letters."""
 
     longest: int = 4
     hash_bits: int = 15

@@ -142,7 +142,8 @@ class MinHashScheme:
         """Each set's least value under every permutation; zeros for an empty set."""
         count = self.batches * self.batch_hashes
         # Multiplying by an odd number permutes the 32-bit values.
-        factors = np.random.default_rng(self.seed).integers(1 << 32, size=count, dtype=np.uint32) | 1
+        random = np.random.default_rng(self.seed)
+        factors = random.integers(1 << 32, size=count, dtype=np.uint32) | 1
         values = (sets.hashes >> np.uint64(32)).astype(np.uint32) | 1
         rows = np.flatnonzero(sets.sizes)
         bounds = np.append(starts_of(sets.sizes)[rows], len(values))

@@ -88,7 +88,7 @@ def find_near_vectors(
     without vec_id is linked with nothing, has no component and is kept. An empty table gives an
     empty result. ``block_rows`` bounds a task's share of a bucket and does not change the result.
     """
-    given = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    given = embeddings.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
     rows = stage(given.mapInArrow(_normalise, "vec_id long, point binary, payload binary"))
     points = stage(
         rows.where("point IS NOT NULL")

@@ -123,7 +123,8 @@ def vote_on_candidates(documents: DataFrame) -> DataFrame:
     """One row per candidate span, with the ``votes`` of all labelers and its ``cue``."""
 
     def per_kind(choose: Callable[[Kind], Column | str | bool]) -> Column:
-        return F.coalesce(*(F.when(F.col("rank") == n, choose(kind)) for n, kind in enumerate(KINDS)))
+        choices = (F.when(F.col("rank") == rank, choose(kind)) for rank, kind in enumerate(KINDS))
+        return F.coalesce(*choices)
 
     found = F.array(*(matches(F.col("text"), kind.pattern, kind.needs) for kind in KINDS))
     name = per_kind(lambda kind: kind.name)

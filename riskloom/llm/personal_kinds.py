@@ -91,7 +91,7 @@ PUBLIC_WORDS = """
 """
 
 _NAME_CUES = "dear dr frau herr madame miss monsieur mr mrs ms name patient señor señora signed"
-_NAME_OPENERS = "|".join(word.title() for word in f"{_NAME_CUES} ask call contact hello the".split())
+_NAME_OPENERS = "|".join(f"{_NAME_CUES} ask call contact hello the".title().split())
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
 _SPELLED_AT = r"\x20?(?:\[at\]|\(at\))\x20?"
 _SPELLED_DOT = r"(?:\.|\x20?(?:\[dot\]|\(dot\))\x20?)"
@@ -145,7 +145,8 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"(?<![\w+.-])(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20./-])[0-9]{3,4}[\x20.-]?[0-9]{3,5}(?![\w-])",
+        r"(?<![\w+.-])(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20./-])"
+        r"[0-9]{3,4}[\x20.-]?[0-9]{3,5}(?![\w-])",
         needs="[0-9]",
         shape=r"^(\([0-9]{3}\)\x20?|[0-9]{3}-)[0-9]{3}-[0-9]{4}$",
         cues=_PHONE_CUES,
@@ -180,7 +181,8 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_NAME_OPENERS})\x20){_CAPITALISED}(?:\x20{_CAPITALISED}){{1,2}}",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_NAME_OPENERS})\x20)"
+        rf"{_CAPITALISED}(?:\x20{_CAPITALISED}){{1,2}}",
         heads=_GIVEN_NAMES,
         tails=_FAMILY_NAMES,
         cues=_NAME_CUES,

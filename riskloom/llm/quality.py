@@ -79,18 +79,21 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
         100 * F.col("n_repeat_words") > rules.most_repeat_percent * words
     )
     vector = F.array(*(F.expr(statistic) / spread for statistic, spread in STATISTICS.items()))
-    rows = counts.withColumns({"base_failed": failed, "vector": F.when(~failed & (words > 0), vector)})
+    judged = ~failed & (words > 0)
+    rows = counts.withColumns({"base_failed": failed, "vector": F.when(judged, vector)})
 
     distinct = rows.where("vector IS NOT NULL").select("key.content", "strata", "vector").distinct()
     texts = stage(distinct.drop("content"))
     peers = _peer_strata(texts, rules.least_stratum)
     points = texts.select(F.explode("strata").alias("stratum"), "vector")
-    estimates = fit_mcd(stage(points.join(peers, "stratum", "semi")), len(STATISTICS), rules.support)
+    points = stage(points.join(peers, "stratum", "semi"))
+    estimates = fit_mcd(points, len(STATISTICS), rules.support)
+    distance = F.sqrt(squared_distance(len(STATISTICS)))
 
     cutoff = chi_square_quantile(1 - rules.tail_probability, len(STATISTICS)) ** 0.5
     return (
         rows.join(stage(peers.join(estimates, "stratum")), F.expr("strata[0] = finest"), "left")
-        .select(*counts.columns, "base_failed", F.sqrt(squared_distance(len(STATISTICS))).alias("distance"))
+        .select(*counts.columns, "base_failed", distance.alias("distance"))
         .withColumn("kept", F.coalesce(F.col("distance") <= cutoff, F.lit(False)))
         .drop("strata")
     )
@@ -99,7 +102,9 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
 def _peer_strata(texts: DataFrame, least_stratum: int) -> DataFrame:
     """For each ``finest`` stratum, the finest ``stratum`` around it that has enough texts."""
     chains = stage(texts.groupBy("strata").count()).select(
-        F.col("strata")[0].alias("finest"), "count", F.posexplode("strata").alias("level", "stratum")
+        F.col("strata")[0].alias("finest"),
+        "count",
+        F.posexplode("strata").alias("level", "stratum"),
     )
     enough = (
         chains.groupBy("level", "stratum")

@@ -31,7 +31,8 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     def widen(sofar: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(
-            sofar, lambda own, at: F.when(at < reach, own).otherwise(combine(sofar[at - reach], own))
+            sofar,
+            lambda own, at: F.when(at < reach, own).otherwise(combine(sofar[at - reach], own)),
         )
 
     def scan(values: Column) -> Column:
@@ -95,7 +96,7 @@ def with_spans(documents: DataFrame, spans: DataFrame, name: str) -> DataFrame:
 
 
 def span_report(documents: DataFrame, spans: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
-    """Per document: doc_id, its base spans counted by kind, their SHA-256, and all spans as text."""
+    """Per document: doc_id, its base spans counted by kind, their SHA-256, and all its spans."""
 
     def listing(some: Column) -> Column:
         items = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

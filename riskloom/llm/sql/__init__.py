@@ -22,7 +22,7 @@ WARC_ROUND_TRIP = """
 NEAR_COPY_COMPONENTS = r"""
     WITH RECURSIVE worded AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents
     ), placed AS (

@@ -76,7 +76,8 @@ def _stray_tiles(members: DataFrame, stars: DataFrame) -> DataFrame:
     )
     strays, cores = F.col("stray_blocks"), F.col("core_blocks")
     in_core, identity = F.expr("id = core"), F.xxhash64("id", "payload")
-    block = F.when(in_core, strays + block_of(identity, cores)).otherwise(block_of(identity, strays))
+    core_block = strays + block_of(identity, cores)
+    block = F.when(in_core, core_block).otherwise(block_of(identity, strays))
     partners = F.when(in_core, strays).otherwise(strays + cores)
     placed = labelled.join(broadcast_if_few(layout), "group").withColumn("block", block)
     return placed.select(tiles("group", F.col("block"), partners), "id", "payload")

@@ -58,7 +58,8 @@ def fit_logistic(
 
     def loss(weights: np.ndarray) -> float:
         margins = offsets + features @ weights
-        return counts @ (np.logaddexp(0, margins) - labels * margins) + weights @ weights * _RIDGE / 2
+        misfit = counts @ (np.logaddexp(0, margins) - labels * margins)
+        return misfit + _RIDGE / 2 * weights @ weights
 
     weights = np.zeros(features.shape[1])
     while True:

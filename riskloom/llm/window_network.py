@@ -68,7 +68,9 @@ class WindowNetwork:
         result[order] = by_group[group, each] + by_unit[unit, each]
         return result
 
-    def gradient(self, parameters: np.ndarray, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, parameters: np.ndarray, stream: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the summed ``log_probabilities``."""
         places = places[np.argsort(stream[places], kind="stable")]
         group, unit = np.divmod(stream[places], self.groups)
@@ -114,7 +116,8 @@ class WindowNetwork:
     def _shapes(self) -> list[tuple[int, ...]]:
         groups, hidden = self.groups, self.hidden
         embeddings = (2 * self.radius * (self.units + 1), hidden)
-        return [embeddings, (groups, hidden), (groups, 1), (groups, groups, hidden), (groups, groups, 1)]
+        softmax = [(groups, hidden), (groups, 1)]
+        return [embeddings, *softmax, *((groups, *shape) for shape in softmax)]
 
     def _layers(self, vector: np.ndarray) -> Layers:
         shapes = self._shapes()

@@ -54,7 +54,8 @@ def test_held_out_documents_are_identified_without_their_labels(spark, regular_d
     hidden = F.when(F.col("held_out"), "zz").otherwise(F.col("lang"))
     relabelled = truth.join(found, "doc_id").withColumn("lang", hidden).select(truth.columns)
     relabelled.write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows(queries.language_id(spark, str(tmp_path)).drop("score")) == rows(found.drop("score"))
+    again = queries.language_id(spark, str(tmp_path))
+    assert rows(again.drop("score")) == rows(found.drop("score"))
 
 
 def test_odd_rows_have_their_stated_results(spark):
@@ -76,4 +77,4 @@ def test_odd_rows_have_their_stated_results(spark):
 
 def test_a_tie_goes_to_the_first_language(spark):
     table = documents(spark, [(1, "same", "b", "web"), (2, "same", "a", "web")])
-    assert [row.lang_pred for row in fit_language_model(table).predict(table).collect()] == ["a"] * 2
+    assert rows(fit_language_model(table).predict(table).drop("score")) == [(1, "a"), (2, "a")]

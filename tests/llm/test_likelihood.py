@@ -28,7 +28,7 @@ def test_probabilities_add_up_and_depend_on_exactly_the_window(parameters):
         return np.exp(SMALL.log_probabilities(parameters, stream, places))[3]
 
     assert sum(chance([1, 2, 3, own, 4, 5, 6]) for own in range(SMALL.units)) == pytest.approx(1)
-    changed = [chance([40 if at == place else 7 for at in range(7)]) for place in (0, 1, 2, 4, 5, 6)]
+    changed = [chance([7] * place + [40] + [7] * (6 - place)) for place in (0, 1, 2, 4, 5, 6)]
     same = [value == pytest.approx(chance([7] * 7)) for value in changed]
     assert same == [True, False, False, False, False, True]
 

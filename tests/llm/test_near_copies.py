@@ -66,7 +66,7 @@ def test_odd_rows_have_their_stated_results(spark):
     same_start = (911, f"{ODD_ROWS[3][1][:500_000]} {prose(5, 50_000)}", "en", "web")
     table = with_clashing_columns(documents(spark, [*ODD_ROWS, long_twin, same_start]))
     found = {row.doc_id: row for row in find_near_copies(table).collect()}
-    assert [tuple(found[own]) for own in (901, 902, 903)] == [(n, 0, n, True) for n in (901, 902, 903)]
+    assert all(found[own] == (own, 0, own, True) for own in (901, 902, 903))
     assert tuple(found[None]) == (None, 116, None, True)
     assert (found[910].component_id, found[911].component_id) == (904, 911)
 
@@ -89,7 +89,9 @@ def test_pruning_and_banding_keep_to_the_miss_probability():
         MinHashScheme(threshold=1.5)
 
 
-@pytest.mark.parametrize(("size", "part", "survive"), [(5, 4, True), (100, 80, True), (100, 50, False)])
+@pytest.mark.parametrize(
+    ("size", "part", "survive"), [(5, 4, True), (100, 80, True), (100, 50, False)]
+)
 def test_signatures_agree_as_independent_trials_would(size, part, survive):
     scheme, pairs = MinHashScheme(shingle_words=1), 2000
     texts = [numbered(0, stop, f"p{pair}-") for pair in range(pairs) for stop in (size, part)]

@@ -24,7 +24,8 @@ def test_counts_and_components_match_brute_force(spark, block_rows):
     centres = unit(random.normal(size=(60, 32)))
     around = np.repeat(centres, [120, *[4] * 59], axis=0)
     vectors = around + random.normal(size=around.shape) * random.uniform(0, 0.09, (len(around), 1))
-    vectors = random.permutation(np.concatenate([vectors, vectors[:1].repeat(150, 0), 3 * vectors[:9]]))
+    copies = [vectors[:1].repeat(150, axis=0), 3 * vectors[:9]]
+    vectors = random.permutation(np.concatenate([vectors, *copies]))
     linked = (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     roots = components(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(n, linked[n].sum(), roots[n], roots[n] == n) for n in range(len(vectors))]

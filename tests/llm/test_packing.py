@@ -19,26 +19,30 @@ from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 from tests.support import rows
 
 PIECES = [*" \n\t.,'aZs7<|é\u00a0\u2003\u3000\x85\x1c\U0001f600工", "  ", "'ll", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=14).map("".join)
 
 
 def both(name):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    return TextEncoder.from_file(name), lambda t: plain.encode(t or "", add_special_tokens=False).ids
+    encoder = TextEncoder.from_file(name)
+    return encoder, lambda text: plain.encode(text or "", add_special_tokens=False).ids
 
 
 ENCODER, plain_ids = both(queries.TOKENIZER_FILE)
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=14).map("".join), min_size=1))
+@given(st.lists(st.none() | TEXTS, min_size=1))
 def test_fragments_give_the_ids_of_whole_texts(texts):
     ids, counts = ENCODER.encode(pa.array(["skipped", *texts], pa.string())[1:])
-    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [*map(plain_ids, texts)]
+    parts = np.split(ids, np.cumsum(counts)[:-1])
+    assert [part.tolist() for part in parts] == [plain_ids(text) for text in texts]
 
 
 def test_another_kind_of_tokenizer_gets_whole_texts():
     encoder, plain = both("word_bpe_49k.json")
-    assert encoder.encode(pa.array(["Hello, wide  World."]))[0].tolist() == plain("Hello, wide  World.")
+    text = "Hello, wide  World."
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain(text)
 
 
 @pytest.mark.parametrize("window", [1, 7, 64])

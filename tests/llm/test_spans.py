@@ -49,8 +49,8 @@ PERSONAL_RULES = {
 }
 SECRET_PIECES = ["token", "API_KEY", "paſſwd", "Secret", *"=:\"' \né\U0001f600", "abc", "x_y.z1"]
 SECRET_PIECES += ["\n\n", "\n[a]\n", "AKIA", "ABCDEFG1", "0123456789ab", " = "]
-PERSONAL_PIECES = [*"@.+- ()\n%a\U0001f600٣", "0", "00", "255", "256", "1.2.", "4111", "1111", "b.c"]
-PERSONAL_PIECES += ["+1 ", "0000 0000", "x@y.z"]
+PERSONAL_PIECES = [*"@.+- ()\n%a\U0001f600٣", "0", "00", "255", "256", "1.2.", "4111", "1111"]
+PERSONAL_PIECES += ["b.c", "+1 ", "0000 0000", "x@y.z"]
 
 SCANS = {
     "secrets": (find_secrets, credentials.BASE_KINDS, SECRET_RULES, SECRET_PIECES),
@@ -188,6 +188,7 @@ def test_reliabilities_are_recovered_without_labels():
     chance, truth = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     real = np.where(chance.random((100_000, 1)) < 0.3, 1, -1)
     votes = np.where(chance.random((100_000, 4)) < truth, real, -real)
-    patterns, counts = np.unique(votes * (chance.random(votes.shape) < 0.6), axis=0, return_counts=True)
+    cast = votes * (chance.random(votes.shape) < 0.6)
+    patterns, counts = np.unique(cast, axis=0, return_counts=True)
     model = fit_label_model(np.zeros(len(counts), int), patterns, counts, 1)
     np.testing.assert_allclose([*model.reliabilities, *model.base_rates], [*truth, 0.3], atol=0.01)

@@ -77,7 +77,8 @@ def test_foreign_archives_are_read_past_their_damage(spark, tmp_path):
     corrupt = bytearray(compress_record({}, random.Random(0).randbytes(50_000), 6))
     corrupt[30_000] ^= 1
     members = [sound, sound.replace(b"plain", b"plaim"), sound.replace(b": 5", b": 4"), b"junk"]
-    packed = [*map(gzip.compress, members), corrupt, gzip.compress(sound), gzip.compress(sound)[:-9]]
+    whole = gzip.compress(sound)
+    packed = [*map(gzip.compress, members), corrupt, whole, whole[:-9]]
     (tmp_path / "crawl 1.warc.gz").write_bytes(b"".join(packed))
     found = read_warc(spark, str(tmp_path)).orderBy("offset").collect()
     assert [row.payload or row.error for row in found] == [
