@@ -99,7 +99,9 @@ def parse_sparse_lines(lines: DataFrame, labelled: bool, form: SparseFormat) ->
     def entry(token: Column) -> Column:
         index = F.substring_index(token, form.value_delimiter, 1)
         value = F.substr(token, F.length(index) + len(form.value_delimiter) + 1)
-        parts = F.struct(index.cast("int").alias("feature_index"), value.cast("double").alias("value"))
+        parts = F.struct(
+            index.cast("int").alias("feature_index"), value.cast("double").alias("value")
+        )
         return F.when(token.rlike(rf"\A{_NUMBER}{within}{_VALUE}\z"), parts)
 
     entries, indices = F.col("_entries"), F.col("_entries.feature_index")

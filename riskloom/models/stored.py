@@ -143,7 +143,8 @@ def risk_deciles(scores: DataFrame) -> DataFrame:
     Scores are compared at nine decimals, and equal ones stay in one decile. Applicants are counted
     per score and the running totals are cut into ranges; only ten rows ever meet in one task.
     """
-    per_score = scores.groupBy(F.lit(0).alias("everyone"), F.round(P_DEFAULT, 9).alias("score")).agg(
+    score = F.round(P_DEFAULT, 9).alias("score")
+    per_score = scores.groupBy(F.lit(0).alias("everyone"), score).agg(
         F.count("*").alias("n"), F.count_if(F.col(TARGET) == 1).alias("bad")
     )
     n, bad = F.col("n"), F.col("bad")

@@ -70,7 +70,8 @@ def attach_features(
     summaries, values, entries = [], [F.col(FEATURES)], list(parents.runs.values())
     for number, block in enumerate(blocks):
         runs = {f"_run_{number}_{slot}": own for slot, own in block.runs.items()}
-        summaries.append(block.frame.select(key, *named({f"_block_{number}": F.col(FEATURES)} | runs)))
+        slots = F.col(FEATURES).alias(f"_block_{number}")
+        summaries.append(block.frame.select(key, slots, *named(runs)))
         absent = F.array_repeat(F.lit(None).cast("double"), len(block.names))
         values.append(F.coalesce(f"_block_{number}", absent))
         entries += [F.coalesce(run, F.array().cast(ENTRY_LIST)) for run in runs]

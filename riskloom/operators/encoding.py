@@ -19,6 +19,7 @@ from riskloom.functions.missing import category_text
 from riskloom.operators.aggregate import ROW_COUNT, roll_up, value_counts
 from riskloom.operators.features import (
     ENTRIES,
+    ENTRY_LIST,
     FEATURES,
     FeatureTable,
     Slots,
@@ -122,7 +123,7 @@ class OneHotEncoder:
         """One row per indicator that is 1: the carried columns, its ``place`` and ``feature``."""
         rows, places = self._with_places(frame)
         hits = (
-            F.struct(place.alias("place"), F.concat(F.lit(f"{name}_"), column(name)).alias("feature"))
+            F.struct(place, F.concat(F.lit(f"{name}_"), column(name)))
             for name, place in places.items()
         )
         every = F.array(*hits).cast("array<struct<place:int,feature:string>>")
@@ -136,7 +137,7 @@ class OneHotEncoder:
         blocks, runs = [feature_array(map(quoted, numbers))], []
         if self._is_sparse:
             hits = F.array_compact(F.array(*places.values()))
-            ones = F.transform(hits, lambda at: F.struct(at.alias("place"), F.lit(1.0).alias("value")))
+            ones = F.transform(hits, lambda place: F.struct(place, F.lit(1.0))).cast(ENTRY_LIST)
             blocks.append(F.array(F.lit(0.0)))
             runs.append(F.array(ones).alias(ENTRIES))
         else:
@@ -176,7 +177,8 @@ class OneHotEncoder:
         """On the result of ``roll_up``: how many levels of one column the key has."""
         start, size = self._offsets.get(name, 0), len(self.levels.get(name, ()))
         if self._is_sparse:
-            own = F.filter(F.col(ENTRIES)[0]["place"], lambda at: at.between(start, start + size - 1))
+            places = F.col(ENTRIES)[0]["place"]
+            own = F.filter(places, lambda place: place.between(start, start + size - 1))
         else:
             own = F.array_remove(F.slice(SHARES, start + 1, size), 0.0)
         return F.size(own).cast("long")
@@ -196,7 +198,9 @@ class OneHotEncoder:
         for number, (name, levels) in enumerate(self.levels.items()):
             if isinstance(levels, LevelTable):
                 value, code = F.col(f"_value_{number}"), F.col(f"_code_{number}")
-                codes = levels.codes.select("value", "code").toDF(f"_value_{number}", f"_code_{number}")
+                codes = levels.codes.selectExpr(
+                    f"value AS _value_{number}", f"code AS _code_{number}"
+                )
                 # Both sides get a shuffle of their own, so Spark can split a frequent value.
                 rows = rows.join(codes, column(name) == value, "left")
             else:

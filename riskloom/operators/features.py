@@ -5,8 +5,8 @@ names cannot. Keeping the values in an array and the names beside the table side
 keeps plans a few columns wide, and so inside generated code, however many features there are.
 
 The indicators of a large vocabulary are too many to list or to hold densely. Together they take one
-slot of the array, as a ``SparseRun``: their names stay in a table, and a row carries only those that
-are not zero.
+slot of the array, as a ``SparseRun``: their names stay in a table, and a row carries only those
+that are not zero.
 """
 
 from __future__ import annotations
@@ -125,7 +125,8 @@ class FeatureTable:
     def keep(self, slots: Sequence[int]) -> FeatureTable:
         """Only the features in the given slots, numbered anew in that order."""
         # Neighbours are copied as one slice, which keeps the generated code small.
-        spans = ([s for _, s in span] for _, span in groupby(enumerate(slots), lambda p: p[1] - p[0]))
+        by_gap = groupby(enumerate(slots), lambda pair: pair[1] - pair[0])
+        spans = ([slot for _, slot in span] for _, span in by_gap)
         slices = [F.slice(FEATURES, span[0] + 1, len(span)) for span in spans]
         frame = self.frame.withColumn(FEATURES, F.concat(*slices) if slices else feature_array([]))
         runs = self.runs

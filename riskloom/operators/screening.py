@@ -42,7 +42,8 @@ def screen_features(table: FeatureTable, in_train: Column, defaulted: Column) ->
         .agg(*(F.count_if(F.col("group") == name).alias(name) for name in groups))
     )
     value, train = F.col("value"), F.col("bad") + F.col("good")
-    ranked = with_preceding(counts, "feature_index", [value.asc_nulls_last()], {"below": (SUM, train)})
+    below = {"below": (SUM, train)}
+    ranked = with_preceding(counts, "feature_index", [value.asc_nulls_last()], below)
     sizes = ranked.where(value.isNotNull()).groupBy("feature_index").agg(F.sum(train).alias("n"))
     tenth = F.call_function("div", BINS * (2 * zero_filled("below") + train), 2 * F.nullifzero("n"))
     bins = (
@@ -117,7 +118,8 @@ def correlated_pairs(table: FeatureTable, threshold: float) -> DataFrame:
 
     pair = ["earlier_index", "later_index"]
     offsets = {mean: F.col(mean) - F.min(mean).over(Window.partitionBy(pair)) for mean in "xy"}
-    correlation = F.try_divide(merged("x", "y"), F.sqrt(merged("x", "x")) * F.sqrt(merged("y", "y")))
+    spreads = F.sqrt(merged("x", "x")) * F.sqrt(merged("y", "y"))
+    correlation = F.try_divide(merged("x", "y"), spreads)
     return (
         table.frame.select(F.transform(table.values(), lambda value: round_six_decimals(value)))
         .toDF("values")

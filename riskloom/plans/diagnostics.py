@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.arithmetic import finite_or_null, is_infinite, mean
 from riskloom.functions.columns import column
 from riskloom.operators.aggregate import ROW_COUNT, roll_up
-from riskloom.operators.features import FEATURES, FeatureTable
+from riskloom.operators.features import FeatureTable
 from riskloom.operators.profiling import missing_profile
 from riskloom.operators.pruning import MISSING_THRESHOLD
 from riskloom.operators.ranking import area_under_roc
@@ -67,7 +67,8 @@ def cohort_profile(matrix: FeatureTable) -> DataFrame:
         "max_value": F.max(finite),
     }
     cells = matrix.with_frame(matrix.frame.withColumn("cohort", cohort)).cells()
-    profile = matrix.with_names(roll_up(cells, ["cohort", "feature_index"], measures), "feature_index")
+    measured = roll_up(cells, ["cohort", "feature_index"], measures)
+    profile = matrix.with_names(measured, "feature_index")
     return profile.select("cohort", "feature_index", "feature", *measures)
 
 

@@ -59,7 +59,8 @@ def read_csv(
     """
     scans = _scans(spark, path, header)
     scan = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), scans)
-    kinds = {name: (types or {}).get(name.lower()) for name in scan.drop(_UNEVEN, FILE_PLACE).columns}
+    names = scan.drop(_UNEVEN, FILE_PLACE).columns
+    kinds = {name: (types or {}).get(name.lower()) for name in names}
     unknown = [name for name, kind in kinds.items() if kind is None]
     kind_bits = (f"bit_or({_kind_bit(name, missing)})" for name in unknown)
     surplus, *found = scan.selectExpr(f"first({_UNEVEN}, true)", *kind_bits).first()
@@ -79,7 +80,7 @@ def write_csv(frame: DataFrame, path: str, *, header: bool = True) -> None:
 
 
 def write_described_csv(frame: DataFrame, path: str) -> dict:
-    """``write_csv``, returning the arguments with which ``read_described_csv`` restores the table."""
+    """``write_csv``, returning the arguments that ``read_described_csv`` needs."""
     texts = ", ".join(["''", *map(quoted, category_columns(frame))])
     breaks = " OR ".join(f"contains(concat_ws({texts}), '{end}')" for end in (r"\n", r"\r"))
     seen = Observation()
@@ -116,7 +117,8 @@ def _scans(spark: SparkSession, path: str, header: bool) -> list[DataFrame]:
             widest.alias("fields"),
         )
     )
-    alike = files.groupBy("heading", "breaks").agg(F.collect_list("file"), F.max("fields")).collect()
+    by_form = files.groupBy("heading", "breaks")
+    alike = by_form.agg(F.collect_list("file"), F.max("fields")).collect()
     if not alike:
         raise InputError(f"{path} holds no CSV line.")
 
@@ -175,4 +177,5 @@ def _converted(name: str, kind: str, missing: Sequence[str]) -> str:
     if kind.endswith("int"):
         # pandas writes an integer column that has gaps as 1.0, 2.0 and so on.
         text = f"IF(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
-    return f"IF({_is_present(name, missing)}, coalesce(TRY_CAST({text} AS {kind}), {unusual}), NULL)"
+    converted = f"coalesce(TRY_CAST({text} AS {kind}), {unusual})"
+    return f"IF({_is_present(name, missing)}, {converted}, NULL)"

@@ -30,4 +30,5 @@ def read_features(spark: SparkSession, path: str) -> FeatureTable:
     runs = [name for name, slot in zip(stored, names) if isinstance(slot, SparseRun)]
     slots = (f"nvl2({quoted(name)}, 0, NULL)" if name in runs else quoted(name) for name in stored)
     entries = [F.array(*map(column, runs)).alias(ENTRIES)] if runs else []
-    return FeatureTable(wide.select(*carried, feature_array(slots).alias(FEATURES), *entries), names)
+    features = feature_array(slots).alias(FEATURES)
+    return FeatureTable(wide.select(*carried, features, *entries), names)

@@ -22,7 +22,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def uri(self) -> str:
-        """The absolute path with its file system's scheme, which means the same on every machine."""
+        """The absolute path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
     def has(self, name: str) -> bool:

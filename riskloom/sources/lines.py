@@ -17,7 +17,7 @@ FILE_PLACE = "_file_place"
 
 
 def with_file_place(scan: DataFrame) -> DataFrame:
-    """Add to a file scan a struct that sorts its rows by path and then as they stand in the file."""
+    """Add to a file scan a struct that sorts its rows by path, then as they stand in the file."""
     place = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),

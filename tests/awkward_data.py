@@ -57,8 +57,9 @@ BAD_DELIVERY_LINES = [
     '9012,100001,Active,Card,1,1,1,1,1,1,,"' + 'long "" remark, ' * 5000 + '"',
 ]
 BAD_PREDICTION_LINES = [" 0.25 , .75 ", "0.5", ",", " ", "a,b", "1d,0f", "-1,2,3", "inf,0x1", ""]
-BAD_SPARSE_LINES = ["", " \r", "1 \r ", " 1", "1  0:inf", "007 0:-inf 009:0.000000", "0 2:inf 2:inf"]
-BAD_SPARSE_LINES += ["1234567890 1:inf", "0 1234567890:inf", "1:1.00000", "3:inf 1:inf", "0 1:inf\n"]
+BAD_SPARSE_LINES = ["", " \r", "1 \r ", " 1", "1  0:inf", "007 0:-inf 009:0.000000"]
+BAD_SPARSE_LINES += ["0 2:inf 2:inf", "1234567890 1:inf", "0 1234567890:inf", "1:1.00000"]
+BAD_SPARSE_LINES += ["3:inf 1:inf", "0 1:inf\n"]
 
 
 def write_awkward_tables(source: Path, target: Path) -> None:

@@ -26,7 +26,8 @@ TABLES = {
     "application_test": ("sk_id_curr file_pos amt_income_total flag_own_car", [(3, 0, NAN, "y")]),
     "bureau": (
         "sk_id_bureau sk_id_curr amt_credit_sum amt_credit_sum_debt",
-        [(11, 1, 150.0, 50.0), (12, 1, 50.0, NAN), (13, 1, _, _), (21, 2, 0.0, -5.0), (91, 9, 1.0, _)],
+        [(11, 1, 150.0, 50.0), (12, 1, 50.0, NAN), (13, 1, _, _)]
+        + [(21, 2, 0.0, -5.0), (91, 9, 1.0, _)],
     ),
     "bureau_balance": (
         "sk_id_bureau months_balance status",
@@ -96,7 +97,11 @@ EXPECTED = {
     "contract_payment_rollup": [(1, 2, 1, 1.5, 2, 15, 15, 0.375), (2, 1, 0, 0, 0, 3, _, _)],
     "payment_discipline": [(1, 4, 1, 2 / 3, 4, 6, 2 / 3, 0.5), (2, 1, 0, _, _, _, 0, INF)],
     "card_utilisation": [(1, 2, 4, 1, 0.5, 0.5, 1 / 3, 0.5), (2, 1, 1, 0, _, _, _, _)],
-    "bureau_arrears_profile": [(1, 3, 2, 2, 2, 2, -3), (2, 1, 1, 0, 0, _, _), (9, 1, 0, 0, 0, _, _)],
+    "bureau_arrears_profile": [
+        (1, 3, 2, 2, 2, 2, -3),
+        (2, 1, 1, 0, 0, _, _),
+        (9, 1, 0, 0, 0, _, _),
+    ],
     "previous_decision_pivot": [(1, 4, 2, 1, _, _, 10, 40, -4, -7), (2, 1, *[_] * 8)],
     "applicant_debt_share": [
         ("test", 3, _, _, _, _, _),
@@ -121,7 +126,10 @@ EXPECTED = {
         ("train", 2, 1, 1, 1, 1, 1, 1, 6),
         ("train", 4, _, _, _, _, _, _, 0),
     ],
-    "default_rate_by_category": [("flag_own_car", "Y", 2, 0, 1, 0.5), ("flag_own_car", "y", 0, 1, 0, _)],
+    "default_rate_by_category": [
+        ("flag_own_car", "Y", 2, 0, 1, 0.5),
+        ("flag_own_car", "y", 0, 1, 0, _),
+    ],
     "saved_model_scores": [(3, 2, 3, pytest.approx(1 / (1 + exp(-(-1 + 0.5 + 4 - 3 + 0.5)))))],
 }
 

@@ -109,7 +109,8 @@ def test_the_filter_on_future_ends_reaches_the_scan(spark, tiny_dir, query):
 
 
 def test_a_distinct_count_copies_no_set_onto_its_rows(spark):
-    table = spark.range(30).selectExpr("id % 3 AS key", "if(key = 0, NULL, id % 4 DIV key) AS value")
+    value = "if(key = 0, NULL, id % 4 DIV key) AS value"
+    table = spark.range(30).selectExpr("id % 3 AS key", value)
     counted = Groups.of(table, "key", hot_keys=[]).with_totals({}, {"n": "value"}).rows()
     plan = physical_plan(counted)
     assert "collect_set" not in plan and shuffles(plan) == ["key"]

@@ -65,7 +65,8 @@ def test_surplus_fields_stop_the_read_whatever_is_selected(spark, tmp_path, reco
 
 
 def test_padded_numbers_truth_values_and_line_breaks_need_no_option(spark, tmp_path):
-    lines = ["n,flag,mixed,note", ' 10.5 ,True,True,"two\nlines, ""x"""', " 7,False,1, a ", '1e3,""']
+    lines = ["n,flag,mixed,note", ' 10.5 ,True,True,"two\nlines, ""x"""']
+    lines += [" 7,False,1, a ", '1e3,""']
     (tmp_path / "in.csv").write_text("\n".join(lines))
     assert rows(read_csv(spark, str(tmp_path / "in.csv"))) == [
         (7.0, 0, "1", " a "),
