@@ -72,6 +72,8 @@ def number_by(rows: DataFrame, order: Sequence[str], name: str = ROW_POSITION) -
         rows.withColumn(_RANGE, F.aggregate(steps, F.lit(0), halve))
         .repartitionById(len(sizes), _RANGE)
         .withColumn(name, start + within)
+        # The window's own sort goes when a reader leaves the numbers out.
+        .sortWithinPartitions(_RANGE, *map(column, order))
         .drop(_RANGE)
     )
 
