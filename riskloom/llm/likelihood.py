@@ -5,8 +5,8 @@ The most frequent get a unit of the network each, and the others share a unit wi
 same ending. A token's probability is that of its unit given the words on both sides, times its
 share of the unit's count. A document's score is the sum of the logarithms over all its tokens.
 
-The network learns from every distinct text. In each round, tasks train copies of it on shards of
-equal size, and Spark averages the copies.
+The network learns from every distinct text. Tasks train copies of it on shards of equal size, and
+Spark averages the copies several times per epoch.
 """
 
 from __future__ import annotations
@@ -42,12 +42,12 @@ _SCORED_AT_ONCE = 1 << 13
 class Training:
     """How the model is fitted.
 
-    An epoch goes through all texts in ``rounds`` rounds and masks ``mask_rate`` of their tokens.
-    ``slot_bits`` sets the number of hashed word slots, and so the model's size.
+    An epoch goes through all texts, masks ``mask_rate`` of their tokens, and averages the copies
+    ``merges`` times. ``slot_bits`` sets the number of hashed word slots, and so the model's size.
     """
 
     epochs: int = 1
-    rounds: int = 3
+    merges: int = 3
     mask_rate: float = 0.15
     shard_tokens: int = 4_000_000
     batch_tokens: int = 2_048
@@ -111,13 +111,13 @@ def fit_masked_model(
         .withColumn("hash", F.xxhash64("units"))
     )
     tokens = encoded.agg(F.sum("n_tokens")).first()[0] or 0
-    shards = math.ceil(tokens / training.rounds / training.shard_tokens)
+    shards = math.ceil(tokens / training.merges / training.shard_tokens)
 
     parameters = network.initial_parameters(unit_counts, training.seed)
-    for number in range(training.epochs * training.rounds if tokens else 0):
+    for number in range(training.epochs * training.merges if tokens else 0):
         shard = F.pmod(F.xxhash64("hash", F.lit(number)), F.lit(shards)).cast("int")
         copies = (
-            encoded.where(F.pmod("hash", F.lit(training.rounds)) == number % training.rounds)
+            encoded.where(F.pmod("hash", F.lit(training.merges)) == number % training.merges)
             .repartitionById(shards, shard)
             .sortWithinPartitions("hash")
             .mapInArrow(partial(_train_copy, network, training, parameters, number), VECTOR_PARTS)

@@ -21,7 +21,7 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest id that it can reach. Roots get no row.
 
-    ``links`` has two columns of ids without NULLs, in any order and with any repeats. Each round
+    ``links`` has two columns of ids without NULLs, in any order and with any repeats. Each pass
     moves every link on to the lowest neighbour of its lower end, and lets every task replace the
     links it sees by stars. Both steps keep the components and never add links, and long paths
     halve. The centre of a large star is only ever the key of a join that Spark can split.

@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns, words_o
 from tests.support import rows
 
 SMALL = WindowNetwork(hidden=16, groups=8)
-BRIEF = Training(rounds=1, slot_bits=14)
+BRIEF = Training(merges=1, slot_bits=14)
 
 
 @pytest.fixture(scope="module")
