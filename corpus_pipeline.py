@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.llm.credentials import redact_secrets
 from riskloom.llm.mixing import mix_documents
@@ -58,11 +59,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a 2,048-token window.
+    """Each piece of a document: its token ids, their checksum and its place in a window of 2,048.
 
     Every row is packed, a NULL or empty text as the end-of-document id alone. Ties go by doc_id.
     """
-    return pack_documents(docs, TextEncoder.from_file(TOKENIZER_FILE), END_OF_DOCUMENT)
+    pieces = pack_documents(docs, TextEncoder.from_file(TOKENIZER_FILE), END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
