@@ -28,7 +28,7 @@ from riskloom.tables import (
 
 _EXTENSIONS = (".parquet", ".csv", ".csv.gz", ".csv.bz2", "")
 
-# Written beside a hand-over of CSV tables. It saves their reader from surveying and typing them.
+# Written beside a hand-over of CSV tables. It saves their reader from scanning and typing them.
 CSV_DESCRIPTION = "_tables.json"
 
 
