@@ -41,18 +41,17 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float = 0.75) -> DataFr
 
     cutoff = chi_square_quantile(_REWEIGHTING_QUANTILE, dimensions)
     inliers = points.join(estimates, "stratum").where(squared_distance(dimensions) <= cutoff)
-    sums = inliers.groupBy("stratum").agg(*_sums(dimensions))
+    sums = _sums(inliers, dimensions, "stratum")
     return stage(_estimate(sums, dimensions, _REWEIGHTING_QUANTILE).drop("log_det"))
 
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``vector`` from ``centre`` under ``precision``."""
-    gaps = [f"(vector[{i}] - centre[{i}])" for i in range(dimensions)]
-    rows = (
-        " + ".join(f"precision[{i * dimensions + j}] * {gap}" for j, gap in enumerate(gaps))
-        for i in range(dimensions)
-    )
-    return F.expr(" + ".join(f"{gap} * ({row})" for gap, row in zip(gaps, rows)))
+    # Spelled out term by term, this would make a huge generated method. Compiling such methods
+    # takes memory outside the heap, which small executors lack.
+    term = f"cell * gaps[at DIV {dimensions}] * gaps[at % {dimensions}]"
+    total = f"aggregate(transform(precision, (cell, at) -> {term}), 0D, (a, b) -> a + b)"
+    return F.expr(f"transform(array(zip_with(vector, centre, (a, b) -> a - b)), gaps -> {total})[0]")
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -95,13 +94,16 @@ def _terms(dimensions: int) -> dict[str, str]:
     pairs = combinations_with_replacement(range(dimensions), 2)
     return (
         {"size": "1D"}
-        | {f"sum_{i}": f"vector[{i}]" for i in range(dimensions)}
-        | {f"sum_{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in pairs}
+        | {f"sum_{i}": f"x{i}" for i in range(dimensions)}
+        | {f"sum_{i}_{j}": f"x{i} * x{j}" for i, j in pairs}
     )
 
 
-def _sums(dimensions: int) -> list[Column]:
-    return [F.expr(f"sum({term}) AS {name}") for name, term in _terms(dimensions).items()]
+def _sums(points: DataFrame, dimensions: int, *keys: str) -> DataFrame:
+    # Taken out of their array once and known not to be NULL, the features make short code.
+    features = {f"x{i}": F.coalesce(F.get("vector", i), F.lit(0.0)) for i in range(dimensions)}
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in _terms(dimensions).items())
+    return with_computed(points, **features).groupBy(*keys).agg(*sums)
 
 
 def _nearest_sums(
@@ -109,11 +111,9 @@ def _nearest_sums(
 ) -> DataFrame:
     """The sums over the ``support`` share of each stratum that lies nearest to its estimate."""
     distance = F.greatest(squared_distance(dimensions), F.lit(2.0**-8))
-    bins = (
-        points.join(estimates, "stratum")
-        .groupBy("stratum", F.floor(F.log2(distance) * _BINS_PER_DOUBLING).alias("bin"))
-        .agg(*_sums(dimensions))
-    )
+    own_bin = F.floor(F.log2(distance) * _BINS_PER_DOUBLING)
+    binned = points.join(estimates, "stratum").withColumn("bin", own_bin)
+    bins = _sums(binned, dimensions, "stratum", "bin")
     stratum = Window.partitionBy("stratum")
     surplus = F.sum("size").over(stratum.orderBy("bin")) - support * F.sum("size").over(stratum)
     taken = F.least(F.greatest(1 - surplus / F.col("size"), F.lit(0.0)), F.lit(1.0))
