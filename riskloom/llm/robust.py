@@ -51,7 +51,8 @@ def squared_distance(dimensions: int) -> Column:
     # takes memory outside the heap, which small executors lack.
     term = f"cell * gaps[at DIV {dimensions}] * gaps[at % {dimensions}]"
     total = f"aggregate(transform(precision, (cell, at) -> {term}), 0D, (a, b) -> a + b)"
-    return F.expr(f"transform(array(zip_with(vector, centre, (a, b) -> a - b)), gaps -> {total})[0]")
+    gaps = "zip_with(vector, centre, (a, b) -> a - b)"
+    return F.expr(f"transform(array({gaps}), gaps -> {total})[0]")
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -71,9 +72,9 @@ def _chi_square(value: float, degrees: int) -> float:
 
 def _start(points: DataFrame, dimensions: int) -> DataFrame:
     """Medians, and a diagonal covariance from the quartile ranges."""
-    quartiles = [
-        F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 1_000) for i in range(dimensions)
-    ]
+    # Rounded to half a unit, a feature has so few values that exact quartiles need little state.
+    rounded = (F.rint(F.col("vector")[i] * 2) / 2 for i in range(dimensions))
+    quartiles = [F.percentile(feature, [0.25, 0.5, 0.75]) for feature in rounded]
     # The quartile range of a normal variable is 1.349 standard deviations.
     return (
         points.groupBy("stratum")
@@ -137,7 +138,8 @@ def _estimate(sums: DataFrame, dimensions: int, share: float) -> DataFrame:
     )
     # Sweeping out every pivot k negates and inverts the matrix; the pivots multiply to its
     # determinant.
-    row, column, pivot = f"at DIV {dimensions}", f"at % {dimensions}", f"m.cells[k * {dimensions + 1}]"
+    row, column = f"at DIV {dimensions}", f"at % {dimensions}"
+    pivot = f"m.cells[k * {dimensions + 1}]"
     swept = f"""
         aggregate(
             sequence(0, {dimensions - 1}),
