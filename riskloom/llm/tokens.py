@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.support.batches import from_binary, segment_sums, starts_of, to_binary
 
@@ -19,6 +20,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _ID_LISTS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 1 << 25
+_FRAGMENTS_PER_CALL = 256
 
 # The UTF-8 bytes that may begin a white-space character.
 _BLANK_BYTES = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -63,11 +65,30 @@ class TextEncoder:
 
     def _tokenise(self, texts: pa.Array) -> pa.Array:
         lists = [pa.array([], _ID_LISTS)]
-        for some in batched(texts.cast(pa.string()).to_numpy(zero_copy_only=False), 256):
+        for some in batched(texts.cast(pa.string()).to_numpy(zero_copy_only=False), 16):
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(lists)
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The bytes of text behind each id. A byte-level token spells each as one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def _tokenise_fragments(self, fragments: pa.Array) -> pa.Array:
+        """A call costs more than a word, so fragments that begin a word are strung together."""
+        data, sizes = from_binary(fragments, np.uint8)
+        bounds = np.append(starts_of(sizes), len(data))
+        apart = ~_word_starts(data)[bounds] | np.append(sizes < 2, True)
+        apart[::_FRAGMENTS_PER_CALL] = True
+        ids = self._tokenise(to_binary(data, np.diff(bounds[apart]))).flatten()
+        ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        offsets = np.searchsorted(ends, bounds, "right").astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, ids)
+
     def _recall(self, fragments: pa.Array) -> pa.Array:
         """The ids of distinct fragments, of which only the new ones are tokenised."""
         if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
@@ -78,7 +99,7 @@ class TextEncoder:
         new = fragments.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
         self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenise(new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenise_fragments(new)])
         return self._known_ids.take(places)
 
     def _forget(self) -> None:
@@ -91,6 +112,7 @@ def _never_merges_fragments(definition: dict) -> bool:
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
         and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
         and not any(
             set(token["content"]) & set(" .,")
@@ -101,14 +123,20 @@ def _never_merges_fragments(definition: dict) -> bool:
     )
 
 
-def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The fragments of all texts, and their number for each text."""
-    data, sizes = from_binary(texts, np.uint8)
-    cut = np.zeros(len(data) + 1, bool)
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each place up to the end, whether a space there begins a word."""
+    starts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     following = data[spaces + 1]
     # A space before a special token, which begins with "<", stays with the spaces before it.
-    cut[spaces[~_BLANK_BYTES[following] & (following != ord("<"))]] = True
+    starts[spaces[~_BLANK_BYTES[following] & (following != ord("<"))]] = True
+    return starts
+
+
+def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The fragments of all texts, and their number for each text."""
+    data, sizes = from_binary(texts, np.uint8)
+    cut = _word_starts(data)
     marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cut[marks[_LETTER_BYTES[data[marks]]] + 1] = True
     bounds = np.append(starts_of(sizes), len(data))
