@@ -44,7 +44,6 @@ def test_the_query_matches_an_exact_join(spark, regular_dir):
     assert_same_table(queries.near_copy_components(spark, regular_dir), expected)
 
 
-@pytest.mark.parametrize("block_rows", [2048, 16])
 def test_a_loose_group_a_chain_and_ties_match_brute_force(spark, block_rows):
     chance, base = random.Random(1), prose(0, 150).split()
     loose = [
