@@ -1,9 +1,11 @@
-"""Near-duplicate embeddings, by p-stable hashing (Datar et al., 2004) and exact cosines.
+"""Near-duplicate embeddings, by p-stable hashing in several tables and exact cosines.
 
-For unit vectors a cosine threshold is a Euclidean radius. Each table cuts several Gaussian
-projections into intervals, and vectors that agree on all of them share a bucket. Inside a bucket
-the cosines are one matrix product. A pair counts only in the first table in which it meets, so
-tasks put out link counts and spanning forests and never the pairs themselves.
+Inside a bucket the cosines are one matrix product. A pair counts only in the first table in which
+it meets, so tasks put out link counts and spanning forests and never the pairs themselves.
+
+A mass of near copies would still cost the square of its size. But all vectors within half the
+threshold's angle of one centre are linked with each other, by the triangle inequality. Such a ball
+is counted instead of compared, and in the buckets its members meet only the vectors outside it.
 """
 
 from __future__ import annotations
@@ -19,56 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.stable_hashing import StableHashing
 from riskloom.llm.support.batches import from_binary, runs, starts_of, to_lists
 from riskloom.llm.support.components import connected_components, merge_labels
-from riskloom.llm.support.tiles import BLOCK_ROWS, BOTH, LEFT, RIGHT, block_of, map_tiles, tiles
-from riskloom.llm.support.words import mix
+from riskloom.llm.support.tiles import BLOCK_ROWS, BOTH, LEFT, RIGHT, layouts, map_tiles, tiles
 from riskloom.runtime import broadcast_if_few, stage
 
-# An interval is this many times as wide as the radius of a link.
-_WIDTH_IN_RADII = 4.5
-# Comparing a vector with this many others costs about as much as shuffling it once.
-_BUCKET_ROWS = 512
-_FEWEST_PROJECTIONS = 8
-# Vectors and directions are rounded to this grid for hashing. Their products are then exact in
-# doubles, so that every machine puts a vector into the same buckets.
-_GRID = 1 << 18
+# Centres are sought among this many vectors. Every vector is hashed and searched regardless.
+CENTRE_SAMPLE = 1_024
+_LEAST_SAMPLED_MEMBERS = 4
 _STRIP_ROWS = 256
 
 
-@dataclass(frozen=True)
-class StableHashing:
-    """``tables`` hash tables, each of ``projections`` directions cut at intervals of ``width``."""
-
-    tables: int
-    projections: int
-    width: float
-    seed: int = 0
-
-    @classmethod
-    def sized(cls, vectors: int, threshold: float, miss_probability: float) -> StableHashing:
-        """Enough projections to keep buckets small, and enough tables for the miss probability."""
-        radius = max(math.sqrt(2 - 2 * threshold), 1e-3)
-        width = _WIDTH_IN_RADII * radius
-        unrelated = _collision_probability(width / math.sqrt(2))
-        needed = math.log(_BUCKET_ROWS / max(vectors, 1)) / math.log(unrelated)
-        projections = max(_FEWEST_PROJECTIONS, math.ceil(needed))
-        table_misses = math.log1p(-(_collision_probability(_WIDTH_IN_RADII) ** projections))
-        return cls(math.ceil(math.log(miss_probability) / table_misses), projections, width)
-
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector in every table. Other lengths get other buckets."""
-        random = np.random.default_rng([self.seed, units.shape[1]])
-        directions = random.standard_normal((units.shape[1], self.tables * self.projections))
-        projected = np.rint(units * _GRID) @ np.rint(directions * _GRID) / _GRID**2
-        cells = np.floor(projected / self.width + random.random(directions.shape[1]))
-        cells = cells.astype(np.int64).view(np.uint64).reshape(-1, self.tables, self.projections)
-        buckets = random.integers(1 << 64, size=self.tables, dtype=np.uint64)
-        for projection in range(self.projections):
-            buckets = mix(buckets, cells[:, :, projection])
-        return buckets.view(np.int64)
-
-
 def find_near_vectors(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -88,28 +52,31 @@ def find_near_vectors(
     without vec_id is linked with nothing, has no component and is kept. An empty table gives an
     empty result. ``block_rows`` bounds a task's share of a bucket and does not change the result.
     """
-    given = embeddings.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
-    rows = stage(given.mapInArrow(_normalise, "vec_id long, point binary, payload binary"))
+    # Vectors travel in their own precision and are normalised where they are used.
+    single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    element, dtype = ("float", "<f4") if single else ("double", "<f8")
+    given = embeddings.selectExpr("bigint(vec_id)", f"CAST(embedding AS array<{element}>)")
+    rows = stage(given.mapInArrow(_usable_vectors, "vec_id long, point binary, payload binary"))
     points = stage(
         rows.where("point IS NOT NULL")
         .groupBy("point", "payload")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
     hashing = StableHashing.sized(points.count(), threshold, miss_probability)
-    found = stage(
-        map_tiles(
-            _bucket_tiles(points, hashing, block_rows),
-            partial(_compare, hashing, threshold),
-            "point binary, first_id long, root long, links long",
-        )
+    search = _Search(hashing, threshold, dtype)
+    located = points.mapInArrow(
+        partial(search.locate, search.dense_centres(points)),
+        f"{points.schema.toDDL()}, label int, buckets array<long>",
     )
-
-    among_copies = points.where("copies > 1").selectExpr("point", "first_id", "copies - 1 AS links")
-    totals = stage(
-        among_copies.unionByName(found.drop("root"))
-        .groupBy("point", "first_id")
-        .agg(F.sum("links").alias("n_links"))
+    compared = map_tiles(
+        _bucket_tiles(located, block_rows),
+        search.compare,
+        "point binary, first_id long, root long, links long",
     )
+    copies = points.where("copies > 1").selectExpr("point", "first_id", "first_id", "copies - 1")
+    found = stage(compared.union(copies).union(_ball_links(located)))
+
+    totals = stage(found.groupBy("point", "first_id").agg(F.sum("links").alias("n_links")))
     counted = rows.join(broadcast_if_few(totals), "point", "left")
     copy_links = counted.where("vec_id > first_id").select("vec_id", "first_id")
     components = connected_components(copy_links.union(found.select("first_id", "root").distinct()))
@@ -122,10 +89,87 @@ def find_near_vectors(
     )
 
 
-def _collision_probability(ratio: float) -> float:
-    """The chance that two points share an interval ``ratio`` times as wide as their distance."""
-    spill = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
-    return math.erf(ratio / math.sqrt(2)) - spill
+@dataclass(frozen=True)
+class _Search:
+    """The work on vectors, which arrive as payloads of ``dtype``."""
+
+    hashing: StableHashing
+    threshold: float
+    dtype: str
+
+    def dense_centres(self, points: DataFrame) -> list[np.ndarray]:
+        """The centres of the groups that are large enough to show in a sample."""
+        sample = points.orderBy("point").limit(CENTRE_SAMPLE).toArrow()["payload"]
+        centres = []
+        for _, units in self._units(sample.combine_chunks()):
+            close = units @ units.T >= self.threshold
+            while (members := close[close.sum(axis=1).argmax()]).sum() >= _LEAST_SAMPLED_MEMBERS:
+                centres.append(_unit(units[members].sum(axis=0)))
+                close = close & ~members
+        return centres
+
+    def locate(
+        self, centres: list[np.ndarray], batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Add each point's buckets, and as its ``label`` the first ball that it lies in, if any."""
+        half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-9
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                some = batch.slice(start, BLOCK_ROWS)
+                balls = np.full(len(some), -1, np.int32)
+                buckets = np.empty((len(some), self.hashing.tables), np.int64)
+                for rows, units in self._units(some["payload"]):
+                    buckets[rows] = self.hashing.buckets(units)
+                    for ball, centre in reversed(list(enumerate(centres))):
+                        if len(centre) == units.shape[1]:
+                            balls[rows[(units * centre).sum(axis=1) >= half_angle_cosine]] = ball
+                labelled = some.append_column("label", pa.array(balls, mask=balls < 0))
+                yield labelled.append_column("buckets", to_lists(buckets))
+
+    def compare(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """For the rows of some tiles that find new links: how many, and a root that they reach."""
+        tile, side, table = (batch[name].to_numpy() for name in ("tile", "side", "table"))
+        copies, balls = batch["copies"].to_numpy(), batch["label"].fill_null(-1).to_numpy()
+        links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
+        for rows, units in self._units(batch["payload"]):
+            for start, stop in runs(tile[rows]):
+                own = rows[start:stop]
+                for left, right in self._new_pairs(units[start:stop], side[own], table[own[0]]):
+                    left, right = own[left], own[right]
+                    uncounted = (balls[left] != balls[right]) | (balls[left] < 0)
+                    left, right = left[uncounted], right[uncounted]
+                    np.add.at(links, left, copies[right])
+                    np.add.at(links, right, copies[left])
+                    merge_labels(roots, left, right)
+        linked = np.flatnonzero(links)
+        return (
+            batch.select(["point", "first_id"])
+            .take(linked)
+            .append_column("root", batch["first_id"].take(roots[linked]))
+            .append_column("links", pa.array(links[linked]))
+        )
+
+    def _new_pairs(
+        self, units: np.ndarray, side: np.ndarray, table: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a tile that reach the threshold and share no bucket of an earlier table."""
+        earlier = None
+        for left, right in _close_pairs(units, side, self.threshold):
+            earlier = self.hashing.buckets(units).T[:table] if earlier is None else earlier
+            for buckets in earlier:
+                unseen = buckets[left] != buckets[right]
+                left, right = left[unseen], right[unseen]
+            yield left, right
+
+    def _units(self, payloads: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows, matrix in _matrices(*from_binary(payloads, self.dtype)):
+            yield rows, _unit(matrix.astype(np.float64))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    # Scaled by its largest component first, no vector overflows or vanishes when it is squared.
+    scaled = vectors / np.abs(vectors).max(axis=-1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
 
 
 def _matrices(values: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -136,82 +180,40 @@ def _matrices(values: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndar
         yield rows, values[starts[rows, None] + np.arange(length)]
 
 
-def _normalise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's unit vector as ``payload`` and its digest as ``point``; NULL if it has none."""
+def _usable_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's vector as ``payload`` and its digest as ``point``; NULL if it cannot link."""
     for batch in batches:
         vectors = batch["embedding"]
         values = vectors.flatten().to_numpy(zero_copy_only=False)
         identified = np.asarray(batch["vec_id"].is_valid())
-        units: list[bytes | None] = [None] * len(batch)
+        payloads: list[bytes | None] = [None] * len(batch)
         for rows, matrix in _matrices(values, vectors.value_lengths().fill_null(0).to_numpy()):
-            peaks = np.abs(matrix).max(axis=1)
-            usable = np.isfinite(peaks) & (peaks > 0) & identified[rows]
-            scaled = matrix[usable] / peaks[usable, None]
-            for row, unit in zip(rows[usable], scaled / np.linalg.norm(scaled, axis=1)[:, None]):
-                units[row] = unit.tobytes()
-        points = [unit and hashlib.blake2b(unit, digest_size=16).digest() for unit in units]
+            usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1) & identified[rows]
+            for row, vector in zip(rows[usable], matrix[usable]):
+                payloads[row] = vector.tobytes()
+        points = [own and hashlib.blake2b(own, digest_size=16).digest() for own in payloads]
         yield pa.record_batch(
-            [batch["vec_id"], pa.array(points, pa.binary()), pa.array(units, pa.binary())],
+            [batch["vec_id"], pa.array(points, pa.binary()), pa.array(payloads, pa.binary())],
             ["vec_id", "point", "payload"],
         )
 
 
-def _all_buckets(hashing: StableHashing, payloads: pa.Array) -> np.ndarray:
-    buckets = np.empty((len(payloads), hashing.tables), np.int64)
-    for rows, units in _matrices(*from_binary(payloads, np.float64)):
-        buckets[rows] = hashing.buckets(units)
-    return buckets
-
-
-def _bucket_tiles(points: DataFrame, hashing: StableHashing, block_rows: int) -> DataFrame:
+def _bucket_tiles(located: DataFrame, block_rows: int) -> DataFrame:
     """Every point in its bucket of every table, with the large buckets cut into tiles."""
-
-    def with_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), block_rows):
-                rows = batch.slice(start, block_rows)
-                buckets = to_lists(_all_buckets(hashing, rows["payload"]))
-                yield rows.append_column("buckets", buckets)
-
-    hashed = points.mapInArrow(with_buckets, f"{points.schema.toDDL()}, buckets array<long>")
-    entries = hashed.select(*points.columns, F.posexplode("buckets").alias("table", "bucket"))
-    sized = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    large = broadcast_if_few(stage(sized.where("blocks > 1")))
-    blocks = F.coalesce("blocks", F.lit(1))
-    return entries.join(large, "bucket", "left").select(
-        tiles("bucket", block_of("point", blocks), blocks), "table", *points.columns
-    )
-
-
-def _compare(hashing: StableHashing, threshold: float, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """For the rows of some tiles that find new links: how many, and a root that they reach."""
-    values, lengths = from_binary(rows["payload"], np.float64)
-    offsets = np.append(starts_of(lengths), len(values))
-    side, table, copies = (rows[name].to_numpy() for name in ("side", "table", "copies"))
-    links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    buckets = None
-    for start, stop in runs(rows["tile"].to_numpy()):
-        if stop - start == 1:
-            continue
-        units = values[offsets[start] : offsets[stop]].reshape(stop - start, -1)
-        for left, right in _close_pairs(units, side[start:stop], threshold):
-            buckets = _all_buckets(hashing, rows["payload"]) if buckets is None else buckets
-            left, right = left + start, right + start
-            for earlier in buckets.T[: table[start]]:
-                unseen = earlier[left] != earlier[right]
-                left, right = left[unseen], right[unseen]
-                if not len(left):
-                    break
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            merge_labels(labels, left, right)
-    linked = np.flatnonzero(links)
-    return (
-        rows.select(["point", "first_id"])
-        .take(linked)
-        .append_column("root", rows["first_id"].take(labels[linked]))
-        .append_column("links", pa.array(links[linked]))
-    )
+    entries = located.select("*", F.posexplode("buckets").alias("table", "group")).drop("buckets")
+    parts = entries.groupBy("group", "label").agg((F.count("*") / block_rows).alias("size"))
+    divided = stage(layouts(parts).where("stray_blocks > 1 OR core_blocks > 1"))
+    placed = entries.join(broadcast_if_few(divided), "group", "left")
+    return placed.select(tiles("point"), *entries.drop("group").columns)
+
+
+def _ball_links(located: DataFrame) -> DataFrame:
+    """For each point in a ball: the ball's smallest id, and its links to the other points there."""
+    members = stage(located.where("label IS NOT NULL").drop("payload", "buckets"))
+    # There are fewer balls than sampled vectors.
+    balls = members.groupBy("label").agg(F.min("first_id"), F.sum("copies"))
+    joined = members.join(F.broadcast(balls.toDF("label", "root", "rows")), "label")
+    return joined.selectExpr("point", "first_id", "root", "rows - copies")
 
 
 def _close_pairs(

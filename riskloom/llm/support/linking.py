@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.support.batches import ranges
 from riskloom.llm.support.components import LINKS, connected_components, merge_labels, star_links
-from riskloom.llm.support.tiles import BOTH, block_of, map_tiles, tiles
+from riskloom.llm.support.tiles import BOTH, block_of, layouts, map_tiles, tiles
 from riskloom.runtime import broadcast_if_few, stage
 
 # Takes pairs of row numbers, sorted by the first, and returns those that are linked.
@@ -35,9 +35,9 @@ def link_groups(
     twice, independently, which connects a dense group at a cost in proportion to its size. Only
     the strays that this leaves outside its largest component then meet all other members.
     """
-    members = stage(members.toDF("group", "id", "payload").distinct())
-    weight = F.greatest(F.octet_length("payload") / _ROW_BYTES, F.lit(1))
-    sized = members.groupBy("group").agg(F.ceil(F.sum(weight) / block_rows).alias("blocks"))
+    size = F.greatest(F.octet_length("payload") / _ROW_BYTES, F.lit(1)) / block_rows
+    members = stage(members.toDF("group", "id", "payload").distinct().withColumn("size", size))
+    sized = members.groupBy("group").agg(F.ceil(F.sum("size")).alias("blocks"))
     large = broadcast_if_few(stage(sized.where("blocks > 1")))
     forest = partial(_spanning_forest, make_test)
 
@@ -58,29 +58,12 @@ def link_groups(
 def _stray_tiles(members: DataFrame, stars: DataFrame) -> DataFrame:
     """Tiles in which every stray meets every member of its group. Ids become their stars' roots."""
     labelled = members.join(broadcast_if_few(stars), F.expr("id = node"), "left").select(
-        "group", "blocks", F.coalesce("root", "id").alias("id"), "payload"
+        "group", F.coalesce("root", "id").alias("label"), "size", "payload"
     )
-    core_share = F.col("largest.count") / F.col("total")
-    layout = stage(
-        labelled.groupBy("group", "blocks", "id")
-        .count()
-        .groupBy("group", "blocks")
-        .agg(F.max(F.struct("count", "id")).alias("largest"), F.sum("count").alias("total"))
-        .where("largest.count < total")
-        .select(
-            "group",
-            F.col("largest.id").alias("core"),
-            F.ceil(F.col("blocks") * core_share).alias("core_blocks"),
-            F.ceil(F.col("blocks") * (1 - core_share)).alias("stray_blocks"),
-        )
-    )
-    strays, cores = F.col("stray_blocks"), F.col("core_blocks")
-    in_core, identity = F.expr("id = core"), F.xxhash64("id", "payload")
-    core_block = strays + block_of(identity, cores)
-    block = F.when(in_core, core_block).otherwise(block_of(identity, strays))
-    partners = F.when(in_core, strays).otherwise(strays + cores)
-    placed = labelled.join(broadcast_if_few(layout), "group").withColumn("block", block)
-    return placed.select(tiles("group", F.col("block"), partners), "id", "payload")
+    parts = labelled.groupBy("group", "label").agg(F.sum("size").alias("size"))
+    placed = labelled.join(broadcast_if_few(stage(layouts(parts))), "group")
+    identified = placed.withColumn("identity", F.xxhash64("label", "payload"))
+    return identified.select(tiles("identity"), F.col("label").alias("id"), "payload")
 
 
 def _spanning_forest(

@@ -2,7 +2,9 @@
 
 A group's rows are dealt into blocks. A tile holds one block, whose rows are compared with each
 other, or two blocks, of which one is compared with the other. Every pair of rows meets in exactly
-one tile, and no task ever holds more than two blocks of a group.
+one tile, and no task ever holds more than two blocks of a group. The exception is the group's core,
+whose rows are known to belong together: they meet only the strays, so a mass of copies with a few
+strays costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -31,15 +33,42 @@ def block_of(identity: Column | str, blocks: Column | str, deal: Column | int =
     return F.pmod(F.xxhash64(F.lit(deal), identity), blocks)
 
 
-def tiles(group: Column | str, block: Column, partners: Column) -> Column:
-    """Generates ``tile`` and ``side`` for a row whose block meets blocks 0 to ``partners - 1``."""
+def layouts(parts: DataFrame) -> DataFrame:
+    """Per ``group`` of ``parts`` (group, label, size): its core, core_blocks and stray_blocks.
+
+    Sizes are in blocks. The core is the label of the largest part; a NULL label is never the core.
+    """
+    largest = F.max(F.when(F.col("label").isNotNull(), F.struct("size", "label")))
+    core_size = F.coalesce("largest.size", F.lit(0.0))
+    return (
+        parts.groupBy("group")
+        .agg(largest.alias("largest"), F.sum("size").alias("total"))
+        .select(
+            "group",
+            F.col("largest.label").alias("core"),
+            F.ceil(core_size).alias("core_blocks"),
+            F.ceil(F.col("total") - core_size).alias("stray_blocks"),
+        )
+    )
+
+
+def tiles(identity: Column | str) -> Column:
+    """Generates ``tile`` and ``side`` for a row with group, label and its group's layout.
+
+    A row whose layout is NULL goes into one tile with its whole group.
+    """
+    strays, cores = F.coalesce("stray_blocks", F.lit(1)), F.coalesce("core_blocks", F.lit(0))
+    in_core = F.expr("label = core")
+    core_block = strays + block_of(identity, cores)
+    block = F.when(in_core, core_block).otherwise(block_of(identity, strays))
+    partners = F.when(in_core, strays).otherwise(strays + cores)
 
     def tile(other: Column) -> Column:
-        blocks = (F.least(block, other).cast("long"), F.greatest(block, other).cast("long"))
+        own = F.xxhash64("group", F.least(block, other), F.greatest(block, other))
         side = F.when(block < other, LEFT).when(block > other, RIGHT).otherwise(BOTH)
-        return F.struct(F.xxhash64(group, *blocks).alias("tile"), side.cast("byte").alias("side"))
+        return F.struct(own.alias("tile"), side.cast("byte").alias("side"))
 
-    return F.inline(F.transform(F.sequence(F.lit(0), partners - 1), tile))
+    return F.inline(F.transform(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)), tile))
 
 
 def map_tiles(

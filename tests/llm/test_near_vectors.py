@@ -1,6 +1,7 @@
 """Hashed embedding search finds the links that comparing all pairs finds."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from riskloom.llm import queries
 from riskloom.llm.near_vectors import StableHashing, find_near_vectors
 from riskloom.runtime import small_table
 from tests.llm.corpus import components, with_clashing_columns
-from tests.support import rows
+from tests.support import rows, shuffled_rows
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -18,7 +19,6 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-@pytest.mark.parametrize("block_rows", [2048, 20])
 def test_counts_and_components_match_brute_force(spark, block_rows):
     random = np.random.default_rng(0)
     centres = unit(random.normal(size=(60, 32)))
@@ -45,6 +45,16 @@ def test_pairs_at_the_threshold_meet_at_every_size_and_unrelated_ones_seldom(vec
     assert (hashing.buckets(first) == hashing.buckets(other)).mean() < min(0.01, 2000 / vectors)
 
 
+def test_a_mass_of_near_copies_costs_in_proportion_to_its_size(spark):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=16) + random.normal(0, 0.01, (3000, 16))
+    table, found = small_table(spark, enumerate(vectors.tolist()), SCHEMA), []
+    search = partial(find_near_vectors, table, block_rows=20)
+    moved = shuffled_rows(spark, lambda: found.extend(rows(search())))
+    assert found == [(own, 2999, 0, own == 0) for own in range(3000)]
+    assert moved < 3000 * StableHashing.sized(3000, 0.9, 1e-3).tables
+
+
 def test_odd_rows_have_their_stated_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     given = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-320, 0.0]), (22, [1.0, 0.1])]
