@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StructType
 
 from riskloom.llm.support.batches import ranges, text_slices, to_binary
 from riskloom.llm.tokens import TextEncoder
+from riskloom.runtime import shuffle_partitions
 
 WINDOW = 2_048
 DOCUMENTS_PER_SHARD = 4_096
@@ -71,9 +72,10 @@ def pack_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFra
     schema = StructType([*pieces.schema]).add("sequence_id", LongType()).add("offset", LongType())
     # Until a piece is placed, its sequence_id holds its shard.
     shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards))
+    tasks = min(shards, shuffle_partitions(pieces.sparkSession))
     return (
         pieces.withColumn("sequence_id", shard)
-        .repartition("sequence_id")
+        .repartitionById(tasks, (F.col("sequence_id") % tasks).cast("int"))
         .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
         .mapInArrow(partial(_place, window), schema)
     )
