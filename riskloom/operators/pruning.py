@@ -10,6 +10,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 from riskloom.operators.features import FEATURES, FeatureTable, Slots
@@ -43,9 +44,10 @@ class Pruner:
     @classmethod
     def fit_features(cls, train: FeatureTable, threshold: float = MISSING_THRESHOLD) -> Pruner:
         """Measure every slot of ``train``. The features of a run are all missing together."""
-        counts = ", ".join(f"count(get({FEATURES}, {slot}))" for slot in range(len(train.names)))
-        rows, present = train.frame.selectExpr("count(1)", f"array({counts})").first()
-        return cls(train.names, [(rows - n) / rows if rows else None for n in present], threshold)
+        slots = train.frame.select(F.posexplode_outer(FEATURES).alias("slot", "value"))
+        missing = F.avg(F.col("value").isNull().cast("int"))
+        shares = dict(slots.groupBy("slot").agg(missing).collect())
+        return cls(train.names, [shares.get(slot) for slot in range(len(train.names))], threshold)
 
     @property
     def kept(self) -> list[int]:

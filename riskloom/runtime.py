@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.functions.columns import column
 from riskloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -63,17 +62,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
+def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder, and read that.
 
     Unlike a checkpoint, the table has a known size and row count, and a reader pays only for the
-    columns and the ``partition_by`` values that it takes. It does not keep the order of the rows.
+    columns that it takes. It does not keep the order of the rows.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "stage")
-    frame.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
-    staged = spark.read.schema(frame.schema).parquet(path)
-    return staged.select(*map(column, frame.columns)) if partition_by else staged
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def broadcast_if_few(staged: DataFrame) -> DataFrame:
