@@ -64,6 +64,15 @@ def physical_plan(frame: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of rows that all jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The compressed size of what all jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -74,7 +83,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(engine.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+    return [engine.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager
