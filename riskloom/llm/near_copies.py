@@ -4,7 +4,7 @@
 2. Texts that share a band's bucket are candidates. Their signatures are compared batch by batch,
    and a pair is pruned as soon as its posterior chance of reaching the threshold is negligible.
    The surviving pairs connect the texts into neighbourhoods. No text has been moved so far.
-3. Only the texts in a neighbourhood are shuffled. Its surviving pairs are verified on their full
+3. One join fetches the texts of the neighbourhoods. Their surviving pairs are verified on the full
    sets, and the confirmed links give the components.
 
 Pairs exist only inside a task. It skips those that are already connected and puts out a spanning
@@ -65,7 +65,9 @@ def find_near_copies(
     copies = _equal_sets(linkable)
     originals = linkable.join(broadcast_if_few(copies), ["doc_id", "fingerprint"], "anti")
 
-    survivors = link_groups(_buckets(originals), partial(_signature_test, scheme), block_rows)
+    banded = linkable.join(broadcast_if_few(_bucket_members(originals)), "doc_id")
+    candidates = banded.select("bucket", "doc_id", "signature")
+    survivors = link_groups(candidates, partial(_signature_test, scheme), block_rows)
     neighbours = _neighbourhoods(connected_components(survivors), texts)
     verified = link_groups(neighbours, partial(_exact_test, scheme), block_rows)
     components = connected_components(verified.union(copies.select("doc_id", "original")))
@@ -132,12 +134,13 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     return stage(copies.where("doc_id > original").select("doc_id", "fingerprint", "original"))
 
 
-def _buckets(sketches: DataFrame) -> DataFrame:
-    """The signatures in every bucket that has several members, as groups to link.
+def _bucket_members(sketches: DataFrame) -> DataFrame:
+    """The ids in every bucket that has several members.
 
-    Near copies meet in many bands, so buckets with the same members are taken once.
+    Near copies meet in many bands, so buckets with the same members are taken once. Signatures
+    stay behind: copied into every band, they would outweigh the texts.
     """
-    entries = sketches.select("doc_id", "signature", F.explode("buckets").alias("bucket"))
+    entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     checksum = F.sum(F.shiftright(F.xxhash64("doc_id"), 32))
     buckets = stage(
         entries.groupBy("bucket")
@@ -146,7 +149,7 @@ def _buckets(sketches: DataFrame) -> DataFrame:
         .groupBy("size", "first", "checksum")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return entries.join(broadcast_if_few(buckets), "bucket").select("bucket", "doc_id", "signature")
+    return stage(entries.join(broadcast_if_few(buckets), "bucket", "semi"))
 
 
 def _neighbourhoods(stars: DataFrame, texts: DataFrame) -> DataFrame:
