@@ -89,7 +89,8 @@ def with_spans(documents: DataFrame, spans: DataFrame, name: str) -> DataFrame:
     if (lists.agg(F.sum(F.size(name))).first()[0] or 0) <= BROADCAST_ROWS:
         lists = F.broadcast(lists)
     return (
-        documents.join(lists, row_key("text") == F.col(key), "left")
+        documents.withColumn(key, row_key("text"))
+        .join(lists, key, "left")
         .withColumn(name, F.coalesce(name, F.array().cast(_SPANS)))
         .drop(key)
     )
