@@ -28,7 +28,11 @@ def content_hash(*content: Column | str) -> Column:
 
 
 def row_key(*content: Column | str) -> Column:
-    """A join key that is never NULL and tells rows with one ``doc_id`` apart by their content."""
+    """A join key that is never NULL and tells rows with one ``doc_id`` apart by their content.
+
+    Make it a column before joining. Inside a join condition it drags the content through the
+    shuffle, and the sort hashes that content again in every comparison.
+    """
     return F.struct(F.col("doc_id").alias("id"), content_hash(*content).alias("content"))
 
 
@@ -49,4 +53,5 @@ def with_computed(frame: DataFrame, **values: Column) -> DataFrame:
 def without_rows(frame: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not in ``unwanted``, a table of one fixed-width column."""
     name = free_name(frame, "unwanted")
-    return frame.join(broadcast_if_few(stage(unwanted.toDF(name))), key == F.col(name), "anti")
+    listed = broadcast_if_few(stage(unwanted.toDF(name)))
+    return frame.withColumn(name, key).join(listed, name, "anti").drop(name)
