@@ -7,6 +7,7 @@ a feature that is constant in most rows from making the estimate singular.
 
 All strata advance together, and their estimates stay in a table. A step is one pass that sums the
 rows by stratum and distance bin, so the largest stratum is reduced in every task before it moves.
+Where the estimates are too many to broadcast, salts spread its rows over many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.support.rows import with_computed
+from riskloom.llm.support.salting import ROWS_PER_SALT, Salting
 from riskloom.runtime import stage
 
 _BINS_PER_DOUBLING = 8
@@ -26,21 +28,25 @@ _REWEIGHTING_QUANTILE = 0.975
 _TOLERANCE = 0.01
 
 
-def fit_mcd(points: DataFrame, dimensions: int, support: float = 0.75) -> DataFrame:
+def fit_mcd(
+    points: DataFrame, dimensions: int, support: float = 0.75, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """Per stratum of ``points`` (stratum, vector): its robust ``centre`` and ``precision`` matrix.
 
     ``support`` is the share of a stratum's rows that the estimate rests on; the others may be
     arbitrarily bad. Rows in the distance bin at the edge of that share count with equal fractions.
     """
+    salting = Salting.fit(points, "stratum", rows_per_salt)
     estimates = stage(_start(points, dimensions))
     while not (moving := estimates.where("moving")).isEmpty():
-        stepped = _estimate(_nearest_sums(points, moving, dimensions, support), dimensions, support)
+        nearest = _nearest_sums(salting.join(points, moving), dimensions, support)
+        stepped = _estimate(nearest, dimensions, support)
         compared = stepped.join(moving.selectExpr("stratum", "log_det AS earlier"), "stratum")
         advanced = compared.withColumn("moving", F.expr("earlier - log_det") > _TOLERANCE)
         estimates = stage(advanced.drop("earlier").unionByName(estimates.where("NOT moving")))
 
     cutoff = chi_square_quantile(_REWEIGHTING_QUANTILE, dimensions)
-    inliers = points.join(estimates, "stratum").where(squared_distance(dimensions) <= cutoff)
+    inliers = salting.join(points, estimates).where(squared_distance(dimensions) <= cutoff)
     sums = _sums(inliers, dimensions, "stratum")
     return stage(_estimate(sums, dimensions, _REWEIGHTING_QUANTILE).drop("log_det"))
 
@@ -107,14 +113,11 @@ def _sums(points: DataFrame, dimensions: int, *keys: str) -> DataFrame:
     return with_computed(points, **features).groupBy(*keys).agg(*sums)
 
 
-def _nearest_sums(
-    points: DataFrame, estimates: DataFrame, dimensions: int, support: float
-) -> DataFrame:
+def _nearest_sums(estimated: DataFrame, dimensions: int, support: float) -> DataFrame:
     """The sums over the ``support`` share of each stratum that lies nearest to its estimate."""
     distance = F.greatest(squared_distance(dimensions), F.lit(2.0**-8))
     own_bin = F.floor(F.log2(distance) * _BINS_PER_DOUBLING)
-    binned = points.join(estimates, "stratum").withColumn("bin", own_bin)
-    bins = _sums(binned, dimensions, "stratum", "bin")
+    bins = _sums(estimated.withColumn("bin", own_bin), dimensions, "stratum", "bin")
     stratum = Window.partitionBy("stratum")
     surplus = F.sum("size").over(stratum.orderBy("bin")) - support * F.sum("size").over(stratum)
     taken = F.least(F.greatest(1 - surplus / F.col("size"), F.lit(0.0)), F.lit(1.0))

@@ -3,15 +3,23 @@
 import pytest
 
 from riskloom import runtime
+from riskloom.llm import spans
 from riskloom.llm.support.tiles import BLOCK_ROWS
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Every join that checks the size of its smaller side finds it too large."""
+    for module in (runtime, spans):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", -1)
+    with runtime.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(params=["as small data", "as large data"])
-def block_rows(request, spark, monkeypatch):
+def block_rows(request):
     """Runs a test as it is, and again with tiny blocks and without broadcasts."""
     if request.param == "as small data":
-        yield BLOCK_ROWS
-        return
-    monkeypatch.setattr(runtime, "BROADCAST_ROWS", -1)
-    with runtime.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield 16
+        return BLOCK_ROWS
+    request.getfixturevalue("no_broadcasts")
+    return 16

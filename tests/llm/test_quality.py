@@ -41,7 +41,7 @@ def test_chi_square_quantiles():
     assert chi_square_quantile(0.975, 8) == pytest.approx(17.534546)
 
 
-def test_each_stratum_is_estimated_as_if_its_outliers_were_absent(spark):
+def test_each_stratum_is_estimated_as_if_its_outliers_were_absent(spark, block_rows):
     chance = np.random.default_rng(0)
     covariance = 400 * np.array([[1, 0.8, 0], [0.8, 1, 0.2], [0, 0.2, 1]])
     centres = {1: np.array([0, 0, 0]), 2: np.array([500, -300, 100])}
@@ -52,7 +52,7 @@ def test_each_stratum_is_estimated_as_if_its_outliers_were_absent(spark):
         given += [(stratum, row < 800, vector) for row, vector in enumerate(vectors.tolist())]
     given += [(3, False, [7.0, 7.0, 7.0])] * 5
     points = small_table(spark, given, "stratum long, planted boolean, vector array<double>")
-    estimates = fit_mcd(points.drop("planted"), 3)
+    estimates = fit_mcd(points.drop("planted"), 3, rows_per_salt=10 * block_rows)
     found = {row.stratum: row for row in estimates.collect()}
     for stratum, centre in centres.items():
         np.testing.assert_allclose(found[stratum].centre, centre, atol=2)
