@@ -26,7 +26,7 @@ from riskloom.plans.bureau_rollup import roll_up_loans
 from riskloom.plans.integrity import require_row_ids
 from riskloom.plans.payments import payment_summary, roll_up_payments
 from riskloom.plans.previous import roll_up_previous
-from riskloom.runtime import checkpoint, run_together
+from riskloom.runtime import run_together, stage_by
 from riskloom.tables import (
     APPLICANT,
     BUREAU,
@@ -186,7 +186,7 @@ def build_matrix(tables: Tables, missing_threshold: float = MISSING_THRESHOLD) -
     )
     joined, blocks = join_features(applications, tables, encoders)
     # Pruning must see the joined rows before anything else can; the histories are read only once.
-    joined = joined.with_frame(checkpoint(joined.frame))
+    joined = joined.with_frame(stage_by(joined.frame, SPLIT))
     train = joined.with_frame(joined.frame.where(F.col(SPLIT) == "train"))
     pruner = Pruner.fit_features(train, missing_threshold)
     layout = Layout(dict(tables[TRAIN].drop(TARGET).dtypes), encoders, blocks, pruner)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.functions.columns import column
 from riskloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -74,6 +75,14 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_by(frame: DataFrame, part: str) -> DataFrame:
+    """Like ``stage``, with a folder per value of ``part``; a filter on it skips the others."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "stage")
+    frame.write.parquet(path, partitionBy=part)
+    return spark.read.schema(frame.schema).parquet(path).select(*map(column, frame.columns))
+
+
 def broadcast_if_few(staged: DataFrame) -> DataFrame:
     """Mark a stored table of fixed-width rows for broadcast if a count shows that it is small.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.aggregate import SUM, roll_up_with_distinct
 from riskloom.operators.groups import Groups, find_hot_keys
-from riskloom.operators.ordering import number_rows, with_preceding
+from riskloom.operators.ordering import number_by, number_rows, with_preceding
 from riskloom.operators.ranking import area_under_roc
 from riskloom.runtime import small_table
 from tests.support import rows
@@ -106,6 +106,13 @@ def test_rows_are_numbered_without_gaps_and_stay_in_order(spark, size):
     )
 
 
+@pytest.mark.parametrize("size", [0, 1, 3000])
+def test_stored_rows_are_numbered_across_ties_and_nulls(spark, size):
+    table = spark.range(size).selectExpr("nullif(id * 37 % 101, 5) AS day", "string(id % 7) AS tag")
+    numbered = [tuple(row) for row in number_by(table, ["day", "tag"]).collect()]
+    assert numbered == [(*row, place) for place, row in enumerate(rows(table))]
+
+
 def test_area_under_roc_equals_counting_all_pairs(spark):
     chance = random.Random(3)
     scored = [("ties", float(chance.randrange(30)), chance.random() < 0.3) for _ in range(400)]

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from riskloom.jobs.export import export_features
 from riskloom.operators.groups import Groups
 from riskloom.plans import bureau_loans
 from riskloom.plans.applications import stack_applications
@@ -40,6 +41,15 @@ def test_the_matrix_shuffles_each_table_once_by_applicant(spark, tiny_dir):
     assert "received_at" not in plan
 
 
+def test_the_export_stores_no_lines_and_reads_each_split_alone(spark, tiny_dir, tmp_path):
+    lines = export_features(spark, tiny_dir, str(tmp_path))
+    plan = physical_plan(lines)
+    assert "ExistingRDD" not in plan
+    assert re.findall(r"PartitionFilters: \[[^\]]* = (\w+)\)\]", plan) == ["train", "test"]
+    positions = physical_plan(lines.select("row_pos", "sk_id_curr"))
+    assert not any("array" in schema for schema in re.findall("ReadSchema: .*", positions))
+
+
 def test_all_loan_features_of_ordinary_applicants_share_one_shuffle(spark, tiny_dir):
     loans = bureau_loans.clean_loans(load_table(spark, tiny_dir, "bureau"))
     grouped = bureau_loans.with_owner_statistics(Groups.of(loans, "sk_id_curr", hot_keys=[]))
