@@ -1,6 +1,6 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
-A token is a word, hashed into one of a few million slots. All words of the corpus are counted.
+A token is a word, known by its 64-bit hash. Every word of the corpus has its own count in a table.
 The most frequent get a unit of the network each, and the others share a unit with words of the
 same ending. A token's probability is that of its unit given the words on both sides, times its
 share of the unit's count. A document's score is the sum of the logarithms over all its tokens.
@@ -32,10 +32,16 @@ from riskloom.llm.support.batches import (
 )
 from riskloom.llm.support.words import Words, hash_strings, mix, split_words
 from riskloom.llm.window_network import WindowNetwork
-from riskloom.runtime import stage
+from riskloom.runtime import broadcast_if_few, stage
 
 _ENDING_BYTES = 3
 _SCORED_AT_ONCE = 1 << 13
+_COUNTED_AT_ONCE = 1 << 20
+# Spark adds logarithms as whole multiples of this, so that their order cannot change a sum.
+_LOG_STEP = 2.0**-26
+_PARTLY_SCORED = (
+    "doc_id long, n_tokens long, log_likelihood double, rare array<struct<word:long,repeats:long>>"
+)
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,9 @@ class Training:
     """How the model is fitted.
 
     An epoch goes through all texts, masks ``mask_rate`` of their tokens, and averages the copies
-    ``merges`` times. ``slot_bits`` sets the number of hashed word slots, and so the model's size.
+    ``merges`` times. The language is taken to have ``unseen_words`` more unseen words than seen
+    ones. Tasks hold the counts of the words that make up more than one in ``held_words`` tokens,
+    and all other counts are joined; that moves work and changes no score.
     """
 
     epochs: int = 1
@@ -52,47 +60,81 @@ class Training:
     shard_tokens: int = 4_000_000
     batch_tokens: int = 2_048
     learning_rate: float = 0.1
-    slot_bits: int = 22
+    unseen_words: int = 1 << 22
+    held_words: int = 1 << 22
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """What a task knows of the words. ``leaders`` and ``held`` are sorted word hashes."""
+
+    leaders: np.ndarray
+    leader_units: np.ndarray
+    held: np.ndarray
+    held_uses: np.ndarray
+    unit_counts: np.ndarray
+    endings: int
+    unseen_uses: float
+
+    @property
+    def first_ending(self) -> int:
+        """The first of the units that are shared by ending."""
+        return len(self.unit_counts) - self.endings
+
+    def units(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """The unit of each distinct word."""
+        units = (self.first_ending + _endings(words, self.endings)).astype(np.uint16)
+        leading, places = _look_up(self.leaders, hashes)
+        units[leading] = self.leader_units[places]
+        return units
+
+    def log_shares(self, hashes: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's log-share of its unit, and whether it is rare and so far taken as unseen."""
+        held, places = _look_up(self.held, hashes)
+        uses, sharing = np.full(len(hashes), self.unseen_uses), units >= self.first_ending
+        uses[held] = self.held_uses[places]
+        return np.where(sharing, np.log(uses / self.unit_counts[units]), 0), sharing & ~held
+
+
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network, and for each word slot its unit and its log-share of that unit."""
+    """A trained network, its vocabulary, and the stored ``counts`` (word, uses) of all words."""
 
     network: WindowNetwork
     parameters: np.ndarray
-    slot_units: np.ndarray
-    slot_log_shares: np.ndarray
+    vocabulary: Vocabulary
+    counts: DataFrame
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Score each row of ``documents`` (doc_id, text) on its whole text, without a shuffle.
+        """Score each row of ``documents`` (doc_id, text) on its whole text. No text is shuffled.
 
         Returns doc_id, n_tokens, log_likelihood (natural, summed) and pseudo_perplexity. A NULL,
         empty or blank text has no tokens, log-likelihood 0 and no perplexity. A word that training
         never saw has a small positive probability. Equal texts tie, and repeated rows and rows
         without doc_id are scored like any other.
         """
-        scored = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            self._score, "doc_id long, n_tokens long, log_likelihood double"
+        score_texts = partial(_score, self.network, self.parameters, self.vocabulary)
+        partly = stage(
+            documents.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(score_texts, _PARTLY_SCORED)
+            .withColumn("row", F.monotonically_increasing_id())
+        )
+        # A rare word that is in the table gains the ratio of its count to that of an unseen one.
+        gain = F.rint(F.log(F.col("uses") / self.vocabulary.unseen_uses) / _LOG_STEP).cast("long")
+        gains = stage(
+            partly.select("row", F.inline("rare"))
+            .join(self.counts, "word")
+            .groupBy("row")
+            .agg((F.sum(F.col("repeats") * gain) * _LOG_STEP).alias("gain"))
+        )
+        total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+        scored = partly.join(broadcast_if_few(gains), "row", "left").select(
+            "doc_id", "n_tokens", total.alias("log_likelihood")
         )
         per_token = F.try_divide("log_likelihood", "n_tokens")
         return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
-    def _score(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = split_words(batch["text"])
-            slots = _slots(words, len(self.slot_units))[words.codes]
-            stream, places = self.network.padded(self.slot_units[slots], words.counts)
-            logs = self.slot_log_shares[slots].astype(np.float64)
-            for start in range(0, len(places), _SCORED_AT_ONCE):
-                some = slice(start, start + _SCORED_AT_ONCE)
-                logs[some] += self.network.log_probabilities(self.parameters, stream, places[some])
-            yield pa.record_batch(
-                [batch["doc_id"], words.counts, segment_sums(logs, words.counts)],
-                ["doc_id", "n_tokens", "log_likelihood"],
-            )
-
 
 def fit_masked_model(
     documents: DataFrame, network: WindowNetwork = WindowNetwork(), training: Training = Training()
@@ -103,17 +145,22 @@ def fit_masked_model(
     table gives a model to which all words are equally likely.
     """
     texts = documents.select("text")
-    slot_units, slot_counts = _count_slots(texts, 1 << training.slot_bits, network.units)
-    unit_counts = np.bincount(slot_units, slot_counts, network.units)
+    endings = network.units // 4
+    counts = stage(
+        texts.mapInArrow(partial(_count, endings), "word long, ending int, uses long")
+        .groupBy("word", "ending")
+        .agg(F.sum("uses").alias("uses"))
+    )
+    vocabulary = _vocabulary(counts, network.units - endings, endings, training)
     encoded = stage(
-        texts.mapInArrow(partial(_encode, slot_units), "units binary, n_tokens long")
+        texts.mapInArrow(partial(_encode, vocabulary), "units binary, n_tokens long")
         .distinct()
         .withColumn("hash", F.xxhash64("units"))
     )
     tokens = encoded.agg(F.sum("n_tokens")).first()[0] or 0
     shards = math.ceil(tokens / training.merges / training.shard_tokens)
 
-    parameters = network.initial_parameters(unit_counts, training.seed)
+    parameters = network.initial_parameters(vocabulary.unit_counts, training.seed)
     for number in range(training.epochs * training.merges if tokens else 0):
         shard = F.pmod(F.xxhash64("hash", F.lit(number)), F.lit(shards)).cast("int")
         copies = (
@@ -124,61 +171,124 @@ def fit_masked_model(
         )
         if len(sums := sum_vectors(copies)):
             parameters = (sums[:-1] / sums[-1]).astype(np.float32)
-    log_shares = np.log(slot_counts / unit_counts[slot_units]).astype(np.float32)
-    return MaskedModel(network, parameters, slot_units, log_shares)
+    return MaskedModel(network, parameters, vocabulary, counts.select("word", "uses"))
 
 
-def _slots(words: Words, slots: int) -> np.ndarray:
-    """The slot of each distinct word."""
-    return (hash_strings(words.distinct) % slots).astype(np.int64)
+def _hashes(words: Words) -> np.ndarray:
+    """The hash of each distinct word, as Spark's long."""
+    return hash_strings(words.distinct).view(np.int64)
 
 
-def _count_slots(texts: DataFrame, slots: int, units: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each slot's unit and count. What is collected is bounded by the number of slots.
+def _endings(words: Words, endings: int) -> np.ndarray:
+    """The class of each distinct word's last bytes."""
+    data, sizes = from_binary(words.distinct, np.uint8)
+    stops, hashes = np.cumsum(sizes), np.zeros(len(sizes), np.uint64)
+    for back in range(1, _ENDING_BYTES + 1):
+        hashes[sizes >= back] = mix(hashes[sizes >= back], data[stops[sizes >= back] - back])
+    return (hashes % endings).astype(np.int32)
 
-    A quarter of the units are for endings. The last unit holds the empty slots, which by the
-    Good-Turing rule share the count of the words seen once.
+
+def _look_up(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are among the sorted ``known`` ones, and where those lie."""
+    order, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
+    places[order] = np.searchsorted(known, hashes[order])
+    found = places < len(known)
+    found[found] = known[places[found]] == hashes[found]
+    return found, places[found]
+
+
+def _vocabulary(counts: DataFrame, frequent: int, endings: int, training: Training) -> Vocabulary:
+    """Collect the ``frequent`` leading words, the held words and a few totals for each ending.
+
+    By the Good-Turing rule, each ending keeps the count of its words seen once for unseen words.
     """
-    endings = units // 4
-    frequent = units - endings - 1
-    counted = (
-        texts.mapInArrow(partial(_count, slots, endings), "slot int, uses long, ending int")
-        .groupBy("slot")
-        .agg(F.sum("uses"), F.min("ending"))
-        .toArrow()
+
+    def columns(frame: DataFrame) -> np.ndarray:
+        return np.array(frame.collect(), np.int64).reshape(-1, len(frame.columns)).T
+
+    leading = counts.select("word", "ending", "uses").orderBy(F.desc("uses"), "word")
+    leaders, leader_endings, leader_uses = columns(leading.limit(frequent))
+    ending, uses, words, once = columns(
+        counts.groupBy("ending").agg(F.sum("uses"), F.count("*"), F.count_if(F.col("uses") == 1))
     )
-    slot, uses, ending = (values.to_numpy() for values in counted.columns)
-    slot_units = np.full(slots, units - 1, np.uint16)
-    slot_units[slot] = frequent + ending
-    leaders = slot[np.lexsort((slot, -uses))[:frequent]]
-    slot_units[leaders] = np.arange(len(leaders))
-    slot_counts = np.full(slots, (np.count_nonzero(uses == 1) + 1) / max(slots - len(slot), 1))
-    slot_counts[slot] = uses
-    return slot_units, slot_counts
-
-
-def _count(slots: int, endings: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    uses, ending = np.zeros(slots, np.int64), np.full(slots, endings, np.int32)
+    unit_counts = np.append(np.zeros(frequent), np.full(endings, 1 / endings))
+    unit_counts[: len(leaders)] = leader_uses
+    unit_counts[frequent + ending] += uses + once
+    unit_counts[frequent:] -= np.bincount(leader_endings, leader_uses, endings)
+    unseen_uses = float((once.sum() + 1) / (words.sum() + training.unseen_words))
+
+    common = counts.where(F.col("uses") > int(uses.sum()) // training.held_words)
+    held = common.select("word", "uses").toArrow().sort_by("word")
+    order = np.argsort(leaders)
+    held_words, held_uses = (values.to_numpy() for values in held.columns)
+    return Vocabulary(
+        leaders[order], order, held_words, held_uses, unit_counts, endings, unseen_uses
+    )
+
+
+def _count(endings: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts, added up and passed on whenever enough have gathered."""
+
+    def added(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(parts).group_by(["word", "ending"], use_threads=False)
+        sums = groups.aggregate([("uses", "sum")]).rename_columns({"uses_sum": "uses"})
+        return sums.select(["word", "ending", "uses"]).to_batches()
+
+    gathered = []
     for batch in text_slices(batches):
         words = split_words(batch["text"])
-        own = _slots(words, slots)
-        np.add.at(uses, own, np.bincount(words.codes, minlength=len(own)))
-        data, sizes = from_binary(words.distinct, np.uint8)
-        stops, hashes = np.cumsum(sizes), np.zeros(len(sizes), np.uint64)
-        for back in range(1, _ENDING_BYTES + 1):
-            hashes[sizes >= back] = mix(hashes[sizes >= back], data[stops[sizes >= back] - back])
-        np.minimum.at(ending, own[sizes > 0], (hashes[sizes > 0] % endings).astype(np.int32))
-    seen = np.flatnonzero(uses).astype(np.int32)
-    yield pa.record_batch({"slot": seen, "uses": uses[seen], "ending": ending[seen]})
-
-
-def _encode(slot_units: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.bincount(words.codes, minlength=len(words.distinct))
+        own = {"word": _hashes(words), "ending": _endings(words, endings), "uses": uses}
+        gathered.append(pa.record_batch(own).filter(uses > 0))
+        if sum(map(len, gathered)) >= _COUNTED_AT_ONCE:
+            yield from added(gathered)
+            gathered = []
+    if gathered:
+        yield from added(gathered)
+
+
+def _encode(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = split_words(batch["text"])
-        units = slot_units[_slots(words, len(slot_units))][words.codes]
+        units = vocabulary.units(words, _hashes(words))[words.codes]
         yield pa.record_batch({"units": to_binary(units, words.counts), "n_tokens": words.counts})
 
 
+def _score(
+    network: WindowNetwork,
+    parameters: np.ndarray,
+    vocabulary: Vocabulary,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Score each text as if its rare words were unseen, and list those words."""
+    for batch in text_slices(batches):
+        words = split_words(batch["text"])
+        hashes = _hashes(words)
+        units = vocabulary.units(words, hashes)
+        log_shares, rare = vocabulary.log_shares(hashes, units)
+        stream, places = network.padded(units[words.codes], words.counts)
+        logs = log_shares[words.codes]
+        for start in range(0, len(places), _SCORED_AT_ONCE):
+            some = slice(start, start + _SCORED_AT_ONCE)
+            logs[some] += network.log_probabilities(parameters, stream, places[some])
+        listed = _word_lists(words, hashes, rare)
+        yield pa.record_batch(
+            [batch["doc_id"], words.counts, segment_sums(logs, words.counts), listed],
+            ["doc_id", "n_tokens", "log_likelihood", "rare"],
+        )
+
+
+def _word_lists(words: Words, hashes: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """For each text, which of the ``chosen`` distinct words it uses and how often."""
+    tokens = chosen[words.codes]
+    pairs = words.owners()[tokens] * len(hashes) + words.codes[tokens]
+    pairs, repeats = np.unique(pairs, return_counts=True)
+    owners, codes = np.divmod(pairs, len(hashes))
+    offsets = np.searchsorted(owners, np.arange(len(words.counts) + 1)).astype(np.int32)
+    items = pa.StructArray.from_arrays([hashes[codes], repeats], ["word", "repeats"])
+    return pa.ListArray.from_arrays(offsets, items)
+
+
 def _train_copy(
     network: WindowNetwork,
     training: Training,

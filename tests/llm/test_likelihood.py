@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,11 +10,11 @@ import pytest
 from riskloom.llm import queries
 from riskloom.llm.likelihood import Training, fit_masked_model
 from riskloom.llm.window_network import WindowNetwork
-from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.support import rows
 
 SMALL = WindowNetwork(hidden=16, groups=8)
-BRIEF = Training(merges=1, slot_bits=14)
+BRIEF = Training(merges=1, unseen_words=2**14)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def test_held_out_text_in_order_beats_the_same_words_shuffled(spark):
         return [f"w{number}" for number in np.cumsum(steps) % 40]
 
     table = documents(spark, [(seed, " ".join(counting(seed))) for seed in range(400)])
-    training = Training(shard_tokens=10_000, batch_tokens=64, mask_rate=0.5, slot_bits=14)
+    training = Training(shard_tokens=10_000, batch_tokens=64, mask_rate=0.5, unseen_words=2**14)
     model = fit_masked_model(table, SMALL, training)
     unseen = counting(1000)
     texts = [unseen, random.Random(0).sample(unseen, 200), [f"new{n}" for n in range(200)]]
@@ -78,6 +79,30 @@ def test_odd_rows_have_their_stated_results(spark):
     assert untaught.score(table.where("doc_id = 905")).first()[-1] == pytest.approx(2**14)
 
 
+def test_every_word_is_scored_with_its_own_count(spark):
+    uses = 1 + np.arange(30_000) % 3
+    words = [f"w{number}ing" for number in range(len(uses) + 5_000)]
+    table = documents(spark, enumerate(f"{word} " * n for word, n in zip(words, uses)))
+    model = fit_masked_model(table, SMALL, Training(epochs=0))
+    scores = model.score(documents(spark, enumerate(words))).orderBy("doc_id").toPandas()
+    seen, unseen = np.split(np.exp(scores.log_likelihood.to_numpy()), [len(uses)])
+    np.testing.assert_allclose(seen, uses / (uses.sum() + np.sum(uses == 1) + 1), rtol=1e-4)
+    np.testing.assert_allclose(unseen, unseen[0], rtol=1e-4)
+    assert 0 < unseen[0] < seen.min()
+
+
+def test_joined_counts_give_the_same_scores_as_held_ones(spark, no_broadcasts):
+    table = documents(spark, [*ODD_ROWS, (907, prose(1)), (None, prose(2))])
+    scored = table.union(documents(spark, [(1, f"{prose(3)} never never seen")]))
+    models = [fit_masked_model(table, SMALL, replace(BRIEF, held_words=n)) for n in (1, 10**9)]
+    assert [len(model.vocabulary.held) for model in models] == [0, models[1].counts.count()]
+    joined, held = (
+        model.score(scored).orderBy("doc_id", "log_likelihood").toPandas() for model in models
+    )
+    assert len(joined) == scored.count()
+    np.testing.assert_allclose(joined, held, rtol=1e-6)
+
+
 def test_a_model_of_good_documents_finds_unseen_junk_unlikely(spark, regular_dir):
     texts, labels = queries.load(spark, regular_dir), queries.load(spark, regular_dir, "labels")
     good = labels.where("quality = 1")
