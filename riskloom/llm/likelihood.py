@@ -5,8 +5,8 @@ The most frequent get a unit of the network each, and the others share a unit wi
 same ending. A token's probability is that of its unit given the words on both sides, times its
 share of the unit's count. A document's score is the sum of the logarithms over all its tokens.
 
-The network learns from every distinct text. Tasks train copies of it on shards of equal size, and
-Spark averages the copies several times per epoch.
+The network learns from every token of every distinct text. Tasks train copies of it on shards of
+equal size, and Spark averages the copies several times per epoch.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ _PARTLY_SCORED = (
 class Training:
     """How the model is fitted.
 
-    An epoch goes through all texts, masks ``mask_rate`` of their tokens, and averages the copies
+    An epoch goes through all texts, masks each of their tokens in turn, and averages the copies
     ``merges`` times. The language is taken to have ``unseen_words`` more unseen words than seen
     ones. Tasks hold the counts of the words that make up more than one in ``held_words`` tokens,
     and all other counts are joined; that moves work and changes no score.
@@ -56,7 +56,6 @@ class Training:
 
     epochs: int = 1
     merges: int = 3
-    mask_rate: float = 0.15
     shard_tokens: int = 4_000_000
     batch_tokens: int = 2_048
     learning_rate: float = 0.1
@@ -302,11 +301,14 @@ def _train_copy(
     shard = pa.concat_batches(held)
     stream, places = network.padded(*from_binary(shard["units"], np.uint16))
     random = np.random.default_rng([training.seed, number, abs(shard["hash"][0].as_py())])
-    masked = random.permutation(places[random.random(len(places), np.float32) < training.mask_rate])
+    masked = random.permutation(places)
     parameters, squares = parameters.copy(), np.ones_like(parameters)
+    scratch = np.empty_like(parameters)
     for start in range(0, len(masked), training.batch_tokens):
         slope = network.gradient(parameters, stream, masked[start : start + training.batch_tokens])
-        squares += slope**2
-        parameters += training.learning_rate * slope / np.sqrt(squares)
+        squares += np.square(slope, out=scratch)
+        slope *= training.learning_rate
+        slope /= np.sqrt(squares, out=scratch)
+        parameters += slope
     if len(masked):
         yield vector_parts(np.append(parameters, 1.0) * len(masked))

@@ -52,7 +52,7 @@ def test_held_out_text_in_order_beats_the_same_words_shuffled(spark):
         return [f"w{number}" for number in np.cumsum(steps) % 40]
 
     table = documents(spark, [(seed, " ".join(counting(seed))) for seed in range(400)])
-    training = Training(shard_tokens=10_000, batch_tokens=64, mask_rate=0.5, unseen_words=2**14)
+    training = Training(shard_tokens=10_000, batch_tokens=64, unseen_words=2**14)
     model = fit_masked_model(table, SMALL, training)
     unseen = counting(1000)
     texts = [unseen, random.Random(0).sample(unseen, 200), [f"new{n}" for n in range(200)]]
@@ -103,6 +103,15 @@ def test_joined_counts_give_the_same_scores_as_held_ones(spark, no_broadcasts):
     np.testing.assert_allclose(joined, held, rtol=1e-6)
 
 
+def test_every_token_is_a_training_target(spark):
+    table = documents(spark, [(1, " ".join(f"w{number}" for number in range(40)))])
+    model = fit_masked_model(table, SMALL, Training(merges=1))
+    # Embeddings start at zero, and each target moves that of the unit right before it.
+    embeddings = SMALL._layers(model.parameters).embeddings
+    before = embeddings.reshape(2 * SMALL.radius, -1, SMALL.hidden)[SMALL.radius - 1]
+    assert np.count_nonzero(before.any(axis=1)) == 40
+
+
 def test_a_model_of_good_documents_finds_unseen_junk_unlikely(spark, regular_dir):
     texts, labels = queries.load(spark, regular_dir), queries.load(spark, regular_dir, "labels")
     good = labels.where("quality = 1")
