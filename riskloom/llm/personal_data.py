@@ -4,8 +4,8 @@ Wide patterns propose candidate spans. Labelers that know patterns, gazetteers a
 vote on each, or abstain. Expectation-maximisation turns their agreement into reliabilities and
 into probabilistic labels, without one labelled example. A logistic span classifier is trained on
 those labels. Besides the votes it sees the word before a span, and so learns cues of this corpus
-that no labeler lists. Only counts of vote patterns are collected, and the classifier runs as an
-expression.
+that no labeler lists. Only counts of vote patterns and a few sums are collected. The weights of the
+cues are a table that is joined to the candidates.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import constant_array
@@ -24,8 +24,7 @@ from riskloom.llm.support.rows import row_key
 from riskloom.llm.weak_labels import LabelModel, fit_label_model, fit_logistic, log_odds
 from riskloom.runtime import stage
 
-# The classifier has a weight for this many pairs of a kind and a preceding word at most.
-LEARNED_CUES = 100
+# Every pair of a kind and a preceding word gets a weight once this many of its spans have a yes.
 _LEAST_CUE_USES = 5
 
 
@@ -77,25 +76,23 @@ LABELERS: dict[str, Callable[[Kind], Column]] = {
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Logistic weights for the kinds, the labelers' votes and the learned cues, in that order."""
+    """Logistic weights for the kinds and the labelers' votes, and a table of cue and weight."""
 
     labels: LabelModel
-    cues: list[str]
-    weights: np.ndarray
+    kind_weights: np.ndarray
+    vote_weights: np.ndarray
+    cues: DataFrame
 
     def reliabilities(self) -> dict[str, float]:
         """The estimated share of each labeler's votes that are right."""
         return dict(zip(LABELERS, self.labels.reliabilities.tolist()))
 
-    def probability(self) -> Column:
-        """The chance that a row of ``vote_on_candidates`` is personal data."""
-        kinds, votes, cues = np.split(self.weights, [len(KINDS), len(KINDS) + len(LABELERS)])
-        margin = (
-            constant_array(kinds.tolist(), "double")[F.col("rank")]
-            + sum(F.col("votes")[index] * weight for index, weight in enumerate(votes.tolist()))
-            + constant_array([0.0, *cues.tolist()], "double")[_cue_number(self.cues)]
+    def with_probability(self, candidates: DataFrame) -> DataFrame:
+        """Add to each row of ``vote_on_candidates`` its ``probability`` of being personal data."""
+        margin = _margin(self.kind_weights, self.vote_weights) + F.coalesce("weight", F.lit(0.0))
+        return candidates.join(self.cues, "cue", "left").select(
+            *candidates.columns, (1 / (1 + F.exp(-margin))).alias("probability")
         )
-        return 1 / (1 + F.exp(-margin))
 
 
 def find_personal_data(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -108,9 +105,10 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.5) -> DataFram
     empty table gives an empty result.
     """
     candidates = stage(vote_on_candidates(documents).distinct())
-    accepted = fit_span_classifier(candidates).probability() > threshold
+    judged = fit_span_classifier(candidates).with_probability(candidates)
+    accepted = F.col("probability") > threshold
     checked = F.col("votes")[list(LABELERS).index("check")] > 0
-    found = candidates.where(F.when(F.col("base"), checked).otherwise(accepted))
+    found = judged.where(F.when(F.col("base"), checked).otherwise(accepted))
     return found.select("key", "start", "rank", "end", "kind", "base")
 
 
@@ -149,38 +147,35 @@ def vote_on_candidates(documents: DataFrame) -> DataFrame:
 
 def fit_span_classifier(candidates: DataFrame) -> SpanClassifier:
     """Fit the label model and then the classifier on the pattern counts of all candidates."""
-    leading = (
-        candidates.where("cue IS NOT NULL AND NOT base AND array_max(votes) > 0")
-        .groupBy("cue")
-        .count()
-        .where(F.col("count") >= _LEAST_CUE_USES)
-        .orderBy(F.desc("count"), "cue")
-    )
-    cues = [row.cue for row in leading.take(LEARNED_CUES)]
-    patterns = candidates.groupBy("rank", _cue_number(cues), "votes").count().collect()
-    rows = sorted([rank, cue, count, *votes] for rank, cue, votes, count in patterns)
-    table = np.array(rows, np.int64).reshape(-1, 3 + len(LABELERS))
-    (kinds, cue, counts), votes = table[:, :3].T, table[:, 3:]
-
-    labels = fit_label_model(kinds, votes, counts, len(KINDS))
-    # A candidate on which every labeler abstained has no label to learn from.
-    counts = counts * votes.any(axis=1)
-    posteriors, cue_flags = labels.posteriors(kinds, votes), np.eye(len(cues) + 1)[cue, 1:]
+    patterns = stage(candidates.groupBy("rank", "base", "cue", "votes").count())
+    totals = patterns.groupBy("rank", "votes").sum("count").collect()
+    rows = sorted([rank, count, *votes] for rank, votes, count in totals)
+    table = np.array(rows, np.int64).reshape(-1, 2 + len(LABELERS))
+    labels = fit_label_model(table[:, 0], table[:, 2:], table[:, 1], len(KINDS))
+
     # The classifier starts from the label model. The weights of the kinds stay as they are, so that
     # no candidate is accepted without a vote or a cue.
     base, trust = log_odds(labels.base_rates), log_odds(labels.reliabilities)
-    # Each pattern is shown again with its votes hidden, so that its cue has to explain the label.
-    learned = fit_logistic(
-        np.block([[votes, cue_flags], [np.zeros_like(votes), cue_flags]]),
-        np.append(base[kinds] + votes @ trust, base[kinds]),
-        np.tile(posteriors, 2),
-        np.tile(counts, 2),
+    margin = _margin(base, trust)
+    backed = F.expr("if(NOT base AND array_max(votes) > 0, count, 0)")
+    uses = F.sum(backed).over(Window.partitionBy("cue"))
+    hidden = constant_array([0] * len(LABELERS), "int")
+    examples = (
+        # A candidate on which every labeler abstained has no label to learn from.
+        patterns.where(F.col("votes") != hidden)
+        .withColumn("cue", F.when(uses >= _LEAST_CUE_USES, F.col("cue")))
+        .groupBy("rank", "cue", "votes")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("label", 1 / (1 + F.exp(-margin)))
+        # Each pattern is shown again with its votes hidden, so its cue has to explain the label.
+        .withColumn("votes", F.explode(F.array("votes", hidden)))
+        .withColumn("offset", margin)
     )
-    learned[: len(trust)] += trust
-    return SpanClassifier(labels, cues, np.append(base, learned))
+    learned, cues = fit_logistic(examples, len(LABELERS))
+    return SpanClassifier(labels, base, trust + learned, cues)
 
 
-def _cue_number(cues: list[str]) -> Column:
-    """The position of a candidate's cue from 1, or 0 if it is not among these."""
-    position = F.array_position(constant_array(cues, "string"), F.col("cue"))
-    return F.coalesce(position, F.lit(0)).cast("int")
+def _margin(kind_weights: np.ndarray, vote_weights: np.ndarray) -> Column:
+    """The log-odds that a candidate has from its kind and its votes."""
+    voted = sum(F.col("votes")[at] * weight for at, weight in enumerate(vote_weights.tolist()))
+    return constant_array(kind_weights.tolist(), "double")[F.col("rank")] + voted

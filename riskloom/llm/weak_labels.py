@@ -1,6 +1,7 @@
 """Learning from the votes of unreliable labelers (Dawid and Skene, 1979; Ratner et al., 2016).
 
-Both fits work on the counts of vote patterns, whose number does not grow with the data.
+Both fits work on the counts of vote patterns. Those of the label model do not grow in number with
+the data. Those of the classifier are kept apart by cue, and stay in a table.
 """
 
 from __future__ import annotations
@@ -8,6 +9,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.columns import constant_array
+from riskloom.llm.support.rows import with_computed
+from riskloom.runtime import stage
 
 # Before any data, a labeler is taken to have been right in this share of this many votes.
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.9, 20
@@ -17,6 +24,9 @@ _RELIABILITY_RANGE = (0.55, 0.995)
 _BASE_RATE_RANGE = (0.2, 0.4)
 _RIDGE = 1.0
 _TOLERANCE = 1e-8
+# A smaller share of a summed loss is lost in rounding.
+_LOSS_RESOLUTION = 1e-11
+_BISECTIONS = 50
 
 
 @dataclass(frozen=True)
@@ -51,26 +61,83 @@ def fit_label_model(
             return model
 
 
-def fit_logistic(
-    features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
-    """Ridge logistic regression on probabilistic labels, on top of fixed log-odds ``offsets``."""
-
-    def loss(weights: np.ndarray) -> float:
-        margins = offsets + features @ weights
-        misfit = counts @ (np.logaddexp(0, margins) - labels * margins)
-        return misfit + _RIDGE / 2 * weights @ weights
-
-    weights = np.zeros(features.shape[1])
-    while True:
-        chances = _sigmoid(offsets + features @ weights)
-        slope = features.T @ (counts * (chances - labels)) + _RIDGE * weights
-        curvature = (features.T * (counts * chances * (1 - chances))) @ features
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
-        while loss(weights - step) >= loss(weights):
-            if np.abs(step := step / 2).max() < _TOLERANCE:
-                return weights
-        weights = weights - step
+def fit_logistic(examples: DataFrame, labelers: int) -> tuple[np.ndarray, DataFrame]:
+    """Ridge logistic regression on probabilistic labels, on top of fixed log-odds.
+
+    ``examples`` has a row per pattern: cue (or NULL), votes, offset, label and count. Returns the
+    weights of the votes, and a stored table of cue and weight. Given the former, each cue's weight
+    is found on its own, so Newton's method collects only sums over the cues.
+    """
+    example = F.struct("votes", "offset", "label", "count")
+    cues = stage(examples.groupBy("cue").agg(F.sort_array(F.collect_list(example)).alias("own")))
+
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, slope, curvature = _derivatives(_with_cue_weights(cues, weights), labelers)
+        slope = slope + _RIDGE * weights
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(labelers), slope)
+        return loss + _RIDGE / 2 * weights @ weights, slope, step
+
+    weights = np.zeros(labelers)
+    loss, slope, step = measure(weights)
+    while slope @ step > _LOSS_RESOLUTION * (1 + loss):
+        if (tried := measure(weights - step))[0] < loss:
+            weights = weights - step
+            loss, slope, step = tried
+        else:
+            step = step / 2
+    weights = weights - step
+    fitted = _with_cue_weights(cues.where("cue IS NOT NULL"), weights)
+    return weights, stage(fitted.select("cue", "weight"))
+
+
+def _with_cue_weights(cues: DataFrame, vote_weights: np.ndarray) -> DataFrame:
+    """Give each example its margin without the cue, and each cue its best weight by bisection."""
+    voted = " + ".join(f"e.votes[{at}] * vote_weights[{at}]" for at in range(len(vote_weights)))
+    margins = f"transform(own, e -> struct(e.votes, e.label, e.count, e.offset + {voted} margin))"
+    # Beyond this weight, the ridge pulls harder than all the examples together.
+    bound = f"1 + array_max(transform(examples, e -> abs(e.margin))) + log1p({_total('1 / ridge')})"
+    slope = _total("1 / (1 + exp(-e.margin - w)) - e.label") + " + ridge * w"
+    halvings = f"sequence(1, {_BISECTIONS})"
+    weight = f"aggregate({halvings}, 0D, (w, k) -> w - sign({slope}) * bound / pow(2, k))"
+    given = cues.withColumns(
+        {"vote_weights": constant_array(vote_weights.tolist(), "double"), "ridge": F.lit(_RIDGE)}
+    )
+    bounded = with_computed(with_computed(given, examples=F.expr(margins)), bound=F.expr(bound))
+    return with_computed(bounded, weight=F.expr(f"if(cue IS NULL, 0D, {weight})"))
+
+
+def _derivatives(cues: DataFrame, labelers: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss, and its slope and curvature in the votes' weights while the cues' follow them."""
+    margin = "(e.margin + weight)"
+    chance = f"(1 / (1 + exp(-{margin})))"
+    spread = f"{chance} * (1 - {chance})"
+    votes = [f"e.votes[{at}]" for at in range(labelers)]
+    misfit = _total(f"greatest({margin}, 0) + log1p(exp(-abs({margin}))) - e.label * {margin}")
+    couplings = ", ".join(_total(f"{spread} * {vote}") for vote in votes)
+    coupled = with_computed(
+        cues,
+        couplings=F.expr(f"array({couplings})"),
+        give=F.expr(f"if(cue IS NULL, 0D, 1 / ({_total(spread)} + ridge))"),
+    )
+    rows, columns = np.triu_indices(labelers)
+    terms = [
+        f"{misfit} + ridge / 2 * weight * weight",
+        *(_total(f"({chance} - e.label) * {vote}") for vote in votes),
+        *(
+            _total(f"{spread} * {votes[row]} * {votes[column]}")
+            + f" - give * couplings[{row}] * couplings[{column}]"
+            for row, column in zip(rows, columns)
+        ),
+    ]
+    loss, *sums = coupled.selectExpr(*(f"coalesce(sum({term}), 0D) sum" for term in terms)).first()
+    curvature = np.empty((labelers, labelers))
+    curvature[rows, columns] = curvature[columns, rows] = sums[labelers:]
+    return loss, np.array(sums[:labelers]), curvature
+
+
+def _total(term: str) -> str:
+    """SQL for the sum of a term over each example ``e`` of a cue, times the example's count."""
+    return f"aggregate(examples, 0D, (sofar, e) -> sofar + e.count * ({term}))"
 
 
 def log_odds(chances: np.ndarray) -> np.ndarray:

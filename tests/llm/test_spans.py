@@ -14,7 +14,8 @@ from riskloom.llm import credentials, personal_kinds, queries
 from riskloom.llm.credentials import find_secrets, redact_secrets
 from riskloom.llm.personal_data import find_personal_data, redact_personal_data
 from riskloom.llm.spans import span_report
-from riskloom.llm.weak_labels import fit_label_model
+from riskloom.llm.weak_labels import fit_label_model, fit_logistic
+from riskloom.runtime import small_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import physical_plan, rows
 
@@ -184,6 +185,30 @@ def test_the_classifier_learns_a_cue_that_no_labeler_knows(spark):
     assert found_texts(spark, find_personal_data, unknown + taught)[:2] == [["Quorra Velmont"], []]
 
 
+def test_a_cue_is_learned_however_many_others_are_more_frequent(spark, no_broadcasts):
+    others = [f"zu{first}{second}" for first in "abcdefghijklm" for second in "abcdefghijkl"]
+    taught = [f"the {word}: Maria Lopez, " * 41 for word in others]
+    taught += ["the tenant: Maria Lopez, " * 40, "the valley: Maria Lopez, " * 4]
+    unknown = ["the tenant: Quorra Velmont", "the valley: Quorra Velmont"]
+    assert found_texts(spark, find_personal_data, unknown + taught)[:2] == [["Quorra Velmont"], []]
+
+
+def test_the_weights_of_votes_and_cues_are_the_joint_optimum(spark):
+    chance, size = np.random.default_rng(0), 2000
+    names = [None, *(f"cue {number}" for number in range(200))]
+    cues, votes = np.arange(size) % len(names), chance.integers(-1, 2, (size, 3))
+    offsets, labels = chance.normal(0, 3, size), chance.random(size)
+    counts = chance.integers(1, 1000, size)
+    given = (np.array(names)[cues], votes, offsets, labels, counts)
+    schema = "cue string, votes array<int>, offset double, label double, count long"
+    examples = small_table(spark, zip(*(values.tolist() for values in given)), schema)
+    vote_weights, table = fit_logistic(examples, 3)
+    weights = np.append(vote_weights, list(map(dict(table.collect()).get, names[1:])))
+    features = np.hstack([votes, np.eye(len(names))[cues, 1:]])
+    errors = 1 / (1 + np.exp(-offsets - features @ weights)) - labels
+    np.testing.assert_allclose(features.T @ (counts * errors) + weights, 0, atol=1e-5)
+
+
 def test_reliabilities_are_recovered_without_labels():
     chance, truth = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     real = np.where(chance.random((100_000, 1)) < 0.3, 1, -1)
