@@ -2,9 +2,9 @@
 
 A credential is often an identifier, a secret and an endpoint that stand near each other. Some
 parts give themselves away, and these base matches are always reported. A user name, an address or
-a random-looking word is only a weak candidate. It is reported when an interval join finds a
-complementary part within reach and in the same scope, which is a paragraph or a section of a
-configuration file.
+a random-looking word is only a weak candidate. It is reported when a complementary part lies in the
+same scope: anywhere in a section of configuration, or within reach in a paragraph of prose, where
+an interval join finds it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.spans import bind, matches, redact, running
-from riskloom.llm.support.rows import row_key
+from riskloom.llm.support.rows import row_key, with_computed
 from riskloom.runtime import stage
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -89,19 +89,51 @@ PARTS = (
 )
 BASE_KINDS = tuple(part.kind for part in PARTS if part.base)
 
+_HEADING = r"\[[^\]\n]{1,80}\][\x20\t\r]*+\n"
 # A line break that is followed by a blank line or by a section heading such as [default].
-_SCOPE_BREAK = r"\n(?=[\x20\t\r]*+\n|\[[^\]\n]{1,80}\][\x20\t\r]*+\n)"
+_SCOPE_BREAK = rf"\n(?=[\x20\t\r]*+\n|{_HEADING})"
+# A line that gives a name one word or one quoted value, as in INI, dotenv, YAML and JSON files.
+_SETTING = (
+    r"""(?md)^[\x20\t]*+(?:(?:export|-)\x20++)?["']?[A-Za-z_][\w.-]*+["']?[\x20\t]*+[:=](?!//)"""
+    r"""[\x20\t]*+(?:"[^"\n]*+"|'[^'\n]*+'|\S++)[,;]?[\x20\t\r]*+(?:#.*+)?$"""
+)
 
 
 def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     """The secret spans of every whole text of ``documents`` (doc_id, text), for ``with_spans``.
 
-    A secret complements an identifier or an endpoint that does not overlap it and lies at most
-    ``reach`` characters away. A NULL or empty text has no spans. Base spans of different kinds may
-    overlap or tie, and all stay. Repeated rows and rows without doc_id each get the spans of their
-    own text. An empty table gives an empty result.
+    A secret complements an identifier or an endpoint of its scope that does not overlap it. A scope
+    that starts with a heading or has two lines of settings is a section of configuration, where any
+    distance counts. In prose, the two lie at most ``reach`` characters apart.
+
+    A NULL or empty text has no spans. Base spans of different kinds may overlap or tie, and all
+    stay. Repeated rows and rows without doc_id each get the spans of their own text. An empty table
+    gives an empty result.
     """
     parts = stage(_parts(documents).distinct())
+    in_sections = _linked_in_scope(parts.where("in_section"))
+    in_prose = _linked_in_reach(parts.where("NOT in_section"), reach)
+    span = ["key", "start", "rank", "end", "kind", "base"]
+    linked = in_sections.select(span).union(in_prose.select(span).distinct())
+    return parts.where("base").select(span).union(linked)
+
+
+def redact_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
+    """All rows and columns of ``documents``, with every span of ``find_secrets`` redacted."""
+    return redact(documents, find_secrets(documents, reach))
+
+
+def _linked_in_scope(parts: DataFrame) -> DataFrame:
+    """The weak parts whose scope has a complement wholly before or wholly after them."""
+    roles = parts.groupBy("key", "scope", (~F.col("is_secret")).alias("is_secret")).agg(
+        F.min("end").alias("first_end"), F.max("start").alias("last_start")
+    )
+    paired = parts.where("NOT base").join(roles, ["key", "scope", "is_secret"])
+    return paired.where("first_end <= start OR last_start >= end")
+
+
+def _linked_in_reach(parts: DataFrame, reach: int) -> DataFrame:
+    """The weak parts with a complement at most ``reach`` characters away, some more than once."""
     width = max(reach, 1)
 
     def by_bin(rows: DataFrame, margin: int) -> DataFrame:
@@ -119,14 +151,7 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
         & F.expr("is_secret != partner.is_secret")
         & gap.between(0, reach)
     )
-    linked = by_bin(parts.where("NOT base"), 0).join(partners, complemented, "semi")
-    span = ["key", "start", "rank", "end", "kind", "base"]
-    return parts.where("base").select(span).union(linked.select(span).distinct())
-
-
-def redact_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
-    """All rows and columns of ``documents``, with every span of ``find_secrets`` redacted."""
-    return redact(documents, find_secrets(documents, reach))
+    return by_bin(parts.where("NOT base"), 0).join(partners, complemented, "semi")
 
 
 def _parts(documents: DataFrame) -> DataFrame:
@@ -161,4 +186,6 @@ def _parts(documents: DataFrame) -> DataFrame:
     keyed = documents.select(row_key("text").alias("key"), "text")
     scopes = keyed.select("key", F.inline(bind(F.split("text", _SCOPE_BREAK), with_starts)))
     all_parts = F.concat(*(found(rank, part) for rank, part in enumerate(PARTS)))
-    return scopes.select("key", "scope", F.inline(all_parts))
+    in_section = F.col("body").rlike(f"^{_HEADING}") | (F.regexp_count("body", F.lit(_SETTING)) > 1)
+    judged = with_computed(scopes, in_section=in_section)
+    return judged.select("key", "scope", "in_section", F.inline(all_parts))

@@ -141,6 +141,27 @@ def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark):
     assert found_texts(spark, find_secrets, list(cases)) == list(cases.values())
 
 
+def test_parts_of_one_configuration_section_are_linked_at_any_distance(spark):
+    # The credentials are made up for the test.
+    token, filler = "token=" + "x" * 800, "word " * 200
+    settings = f"aws_access_key_id={ACCESS}\naws_session_{token}\naws_secret_access_key={OPAQUE}"
+    linked = [f"key_id={ACCESS}", ACCESS, token, OPAQUE]
+    cases = {
+        f"[default]\n{settings}": linked,
+        "export " + settings.replace("\n", "\r\nexport "): linked,
+        f'{{\n "key": "{OPAQUE}",\n "note": "{filler}",\n "id": "{ACCESS}"\n}}': [OPAQUE, ACCESS],
+        f"intro\n[one]\n{OPAQUE} {filler}user=alice": [OPAQUE, "user=alice"],
+        f"[one]\nid={ACCESS}\n{filler}\n[two]\nkey={OPAQUE}": [ACCESS],
+        f"[one]\nkey={OPAQUE}\n{filler}\npwd=hunter2": [],
+        f"[one]\nuser={OPAQUE}": [],
+        f"Note: see {ACCESS}\nAlso: {filler}{OPAQUE}": [ACCESS],
+        f"https://a.example\nhttps://b.example\n{filler}{OPAQUE}": [],
+    }
+    assert found_texts(spark, find_secrets, list(cases)) == list(cases.values())
+    redacted = redact_secrets(documents(spark, [(1, f"[default]\n{settings}")])).first().text
+    assert redacted.endswith("aws_secret_access_key=[REDACTED]")
+
+
 def test_redaction_merges_overlaps_and_keeps_everything_else(spark):
     cases = {
         f'\U0001f600 token = "{HEX}" é {ACCESS}': '\U0001f600 [REDACTED]" é [REDACTED]',
