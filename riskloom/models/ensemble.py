@@ -11,7 +11,7 @@ A learner is a classifier with probabilities, or a regressor whose predictions s
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.features import FEATURES
-from riskloom.runtime import checkpoint, run_together
+from riskloom.runtime import checkpoint, run_together, scratch_folder
 from riskloom.sources.files import Folder
 from riskloom.sources.predictions import P_DEFAULT
 from riskloom.tables import APPLICANT, TARGET
@@ -50,9 +50,13 @@ def score_column(learner: str) -> str:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """For each layer and learner, the fitted copies in the order of the folds they left out."""
+    """For each layer and learner, the fitted copies in the order of the folds they left out.
+
+    ``passes`` holds how many each copy of a logistic learner took. It is not saved.
+    """
 
     layers: Sequence[FittedLayer]
+    passes: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, rows: DataFrame, layers: Sequence[Learners]) -> tuple[Ensemble, DataFrame]:
@@ -61,11 +65,13 @@ class Ensemble:
         ``rows`` has finite ``features`` as an MLlib vector. Every fit reads them, so they should be
         checkpointed. Learner names must be unique.
         """
-        fitted = []
+        fitted, passes = [], {}
         for learners in layers:
-            fitted.append(_fit_layer(rows, learners))
+            layer = _fit_layer(rows, learners)
+            passes |= _logistic_passes(layer)
+            fitted.append(_without_summaries(rows.sparkSession, layer))
             rows = checkpoint(_pass_through(rows, fitted[-1]))
-        ensemble = cls(fitted)
+        ensemble = cls(fitted, passes)
         return ensemble, ensemble._with_final_score(rows)
 
     @property
@@ -76,15 +82,14 @@ class Ensemble:
     def convergence(self) -> dict[str, list[dict]]:
         """For each copy of each logistic learner just fitted: its passes, and if it settled."""
 
-        def outcome(copy: classification.LogisticRegressionModel) -> dict:
-            passes = copy.summary.totalIterations
+        def outcome(copy: classification.LogisticRegressionModel, passes: int) -> dict:
             return {"iterations": passes, "converged": passes < copy.getMaxIter()}
 
         return {
-            name: list(map(outcome, copies))
+            name: list(map(outcome, copies, self.passes[name]))
             for layer in self.layers
             for name, copies in layer.items()
-            if isinstance(copies[0], classification.LogisticRegressionModel)
+            if name in self.passes
         }
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -140,6 +145,32 @@ def _fit_layer(rows: DataFrame, learners: Learners) -> FittedLayer:
     return _per_fold(rows.sparkSession, learners, fit)
 
 
+def _logistic_passes(layer: FittedLayer) -> dict[str, list[int]]:
+    return {
+        name: [copy.summary.totalIterations for copy in copies]
+        for name, copies in layer.items()
+        if isinstance(copies[0], classification.LogisticRegressionModel)
+    }
+
+
+def _without_summaries(spark: SparkSession, layer: FittedLayer) -> FittedLayer:
+    """The same models without their training summaries, which saving and loading leaves behind.
+
+    A summary holds the session and would go with its model into every task that scores. A session
+    can no longer be serialised once anything in it has used an ``Observation``.
+    """
+
+    def bare(name: str, fold: int) -> Transformer:
+        model = layer[name][fold]
+        if not getattr(model, "hasSummary", False):
+            return model
+        path = scratch_folder(spark, "model")
+        model.save(path)
+        return type(model).load(path)
+
+    return _per_fold(spark, layer, bare)
+
+
 def _pass_through(rows: DataFrame, layer: FittedLayer) -> DataFrame:
     """Add the layer's scores, and make their log-odds the features of the next layer."""
     for name, copies in layer.items():

@@ -12,6 +12,7 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.versions import VersionedFolder
@@ -81,9 +82,17 @@ def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
         context.removeJobTag(tag)
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return [engine.statusStore().lastStageAttempt(stage) for stage in stages]
+    store, stages = engine.statusStore(), {}
+    for job in engine.statusTracker().getJobIdsForTag(tag):
+        forgotten = []
+        for stage in context.statusTracker().getJobInfo(job).stageIds:
+            try:
+                stages[stage] = store.lastStageAttempt(stage)
+            except Py4JJavaError as error:
+                forgotten.append(error)
+        # A long session forgets skipped stages first. They did no work; no other may be missing.
+        assert len(forgotten) <= store.job(job).numSkippedStages(), forgotten
+    return list(stages.values())
 
 
 @contextmanager

@@ -8,6 +8,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
@@ -142,6 +144,24 @@ def test_a_logistic_learner_that_runs_out_of_passes_says_so(stacked):
     assert ensemble.convergence() == {"hasty": [{"iterations": 1, "converged": False}] * 5}
 
 
+def separable_rows(spark):
+    target = (F.col("id") % 2).cast("int")
+    return spark.range(0, 100, 1, 2).select(
+        (F.col("id") % 5).cast("int").alias("fold"),
+        target.alias("target"),
+        array_to_vector(F.array(target + F.col("id") / 1000)).alias("features"),
+    )
+
+
+def test_models_score_in_a_session_that_has_observed_metrics(spark):
+    spark.range(3).observe(Observation(), F.count("id")).collect()
+    rows = separable_rows(spark)
+    ensemble, scores = Ensemble.fit(rows, [{"linear": LogisticRegression(regParam=0.1)}])
+    assert scores.where(F.round("p_default") == F.col("target")).count() == 100
+    assert_same_table(ensemble.score(rows), scores)
+    assert [fit["converged"] for fit in ensemble.convergence()["linear"]] == [True] * 5
+
+
 def test_a_reloaded_model_and_the_submission_give_the_same_scores(
     spark, stacked, regular_dir, tmp_path
 ):
