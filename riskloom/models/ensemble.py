@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.features import FEATURES
-from riskloom.runtime import checkpoint, run_together, scratch_folder
+from riskloom.runtime import MemoryBudget, cache_memory, checkpoint, run_together, scratch_folder
 from riskloom.sources.files import Folder
 from riskloom.sources.predictions import P_DEFAULT
 from riskloom.tables import APPLICANT, TARGET
@@ -37,6 +37,9 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _LEAST_CHANCE = 1e-3
 _DESCRIPTION = "layers.json"
 
+# The rest of the cache is left for broadcasts, shuffles and partitions that fall unevenly.
+_CACHE_SHARE = 0.8
+
 
 def fold_of_applicant() -> Column:
     """The fold of a labelled applicant, fixed by their id so that runs compare; else NULL."""
@@ -131,8 +134,16 @@ def _per_fold(
 
 
 def _fit_layer(rows: DataFrame, learners: Learners) -> FittedLayer:
+    """Fit every copy, as many side by side as the executors have memory for.
+
+    Each fit caches its own form of its rows and passes over it many times. Copies that push each
+    other out of memory are read from disk in every pass.
+    """
     label = (F.col(TARGET) == 1).cast("double").alias("_label", metadata=_TWO_CLASSES)
-    examples = rows.select(FOLD, label, FEATURES)
+    examples = rows.select(FOLD, label, FEATURES).where(F.col(FOLD).isNotNull())
+    values = F.sum(F.size(vector_to_array(F.col(FEATURES))))
+    sizes = examples.groupBy(FOLD).agg(F.count("*"), values).collect()
+    memory = MemoryBudget(int(_CACHE_SHARE * cache_memory(rows.sparkSession)))
 
     def fit(name: str, fold: int) -> Transformer:
         learner = learners[name].copy().setParams(featuresCol=FEATURES, labelCol="_label")
@@ -140,11 +151,20 @@ def _fit_layer(rows: DataFrame, learners: Learners) -> FittedLayer:
             learner.setProbabilityCol("_chance").setRawPredictionCol("").setPredictionCol("")
         else:
             learner.setParams(predictionCol="_chance")
-        return learner.fit(examples.where(F.col(FOLD) != fold))
+        cached = sum(_cached_bytes(learner, *size) for other, *size in sizes if other != fold)
+        with memory.reserve(cached):
+            return learner.fit(examples.where(F.col(FOLD) != fold))
 
     return _per_fold(rows.sparkSession, learners, fit)
 
 
+def _cached_bytes(learner: Estimator, n_rows: int, n_values: int) -> int:
+    """About what a fit caches: trees a bin per value and some objects per row, others doubles."""
+    if learner.hasParam("maxBins"):
+        return 4 * n_values + 250 * n_rows
+    return 8 * n_values + 16 * n_rows
+
+
 def _logistic_passes(layer: FittedLayer) -> dict[str, list[int]]:
     return {
         name: [copy.summary.totalIterations for copy in copies]

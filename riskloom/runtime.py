@@ -9,6 +9,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from statistics import median_low
 from typing import Any
 from urllib.parse import urlparse
 
@@ -136,6 +137,36 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
         return [future.result() for future in futures]
 
 
+def cache_memory(spark: SparkSession) -> int:
+    """The bytes that all executors together can cache without going to disk."""
+    status = spark._jsc.sc().getExecutorMemoryStatus().values().toList()
+    sizes = [status.apply(place)._1() for place in range(status.size())]
+    # On a cluster, one of the listed processes runs no tasks.
+    return median_low(sizes) * max(1, len(sizes) - 1)
+
+
+class MemoryBudget:
+    """Bytes that concurrent actions share; an action waits until its part of them is free."""
+
+    def __init__(self, size: int):
+        self._size = self._free = size
+        self._changed = threading.Condition()
+
+    @contextmanager
+    def reserve(self, size: int) -> Iterator[None]:
+        """Hold ``size`` bytes for the length of a block. What exceeds the budget runs alone."""
+        size = min(size, self._size)
+        with self._changed:
+            self._changed.wait_for(lambda: self._free >= size)
+            self._free -= size
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._free += size
+                self._changed.notify_all()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of fitted values, such as one row per feature, that needs no Python worker."""
     struct = StructType.fromDDL(schema)

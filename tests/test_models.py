@@ -162,6 +162,27 @@ def test_models_score_in_a_session_that_has_observed_metrics(spark):
     assert [fit["converged"] for fit in ensemble.convergence()["linear"]] == [True] * 5
 
 
+@pytest.mark.parametrize(("memory", "at_once"), [(1_000, 1), (6_000, 2)])
+def test_only_fits_that_have_room_in_memory_run_together(spark, monkeypatch, memory, at_once):
+    rows, design = separable_rows(spark), [{"linear": LogisticRegression(regParam=0.1)}]
+    _, expected = Ensemble.fit(rows, design)
+    fit, running, seen = LogisticRegression.fit, [], []
+
+    def counted(learner, examples):
+        running.append(learner)
+        seen.append(len(running))
+        try:
+            return fit(learner, examples)
+        finally:
+            running.remove(learner)
+
+    monkeypatch.setattr(LogisticRegression, "fit", counted)
+    monkeypatch.setattr("riskloom.models.ensemble.cache_memory", lambda _: memory, raising=False)
+    _, scores = Ensemble.fit(rows, design)
+    assert (len(seen), max(seen)) == (5, at_once)
+    assert_same_table(scores, expected)
+
+
 def test_a_reloaded_model_and_the_submission_give_the_same_scores(
     spark, stacked, regular_dir, tmp_path
 ):
