@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.functions.columns import column, constant_array
-from riskloom.llm.support.batches import text_slices
+from riskloom.llm.support.batches import limit_batches, text_slices
 from riskloom.llm.support.rows import content_hash, free_name, unit_draw
 from riskloom.llm.support.words import hash_strings, split_words
 from riskloom.runtime import BROADCAST_ROWS, broadcast_if_few, small_table, stage
@@ -223,6 +223,7 @@ def _fit_sources(cells: DataFrame, pairs: list[tuple], factors: np.ndarray) -> D
 
 
 def _with_decision(documents: DataFrame, mixture: Mixture, name: str) -> DataFrame:
+    limit_batches(documents.sparkSession)
     profile = _text_profile(mixture.topics)
     tokens = column(mixture.token_column or profile["n_tokens"])
     described = documents.withColumn(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.minhash import MinHashScheme, shingle_sets
 from riskloom.llm.support.batches import (
+    limit_batches,
     ranges,
     runs,
     segment_sums,
@@ -53,6 +54,7 @@ def find_near_copies(
     nothing, has no component and is kept. An empty table gives an empty result. ``block_rows``
     bounds a task's share of a large group and does not change the result.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketches = stage(
         texts.mapInArrow(

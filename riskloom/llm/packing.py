@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from riskloom.llm.support.batches import ranges, text_slices, to_binary
+from riskloom.llm.support.batches import limit_batches, ranges, text_slices, to_binary
 from riskloom.llm.tokens import TextEncoder
 from riskloom.runtime import shuffle_partitions
 
@@ -55,6 +55,7 @@ def cut_pieces(
     unsigned 32-bit numbers). A NULL or empty text is ``end_id`` alone. Every row is cut, also a
     repeated one or one without doc_id. An empty table gives an empty result.
     """
+    limit_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         partial(_cut, encoder, end_id, window),
         "doc_id long, start long, length long, doc_tokens long, ids binary",
@@ -68,6 +69,7 @@ def pack_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFra
     unique but not consecutive. Pieces of equal length go in the order of doc_id and start, so the
     result is the same in every run and under any partitioning.
     """
+    limit_batches(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema]).add("sequence_id", LongType()).add("offset", LongType())
     # Until a piece is placed, its sequence_id holds its shard.
@@ -149,8 +151,10 @@ class OpenWindows:
 def _cut(
     encoder: TextEncoder, end_id: int, window: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 1 << 22):
+    for batch in text_slices(batches):
         ids, counts = encoder.encode(batch["text"])
+        # The encoder outgrows its arrays with every slice, and the worker would keep their memory.
+        pa.default_memory_pool().release_unused()
         ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
         pieces = -(-counts // window)
         rows = np.repeat(np.arange(len(batch)), pieces)

@@ -7,15 +7,29 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VECTOR_PARTS = "part int, numbers array<double>"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# With the row that crosses this limit, a batch usually still fits a buffer and a slice of 2 MiB.
+BATCH_BYTES = 2_000_000
 
 _PART_LENGTH = 16_384
 _TASKS_PER_SUM = 1_000
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python in small batches, unless the session sets a limit of its own.
+
+    By default a batch of texts grows to 64 MB. It is copied several times outside the heap, and
+    the executor and its workers hold on to that memory. The limit stays set, because Spark reads
+    it only when a plan runs. A longer row is still sent whole.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``size`` bytes of ``text``. No text is cut."""
     for batch in batches:
