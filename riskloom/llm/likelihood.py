@@ -302,13 +302,25 @@ def _train_copy(
     stream, places = network.padded(*from_binary(shard["units"], np.uint16))
     random = np.random.default_rng([training.seed, number, abs(shard["hash"][0].as_py())])
     masked = random.permutation(places)
-    parameters, squares = parameters.copy(), np.ones_like(parameters)
-    scratch = np.empty_like(parameters)
+    parameters = parameters.copy()
+    embeddings, softmax = network.split(parameters)
+    embedding_squares, softmax_squares = network.split(np.ones_like(parameters))
     for start in range(0, len(masked), training.batch_tokens):
-        slope = network.gradient(parameters, stream, masked[start : start + training.batch_tokens])
-        squares += np.square(slope, out=scratch)
-        slope *= training.learning_rate
-        slope /= np.sqrt(squares, out=scratch)
-        parameters += slope
+        some = masked[start : start + training.batch_tokens]
+        rows, embedding_slopes, softmax_slopes = network.sparse_gradient(parameters, stream, some)
+        # An embedding without a slope would not move, and a batch leaves most of them without one.
+        used, squares = embeddings.take(rows, axis=0), embedding_squares.take(rows, axis=0)
+        _ascend(used, squares, embedding_slopes, training.learning_rate)
+        embeddings[rows], embedding_squares[rows] = used, squares
+        _ascend(softmax, softmax_squares, softmax_slopes, training.learning_rate)
     if len(masked):
         yield vector_parts(np.append(parameters, 1.0) * len(masked))
+
+
+def _ascend(values: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+    """One AdaGrad step, which overwrites all three arrays."""
+    scratch = np.square(slopes)
+    squares += scratch
+    slopes *= rate
+    slopes /= np.sqrt(squares, out=scratch)
+    values += slopes

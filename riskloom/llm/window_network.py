@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ from riskloom.llm.support.batches import ranges, runs, starts_of
 
 
 class Layers(NamedTuple):
-    """Views into one flat vector of parameters, or of their gradient."""
+    """Views into one flat vector of parameters."""
 
     embeddings: np.ndarray
     group_weights: np.ndarray
@@ -21,6 +22,14 @@ class Layers(NamedTuple):
     unit_biases: np.ndarray
 
 
+class SparseGradient(NamedTuple):
+    """The slopes of some distinct ``rows`` of the embeddings, and of all softmax parameters."""
+
+    rows: np.ndarray
+    embeddings: np.ndarray
+    softmax: np.ndarray
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """The shape of the network. Its parameters are a flat vector, so that tasks can average them.
@@ -63,55 +72,75 @@ class WindowNetwork:
         """For each place, the log-probability of its unit given its neighbours."""
         order = np.argsort(stream[places], kind="stable")
         group, unit = np.divmod(stream[places[order]], self.groups)
-        _, _, by_group, by_unit = self._forward(self._layers(parameters), stream, places[order])
-        each, result = np.arange(len(places)), np.empty(len(places))
-        result[order] = by_group[group, each] + by_unit[unit, each]
+        *_, by_group, by_unit = self._forward(self._layers(parameters), stream, places[order])
+        result = np.empty(len(places))
+        result[order] = _log_softmax_at(by_group, group) + _log_softmax_at(by_unit, unit)
         return result
 
     def gradient(
         self, parameters: np.ndarray, stream: np.ndarray, places: np.ndarray
     ) -> np.ndarray:
         """The gradient of the summed ``log_probabilities``."""
+        slopes = self.sparse_gradient(parameters, stream, places)
+        gradient = np.zeros_like(parameters)
+        embeddings, softmax = self.split(gradient)
+        embeddings[slopes.rows], softmax[:] = slopes.embeddings, slopes.softmax
+        return gradient
+
+    def sparse_gradient(
+        self, parameters: np.ndarray, stream: np.ndarray, places: np.ndarray
+    ) -> SparseGradient:
+        """The ``gradient`` without the embeddings that these places do not use."""
         places = places[np.argsort(stream[places], kind="stable")]
         group, unit = np.divmod(stream[places], self.groups)
-        layers, gradient = self._layers(parameters), np.zeros_like(parameters)
-        neighbours, hidden, by_group, by_unit = self._forward(layers, stream, places)
-        group_errors, unit_errors = -np.exp(by_group), -np.exp(by_unit)
-        group_errors[group, np.arange(len(places))] += 1
-        unit_errors[unit, np.arange(len(places))] += 1
-
-        slopes = self._layers(gradient)
-        slopes.group_weights[:] = group_errors @ hidden
-        slopes.group_biases[:, 0] = group_errors.sum(axis=1)
-        back = group_errors.T @ layers.group_weights
-        for start, stop in runs(group):
-            errors, own = unit_errors[:, start:stop], group[start]
-            slopes.unit_weights[own] = errors @ hidden[start:stop]
-            slopes.unit_biases[own, :, 0] = errors.sum(axis=1)
-            back[start:stop] += errors.T @ layers.unit_weights[own]
-        back *= 1 - hidden**2
-        for rows in neighbours:
-            cells = rows[:, None] * self.hidden + np.arange(self.hidden)
-            np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), back.ravel())
-        return gradient
+        layers = self._layers(parameters)
+        neighbours, spans, hidden, by_group, by_unit = self._forward(layers, stream, places)
+        group_errors, unit_errors = _errors(by_group, group), _errors(by_unit, unit)
+
+        softmax = np.zeros_like(parameters[layers.embeddings.size :])
+        group_weights, group_biases, unit_weights, unit_biases = _views(softmax, self._shapes()[1:])
+        np.matmul(group_errors, hidden, out=group_weights)
+        np.add.reduce(group_errors, axis=1, out=group_biases[:, 0])
+        back = np.empty_like(hidden)
+        for own, span in spans:
+            errors = unit_errors[:, span]
+            np.matmul(errors, hidden[span], out=unit_weights[own])
+            np.add.reduce(errors, axis=1, out=unit_biases[own, :, 0])
+            np.matmul(errors.T, layers.unit_weights[own], out=back[span])
+        back += group_errors.T @ layers.group_weights
+        back *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        return SparseGradient(*_row_sums(neighbours, back), softmax)
+
+    def split(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Views of a flat vector's matrix of embeddings and of its flat softmax part."""
+        embeddings = self._layers(vector).embeddings
+        return embeddings, vector[embeddings.size :]
 
     def _forward(self, layers: Layers, stream: np.ndarray, places: np.ndarray) -> tuple:
-        """Embedding rows, hidden layer and both log-softmaxes, for places sorted by their unit."""
+        """Embedding rows, each group's span of places, the hidden layer and both levels' logits.
+
+        The places must be sorted by their unit. The largest logit of each place is 0.
+        """
         shifts = [shift for shift in range(-self.radius, self.radius + 1) if shift]
         neighbours = [
             stream[places + shift].astype(np.intp) + position * (self.units + 1)
             for position, shift in enumerate(shifts)
         ]
-        hidden = np.tanh(sum(layers.embeddings.take(rows, axis=0) for rows in neighbours))
-        by_group = layers.group_weights @ hidden.T + layers.group_biases
+        hidden = layers.embeddings.take(neighbours[0], axis=0)
+        for rows in neighbours[1:]:
+            hidden += layers.embeddings.take(rows, axis=0)
+        np.tanh(hidden, out=hidden)
+        by_group = layers.group_weights @ hidden.T
+        by_group += layers.group_biases
+        by_group -= by_group.max(axis=0)
         by_unit, group = np.empty_like(by_group), stream[places] // self.groups
-        for start, stop in runs(group):
-            weights, biases = layers.unit_weights[group[start]], layers.unit_biases[group[start]]
-            by_unit[:, start:stop] = weights @ hidden[start:stop].T + biases
-        for logits in (by_group, by_unit):
-            logits -= logits.max(axis=0)
-            logits -= np.log(np.exp(logits).sum(axis=0))
-        return neighbours, hidden, by_group, by_unit
+        spans = [(group.item(start), slice(start, stop)) for start, stop in runs(group)]
+        for own, span in spans:
+            np.matmul(layers.unit_weights[own], hidden[span].T, out=by_unit[:, span])
+        sizes = np.bincount(group, minlength=self.groups)
+        by_unit += np.repeat(layers.unit_biases[:, :, 0].T, sizes, axis=1)
+        by_unit -= by_unit.max(axis=0)
+        return neighbours, spans, hidden, by_group, by_unit
 
     def _shapes(self) -> list[tuple[int, ...]]:
         groups, hidden = self.groups, self.hidden
@@ -120,6 +149,46 @@ class WindowNetwork:
         return [embeddings, *softmax, *((groups, *shape) for shape in softmax)]
 
     def _layers(self, vector: np.ndarray) -> Layers:
-        shapes = self._shapes()
-        parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
-        return Layers(*map(np.reshape, parts, shapes))
+        return Layers(*_views(vector, self._shapes()))
+
+
+def _views(vector: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+    """Consecutive parts of a flat vector, in these shapes."""
+    bounds = pairwise(accumulate(map(math.prod, shapes), initial=0))
+    return [vector[start:stop].reshape(shape) for (start, stop), shape in zip(bounds, shapes)]
+
+
+def _cells(rows: np.ndarray) -> np.ndarray:
+    """The flat position of one given row in each column of a matrix."""
+    return rows.astype(np.intp) * len(rows) + np.arange(len(rows))
+
+
+def _log_softmax_at(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The log-probability of each column's target. Overwrites the logits."""
+    chosen = logits.take(_cells(targets))
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
+def _errors(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The slope of each column's ``_log_softmax_at`` by its logits, in their place."""
+    logits -= np.log(np.exp(logits).sum(axis=0))
+    np.negative(np.exp(logits, out=logits), out=logits)
+    logits.reshape(-1)[_cells(targets)] += 1
+    return logits
+
+
+def _row_sums(neighbours: list[np.ndarray], slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct embedding rows, and for each the summed slopes of the places that use it."""
+    rows = np.concatenate(neighbours)
+    # NumPy sorts narrow integers in linear time.
+    order = np.argsort(rows.astype(np.min_scalar_type(rows.max(initial=0))), kind="stable")
+    rows, places = rows[order], np.tile(np.arange(len(slopes)), len(neighbours))[order]
+    new = np.diff(rows, prepend=-1) > 0
+    first, later = np.flatnonzero(new), np.flatnonzero(~new)
+    sums, terms = slopes.take(places[first], axis=0), slopes.take(places[later], axis=0)
+    # Read as complex numbers, two columns are added for the price of one index.
+    cell = slopes.dtype if slopes.shape[1] % 2 else np.result_type(slopes, np.complex64)
+    totals, owners = sums.view(cell), later - np.arange(1, len(later) + 1)
+    cells = np.arange(totals.size).reshape(totals.shape).take(owners, axis=0)
+    np.add.at(totals.reshape(-1), cells.ravel(), terms.view(cell).ravel())
+    return rows[first], sums

@@ -1,14 +1,16 @@
 """The masked model is a probability model that learns from both sides of a word."""
 
 import random
+import time
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import queries
-from riskloom.llm.likelihood import Training, fit_masked_model
+from riskloom.llm.likelihood import Training, _train_copy, fit_masked_model
 from riskloom.llm.window_network import WindowNetwork
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.support import rows
@@ -46,6 +48,40 @@ def test_the_gradient_equals_finite_differences(parameters):
         assert (up - down) / 2 == pytest.approx(gradient @ direction, rel=1e-5)
 
 
+def trained_copy(network, training, start, units):
+    shard = pa.record_batch({"units": [units.astype(np.uint16).tobytes()], "hash": [0]})
+    (parts,) = _train_copy(network, training, start, 0, [shard])
+    sums = parts["numbers"].flatten().to_numpy()
+    return sums[:-1] / sums[-1]
+
+
+@pytest.mark.parametrize("network", [SMALL, WindowNetwork(radius=1, hidden=5, groups=8)])
+def test_training_equals_adagrad_over_all_parameters(network):
+    units = np.random.default_rng(2).zipf(1.3, 1001) % network.units
+    start = network.initial_parameters(np.bincount(units, minlength=network.units), seed=0)
+    stream, places = network.padded(units, np.array([len(units)]))
+    masked = np.random.default_rng([0, 0, 0]).permutation(places)
+    expected, squares = start.copy(), np.ones_like(start)
+    for first in range(0, len(masked), 100):
+        slope = network.gradient(expected, stream, masked[first : first + 100])
+        squares += slope**2
+        expected += 0.1 * slope / np.sqrt(squares)
+    found = trained_copy(network, Training(batch_tokens=100), start, units)
+    np.testing.assert_array_equal(found, expected)
+
+
+def test_a_training_step_does_not_pay_for_embeddings_that_it_leaves_unused():
+    def seconds(groups):
+        network = WindowNetwork(radius=16, groups=groups)
+        start = network.initial_parameters(np.ones(network.units), seed=0)
+        began = time.thread_time()
+        trained_copy(network, Training(batch_tokens=4), start, np.arange(2000) % 4)
+        return time.thread_time() - began
+
+    # The same steps on the same four units, in a network with 240 times as many embeddings.
+    assert min(seconds(64) for _ in range(2)) < 5 * seconds(4)
+
+
 def test_held_out_text_in_order_beats_the_same_words_shuffled(spark):
     def counting(seed):
         steps = np.random.default_rng(seed).integers(1, 3, 200)
